@@ -5,10 +5,10 @@ from pathlib import Path
 
 import pytest
 
+from tests.support import write_tables
+from tests.untidy import untidy_tables
 from tillstone.session import build_session
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -29,3 +29,9 @@ def spark(tmp_path_factory):
 def samples() -> Path:
     """The folder that holds the sample tables at each scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def untidy_shop(tmp_path_factory) -> str:
+    """A folder with small tables full of nulls, repeats, ties and values that do not parse."""
+    return write_tables(tmp_path_factory.mktemp("untidy"), untidy_tables())

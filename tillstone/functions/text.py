@@ -26,9 +26,14 @@ def fold_case(text: ColumnOrName) -> Column:
     """Unicode case folding, under which ``Straße`` equals ``STRASSE``.
 
     A trip through upper case folds nearly every letter. The exceptions are the dotless i, which must stay as
-    it is, the final sigma, and Cherokee, which folds to its capitals.
+    it is, the capital sharp s, the final sigma, and Cherokee, which folds to its capitals.
     """
-    parts = F.transform(F.split(text, _DOTLESS_I), lambda part: F.lower(F.upper(F.lower(part))))
+
+    def through_upper_case(part: Column) -> Column:
+        # Without a step in between, Spark would simplify lower(upper(x)) to lower(x).
+        return F.lower(F.replace(F.upper(part), F.lit("ẞ"), F.lit("SS")))
+
+    parts = F.transform(F.split(text, _DOTLESS_I), through_upper_case)
     return F.translate(F.array_join(parts, _DOTLESS_I), "ς" + _SMALL_CHEROKEE, "σ" + _SMALL_CHEROKEE.upper())
 
 

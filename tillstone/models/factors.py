@@ -123,8 +123,10 @@ def most_bought_lists(history: DataFrame, count: int = LIST_LENGTH) -> DataFrame
 
 
 def hit_rates(lists: Mapping[str, DataFrame], history: DataFrame, later: DataFrame) -> DataFrame:
-    """Per named set of lists: of the customers who ``later`` bought a known product, how many bought a listed one."""
-    testable = hot_key_join(later, history.select("product_id").distinct(), "product_id", "left_semi")
+    """Per method: of the known customers who ``later`` bought a known product, how many bought a listed one."""
+    testable = later
+    for key in ("customer_id", "product_id"):
+        testable = hot_key_join(testable, history.select(key).distinct(), key, "left_semi")
 
     def rate(method: str, recommended: DataFrame) -> DataFrame:
         outcomes = testable.join(recommended, ["customer_id", "product_id"], "left")

@@ -1,5 +1,7 @@
 """Every job that has SQL gives the same rows as that SQL: on the samples, on untidy tables and on empty ones."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql, write_tables
@@ -8,6 +10,7 @@ from tillstone.errors import MissingInputError, ProductLookupError, ShortHistory
 from tillstone.registry import JOBS
 
 WITH_SQL = [name for name, job in JOBS.items() if duckdb_sql(job)]
+CASES = [(name, shop) for shop in ("untidy", "samples") for name in WITH_SQL] + [(name, "empty") for name in JOBS]
 
 FAILING_WITHOUT_DATA = {
     "source_manifest": MissingInputError,
@@ -24,30 +27,31 @@ UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEva
 
 
 @pytest.fixture(scope="module")
-def empty_shop(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_untidy_tables(spark, untidy_shop, name):
-    result = JOBS[name](spark, untidy_shop)
-    assert_matches_sql(result, JOBS[name], untidy_shop)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert [operator for operator in UNSCALABLE_OPERATORS if operator in plan] == []
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_the_samples(spark, samples, name):
-    folder = str(samples / "sf0.01")
-    assert_matches_sql(JOBS[name](spark, folder), JOBS[name], folder)
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_shop, name):
-    if name in FAILING_WITHOUT_DATA:
-        with pytest.raises(FAILING_WITHOUT_DATA[name]):
-            JOBS[name](spark, empty_shop)
-    elif name in WITH_SQL:
-        assert_matches_sql(JOBS[name](spark, empty_shop), JOBS[name], empty_shop)
-    else:
-        assert JOBS[name](spark, empty_shop).isEmpty()
+def outcomes(request, spark, samples, untidy_shop, tmp_path_factory):
+    """The selected cases, started side by side: on tables this small a job mostly waits for Spark to plan."""
+    empty_shop = write_tables(tmp_path_factory.mktemp("empty"), {})
+    folders = {"untidy": untidy_shop, "samples": str(samples / "sf0.01"), "empty": empty_shop}
+
+    def check(name: str, shop: str) -> None:
+        job, folder = JOBS[name], folders[shop]
+        if shop == "empty" and name in FAILING_WITHOUT_DATA:
+            with pytest.raises(FAILING_WITHOUT_DATA[name]):
+                job(spark, folder)
+            return
+        result = job(spark, folder)
+        if name in WITH_SQL:
+            assert_matches_sql(result, job, folder)
+        else:
+            assert result.isEmpty()
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert [operator for operator in UNSCALABLE_OPERATORS if operator in plan] == []
+
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["name"], case["shop"]): pool.submit(check, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "shop"), CASES)
+def test_job_gives_the_expected_rows(outcomes, name, shop):
+    outcomes[name, shop].result()

@@ -19,43 +19,52 @@ FACTORS = 12
 # Products are scored in blocks of this many.
 BLOCK_SIZE = 64
 
+_MIN_ALS_BLOCKS = 4
+_PURCHASES_PER_ALS_BLOCK = 2_000_000
+
+
+def _renumbering(history: DataFrame, key: str) -> DataFrame | None:
+    """A table of 32-bit numbers for the ids in a column, as ALS needs them; None if the ids are such already."""
+    if history.where(F.col(key).try_cast("int").isNull()).isEmpty():
+        return None
+    return materialize(number_rows(history.select(key).distinct(), [], [key], "id"))
+
 
 def fit_factors(history: DataFrame, rank: int = FACTORS, seed: int = 0) -> tuple[DataFrame, DataFrame]:
-    """A ``vector`` per ``customer_id`` and one per ``product_id``. ALS needs 32-bit ids, so both are renumbered."""
-    spark = history.sparkSession
-    if history.isEmpty():
+    """A ``vector`` per ``customer_id`` and one per ``product_id``."""
+    purchase_count = history.count()
+    if not purchase_count:
         vector = F.array_repeat(F.lit(0.0), rank).alias("vector")
         return history.select("customer_id", vector), history.select("product_id", vector)
 
-    def numbered(key: str) -> DataFrame:
-        return materialize(number_rows(history.select(key).distinct(), [], [key], f"{key}_no"))
-
-    numbers = for_each(spark, ["customer_id", "product_id"], numbered)
+    numbers = {key: _renumbering(history, key) for key in ("customer_id", "product_id")}
     ratings = history.withColumn("rating", F.lit(1.0))
     for key, table in numbers.items():
-        ratings = hot_key_join(ratings, table, key)
+        if table is not None:
+            ratings = hot_key_join(ratings, table, key).drop(key).withColumnRenamed("id", key)
 
-    checkpoint_folder(spark)
-    blocks = max(len(history.inputFiles()), 2)
+    checkpoint_folder(history.sparkSession)
+    blocks = max(_MIN_ALS_BLOCKS, purchase_count // _PURCHASES_PER_ALS_BLOCK)
     model = ALS(
         rank=rank,
         maxIter=6,
         regParam=0.1,
         alpha=4.0,
         implicitPrefs=True,
-        userCol="customer_id_no",
-        itemCol="product_id_no",
+        userCol="customer_id",
+        itemCol="product_id",
         numUserBlocks=blocks,
         numItemBlocks=blocks,
         seed=seed,
     ).fit(ratings)
-    factors = {"customer_id": model.userFactors, "product_id": model.itemFactors}
+    learned = {"customer_id": model.userFactors, "product_id": model.itemFactors}
 
-    def under_own_ids(key: str) -> DataFrame:
-        vectors = factors[key].select(F.col("id").alias(f"{key}_no"), F.col("features").cast("array<double>").alias("vector"))
-        return materialize(vectors.join(numbers[key], f"{key}_no").select(key, "vector"))
+    def vectors(key: str) -> DataFrame:
+        table = numbers[key]
+        labelled = learned[key].withColumnRenamed("id", key) if table is None else learned[key].join(table, "id")
+        return materialize(labelled.selectExpr(f"bigint({key}) AS {key}", "CAST(features AS array<double>) AS vector"))
 
-    return tuple(for_each(spark, factors, under_own_ids).values())
+    return tuple(for_each(history.sparkSession, learned, vectors).values())
 
 
 def _dot(left: str, right: str, rank: int) -> Column:

@@ -37,7 +37,7 @@ def pair_rules(baskets: DataFrame, min_orders: int = MIN_ORDERS) -> DataFrame:
     """Support, confidence and lift of every ordered pair of products that share ``min_orders`` orders."""
     members, total = _frequent_products(baskets, min_orders), basket_count(baskets)
     pairs = (
-        meet_in_groups(members, members, ["order_id"])
+        meet_in_groups(members, ["order_id"], baskets)
         .where("product_id < other_product_id")
         .groupBy("product_id", "orders", "other_product_id", "other_orders")
         .agg((F.count("*") + F.max(giants_in_common("giants", "other_giants"))).alias("pair_orders"))
@@ -58,11 +58,12 @@ def frequent_sets(baskets: DataFrame, min_orders: int, max_size: int) -> DataFra
     """Every set of two to ``max_size`` products that at least ``min_orders`` orders hold in full."""
     if max_size < 2:
         raise ValueError("A set has at least two products")
-    occurrences = _frequent_products(baskets, min_orders).withColumn("prefix", F.array_repeat("product_id", 0))
+    singles = materialize(_frequent_products(baskets, min_orders))
+    occurrences = singles.withColumn("prefix", F.array_repeat("product_id", 0))
     levels = []
     for size in range(2, max_size + 1):
         grown = (
-            meet_in_groups(occurrences, occurrences, ["order_id", "prefix"])
+            meet_in_groups(occurrences, ["order_id", "prefix"])
             .where(_RAREST_FIRST)
             .selectExpr(
                 "order_id",

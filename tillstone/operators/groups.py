@@ -5,7 +5,7 @@ is ever capped or sampled. Instead:
 
 * ``Giants`` takes the few largest groups out of the pairing and records them as bits on each product. Two
   products' share of those groups is then one AND and one bit count.
-* ``meet_in_groups`` cuts every remaining large group into slices, which different tasks work on.
+* ``meet_in_groups`` cuts every remaining large group into tiles of bounded size, which different tasks work on.
 """
 
 from collections.abc import Sequence
@@ -55,26 +55,41 @@ def as_other(frame: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return frame.toDF(*(name if name in keep else f"other_{name}" for name in frame.columns))
 
 
-def meet_in_groups(left: DataFrame, right: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Join the rows of two frames of products within groups; the right side's columns become ``other_*``.
+def meet_in_groups(members: DataFrame, group: Sequence[str], sized_by: DataFrame | None = None) -> DataFrame:
+    """Set each product of a group beside each of that group, whose columns become ``other_*``.
 
-    A left row meets about ``SLICE_SIZE`` rows in any one task. The result is meant to be aggregated at once:
-    rows are then added up inside the task that forms them, and only sums are shuffled.
+    This is the inner loop of a sparse matrix product and is meant to be filtered and aggregated at once: the
+    rows are then added up in the task that forms them, and only sums are shuffled. A large group is hashed
+    into slices of about ``SLICE_SIZE`` products, and a task holds two slices at a time. Groups are measured on
+    ``sized_by``, if a frame with the same groups is cheaper to read than ``members``.
     """
-    sizes = right.groupBy(*group).agg(F.ceil(F.count("*") / SLICE_SIZE).cast("int").alias("_slices"))
-    large = sizes.where("_slices > 1")
-    slices = F.coalesce("_slices", F.lit(1))
-
-    # The input is small next to the work that it causes, so Spark must not merge its partitions by size.
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def sliced(side: DataFrame, slice_number: Column) -> DataFrame:
-        numbered = hot_key_join(side, large, group, "left").withColumn("_slice", slice_number)
-        return numbered.drop("_slices").repartition(tasks, *group, "_slice")
+    sizes = (members if sized_by is None else sized_by).groupBy(*group).count()
+    large = sizes.where(F.col("count") > SLICE_SIZE).select(*group, F.ceil(F.col("count") / SLICE_SIZE).alias("slices"))
+    slices = F.coalesce("slices", F.lit(1))
+    placed = hot_key_join(members, large, group, "left").select(
+        *group,
+        F.struct(*(name for name in members.columns if name not in group)).alias("member"),
+        F.pmod(F.hash("product_id"), slices).alias("own"),
+        F.explode(F.sequence(F.lit(0), slices - 1)).alias("visited"),
+    )
 
-    in_all_slices = sliced(left, F.explode(F.sequence(F.lit(0), slices - 1)))
-    in_one_slice = sliced(as_other(right, keep=group), F.pmod(F.hash("other_product_id"), slices))
-    return in_all_slices.join(in_one_slice.hint("merge"), [*group, "_slice"]).drop("_slice")
+    # The tiles are small next to the work that they cause, so Spark must not merge their partitions by size.
+    tasks, tile = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")), [*group, "low", "high"]
+    tiles = (
+        placed.selectExpr("*", "least(own, visited) AS low", "greatest(own, visited) AS high")
+        .repartition(tasks, *tile)
+        .groupBy(*tile)
+        .agg(
+            F.expr("collect_list(member) FILTER (WHERE own = low) AS lows"),
+            F.expr("collect_list(member) FILTER (WHERE own != low) AS highs"),
+        )
+    )
+    facing = "IF(low != high AND position < size(lows), highs, lows)"
+    met = tiles.selectExpr("*", "posexplode(concat(lows, highs)) AS (position, member)").selectExpr(
+        *group, "member", f"explode({facing}) AS other"
+    )
+    others = (f"other.{name} AS other_{name}" for name in members.columns if name not in group)
+    return met.selectExpr(*group, "member.*", *others)
 
 
 def both_directions(pairs: DataFrame) -> DataFrame:

@@ -9,10 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstone.operators.joins import hot_key_join
+
 
 def matching(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows whose key occurs in the batch."""
-    return stored.join(batch.select(*key).distinct(), list(key), "left_semi")
+    return hot_key_join(stored, batch.select(*key).distinct(), key, "left_semi")
 
 
 def unseen(batch: DataFrame, stored: DataFrame | None, key: Sequence[str]) -> DataFrame:

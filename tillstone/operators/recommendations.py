@@ -15,7 +15,7 @@ from tillstone.sources.scratch import materialize
 NEIGHBOURS_PER_PRODUCT = 20
 
 # The walk is written down after this many steps, to keep its plan short.
-_STEPS_PER_TABLE = 2
+_STEPS_PER_TABLE = 5
 
 
 def with_names(ranking: DataFrame, products: DataFrame, id_column: str, name_column: str) -> DataFrame:
@@ -109,25 +109,24 @@ def closeness_in_graph(purchases: DataFrame, seeds: DataFrame, steps: int = 10,
     ``restart`` returns to the seeds. It moves along purchases, so product pairs are never formed. Without a
     bought seed there are no rows.
     """
-    products = materialize(buyer_counts(purchases))
-    customers = materialize(purchases.groupBy("customer_id").agg(F.count("*").alias("bought")))
-    starts = products.join(seeds.select("product_id"), "product_id", "left_semi")
+    products = buyer_counts(purchases)
+    starts = materialize(products.join(seeds.select("product_id"), "product_id", "left_semi"))
     seed_count = starts.count()
     start = starts.select("product_id", F.lit(1 / max(seed_count, 1)).alias("score"))
     if not seed_count:
         return start
-
-    def spread(scores: DataFrame, degrees: DataFrame, source: str, target: str) -> DataFrame:
-        shares = scores.join(degrees.toDF(source, "degree"), source).selectExpr(source, "score / degree AS share")
-        return hot_key_join(purchases, shares, source).select(target, "share")
+    customers = purchases.groupBy("customer_id").agg(F.count("*").alias("bought"))
+    edges = materialize(hot_key_join(hot_key_join(purchases, products, "product_id"), customers, "customer_id"))
+    returned = start.withColumn("score", F.col("score") * restart)
 
     scores = start
     for step in range(1, steps + 1):
-        received = spread(scores, products, "product_id", "customer_id")
-        buyers = received.groupBy("customer_id").agg((F.sum("share") * (1 - restart)).alias("score"))
-        returned = start.select("product_id", (F.col("score") * restart).alias("share"))
-        flows = spread(buyers, customers, "customer_id", "product_id").union(returned)
-        scores = flows.groupBy("product_id").agg(F.sum("share").alias("score"))
+        received = hot_key_join(edges, scores, "product_id").groupBy("customer_id")
+        buyers = received.agg(F.sum(F.col("score") / F.col("buyers")).alias("score"))
+        passed_on = hot_key_join(edges, buyers, "customer_id").select(
+            "product_id", (F.col("score") * (1 - restart) / F.col("bought")).alias("score")
+        )
+        scores = passed_on.union(returned).groupBy("product_id").agg(F.sum("score").alias("score"))
         if step % _STEPS_PER_TABLE == 0 and step < steps:
             scores = materialize(scores)
     return products.join(scores, "product_id", "left").select("product_id", or_zero("score").alias("score"))

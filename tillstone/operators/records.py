@@ -1,11 +1,12 @@
 """Turn delivered CSV text into headers and records, and judge each file."""
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstone.functions import csv_text
+from tillstone.functions import csv_text, quoted
 from tillstone.functions.text import is_blank
 from tillstone.operators.joins import hot_key_join
 from tillstone.operators.ranking import number_rows
@@ -28,8 +29,7 @@ def files_of(files: DataFrame, tables: Layouts) -> DataFrame:
 
 def columns_of_table(layouts: Layouts) -> Column:
     """The array of column names that ``layouts`` gives for a row's ``table_name``, otherwise null."""
-    entries = (F.lit(part) for table, columns in layouts.items() for part in (table, list(columns)))
-    return F.try_element_at(F.create_map(*entries).cast("map<string,array<string>>"), F.col("table_name"))
+    return F.try_element_at(F.from_json(F.lit(json.dumps(layouts)), "map<string,array<string>>"), "table_name")
 
 
 def _header_problem(text_is_empty: Column, record: Column, fields: Column) -> Column:
@@ -165,4 +165,4 @@ def data_records(records: DataFrame, rejected_files: DataFrame) -> DataFrame:
 
 def named_fields(columns: Sequence[str]) -> list[Column]:
     """A record's ``fields`` as text columns, by position."""
-    return [F.get("fields", position).alias(name) for position, name in enumerate(columns)]
+    return [F.expr(f"get(fields, {position}) AS {quoted(name)}") for position, name in enumerate(columns)]

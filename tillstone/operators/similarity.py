@@ -48,9 +48,8 @@ def buyer_counts(purchases: DataFrame) -> DataFrame:
 
 def product_similarity(purchases: DataFrame) -> DataFrame:
     """Every pair with a shared buyer, lower id first, including each product with itself."""
-    products = buyer_counts(purchases)
-    members = hot_key_join(purchases, products, "product_id")
-    met = meet_in_groups(members, members, _CUSTOMER).where("product_id <= other_product_id")
+    members = hot_key_join(purchases, buyer_counts(purchases), "product_id")
+    met = meet_in_groups(members, _CUSTOMER, purchases).where("product_id <= other_product_id")
     pairs = met.groupBy(*_PAIR).agg(F.count("*").alias("shared_buyers"))
     return pairs.select("product_id", "other_product_id", "shared_buyers", cosine())
 
@@ -62,9 +61,9 @@ def weighted_similarity(cells: DataFrame, weight: str) -> DataFrame:
     multiplied and summed exactly, so a dot product that cancels out is exactly 0.
     """
     entries = cells.select("customer_id", "product_id", F.col(weight).alias("weight")).where("weight != 0")
-    lengths = entries.groupBy("product_id").agg(F.sum(F.col("weight") * F.col("weight")).cast("double").alias("square"))
+    lengths = entries.groupBy("product_id").agg(F.sum(F.col("weight").cast("double") ** 2).alias("square"))
     members = hot_key_join(entries, lengths, "product_id")
-    met = meet_in_groups(members, members, _CUSTOMER).where("product_id < other_product_id")
+    met = meet_in_groups(members, _CUSTOMER, entries).where("product_id < other_product_id")
     pairs = met.groupBy("product_id", "other_product_id").agg(
         F.sum(F.col("weight") * F.col("other_weight")).alias("dot"),
         F.max(F.col("square") * F.col("other_square")).alias("squares"),
@@ -103,16 +102,19 @@ def nearest_products(
     """
     giants = Giants.find(purchases, "customer_id")
     products = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"), giants.mask().alias("giants"))
-    listed = products if targets is None else products.join(targets.select("product_id"), "product_id", "left_semi")
+    if targets is not None:
+        wanted = targets.selectExpr("product_id", "true AS is_target").distinct()
+        products = products.join(wanted, "product_id", "left")
+    products = materialize(products)
     ordinary = giants.removed_from(purchases.select("customer_id", "product_id"))
-    met = meet_in_groups(
-        hot_key_join(ordinary, listed, "product_id"), hot_key_join(ordinary, products, "product_id"), _CUSTOMER
-    )
+    met = meet_in_groups(hot_key_join(ordinary, products, "product_id"), _CUSTOMER, ordinary)
     shared = (F.count("*") + F.max(giants_in_common("giants", "other_giants"))).alias("shared_buyers")
     if targets is None:
+        listed = products
         pairs = both_directions(met.where("product_id < other_product_id").groupBy(*_PAIR).agg(shared))
     else:
-        pairs = met.where("product_id != other_product_id").groupBy(*_PAIR).agg(shared)
+        listed = products.where("is_target")
+        pairs = met.where("is_target AND product_id != other_product_id").groupBy(*_PAIR).agg(shared)
     best = top_per_group(pairs, ["product_id"], most_similar_first(), count)
 
     extras = [_partners_through_giants(listed, products, giants, count)] if giants.ids else []
@@ -179,9 +181,10 @@ def strong_pairs(purchases: DataFrame, min_similarity: float, min_shared: int) -
     too_few_alone = (rank < min_shared) | (rank * threshold.denominator < F.col("buyers") * threshold.numerator)
     deferred = materialize(heaviest.where(too_few_alone).select("customer_id", "product_id"))
 
-    proposing = members.join(deferred, ["customer_id", "product_id"], "left_anti")
+    marked = members.join(deferred.withColumn("is_deferred", F.lit(True)), ["customer_id", "product_id"], "left")
     candidates = (
-        meet_in_groups(proposing, members, _CUSTOMER)
+        meet_in_groups(marked, _CUSTOMER, purchases)
+        .where("is_deferred IS NULL")
         .where("buyers < other_buyers OR (buyers = other_buyers AND product_id < other_product_id)")
         .groupBy(*_PAIR)
         .agg(F.count("*").alias("proposed_by"))

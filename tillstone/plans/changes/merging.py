@@ -9,12 +9,13 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 
 from tillstone.operators.versions import new_versions, order_changes
-from tillstone.sources.scratch import materialized
+from tillstone.sources.scratch import materialize, scratch_scope
 from tillstone.sources.store import Change, Store, Upsert
 
 Derive = Callable[[DataFrame], Mapping[str, Change]]
 
 
+@scratch_scope()
 def merge_updates(
     store: Store,
     orders_table: str,
@@ -23,10 +24,9 @@ def merge_updates(
     marks: Mapping[str, object] | None = None,
 ) -> None:
     """Upsert the winning versions, and in the same commit what ``derive`` makes of the ``order_changes``."""
-    with materialized(order_changes(store.read(orders_table), updates)) as changes:
-        if changes.isEmpty():
-            if marks:
-                store.commit({}, marks)
-            return
+    changes = materialize(order_changes(store.read(orders_table), updates))
+    if not changes.isEmpty():
         derived = derive(changes) if derive else {}
         store.commit({orders_table: Upsert(new_versions(changes), ["id"]), **derived}, marks)
+    elif marks:
+        store.commit({}, marks)

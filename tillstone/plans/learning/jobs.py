@@ -8,6 +8,7 @@ from tillstone.defaults import LIST_LENGTH, TEST_END, TEST_START, VALID_STATUSES
 from tillstone.models import demand, factors, repurchase, segments
 from tillstone.operators.demand import BY_PRODUCT, Holdout, monthly_totals
 from tillstone.operators.lines import Statuses, first_purchases, purchases, sale_lines
+from tillstone.parallel import for_each
 from tillstone.plans.report import report
 from tillstone.sources.scratch import materialize
 from tillstone.sources.store import Replace, Store
@@ -51,9 +52,13 @@ def latent_factor_recommendations(
     """
     bought = materialize(first_purchases(read_sales(spark, location), statuses))
     history, later = bought.where(bought.month < test_start).drop("month"), bought.where(bought.month >= test_start)
-    learned = materialize(factors.best_new_products(*factors.fit_factors(history, rank), history, rank, count))
-    methods = {"factors": learned, "most_bought": factors.most_bought_lists(history, count)}
-    return _publish(Store(spark, output), "factor_recommendations", learned, factors.hit_rates(methods, history, later))
+    methods = {
+        "factors": lambda: factors.best_new_products(*factors.fit_factors(history, rank), history, rank, count),
+        "most_bought": lambda: factors.most_bought_lists(history, count),
+    }
+    lists = for_each(spark, methods, lambda method: materialize(methods[method]()))
+    quality = factors.hit_rates(lists, history, later)
+    return _publish(Store(spark, output), "factor_recommendations", lists["factors"], quality)
 
 
 def customer_segments(

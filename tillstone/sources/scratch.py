@@ -7,7 +7,8 @@ choose join strategies safely. Each application works in a folder of its own and
 import tempfile
 import threading
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from tillstone.sources.filesystem import Location, OwnedFolder
 
 _application_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -43,21 +45,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnedFolder:
     return Location(spark, _application_folders[owner]).new_subfolder(purpose)
 
 
-def _write_and_read(frame: DataFrame, folder: Location, partition_by: Sequence[str]) -> DataFrame:
-    frame.write.parquet(folder.path, partitionBy=list(partition_by))
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder.path)
-
-
 def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute a frame now, once, for a plan that reads it several times or iterates on it."""
-    return _write_and_read(frame, scratch_folder(frame.sparkSession, "table"), partition_by)
+    folder = scratch_folder(frame.sparkSession, "table")
+    if cleanup := _scope.get():
+        cleanup.callback(folder.remove)
+    frame.write.parquet(folder.path, partitionBy=list(partition_by))
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder.path)
 
 
 @contextmanager
-def materialized(frame: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
-    """Like ``materialize``, but the table is removed when the block ends."""
-    folder = scratch_folder(frame.sparkSession, "table")
-    try:
-        yield _write_and_read(frame, folder, partition_by)
-    finally:
-        folder.remove()
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that this thread materializes inside the block as soon as the block ends."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_scope.reset, _scope.set(cleanup))
+        yield

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstone.errors import MissingInputError
 from tillstone.sources.layouts import declared_schema
 from tillstone.sources.literals import literal_frame
+from tillstone.sources.scratch import scratch_scope
 from tillstone.sources.store import Store
 from tillstone.sources.tables import find_table
 
@@ -49,6 +50,7 @@ class Feed:
         """
         mark = f"{table}_batch"
 
+        @scratch_scope()
         def apply_once(batch: DataFrame, number: int) -> None:
             if number > store.marks.get(mark, -1):
                 apply(batch, {mark: number})

@@ -19,7 +19,7 @@ from tillstone.operators.similarity import nearest_products
 from tillstone.operators.versions import new_versions, replaced_versions
 from tillstone.plans.changes.merging import merge_updates
 from tillstone.plans.recommendation.saved import INTERACTIONS, PAIR
-from tillstone.sources.scratch import materialized
+from tillstone.sources.scratch import materialize
 from tillstone.sources.store import REMOVED, Append, Store, Upsert
 from tillstone.sources.tables import Sales
 from tillstone.streaming.runner import Marks
@@ -49,10 +49,10 @@ def count_new_lines(store: Store, sales: Sales, statuses: Statuses, items: DataF
     different = items.select("id", "order_id", "product_variant_id", "quantity").distinct()
     new_items = increments.unseen(different, store.get("counted_lines"), ["id"])
     lines = sale_lines(replace(sales, items=new_items), statuses, item=["id"])
-    with materialized(lines.select("id", *month, "quantity")) as new:
-        added = new.groupBy(month).agg(F.count("*").alias("line_count"), F.sum("quantity").alias("actual"))
-        totals = increments.updated_totals(store.get("monthly_demand"), added, month)
-        store.commit({"counted_lines": Append(new.select("id")), "monthly_demand": Upsert(totals, month)}, marks)
+    new = materialize(lines.select("id", *month, "quantity"))
+    added = new.groupBy(month).agg(F.count("*").alias("line_count"), F.sum("quantity").alias("actual"))
+    totals = increments.updated_totals(store.get("monthly_demand"), added, month)
+    store.commit({"counted_lines": Append(new.select("id")), "monthly_demand": Upsert(totals, month)}, marks)
 
 
 def add_new_interactions(store: Store, sales: Sales, statuses: Statuses, items: DataFrame, marks: Marks) -> None:
@@ -68,22 +68,20 @@ def settle_touched_orders(store: Store, hours: int, events: DataFrame, marks: Ma
     """
 
     def with_stored(new: DataFrame, table: str, touched: DataFrame) -> DataFrame:
-        return new.unionByName(increments.matching(store.read(table), touched, ["order_id"])) if table in store else new
+        stored = store.get(table)
+        return new if stored is None else new.unionByName(increments.matching(stored, touched, ["order_id"]))
 
-    orders = reconciliation.payable_orders(events.select("order.*"))
     payments = reconciliation.received_payments(events.select("payment.*"))
-    with (
-        materialized(orders) as new_orders,
-        materialized(increments.unseen(payments, store.get("received_payments"), ["id"])) as new_payments,
-    ):
-        touched = with_stored(new_orders, "payable_orders", new_payments)
-        matches = reconciliation.settlements(touched, with_stored(new_payments, "received_payments", touched), hours)
-        changes = {
-            "payable_orders": Append(new_orders),
-            "received_payments": Append(new_payments),
-            "payment_matches": Upsert(matches, ["order_id"]),
-        }
-        store.commit(changes, marks)
+    new_payments = materialize(increments.unseen(payments, store.get("received_payments"), ["id"]))
+    new_orders = materialize(reconciliation.payable_orders(events.select("order.*")))
+    touched = with_stored(new_orders, "payable_orders", new_payments)
+    matches = reconciliation.settlements(touched, with_stored(new_payments, "received_payments", touched), hours)
+    changes = {
+        "payable_orders": Append(new_orders),
+        "received_payments": Append(new_payments),
+        "payment_matches": Upsert(matches, ["order_id"]),
+    }
+    store.commit(changes, marks)
 
 
 def rerank_affected_products(
@@ -96,14 +94,14 @@ def rerank_affected_products(
     one. Lists never get shorter, so replacing them position by position leaves nothing stale.
     """
     known = store.get("ranked_purchases")
-    with materialized(increments.unseen(purchases(replace(sales, items=items), statuses), known, PAIR)) as new:
-        if known is None:
-            lists = nearest_products(new, count)
-        else:
-            gained = new.selectExpr("product_id AS recommended_product_id")
-            listing = increments.matching(store.read("similar_products"), gained, ["recommended_product_id"])
-            owned = increments.matching(known, new, ["customer_id"])
-            affected = union_all(frame.select("product_id") for frame in (new, owned, listing)).distinct()
-            lists = nearest_products(known.unionByName(new), count, affected)
-        entries = lists.withColumnRenamed("other_product_id", "recommended_product_id")
-        store.commit({"ranked_purchases": Append(new), "similar_products": Upsert(entries, ["product_id", "rank"])}, marks)
+    new = materialize(increments.unseen(purchases(replace(sales, items=items), statuses), known, PAIR))
+    if known is None:
+        lists = nearest_products(new, count)
+    else:
+        gained = new.selectExpr("product_id AS recommended_product_id")
+        listing = increments.matching(store.read("similar_products"), gained, ["recommended_product_id"])
+        owned = increments.matching(known, new, ["customer_id"])
+        affected = union_all(frame.select("product_id") for frame in (new, owned, listing))
+        lists = nearest_products(known.unionByName(new), count, affected)
+    entries = lists.withColumnRenamed("other_product_id", "recommended_product_id")
+    store.commit({"ranked_purchases": Append(new), "similar_products": Upsert(entries, ["product_id", "rank"])}, marks)

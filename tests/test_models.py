@@ -47,7 +47,8 @@ def test_the_demand_model_does_no_worse_than_the_baseline(spark, shop, tmp_path)
 
 def test_a_demand_forecast_ignores_its_own_and_later_months(spark, untidy_shop):
     totals = monthly_totals(sale_lines(read_sales(spark, untidy_shop)), BY_PRODUCT)
-    inflated = totals.withColumn("actual", F.when(F.col("month") >= date(2026, 2, 1), Decimal(500)).otherwise(totals.actual))
+    from_february = F.col("month") >= date(2026, 2, 1)
+    inflated = totals.withColumn("actual", F.when(from_february, Decimal(500)).otherwise(totals.actual))
 
     def until_february(monthly):
         forecasts = demand.learned_forecasts(monthly, Holdout())
@@ -64,7 +65,8 @@ def test_factor_lists_hold_new_products_and_hit_about_as_often_as_best_sellers(s
     popular = sorted(buyers, key=lambda product: (-buyers[product], product))
 
     lists = defaultdict(list)
-    for customer, rank, product, score in rows_of(jobs.latent_factor_recommendations(spark, shop, output=str(tmp_path))):
+    result = jobs.latent_factor_recommendations(spark, shop, output=str(tmp_path))
+    for customer, rank, product, score in rows_of(result):
         assert rank == len(lists[customer]) + 1 and product in buyers and product not in history[customer]
         assert np.isfinite(score) and all(score <= earlier for _, earlier in lists[customer])
         lists[customer].append((product, score))
@@ -154,5 +156,6 @@ def test_repurchase_scores_ignore_later_orders(spark, untidy_shop):
 
 
 def test_without_examples_to_learn_from_a_return_is_as_likely_as_not(spark):
-    orders = frame(spark, "shop_orders", [{"id": 1, "customer_id": 1, "status": "paid", "placed_at": "2025-12-31 10:00:00"}])
+    only_order = {"id": 1, "customer_id": 1, "status": "paid", "placed_at": "2025-12-31 10:00:00"}
+    orders = frame(spark, "shop_orders", [only_order])
     assert_rows(repurchase.repurchase_scores(orders, Holdout()), [(1, 1, 1, False, 0.5)])

@@ -9,7 +9,8 @@ from datetime import datetime, timedelta
 from tillstone.defaults import FORECAST_PRODUCT, RECOMMENDATION_PRODUCT
 from tillstone.sources.layouts import EXPECTED_COLUMNS
 
-ODD_NUMBERS = [None, "", "NaN", "12,50", "1e3", "+4", ".5", "5.", "1.2345", "\t2", "3\n", "٣", " 7 ", "-0.50", "0", "-3"]
+UNPARSABLE_NUMBERS = [None, "", "NaN", "12,50", "1e3", "+4", ".5", "5.", "1.2345", "\t2", "3\n", "٣"]
+ODD_NUMBERS = [*UNPARSABLE_NUMBERS, " 7 ", "-0.50", "0", "-3"]
 ODD_TIMES = [
     None,
     "",
@@ -25,7 +26,8 @@ ODD_TIMES = [
     "2025-12-31 23:59:59",
     "2026-01-01 00:00:00",
 ]
-ODD_TEXTS = [None, "", " padded ", 'a "b", c', "two\nlines", "crlf\r\nhere", "cr\ronly", "back\\slash\\", "#1", "007", "🌊"]
+LINE_BREAKS = ["two\nlines", "crlf\r\nhere", "cr\ronly"]
+ODD_TEXTS = [None, "", " padded ", 'a "b", c', *LINE_BREAKS, "back\\slash\\", "#1", "007", "🌊"]
 ODD_NAMES = [None, "", " \t", "Straße", "STRASSE\N{NO-BREAK SPACE}", 'Rope, "long"', "two\nlines", " padded ", "\\N"]
 STATUSES = ["paid"] * 8 + ["confirmed"] * 4 + ["cancelled", "draft", "PAID", "paid ", "", None]
 CHANNELS = ["pos"] * 5 + ["web", "web", "POS", " pos", "", None, "all", "unknown"]
@@ -60,6 +62,9 @@ def untidy_tables(seed: int = 0) -> dict[str, list[dict]]:
     def money():
         return mostly(rng.choice(["10.00", "10.01", "25.5", "999.90", "1000.00", "-40.05"]), ODD_NUMBERS)
 
+    def shared_key(spellings, different, placeholders):
+        return mostly(rng.choice(spellings).format(rng.randrange(different)), placeholders, 0.3)
+
     def order(order_id):
         return {
             "id": order_id,
@@ -86,7 +91,9 @@ def untidy_tables(seed: int = 0) -> dict[str, list[dict]]:
         }
         for product in product_ids
     ]
-    variants = [{"id": n, "product_id": n % 40 - 1, "sku": mostly(f"S{n}", ODD_TEXTS), "is_active": "TRUE"} for n in range(70)]
+    variants = [
+        {"id": n, "product_id": n % 40 - 1, "sku": mostly(f"S{n}", ODD_TEXTS), "is_active": "TRUE"} for n in range(70)
+    ]
     variants += [{"id": 70, "product_id": None}, {"id": 71, "product_id": 500}, {"id": 72, "product_id": 2**41}]
     orders = [order(order_id) for order_id in range(400)]
     items = [
@@ -119,8 +126,8 @@ def untidy_tables(seed: int = 0) -> dict[str, list[dict]]:
         {
             "id": customer,
             "legal_name": rng.choice(ODD_TEXTS),
-            "tax_id": mostly(rng.choice(["{}", "0{}", "{}-.", "n {}"]).format(rng.randrange(40)), ["000", "n/d", None], 0.3),
-            "email": mostly(rng.choice(["{}@x.test", " {}@X.TEST"]).format(rng.randrange(60)), ["sem email", None], 0.3),
+            "tax_id": shared_key(["{}", "0{}", "{}-.", "n {}"], 40, ["000", "n/d", None]),
+            "email": shared_key(["{}@x.test", " {}@X.TEST"], 60, ["sem email", None]),
             "created_at": time(),
         }
         for customer in range(-2, 80)

@@ -39,8 +39,8 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("location", help="the input folder, or catalog:NAMESPACE for loaded raw tables")
         for option in _options(job):
-            flag = "--" + option.name.replace("_", "-")
-            command.add_argument(flag, default=option.default, help="default: %(default)s", **_parsing(option.annotation))
+            flag, parsing = "--" + option.name.replace("_", "-"), _parsing(option.annotation)
+            command.add_argument(flag, default=option.default, help="default: %(default)s", **parsing)
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print")
         command.add_argument("--save", metavar="FOLDER", help="write the whole result to a new *.csv or Parquet folder")
     return parser
@@ -52,8 +52,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tillstone").setLevel(logging.INFO)
     job = JOBS[given.job]
+    options = {option.name: getattr(given, option.name) for option in _options(job)}
     try:
-        result = job(build_session(), given.location, **{option.name: getattr(given, option.name) for option in _options(job)})
+        result = job(build_session(), given.location, **options)
     except TillstoneError as error:
         print(f"{given.job}: {error}", file=sys.stderr)
         return 1

@@ -34,7 +34,8 @@ def without_byte_order_mark(text: ColumnOrName) -> Column:
 
 def split_records(text: ColumnOrName) -> Column:
     """The text of each record, empty lines included. Where quoting breaks, all the rest is one record."""
-    return F.regexp_extract_all(text, F.lit(_RECORD_OR_REST), 1)
+    lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+    return F.when(~column(text).contains('"'), lines).otherwise(F.regexp_extract_all(text, F.lit(_RECORD_OR_REST), 1))
 
 
 def first_record(text: ColumnOrName) -> Column:

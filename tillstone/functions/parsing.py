@@ -45,3 +45,12 @@ def as_time(text: ColumnOrName) -> Column:
 def as_day(text: ColumnOrName) -> Column:
     """The day of a time that ``as_time`` accepts."""
     return as_time(text).cast("date")
+
+
+def parsed_once(value: Column) -> Column:
+    """The same value, for a ``select`` whose result is then filtered on it.
+
+    Spark pushes such a filter below the ``select`` and so parses every text twice. It does not push one below
+    a generator, which saves about a third of the time of scanning a text column.
+    """
+    return F.explode(F.array(value))

@@ -33,14 +33,13 @@ def _examples(totals: DataFrame, holdout: Holdout) -> DataFrame:
         "month",
         actual,
         (F.row_number().over(in_order) - 1).alias("age"),
-        *(F.avg(actual).over(in_order.rowsBetween(-months, -1)).alias(f"mean_{months}") for months in (*_SHORT_WINDOWS, SEASON)),
+        *(F.avg(actual).over(in_order.rowsBetween(-n, -1)).alias(f"mean_{n}") for n in (*_SHORT_WINDOWS, SEASON)),
     )
     yearly = F.col(f"mean_{SEASON}")
     seasonal = (F.when(F.month("month") == month, yearly).otherwise(0.0) for month in range(1, SEASON + 1))
     inputs = F.array(*(f"mean_{months}" for months in _SHORT_WINDOWS), yearly, *seasonal)
-    return means.where(F.col("age") >= FORECAST_WINDOW).select(
-        "product_id", "month", "age", "actual", F.col(f"mean_{FORECAST_WINDOW}").alias("baseline"), inputs.alias("inputs")
-    )
+    examples = means.select("product_id", "month", "age", "actual", inputs[0].alias("baseline"), inputs.alias("inputs"))
+    return examples.where(F.col("age") >= FORECAST_WINDOW)
 
 
 def _prediction(weights: list[float]) -> Column:
@@ -56,7 +55,9 @@ def _fit(training: DataFrame) -> list[float]:
     rows, spread, signal = training.agg(F.count("*"), F.stddev("actual"), F.stddev("baseline")).first()
     if rows < MIN_TRAINING_ROWS or not spread or not signal:
         return weights
-    regression = LinearRegression(labelCol="actual", weightCol="weight", fitIntercept=False, regParam=_RIDGE, solver="normal")
+    regression = LinearRegression(
+        labelCol="actual", weightCol="weight", fitIntercept=False, regParam=_RIDGE, solver="normal"
+    )
     for _ in range(_REWEIGHTINGS):
         error = F.greatest(F.abs(F.col("actual") - _prediction(weights)), F.lit(1.0))
         weighted = training.select("actual", array_to_vector("inputs").alias("features"), (1 / error).alias("weight"))

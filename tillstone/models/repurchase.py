@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillstone.defaults import VALID_STATUSES
 from tillstone.functions.amounts import sum_or_zero
-from tillstone.functions.dates import month_of, shift_month
+from tillstone.functions.dates import month_of, months_from, shift_month
 from tillstone.functions.parsing import as_day
 from tillstone.operators.demand import Holdout
 from tillstone.operators.lines import Statuses, with_status
@@ -40,7 +40,7 @@ def _snapshots(orders: DataFrame, cutoffs: list[date], horizon: int) -> DataFram
         days_since_last,
         days_since_first,
         days_since_last * order_count / days_since_first,
-        *(sum_or_zero(F.when(known & (month >= F.add_months(cutoff, -months)), F.col("orders"))) for months in _RECENT_MONTHS),
+        *(sum_or_zero(F.when(known & (months_from(month, cutoff) <= n), F.col("orders"))) for n in _RECENT_MONTHS),
     ]
     return (
         activity.withColumn("cutoff", F.explode(F.lit(cutoffs)))
@@ -80,7 +80,8 @@ def score_quality(scores: DataFrame) -> DataFrame:
     """One row with the area under the ROC curve and the predicted and real share of returning customers."""
     labelled = scores.withColumn("label", F.col("bought_again").cast("double"))
     has_both_outcomes = labelled.select("label").distinct().count() == 2
-    area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(labelled) if has_both_outcomes else None
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
+    area = evaluator.evaluate(labelled) if has_both_outcomes else None
     return labelled.agg(
         F.count("*").alias("customers"),
         F.lit(area).cast("double").alias("area_under_roc"),

@@ -21,7 +21,8 @@ def category_profiles(purchases: DataFrame, products: DataFrame) -> DataFrame:
     categories = products.selectExpr("id AS product_id", "category_id").dropna()
     counts = hot_key_join(purchases, categories, "product_id").groupBy("customer_id", "category_id").count()
     totals = counts.groupBy("customer_id").agg(F.sum("count").alias("total"))
-    return hot_key_join(counts, totals, "customer_id").selectExpr("customer_id", "category_id", "count / total AS share")
+    with_totals = hot_key_join(counts, totals, "customer_id")
+    return with_totals.selectExpr("customer_id", "category_id", "count / total AS share")
 
 
 def _cluster(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
@@ -30,7 +31,8 @@ def _cluster(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
     if dimensions < 2:
         return profiles.select("customer_id", F.lit(0).alias("segment"))
     slots = categories.select("category_id", (F.col("number") % dimensions).cast("int").alias("slot"))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(dimensions - 1)), lambda slot: or_zero(F.try_element_at("shares", slot)))
+    all_slots = F.sequence(F.lit(0), F.lit(dimensions - 1))
+    dense = F.transform(all_slots, lambda slot: or_zero(F.try_element_at("shares", slot)))
     points = materialize(
         hot_key_join(profiles, slots, "category_id")
         .groupBy("customer_id", "slot")

@@ -93,8 +93,8 @@ def _gap_patterns(spellings: DataFrame) -> DataFrame:
     value, position = F.col("value"), F.col("position")
     gaps = spellings.withColumn("position", F.explode(F.sequence(F.lit(0), F.length(value))))
     gaps = gaps.withColumn("width", F.explode(F.lit([0, 1]))).where(position + F.col("width") <= F.length(value))
-    remainder = F.overlay(value, F.lit(""), position + 1, F.col("width"))
-    return gaps.select("attribute_id", "value", "variant_count", "position", F.unhex(F.sha1(remainder)).alias("remainder"))
+    remainder = F.unhex(F.sha1(F.overlay(value, F.lit(""), position + 1, F.col("width"))))
+    return gaps.select("attribute_id", "value", "variant_count", "position", remainder.alias("remainder"))
 
 
 def typo_corrections(values: DataFrame, definitions: DataFrame, ratio: int = 10) -> DataFrame:

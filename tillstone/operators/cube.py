@@ -15,7 +15,8 @@ ALL = "ALL"
 
 
 def _also_under_all(frame: DataFrame, label: str) -> DataFrame:
-    return frame.withColumn(label, F.explode(F.array(label, F.lit(ALL))))
+    """Each row as it is, and once more with a null label for the subtotal."""
+    return frame.withColumn(label, F.explode(F.array(label, F.lit(None))))
 
 
 def sales_cube(sales: Sales, statuses: Statuses = VALID_STATUSES) -> DataFrame:
@@ -38,8 +39,9 @@ def sales_cube(sales: Sales, statuses: Statuses = VALID_STATUSES) -> DataFrame:
         sum_or_zero("revenue").cast("decimal(28,2)").alias("revenue"),
     ]
     orders = _also_under_all(lines, "category").groupBy(*labels, "customer_id", "order_id").agg(*amounts)
-    opened = _also_under_all(_also_under_all(orders.withColumn("month", month_label("month")), "month"), "channel")
+    opened = _also_under_all(_also_under_all(orders, "month"), "channel")
     buyers = opened.groupBy(*labels, "customer_id").agg(*amounts, F.count("*").alias("orders"))
-    return buyers.groupBy(*labels).agg(
+    cells = buyers.groupBy(*labels).agg(
         *amounts, F.sum("orders").alias("order_count"), F.count("customer_id").alias("customer_count")
     )
+    return cells.withColumn("month", month_label("month")).fillna(ALL, labels)

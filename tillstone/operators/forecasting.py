@@ -162,10 +162,9 @@ def forecast_ahead(series: DataFrame, keys: Keys, horizon: int, window: int = FO
         F.max("month").alias("last_month"), _history(F.col("actual").cast("double")).alias("values")
     )
     extended = F.aggregate(F.array_repeat(F.lit(0), horizon), tail(F.col("values"), window), extend)
-    step = F.col("step") + 1
-    return ends.select(*keys, "last_month", F.posexplode(F.slice(extended, -horizon, horizon)).alias("step", "forecast")).select(
-        *keys, step.alias("horizon"), F.add_months("last_month", step).alias("month"), "forecast"
-    )
+    steps = ends.select("*", F.posexplode(F.slice(extended, -horizon, horizon)).alias("step", "forecast"))
+    ahead = F.col("step") + 1
+    return steps.select(*keys, ahead.alias("horizon"), F.add_months("last_month", ahead).alias("month"), "forecast")
 
 
 def _smooth(values: Column, alpha: Column) -> Column:
@@ -226,7 +225,8 @@ def trend_and_season(
     """
     series = fill_gaps(totals.where(F.col("month") <= holdout.end), keys, until=F.lit(holdout.end))
     whole, same_month = Window.partitionBy(*keys), Window.partitionBy(*keys, F.month("month"))
-    time, actual, training = months_from(F.lit(holdout.start), "month"), F.col("actual").cast("double"), holdout.follows()
+    time = months_from(F.lit(holdout.start), "month")
+    actual, training = F.col("actual").cast("double"), holdout.follows()
     centred = series.withColumns(
         {
             "elapsed": time - F.avg(F.when(training, time)).over(same_month),

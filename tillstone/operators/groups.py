@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstone.operators.joins import hot_key_join
+from tillstone.operators.joins import hot_key_join, spread
 
 SLICE_SIZE = 256
 GIANT_SIZE = 1024
@@ -72,12 +72,9 @@ def meet_in_groups(members: DataFrame, group: Sequence[str], sized_by: DataFrame
         F.pmod(F.hash("product_id"), slices).alias("own"),
         F.explode(F.sequence(F.lit(0), slices - 1)).alias("visited"),
     )
-
-    # The tiles are small next to the work that they cause, so Spark must not merge their partitions by size.
-    tasks, tile = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")), [*group, "low", "high"]
+    tile = [*group, "low", "high"]
     tiles = (
-        placed.selectExpr("*", "least(own, visited) AS low", "greatest(own, visited) AS high")
-        .repartition(tasks, *tile)
+        spread(placed.selectExpr("*", "least(own, visited) AS low", "greatest(own, visited) AS high"), tile)
         .groupBy(*tile)
         .agg(
             F.expr("collect_list(member) FILTER (WHERE own = low) AS lows"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstone.defaults import VALID_STATUSES
 from tillstone.functions import ColumnOrName
 from tillstone.functions.dates import month_of
-from tillstone.functions.parsing import as_number, as_time
+from tillstone.functions.parsing import as_number, as_time, parsed_once
 from tillstone.sources.tables import Sales
 
 Statuses = Collection[str] | None
@@ -56,15 +56,14 @@ def sale_lines(
 
     Lines whose date or quantity does not parse are left out. Repeated rows and returns stay.
     """
-    placed_at = as_time("placed_at")
     lines = order_lines(
         sales,
         statuses,
-        order=[placed_at.alias("order_date"), month_of(placed_at).alias("month"), *order],
-        item=[as_number("quantity").alias("quantity"), *item],
+        order=[parsed_once(as_time("placed_at")).alias("order_date"), *order],
+        item=[parsed_once(as_number("quantity")).alias("quantity"), *item],
         product=product,
     )
-    return lines.where("month IS NOT NULL AND quantity IS NOT NULL")
+    return lines.where("order_date IS NOT NULL AND quantity IS NOT NULL").withColumn("month", month_of("order_date"))
 
 
 def purchases(sales: Sales, statuses: Statuses = VALID_STATUSES) -> DataFrame:
@@ -73,11 +72,16 @@ def purchases(sales: Sales, statuses: Statuses = VALID_STATUSES) -> DataFrame:
     return lines.where("customer_id IS NOT NULL").select("customer_id", "product_id").distinct()
 
 
+def customer_months(sales: Sales, statuses: Statuses, product: Sequence[ColumnOrName] = ()) -> DataFrame:
+    """The lines of orders that have a ``customer_id`` and a usable date, with that date's ``month``."""
+    month = parsed_once(month_of(as_time("placed_at"))).alias("month")
+    lines = order_lines(sales, statuses, order=["customer_id", month], product=product)
+    return lines.where("customer_id IS NOT NULL AND month IS NOT NULL")
+
+
 def first_purchases(sales: Sales, statuses: Statuses = VALID_STATUSES) -> DataFrame:
     """Like ``purchases``, over orders with a usable date, with the ``month`` of the first purchase."""
-    lines = order_lines(sales, statuses, order=["customer_id", month_of(as_time("placed_at")).alias("month")])
-    dated = lines.where("customer_id IS NOT NULL AND month IS NOT NULL")
-    return dated.groupBy("customer_id", "product_id").agg(F.min("month").alias("month"))
+    return customer_months(sales, statuses).groupBy("customer_id", "product_id").agg(F.min("month").alias("month"))
 
 
 def units_bought(sales: Sales, statuses: Statuses = VALID_STATUSES) -> DataFrame:

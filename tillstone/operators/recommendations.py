@@ -95,8 +95,8 @@ def holdout_hit_rates(first_purchases: DataFrame, holdout: Holdout, count: int =
 
 def product_families(purchases: DataFrame, count: int = LIST_LENGTH) -> DataFrame:
     """Group bought products that are chained together by recommending each other."""
-    ends = ["product_id", "other_product_id"]
-    mentions = nearest_products(purchases, count).groupBy(F.least(*ends).alias("node"), F.greatest(*ends).alias("neighbour"))
+    link = ["least(product_id, other_product_id) AS node", "greatest(product_id, other_product_id) AS neighbour"]
+    mentions = nearest_products(purchases, count).selectExpr(link).groupBy("node", "neighbour")
     mutual = mentions.count().where("count = 2")
     families = label_components(purchases.selectExpr("product_id AS node").distinct(), mutual)
     return families.toDF("product_id", "family_id", "family_size")

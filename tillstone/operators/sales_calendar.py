@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstone.defaults import STORE_CHANNEL, WEEKDAY_NAMES
 from tillstone.functions.amounts import mean_in_cents, or_zero, sum_or_zero
 from tillstone.functions.dates import weekday_name, weekday_number
-from tillstone.functions.parsing import as_day, as_money
+from tillstone.functions.parsing import as_day, as_money, parsed_once
 from tillstone.operators.lines import Statuses, with_status
 from tillstone.operators.ranking import top_rows
 
@@ -31,9 +31,9 @@ def daily_sales(
 ) -> DataFrame:
     """``order_count`` and ``sales`` for each ``sale_date`` on which a channel, in any case, has orders."""
     in_channel = with_status(orders, statuses).where(F.lower("channel") == channel.lower())
-    per_day = in_channel.groupBy(*by, as_day("placed_at").alias("sale_date"))
-    figures = per_day.agg(F.count("*").alias("order_count"), sum_or_zero(as_money("total")).alias("sales"))
-    return figures.where("sale_date IS NOT NULL")
+    dated = in_channel.select(*by, "total", parsed_once(as_day("placed_at")).alias("sale_date"))
+    per_day = dated.where("sale_date IS NOT NULL").groupBy(*by, "sale_date")
+    return per_day.agg(F.count("*").alias("order_count"), sum_or_zero(as_money("total")).alias("sales"))
 
 
 def filled_daily_sales(

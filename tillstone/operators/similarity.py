@@ -5,24 +5,18 @@ stored table. The similarity of two products is shared buyers / sqrt(buyers * ot
 buyer in common score 0 and are never paired. All results are exact.
 """
 
-from fractions import Fraction
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.errors import ProductLookupError
 from tillstone.functions.amounts import or_zero, whole_quotient
-from tillstone.operators import groups
 from tillstone.operators.groups import Giants, as_other, both_directions, giants_in_common, meet_in_groups
 from tillstone.operators.joins import hot_key_join, union_all
 from tillstone.operators.ranking import top_per_group, top_rows
 from tillstone.sources.scratch import materialize
 
 _CUSTOMER = ["customer_id"]
-_PAIR = ["product_id", "buyers", "other_product_id", "other_buyers"]
-
-# ``strong_pairs`` defers at most this many buyers of one product; all its other buyers propose candidates.
-_MAX_DEFERRED = 100
+PRODUCT_PAIR = ["product_id", "buyers", "other_product_id", "other_buyers"]
 
 
 def cosine() -> Column:
@@ -50,7 +44,7 @@ def product_similarity(purchases: DataFrame) -> DataFrame:
     """Every pair with a shared buyer, lower id first, including each product with itself."""
     members = hot_key_join(purchases, buyer_counts(purchases), "product_id")
     met = meet_in_groups(members, _CUSTOMER, purchases).where("product_id <= other_product_id")
-    pairs = met.groupBy(*_PAIR).agg(F.count("*").alias("shared_buyers"))
+    pairs = met.groupBy(*PRODUCT_PAIR).agg(F.count("*").alias("shared_buyers"))
     return pairs.select("product_id", "other_product_id", "shared_buyers", cosine())
 
 
@@ -89,6 +83,17 @@ def similar_to(purchases: DataFrame, product_id, count: int) -> DataFrame:
     return best.select("rank", F.col("other_product_id").alias("product_id"), cosine())
 
 
+def ranked_from_scores(scores: DataFrame, product_id, count: int) -> DataFrame:
+    """Like ``similar_to``, from a stored table of pairs in either direction with any kind of ``similarity``."""
+    pairs = both_directions(scores.select("product_id", "other_product_id", "similarity"))
+    is_own = F.col("other_product_id") == product_id
+    if pairs.where(is_own).isEmpty():
+        raise ProductLookupError(f"Product {product_id} has no similarity scores")
+    others = pairs.where(F.col("product_id") != product_id).groupBy("product_id")
+    scored = others.agg(or_zero(F.max(F.when(is_own, F.col("similarity")))).alias("similarity"))
+    return top_rows(scored, [F.round("similarity", 12).desc(), "product_id"], count)
+
+
 def nearest_products(
     purchases: DataFrame, count: int, targets: DataFrame | None = None, fill: bool = False
 ) -> DataFrame:
@@ -111,20 +116,20 @@ def nearest_products(
     shared = (F.count("*") + F.max(giants_in_common("giants", "other_giants"))).alias("shared_buyers")
     if targets is None:
         listed = products
-        pairs = both_directions(met.where("product_id < other_product_id").groupBy(*_PAIR).agg(shared))
+        pairs = both_directions(met.where("product_id < other_product_id").groupBy(*PRODUCT_PAIR).agg(shared))
     else:
         listed = products.where("is_target")
-        pairs = met.where("is_target AND product_id != other_product_id").groupBy(*_PAIR).agg(shared)
+        pairs = met.where("is_target AND product_id != other_product_id").groupBy(*PRODUCT_PAIR).agg(shared)
     best = top_per_group(pairs, ["product_id"], most_similar_first(), count)
 
     extras = [_partners_through_giants(listed, products, giants, count)] if giants.ids else []
     extras += [_lowest_ids(listed, products, count)] if fill else []
     if extras:
-        candidates = union_all(frame.select(*_PAIR, "shared_buyers") for frame in [best, *extras])
+        candidates = union_all(frame.select(*PRODUCT_PAIR, "shared_buyers") for frame in [best, *extras])
         merged = (
             candidates.where("product_id != other_product_id")
             .repartition("product_id")
-            .groupBy(*_PAIR)
+            .groupBy(*PRODUCT_PAIR)
             .agg(F.max("shared_buyers").alias("shared_buyers"))
         )
         best = top_per_group(merged, ["product_id"], most_similar_first(), count)
@@ -155,55 +160,3 @@ def _lowest_ids(listed: DataFrame, products: DataFrame, count: int) -> DataFrame
     fillers = lowest.select(F.collect_list(F.struct(*lowest.columns))).scalar()
     offered = listed.withColumn("fillers", fillers)
     return offered.select("product_id", "buyers", F.inline("fillers"), F.lit(0).alias("shared_buyers"))
-
-
-def strong_pairs(purchases: DataFrame, min_similarity: float, min_shared: int) -> DataFrame:
-    """All pairs that reach both thresholds, lower id first, found without scoring every pair.
-
-    This is prefix filtering (Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search", 2007). The
-    less bought product of a pair must share a known number of its buyers. All but one of that number can be
-    deferred without losing a pair, so each product defers its buyers with the most purchases. They propose
-    no candidates, and are looked up only for pairs that they could still lift over the thresholds.
-    """
-    threshold = Fraction(str(min_similarity))
-
-    def qualifies(shared: Column) -> Column:
-        square = shared.cast("decimal(19,0)") * shared * threshold.denominator**2
-        bound = F.col("buyers").cast("decimal(19,0)") * F.col("other_buyers") * threshold.numerator**2
-        return (shared >= min_shared) & (square >= bound)
-
-    members = hot_key_join(purchases, buyer_counts(purchases), "product_id")
-    heavy = purchases.groupBy("customer_id").count().where(F.col("count") > groups.SLICE_SIZE)
-    heaviest = top_per_group(
-        hot_key_join(members, heavy, "customer_id"), ["product_id"], [F.desc("count"), "customer_id"], _MAX_DEFERRED
-    )
-    rank = F.col("rank")
-    too_few_alone = (rank < min_shared) | (rank * threshold.denominator < F.col("buyers") * threshold.numerator)
-    deferred = materialize(heaviest.where(too_few_alone).select("customer_id", "product_id"))
-
-    marked = members.join(deferred.withColumn("is_deferred", F.lit(True)), ["customer_id", "product_id"], "left")
-    candidates = (
-        meet_in_groups(marked, _CUSTOMER, purchases)
-        .where("is_deferred IS NULL")
-        .where("buyers < other_buyers OR (buyers = other_buyers AND product_id < other_product_id)")
-        .groupBy(*_PAIR)
-        .agg(F.count("*").alias("proposed_by"))
-    )
-    waiting = deferred.groupBy("product_id").agg(F.collect_list("customer_id").alias("deferred"))
-    questions = (
-        hot_key_join(candidates, waiting, "product_id", "left")
-        .where(qualifies(F.col("proposed_by") + or_zero(F.array_size("deferred"))))
-        .select(*_PAIR, "proposed_by", F.explode_outer("deferred").alias("customer_id"))
-    )
-    answers = purchases.selectExpr("customer_id", "product_id AS other_product_id", "true AS bought_both")
-    pairs = (
-        questions.join(answers, ["customer_id", "other_product_id"], "left")
-        .groupBy(*_PAIR)
-        .agg((F.max("proposed_by") + F.count("bought_both")).alias("shared_buyers"))
-    )
-    return pairs.where(qualifies(F.col("shared_buyers"))).select(
-        F.least("product_id", "other_product_id").alias("product_id"),
-        F.greatest("product_id", "other_product_id").alias("other_product_id"),
-        "shared_buyers",
-        cosine(),
-    )

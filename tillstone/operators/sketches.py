@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.defaults import VALID_STATUSES
-from tillstone.functions.dates import month_label, month_of
+from tillstone.functions.dates import month_label
 from tillstone.functions.parsing import as_money, as_time
 from tillstone.functions.text import channel_label
 from tillstone.operators.cube import ALL
-from tillstone.operators.lines import Statuses, order_lines
+from tillstone.operators.lines import Statuses, customer_months
 from tillstone.sources.tables import Sales
 
 PERCENTILES = (25, 50, 75, 90, 99)
@@ -30,10 +30,8 @@ _SLOTS_PER_BEST_SELLER = 20
 
 def monthly_buyer_sketches(sales: Sales, statuses: Statuses = VALID_STATUSES) -> DataFrame:
     """A ``sketch`` of the buyers of each category in each month."""
-    month = month_of(as_time("placed_at")).alias("month")
-    lines = order_lines(sales, statuses, order=["customer_id", month], product=["category_id"])
-    known = lines.where("customer_id IS NOT NULL AND month IS NOT NULL AND category_id IS NOT NULL")
-    return known.groupBy("category_id", "month").agg(F.hll_sketch_agg("customer_id", _BUYER_SKETCH_BITS).alias("sketch"))
+    months = customer_months(sales, statuses, product=["category_id"]).groupBy("category_id", "month")
+    return months.agg(F.hll_sketch_agg("customer_id", _BUYER_SKETCH_BITS).alias("sketch"))
 
 
 def _buyers(sketches: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -72,12 +70,8 @@ def best_sellers(items: DataFrame, min_share: float) -> DataFrame:
 
     Some a little below that share may be listed too, but none below half of it.
     """
-    most = math.ceil(2 / min_share)
-    summary = items.where("product_variant_id IS NOT NULL").agg(
-        F.call_function(
-            "approx_top_k", F.col("product_variant_id"), F.lit(most), F.lit(most * _SLOTS_PER_BEST_SELLER // 2)
-        ).alias("leaders"),
-        F.count("*").alias("total_lines"),
-    )
-    leaders = summary.select(F.inline("leaders"), "total_lines").toDF("product_variant_id", "line_count", "total_lines")
+    listed, capacity = math.ceil(2 / min_share), math.ceil(_SLOTS_PER_BEST_SELLER / min_share)
+    sketch = F.call_function("approx_top_k", F.col("product_variant_id"), F.lit(listed), F.lit(capacity))
+    summary = items.where("product_variant_id IS NOT NULL").agg(sketch.alias("top"), F.count("*").alias("lines"))
+    leaders = summary.select(F.inline("top"), "lines").toDF("product_variant_id", "line_count", "total_lines")
     return leaders.where(F.col("line_count") >= F.col("total_lines") * min_share * 0.75)

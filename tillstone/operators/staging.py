@@ -54,15 +54,12 @@ def typed_orders(screened: DataFrame) -> DataFrame:
 
 
 def screen_lines(sales: Sales) -> DataFrame:
-    """Each different order line with what its order, variant and product add, rejected if any link breaks."""
+    """Each order line with what its order, variant and product add, rejected if any link breaks."""
     orders = sales.orders.selectExpr("id AS order_id", "customer_id", "status", "placed_at", "true AS has_order")
     variants = sales.variants.selectExpr("id AS product_variant_id", "product_id", "true AS has_variant")
     products = sales.products.selectExpr("id AS product_id", "category_id", "true AS has_product")
-    lines = (
-        sales.items.distinct()
-        .join(orders, "order_id", "left")
-        .join(variants.join(products, "product_id", "left"), "product_variant_id", "left")
-    )
+    catalogue = variants.join(products, "product_id", "left")
+    lines = sales.items.join(orders, "order_id", "left").join(catalogue, "product_variant_id", "left")
     reason = (
         F.when(F.isnull("has_order"), "no_order")
         .when(F.isnull("has_variant"), "no_variant")

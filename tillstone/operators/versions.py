@@ -4,15 +4,22 @@ The current version has the latest ``updated_at``, one that does not parse being
 greatest ``update_id``. The originally exported row has none, and so loses every tie.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstone.functions.parsing import as_time
+from tillstone.operators.joins import hot_key_join, union_all
 from tillstone.operators.ranking import first_per_group
+from tillstone.sources.scratch import materialize
 
 # What a stored order needs in order to be compared with a new version.
 VERSION_COLUMNS = ("id", "updated_at", "update_id")
 
+# The history of an order with more updates than this is split over several tasks.
+BUSY_ORDER_UPDATES = 50_000
+
 
 def as_first_versions(orders: DataFrame) -> DataFrame:
     """Exported orders in the shape of versions: with an ``update_id``, which is null."""
@@ -33,7 +40,8 @@ def order_changes(stored: DataFrame, updates: DataFrame) -> DataFrame:
     newest = first_per_group(updates, ["id"], [_age().desc()])
     touched = stored.join(updates.select("id").distinct(), "id", "left_semi")
     version = F.struct(*stored.columns)
-    paired = newest.select("id", version.alias("after")).join(touched.select("id", version.alias("before")), "id", "left")
+    after, before = newest.select("id", version.alias("after")), touched.select("id", version.alias("before"))
+    paired = after.join(before, "id", "left")
     return paired.where(F.isnull("before") | (_age("after.") > _age("before."))).select("before", "after")
 
 
@@ -47,51 +55,58 @@ def new_versions(changes: DataFrame) -> DataFrame:
     return changes.select("after.*")
 
 
-def status_periods(orders: DataFrame, updates: DataFrame) -> DataFrame:
-    """The consecutive periods in which each order had one status, from all its usable versions.
-
-    An order may have any number of versions, so no window spans all of them. Changes are found within each
-    day, which has at most 86,400 distinct times, and the days are then joined up through one summary each.
-    """
-    versions = as_first_versions(orders).unionByName(updates, allowMissingColumns=True)
-    timed = versions.select(
-        F.col("id").alias("order_id"), "status", "update_id", as_time("updated_at").alias("valid_from")
-    ).dropna(subset=["status", "valid_from"])
-    moments = first_per_group(timed, ["order_id", "valid_from"], [F.desc_nulls_last("update_id")])
-
-    within_day = Window.partitionBy("order_id", "day").orderBy("valid_from")
-    runs = (
-        moments.withColumn("day", F.col("valid_from").cast("date"))
-        .withColumn("repeats", F.col("status") == F.lag("status").over(within_day))
-        .where("repeats IS NOT TRUE")
-        .withColumns({"run_no": F.row_number().over(within_day), "run_end": F.lead("valid_from").over(within_day)})
+def _runs(versions: DataFrame, part: Sequence[str]) -> DataFrame:
+    """The periods of equal status within each part of an order's versions, numbered from 1."""
+    in_time = Window.partitionBy("order_id", *part).orderBy("valid_from", F.desc_nulls_last("update_id"))
+    for column in ("valid_from", "status"):
+        repeats = F.col(column) == F.lag(column).over(in_time)
+        versions = versions.withColumn("repeats", repeats).where("repeats IS NOT TRUE")
+    return versions.withColumns(
+        {"period_no": F.row_number().over(in_time), "valid_to": F.lead("valid_from").over(in_time)}
     )
 
+
+def _runs_day_by_day(versions: DataFrame) -> DataFrame:
+    """``_runs`` over whole orders, without a window that spans all versions of one.
+
+    Changes are found within each day, which has at most 86,400 different times, and the days are then joined
+    up through one summary row each.
+    """
+    moments = first_per_group(versions, ["order_id", "valid_from"], [F.desc_nulls_last("update_id")])
+    runs = materialize(_runs(moments.withColumn("day", F.col("valid_from").cast("date")), ["day"]))
     days = runs.groupBy("order_id", "day").agg(
-        F.min_by(F.struct("status", "valid_from", "run_end"), "run_no").alias("first_run"),
-        F.max_by("status", "run_no").alias("last_status"),
-        F.max("run_no").alias("runs"),
+        F.min_by(F.struct("status", "valid_from", "valid_to"), "period_no").alias("opening"),
+        F.max_by("status", "period_no").alias("closing_status"),
+        F.max("period_no").alias("runs"),
     )
-    across_days = Window.partitionBy("order_id").orderBy("day")
-    later_days = Window.partitionBy("order_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
-    # A day's first run merely continues the period before it if the status is the same.
-    continued = F.col("first_run.status").eqNullSafe(F.lag("last_status").over(across_days)).cast("int")
-    first_change = F.when(F.col("continued") == 1, F.col("first_run.run_end")).otherwise(F.col("first_run.valid_from"))
+    so_far = Window.partitionBy("order_id").orderBy("day")
+    later = Window.partitionBy("order_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+
+    # A day's first run only continues the period before it if the status is the same.
+    continued = F.col("opening.status").eqNullSafe(F.lag("closing_status").over(so_far)).cast("int")
     links = days.withColumn("continued", continued).select(
         "order_id",
         "day",
         "continued",
-        (F.sum(F.col("runs") - F.col("continued")).over(across_days) - F.col("runs")).alias("offset"),
-        F.min(first_change).over(later_days).alias("next_change"),
+        (F.sum(F.col("runs") - F.col("continued")).over(so_far) - F.col("runs")).cast("int").alias("offset"),
+        F.min(F.expr("IF(continued = 1, opening.valid_to, opening.valid_from)")).over(later).alias("next_change"),
     )
-    return (
-        runs.join(links, ["order_id", "day"])
-        .where("run_no > continued")
-        .select(
-            "order_id",
-            (F.col("offset") + F.col("run_no")).cast("int").alias("period_no"),
-            "status",
-            "valid_from",
-            F.coalesce("run_end", "next_change").alias("valid_to"),
-        )
+    periods = runs.join(links, ["order_id", "day"]).where("period_no > continued")
+    return periods.withColumns(
+        {"period_no": F.col("offset") + F.col("period_no"), "valid_to": F.coalesce("valid_to", "next_change")}
     )
+
+
+def status_periods(orders: DataFrame, updates: DataFrame, busy_above: int = BUSY_ORDER_UPDATES) -> DataFrame:
+    """The consecutive periods in which each order had one status, from all its usable versions."""
+    versions = as_first_versions(orders).unionByName(updates, allowMissingColumns=True)
+    timed = versions.select(
+        F.col("id").alias("order_id"), "status", "update_id", as_time("updated_at").alias("valid_from")
+    ).dropna(subset=["status", "valid_from"])
+    busy = materialize(updates.groupBy(F.col("id").alias("order_id")).count().where(F.col("count") > busy_above))
+    if busy.isEmpty():
+        parts = [_runs(timed, [])]
+    else:
+        calm, hectic = (hot_key_join(timed, busy, "order_id", how) for how in ("left_anti", "left_semi"))
+        parts = [_runs(calm, []), _runs_day_by_day(hectic)]
+    return union_all(part.select("order_id", "period_no", "status", "valid_from", "valid_to") for part in parts)

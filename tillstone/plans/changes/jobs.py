@@ -56,7 +56,8 @@ def daily_sales_restatement(
         return {"daily_sales": Upsert(totals.withColumn(REMOVED, F.col("order_count") == 0), day)}
 
     merge_updates(store, "daily_sales_orders", updates, corrected_days)
-    old, new = before.selectExpr("sale_date", "sales AS old"), store.read("daily_sales").selectExpr("sale_date", "sales AS new")
+    old = before.selectExpr("sale_date", "sales AS old")
+    new = store.read("daily_sales").selectExpr("sale_date", "sales AS new")
     compared = old.join(new, day, "full").select(
         "sale_date",
         or_zero("old").alias("sales_before"),

@@ -80,5 +80,6 @@ def repurchase_scores(
     statuses: Statuses = VALID_STATUSES,
 ) -> DataFrame:
     """Learn from earlier orders how likely each customer is to order in the test months."""
-    scores = repurchase.repurchase_scores(read_table(spark, location, "orders"), Holdout(test_start, test_end), statuses)
+    orders = read_table(spark, location, "orders")
+    scores = repurchase.repurchase_scores(orders, Holdout(test_start, test_end), statuses)
     return _publish(Store(spark, output), "repurchase_scores", scores, repurchase.score_quality(scores))

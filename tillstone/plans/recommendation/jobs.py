@@ -16,7 +16,9 @@ from tillstone.defaults import LIST_LENGTH, RECOMMENDATION_PRODUCT, TEST_END, TE
 from tillstone.operators import baskets, lines, matrix, products, recommendations, similarity
 from tillstone.operators.checks import checked_sales, require_values
 from tillstone.operators.demand import Holdout
+from tillstone.operators.groups import both_directions
 from tillstone.operators.lines import Statuses
+from tillstone.operators.strong_pairs import strong_pairs
 from tillstone.plans.recommendation import saved
 from tillstone.plans.report import report
 from tillstone.sources.scratch import materialize
@@ -89,11 +91,22 @@ def product_similarity(spark: SparkSession, location: str, *, statuses: Statuses
     return similarity.product_similarity(_purchases(read_sales(spark, location), statuses))
 
 
+def similarity_preview(
+    spark: SparkSession, location: str, *, size: int = 10, statuses: Statuses = VALID_STATUSES
+) -> DataFrame:
+    """Show the top-left block of the product by product similarity matrix, each cell over all buyers."""
+    purchases = _purchases(read_sales(spark, location), statuses)
+    shown = purchases.join(matrix.first_labels(purchases, "product_id", size, "place"), "product_id", "left_semi")
+    cells = materialize(both_directions(similarity.product_similarity(shown)).distinct())
+    return matrix.top_left_block(cells, "product_id", "other_product_id", "similarity", size)
+
+
 def weighted_product_similarity(
     spark: SparkSession, location: str, *, statuses: Statuses = VALID_STATUSES
 ) -> DataFrame:
     """Give the similarity of product pairs with each customer weighted by the net units they bought."""
-    return similarity.weighted_similarity(materialize(lines.units_bought(read_sales(spark, location), statuses)), "units")
+    cells = materialize(lines.units_bought(read_sales(spark, location), statuses))
+    return similarity.weighted_similarity(cells, "units")
 
 
 def approx_similar_pairs(
@@ -105,7 +118,7 @@ def approx_similar_pairs(
     statuses: Statuses = VALID_STATUSES,
 ) -> DataFrame:
     """Find the strongly similar product pairs without scoring every pair. The pruning loses none."""
-    return similarity.strong_pairs(_purchases(read_sales(spark, location), statuses), min_similarity, min_shared_buyers)
+    return strong_pairs(_purchases(read_sales(spark, location), statuses), min_similarity, min_shared_buyers)
 
 
 def similar_products(

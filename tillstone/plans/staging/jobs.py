@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillstone.operators import attributes, staging
 from tillstone.operators.checks import checked_sales
-from tillstone.sources.scratch import materialize, scratch_scope
+from tillstone.sources.scratch import materialize
 from tillstone.sources.store import Replace, Store
 from tillstone.sources.tables import read_sales, read_table, read_tables
 
@@ -35,16 +35,15 @@ def sales_fact_build(spark: SparkSession, location: str, *, output: str | None =
     The fact table is partitioned by year and sorted by day, so that a query for a period skips the rest.
     """
     store, sales = Store(spark, output), checked_sales(read_sales(spark, location))
-    with scratch_scope():
-        screened = materialize(staging.screen_lines(sales))
-        fact = staging.typed_lines(screened.where(_GOOD)).drop("reject_reason")
-        by_day = fact.withColumn("sale_year", F.year("sale_date")).sortWithinPartitions("sale_year", "sale_date")
-        store.commit(
-            {
-                "sales_fact": Replace(by_day, partition_by=["sale_year"]),
-                "quarantined_lines": Replace(screened.where(_REJECTED)),
-            }
-        )
+    screened = staging.screen_lines(sales)
+    fact = staging.typed_lines(screened.where(_GOOD)).drop("reject_reason").distinct()
+    by_day = fact.withColumn("sale_year", F.year("sale_date")).sortWithinPartitions("sale_year", "sale_date")
+    store.commit(
+        {
+            "sales_fact": Replace(by_day, partition_by=["sale_year"]),
+            "quarantined_lines": Replace(screened.where(_REJECTED).distinct()),
+        }
+    )
     rejected = staging.typed_lines(store.read("quarantined_lines"))
     return store.read("sales_fact").drop("sale_year").unionByName(rejected, allowMissingColumns=True)
 

@@ -71,7 +71,9 @@ def stream_daily_sales(
     """Keep ``channel_sales``, the orders and sales per day and channel, current however late a store reports."""
     feed, key = Feed(spark, location, poll_seconds, batch_bytes), ["sale_date", "channel"]
     orders = feed.read("orders").select(
-        as_day("placed_at").alias("sale_date"), channel_label("channel").alias("channel"), as_money("total").alias("total")
+        as_day("placed_at").alias("sale_date"),
+        channel_label("channel").alias("channel"),
+        as_money("total").alias("total"),
     )
     per_day = orders.where("sale_date IS NOT NULL").groupBy(key)
     figures = per_day.agg(F.count("*").alias("order_count"), sum_or_zero("total").alias("sales"))
@@ -115,7 +117,8 @@ def stream_status_counts(
     if "current_orders" not in store:
         orders = as_first_versions(read_table(spark, location, "orders"))
         store.commit({"current_orders": Replace(orders), "status_figures": Replace(upkeep.status_figures(orders))})
-    return feed.run(feed.read("order_updates"), store, "status_figures", partial(upkeep.move_orders_between_statuses, store))
+    move = partial(upkeep.move_orders_between_statuses, store)
+    return feed.run(feed.read("order_updates"), store, "status_figures", move)
 
 
 def stream_monthly_demand(

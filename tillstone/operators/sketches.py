@@ -3,8 +3,9 @@
 import math
 from collections.abc import Sequence
 from datetime import date
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillstone.defaults import VALID_STATUSES
@@ -20,18 +21,30 @@ PERCENTILES = (25, 50, 75, 90, 99)
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 _BUYER_SKETCH_BITS = 14
 
-# A percentile's rank is off by at most one part in this many.
-_RANK_ACCURACY = 10_000
+# A KLL sketch of this size misplaces a percentile by about 0.04% of the rows.
+_TICKET_SKETCH_SIZE = 8192
 
-# Spark's frequent-items sketch overstates a count by at most 3.5 / capacity of all rows. With this many slots
-# per item that could reach the reported share, that is under a fifth of the share.
+# The frequent-items sketch overstates a count by at most 3.5 / capacity of all rows. With this many slots per
+# item that could reach the reported share, that is under a fifth of the share.
 _SLOTS_PER_BEST_SELLER = 20
 
+_TASKS_PER_MERGE = 512
+
+
+def _partial_sketches(rows: DataFrame, by: Sequence[str], sketch: Column) -> GroupedData:
+    """Each group's ``sketch`` and number of ``rows`` per run of input tasks, ready for a last merge.
+
+    In a single step, one task would have to merge a hot group's sketches from every task of the scan.
+    """
+    runs = rows.withColumn("run", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
+    return runs.groupBy(*by, "run").agg(sketch.alias("sketch"), F.count("*").alias("rows")).groupBy(*by)
+
 
 def monthly_buyer_sketches(sales: Sales, statuses: Statuses = VALID_STATUSES) -> DataFrame:
     """A ``sketch`` of the buyers of each category in each month."""
-    months = customer_months(sales, statuses, product=["category_id"]).groupBy("category_id", "month")
-    return months.agg(F.hll_sketch_agg("customer_id", _BUYER_SKETCH_BITS).alias("sketch"))
+    lines = customer_months(sales, statuses, product=["category_id"]).where("category_id IS NOT NULL")
+    parts = _partial_sketches(lines, ["category_id", "month"], F.hll_sketch_agg("customer_id", _BUYER_SKETCH_BITS))
+    return parts.agg(F.hll_union_agg("sketch").alias("sketch"))
 
 
 def _buyers(sketches: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -54,15 +67,19 @@ def ticket_percentiles(orders: DataFrame, percentiles: Sequence[int] = PERCENTIL
     tickets = orders.select(
         channel_label("channel").alias("channel"),
         F.year(as_time("placed_at")).alias("order_year"),
-        as_money("total").alias("total"),
+        (as_money("total") * 100).cast("bigint").alias("cents"),
     ).dropna()
-    spread = tickets.groupBy("channel", "order_year").agg(
-        F.count("*").alias("order_count"),
-        F.percentile_approx("total", [percent / 100 for percent in percentiles], _RANK_ACCURACY).alias("tickets"),
+    parts = _partial_sketches(tickets, ["channel", "order_year"], F.kll_sketch_agg_bigint("cents", _TICKET_SKETCH_SIZE))
+    merged = F.kll_merge_agg_bigint("sketch", _TICKET_SKETCH_SIZE)
+    quantiles = F.kll_sketch_get_quantile_bigint(merged, F.lit([percent / 100 for percent in percentiles]))
+    spread = parts.agg(F.sum("rows").alias("order_count"), quantiles.alias("quantiles"))
+    return spread.select("*", F.posexplode("quantiles").alias("position", "cents")).select(
+        "channel",
+        "order_year",
+        F.lit(list(percentiles))[F.col("position")].alias("percentile"),
+        "order_count",
+        (F.col("cents") * Decimal("0.01")).cast("decimal(18,2)").alias("ticket"),
     )
-    percentile = F.lit(list(percentiles))[F.col("position")].alias("percentile")
-    rows = spread.select("*", F.posexplode("tickets").alias("position", "ticket"))
-    return rows.select("channel", "order_year", percentile, "order_count", "ticket")
 
 
 def best_sellers(items: DataFrame, min_share: float) -> DataFrame:
@@ -71,7 +88,12 @@ def best_sellers(items: DataFrame, min_share: float) -> DataFrame:
     Some a little below that share may be listed too, but none below half of it.
     """
     listed, capacity = math.ceil(2 / min_share), math.ceil(_SLOTS_PER_BEST_SELLER / min_share)
-    sketch = F.call_function("approx_top_k", F.col("product_variant_id"), F.lit(listed), F.lit(capacity))
-    summary = items.where("product_variant_id IS NOT NULL").agg(sketch.alias("top"), F.count("*").alias("lines"))
+    sketch = F.expr(f"approx_top_k_accumulate(product_variant_id, {capacity})")
+    # Spark cannot combine these sketches over an empty partition, which only an aggregate without a key attempts.
+    lines = items.where("product_variant_id IS NOT NULL").withColumn("scope", F.lit(ALL))
+    summary = _partial_sketches(lines, ["scope"], sketch).agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {capacity}), {listed})").alias("top"),
+        F.sum("rows").alias("lines"),
+    )
     leaders = summary.select(F.inline("top"), "lines").toDF("product_variant_id", "line_count", "total_lines")
     return leaders.where(F.col("line_count") >= F.col("total_lines") * min_share * 0.75)

@@ -1 +1 @@
-"""Models learned with MLlib. Each trains on the months before its holdout and is scored on those after."""
+"""Learned models. Those that predict train on the months before their holdout and are scored on those after."""

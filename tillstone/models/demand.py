@@ -4,8 +4,9 @@ The model blends a product's recent means, and weights its yearly mean different
 It has no constant, so it serves a best seller and a slow mover alike.
 """
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from itertools import product
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,53 +16,49 @@ from tillstone.operators.demand import BY_PRODUCT, Holdout, fill_gaps, in_month_
 from tillstone.operators.forecasting import SEASON
 from tillstone.sources.scratch import materialize
 
-# With fewer product months than this to learn from, the model stays equal to the baseline.
-MIN_TRAINING_ROWS = 200
+# The model's inputs, each the mean of this many earlier months. The last has one weight per month of the year.
+_INPUTS = {"baseline": FORECAST_WINDOW, "last_month": 1, "half_year": 6, "year": SEASON}
+_SHARED = len(_INPUTS) - 1
+
+_REWEIGHTINGS = 5
 
-_REWEIGHTINGS = 3
-_RIDGE = 1e-4
-_SHORT_WINDOWS = (FORECAST_WINDOW, 1, 6)
-_BASELINE_WEIGHTS = [1.0] + [0.0] * (len(_SHORT_WINDOWS) + SEASON)
+# How strongly the weights are held to the baseline. It matters only where there is little to learn from.
+_PULL_TO_BASELINE = 10.0
 
 
 def _examples(totals: DataFrame, holdout: Holdout) -> DataFrame:
-    """One row per product and month with a full baseline; its ``inputs`` come from earlier months only."""
+    """One row per product and month with a full baseline; its inputs come from earlier months only."""
     series = fill_gaps(totals.where(F.col("month") <= holdout.end), BY_PRODUCT, until=F.lit(holdout.end))
-    actual, in_order = F.col("actual").cast("double"), in_month_order(BY_PRODUCT)
-    means = series.select(
-        "product_id",
-        "month",
-        actual,
-        (F.row_number().over(in_order) - 1).alias("age"),
-        *(F.avg(actual).over(in_order.rowsBetween(-n, -1)).alias(f"mean_{n}") for n in (*_SHORT_WINDOWS, SEASON)),
+    in_order = in_month_order(BY_PRODUCT)
+    inputs = {name: F.avg("actual").over(in_order.rowsBetween(-months, -1)) for name, months in _INPUTS.items()}
+    examples = series.withColumn("actual", F.col("actual").cast("double")).withColumns(
+        {**inputs, "age": F.row_number().over(in_order) - 1, "season": F.month("month") - 1}
     )
-    yearly = F.col(f"mean_{SEASON}")
-    seasonal = (F.when(F.month("month") == month, yearly).otherwise(0.0) for month in range(1, SEASON + 1))
-    inputs = F.array(*(f"mean_{months}" for months in _SHORT_WINDOWS), yearly, *seasonal)
-    examples = means.select("product_id", "month", "age", "actual", inputs[0].alias("baseline"), inputs.alias("inputs"))
     return examples.where(F.col("age") >= FORECAST_WINDOW)
 
 
-def _prediction(weights: list[float]) -> Column:
-    return sum(F.col("inputs")[position] * weight for position, weight in enumerate(weights))
+def _prediction(weights: np.ndarray) -> Column:
+    seasonal = F.lit(weights[_SHARED:].tolist())[F.col("season")]
+    return sum(F.col(name) * weight for name, weight in zip(_INPUTS, [*weights[:_SHARED].tolist(), seasonal]))
 
 
-def _fit(training: DataFrame) -> list[float]:
+def _fit(training: DataFrame) -> np.ndarray:
     """Move from the baseline toward the least absolute error, by least squares weighted with 1 / error.
 
-    Plain least squares would let one bulk order decide the weights for every product.
+    Plain least squares would let one bulk order decide the weights for every product. Spark sums the normal
+    equations, which come to one row per month of the year whatever the number of products.
     """
-    weights = _BASELINE_WEIGHTS
-    rows, spread, signal = training.agg(F.count("*"), F.stddev("actual"), F.stddev("baseline")).first()
-    if rows < MIN_TRAINING_ROWS or not spread or not signal:
-        return weights
-    regression = LinearRegression(
-        labelCol="actual", weightCol="weight", fitIntercept=False, regParam=_RIDGE, solver="normal"
-    )
+    identity = np.eye(_SHARED + SEASON)
+    weights = baseline = identity[0]
     for _ in range(_REWEIGHTINGS):
-        error = F.greatest(F.abs(F.col("actual") - _prediction(weights)), F.lit(1.0))
-        weighted = training.select("actual", array_to_vector("inputs").alias("features"), (1 / error).alias("weight"))
-        weights = regression.fit(weighted).coefficients.toArray().tolist()
+        errors = training.withColumn("error", F.greatest(F.abs(F.col("actual") - _prediction(weights)), F.lit(1.0)))
+        sums = ", ".join(f"sum({a} * {b} / error)" for a, b in product(_INPUTS, [*_INPUTS, "actual"]))
+        left, right = _PULL_TO_BASELINE * identity, _PULL_TO_BASELINE * baseline
+        for season, cells in sorted(errors.groupBy("season").agg(F.expr(f"array({sums})")).collect()):
+            equations, used = np.reshape(cells, (len(_INPUTS), -1)), [*range(_SHARED), _SHARED + season]
+            left[np.ix_(used, used)] += equations[:, :-1]
+            right[used] += equations[:, -1]
+        weights = np.linalg.lstsq(left, right, rcond=None)[0]
     return weights
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillstone.defaults import LIST_LENGTH
 from tillstone.functions.amounts import whole_quotient
-from tillstone.operators.joins import hot_key_join, union_all
+from tillstone.operators.joins import hot_key_join, spread, union_all
 from tillstone.operators.ranking import number_rows, top_per_group
 from tillstone.operators.similarity import buyer_counts
 from tillstone.parallel import for_each
@@ -16,8 +16,8 @@ from tillstone.sources.scratch import checkpoint_folder, materialize
 
 FACTORS = 12
 
-# Products are scored in blocks of this many.
-BLOCK_SIZE = 64
+# A block of products reaches this many places down the ranking of every factor.
+BLOCK_DEPTH = 8
 
 _MIN_ALS_BLOCKS = 4
 _PURCHASES_PER_ALS_BLOCK = 2_000_000
@@ -31,7 +31,10 @@ def _renumbering(history: DataFrame, key: str) -> DataFrame | None:
 
 
 def fit_factors(history: DataFrame, rank: int = FACTORS, seed: int = 0) -> tuple[DataFrame, DataFrame]:
-    """A ``vector`` per ``customer_id`` and one per ``product_id``."""
+    """A ``vector`` per ``customer_id`` and one per ``product_id``.
+
+    Factors are kept non-negative, so each stands for one taste. That lets ``best_new_products`` stop early.
+    """
     purchase_count = history.count()
     if not purchase_count:
         vector = F.array_repeat(F.lit(0.0), rank).alias("vector")
@@ -51,6 +54,7 @@ def fit_factors(history: DataFrame, rank: int = FACTORS, seed: int = 0) -> tuple
         regParam=0.1,
         alpha=4.0,
         implicitPrefs=True,
+        nonnegative=True,
         userCol="customer_id",
         itemCol="product_id",
         numUserBlocks=blocks,
@@ -76,15 +80,17 @@ def best_new_products(
 ) -> DataFrame:
     """Each customer's ``count`` products outside their history with the greatest dot product, exactly.
 
-    A score is at most the product of the two vectors' lengths (Teflioudi, Gemulla and Mykytiuk, "LEMP", 2015).
-    Products are cut into blocks, longest first. The first block gives each customer a provisional list, and
-    they are then sent only to the blocks that are long enough to improve it.
+    This is the threshold algorithm of Fagin, Lotem and Naor ("Optimal Aggregation Algorithms for Middleware",
+    2001). Products are ranked by each factor and put into blocks by their best rank. The values at a given depth
+    of those rankings bound the score of every product below it. The first block gives each customer a
+    provisional list, and they then visit only the blocks that could still improve it.
     """
-    length = F.sqrt(_dot("vector", "vector", rank))
-    placed = number_rows(products.withColumn("length", length), [], [F.desc("length"), "product_id"], "place")
-    placed = materialize(placed.withColumn("block", whole_quotient(F.col("place") - 1, F.lit(BLOCK_SIZE))))
+    loadings = products.select("product_id", F.posexplode(F.transform("vector", F.abs)).alias("factor", "loading"))
+    ranked = materialize(number_rows(loadings, ["factor"], [F.desc("loading"), "product_id"], "place"))
+    ranked = ranked.withColumn("block", whole_quotient(F.col("place") - 1, F.lit(BLOCK_DEPTH)))
+    placed = materialize(products.join(ranked.groupBy("product_id").agg(F.min("block").alias("block")), "product_id"))
     entry = F.struct("product_id", F.col("vector").alias("product_vector"))
-    blocks = placed.groupBy("block").agg(F.collect_list(entry).alias("entries"), F.max("length").alias("length"))
+    blocks = materialize(placed.groupBy("block").agg(F.collect_list(entry).alias("entries")))
     owned = (
         hot_key_join(history, placed.select("product_id", "block"), "product_id")
         .groupBy("customer_id", "block")
@@ -99,21 +105,23 @@ def best_new_products(
         good = scored.where("score >= floor AND array_contains(owned, product_id) IS NOT TRUE")
         return good.select("customer_id", "product_id", "score")
 
-    no_floor = F.lit(float("-inf"))
+    customers, no_floor = spread(customers, ["customer_id"]), F.lit(float("-inf"))
     first_visits = customers.withColumns({"block": F.lit(0).cast("bigint"), "floor": no_floor})
     provisional = materialize(top_per_group(scores(first_visits), ["customer_id"], best_first, count))
 
-    # The lengths of the blocks numbered 1, 2, 4, 8 and so on tell each customer where to stop.
-    block = F.col("block")
-    marks = blocks.select(F.collect_list(F.when(F.bit_count(block) == 1, F.struct("block", "length")))).scalar()
-    too_short = F.filter("marks", lambda mark: mark["length"] * length <= F.col("floor"))
-    last_block = F.coalesce(F.array_min(too_short["block"]) - 1, "final_block")
+    # The greatest loadings in the blocks numbered 1, 2, 4, 8 and so on tell each customer where to stop.
+    in_factor_order = F.sort_array(F.collect_list(F.struct("factor", "loading")))["loading"]
+    tops = ranked.where(f"bit_count(block) = 1 AND place = block * {BLOCK_DEPTH} + 1").groupBy("block")
+    marks = tops.agg(in_factor_order.alias("tops")).select(F.collect_list(F.struct("block", "tops"))).scalar()
+    ceiling = " + ".join(f"abs(vector[{factor}]) * mark.tops[{factor}]" for factor in range(rank))
+    last_block = F.expr(f"coalesce(array_min(filter(marks, mark -> {ceiling} <= floor).block) - 1, final_block)")
     floors = provisional.where(F.col("rank") == count).selectExpr("customer_id", "score AS floor")
     later_visits = (
         customers.join(floors, "customer_id", "left")
         .withColumn("floor", F.coalesce("floor", no_floor))
         .withColumns({"marks": marks, "final_block": placed.select(F.max("block")).scalar()})
-        .withColumn("block", F.explode(F.when(last_block > 0, F.sequence(F.lit(1), last_block))))
+        .select("customer_id", "vector", "floor", F.explode(F.sequence(F.lit(0), last_block)).alias("block"))
+        .where("block > 0")
     )
     found = provisional.drop("rank").unionByName(scores(later_visits))
     return top_per_group(found, ["customer_id"], best_first, count).select("customer_id", "rank", "product_id", "score")

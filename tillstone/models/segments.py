@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from tillstone.functions.amounts import or_zero
 from tillstone.operators.joins import hot_key_join
-from tillstone.operators.ranking import number_rows
 from tillstone.sources.scratch import materialize
 
 SEGMENTS = 6
 
-# Cluster centres are dense, so beyond this many categories several share one dimension while clustering.
+# Cluster centres are dense, so categories rarer than this many others share their dimensions while clustering.
 MAX_DIMENSIONS = 1_024
 
 
@@ -26,21 +25,20 @@ def category_profiles(purchases: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _cluster(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
-    categories = number_rows(profiles.select("category_id").distinct(), [], ["category_id"], "number")
-    dimensions = min(categories.count(), MAX_DIMENSIONS)
-    if dimensions < 2:
+    common = profiles.groupBy("category_id").count().orderBy(F.desc("count"), "category_id").take(MAX_DIMENSIONS)
+    if len(common) < 2:
         return profiles.select("customer_id", F.lit(0).alias("segment"))
-    slots = categories.select("category_id", (F.col("number") % dimensions).cast("int").alias("slot"))
-    all_slots = F.sequence(F.lit(0), F.lit(dimensions - 1))
-    dense = F.transform(all_slots, lambda slot: or_zero(F.try_element_at("shares", slot)))
+    own_slot = F.nullifzero(F.array_position(F.lit([row.category_id for row in common]), F.col("category_id")))
+    slot = F.pmod(F.coalesce(own_slot, F.hash("category_id")), F.lit(len(common))).cast("int")
+    all_slots = F.sequence(F.lit(0), F.lit(len(common) - 1))
+    dense = F.transform(all_slots, lambda number: or_zero(F.try_element_at("shares", number)))
     points = materialize(
-        hot_key_join(profiles, slots, "category_id")
-        .groupBy("customer_id", "slot")
+        profiles.groupBy("customer_id", slot.alias("slot"))
         .agg(F.sum("share").alias("share"))
         .groupBy("customer_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("slot", "share"))).alias("shares"))
-        .select("customer_id", array_to_vector(dense).alias("features"))
         .sortWithinPartitions("customer_id")
+        .select("customer_id", array_to_vector(dense).alias("features"))
     )
     model = KMeans(k=segments, seed=seed, maxIter=30, tol=1e-3, predictionCol="segment").fit(points)
     return model.transform(points).select("customer_id", "segment")

@@ -7,8 +7,9 @@ from tests.untidy import untidy_tables
 from tillstone import errors
 from tillstone.defaults import FORECAST_PRODUCT
 from tillstone.operators.checks import checked_join, require_values
-from tillstone.operators.products import require_sellable, resolve_product
+from tillstone.operators.products import resolve_product, sales_of_name
 from tillstone.registry import JOBS
+from tillstone.sources.tables import Sales
 
 
 def test_a_checked_join_fails_on_a_repeated_key_even_if_nothing_matches_it(spark):
@@ -34,7 +35,7 @@ def test_all_missing_inputs_are_named_at_once(spark, tmp_path):
 
 def test_missing_columns_are_named_in_sorted_order(spark, tmp_path):
     files = {f"{table}.csv": "id\n" for table in ("orders", "order_items", "product_variants", "products")}
-    with pytest.raises(errors.MissingColumnsError, match="orders lacks the columns customer_id, placed_at, status"):
+    with pytest.raises(errors.MissingColumnsError, match="orders lacks the columns customer_id, status$"):
         JOBS["similar_products"](spark, write_files(tmp_path, files))
 
 
@@ -66,7 +67,7 @@ def test_a_name_must_lead_to_exactly_one_product_unless_the_first_will_do(spark)
         with pytest.raises(errors.ProductLookupError):
             resolve_product(products, name)
     with pytest.raises(errors.ProductLookupError, match="no variant"):
-        require_sellable(products, small(spark, product_id=[1]), "café pot")
+        sales_of_name(Sales(None, None, small(spark, id=[7], product_id=[1]), products), "café pot")
 
 
 def test_a_named_forecast_needs_a_full_window_before_its_test_months(spark, untidy_shop):

@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import assert_matches_sql, write_tables
 from tillstone.crosscheck import duckdb_sql
-from tillstone.errors import MissingInputError, ProductLookupError, ShortHistoryError
+from tillstone.errors import MissingInputError, ProductLookupError
 from tillstone.registry import JOBS
 
 WITH_SQL = [name for name, job in JOBS.items() if duckdb_sql(job)]
@@ -19,7 +19,7 @@ FAILING_WITHOUT_DATA = {
     "load_summary": MissingInputError,
     "product_demand_forecast": ProductLookupError,
     "similar_products": ProductLookupError,
-    "dashboard_refresh": ShortHistoryError,
+    "dashboard_refresh": ProductLookupError,
 }
 
 # Operators that compare every row with every other, or that call Python once per row.

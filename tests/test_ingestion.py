@@ -2,6 +2,7 @@
 
 import logging
 import uuid
+from itertools import product
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -153,6 +154,7 @@ def test_a_restarted_refresh_skips_finished_stages_and_a_conflict_publishes_noth
 
 def test_exported_values_come_back_unchanged(spark, tmp_path):
     texts = [*ODD_TEXTS, '"', '""', '\\"', "\r", "\n", "a\r\n", "\0", "\N{BYTE ORDER MARK}x", "null", "x" * 100_000]
+    texts += ["".join(parts) for parts in product(['"', ",", "\r", "\n", "\\", " ", "#", "\0", "a"], repeat=4)]
     write_csv(small(spark, first=texts, last=texts), str(tmp_path / "two"))
     assert_rows(read_csv(spark, str(tmp_path / "two")).fillna(""), [(text or "", text or "") for text in texts])
     write_csv(small(spark, only=texts), str(tmp_path / "one"))

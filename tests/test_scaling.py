@@ -45,6 +45,10 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(without_broadcas
     assert "skew=true" in plan(hot_key_join(rows, sizes, "key"))
 
 
+def test_a_hot_key_join_matches_keys_of_different_integer_types(spark):
+    assert hot_key_join(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), "id").count() == 3
+
+
 def test_a_hot_group_is_cut_down_before_it_is_shuffled(spark):
     plan = executed_plan(top_per_group(with_hot_key(spark, 1000), ["key"], ["id"], 3))
     assert re.search(r"WindowGroupLimit .*Partial", plan)

@@ -14,7 +14,7 @@ from tillstone.operators.similarity import buyer_counts
 from tillstone.parallel import for_each
 from tillstone.sources.scratch import checkpoint_folder, materialize
 
-FACTORS = 12
+FACTORS = 8
 
 # A block of products reaches this many places down the ranking of every factor.
 BLOCK_DEPTH = 8
@@ -51,7 +51,7 @@ def fit_factors(history: DataFrame, rank: int = FACTORS, seed: int = 0) -> tuple
     model = ALS(
         rank=rank,
         maxIter=6,
-        regParam=0.1,
+        regParam=0.5,
         alpha=4.0,
         implicitPrefs=True,
         nonnegative=True,

@@ -64,10 +64,10 @@ def checked_join(
     return left.join(right, list(on), how)
 
 
-def checked_sales(sales: Sales) -> Sales:
+def checked_sales(sales: Sales, needed: Mapping[str, Sequence[str]] = REQUIRED_COLUMNS) -> Sales:
     """Return the sales tables once they are known to have the needed columns and no repeated lookup id."""
     for table, frame in zip(SALES_TABLES, sales.by_name().values(), strict=True):
-        require_columns(frame, REQUIRED_COLUMNS[table], table)
+        require_columns(frame, needed[table], table)
     lookups = {"orders": sales.orders, "product_variants": sales.variants, "products": sales.products}
     require_unique(lookups, ["id"])
     return sales

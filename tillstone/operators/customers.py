@@ -82,8 +82,12 @@ def _units_per_category(sales: Sales, categories: DataFrame, statuses: Statuses,
 def cohort_top_categories(
     sales: Sales, categories: DataFrame, cohort: DataFrame, count: int = 1, statuses: Statuses = None
 ) -> DataFrame:
-    """The categories from which the customers in ``cohort`` bought the most units."""
-    their_orders = sales.orders.join(cohort.select("customer_id"), "customer_id", "left_semi")
+    """The categories from which the customers in ``cohort`` bought the most units.
+
+    Their orders are written down first, so that Spark need not shuffle the lines if those orders are few.
+    """
+    in_cohort = sales.orders.join(cohort.select("customer_id"), "customer_id", "left_semi")
+    their_orders = materialize(in_cohort.select("id", "status"))
     units = _units_per_category(replace(sales, orders=their_orders), categories, statuses, by=[])
     best = units.orderBy(F.desc("units"), "category_id").limit(count)
     return best.select("category_id", "category_name", F.col("units").alias("total_quantity"))

@@ -5,7 +5,7 @@ over one is small, however many lines a best seller has.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -84,15 +84,9 @@ def product_series(sales: Sales, statuses: Statuses = VALID_STATUSES) -> DataFra
     return monthly_series(sale_lines(sales, statuses), BY_PRODUCT)
 
 
-def pooled_series(sales: Sales, products: DataFrame, statuses: Statuses = VALID_STATUSES) -> DataFrame:
-    """One series without keys for the given products together.
-
-    The lines are cut down to those products' variants first, so only they are joined to the orders.
-    """
-    ids = products.selectExpr("id AS product_id")
-    variants = sales.variants.join(ids, "product_id", "left_semi").selectExpr("id AS product_variant_id")
-    items = sales.items.join(variants, "product_variant_id", "left_semi")
-    return monthly_series(sale_lines(replace(sales, items=items, products=products), statuses), [])
+def pooled_series(sales: Sales, statuses: Statuses = VALID_STATUSES) -> DataFrame:
+    """One series, without keys, of all the given sales together. It is computed at once."""
+    return materialize(monthly_series(sale_lines(sales, statuses), []))
 
 
 def series_to_date(lines: DataFrame, keys: Keys) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.operators.joins import hot_key_join
+from tillstone.sources.scratch import materialize
 
 
 def matching(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -19,7 +20,10 @@ def matching(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFra
 
 def unseen(batch: DataFrame, stored: DataFrame | None, key: Sequence[str]) -> DataFrame:
     """The rows of the batch whose key is not stored yet."""
-    return batch if stored is None else batch.join(matching(stored, batch, key), list(key), "left_anti")
+    if stored is None:
+        return batch
+    batch = materialize(batch)
+    return batch.join(matching(stored, batch, key), list(key), "left_anti")
 
 
 def negated(figures: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -20,6 +20,9 @@ def hot_key_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how
     its own, so it can always be split. Spark still broadcasts the right side if it finds it small.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if any(dict(left.dtypes)[key] != dict(right.dtypes)[key] for key in keys):
+        # Equal values of different types hash differently. The cast of one side renews its shuffle anyway.
+        return left.join(right, keys, how)
     left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (left, right))
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 

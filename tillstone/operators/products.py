@@ -1,5 +1,6 @@
 """Find products by name. Case and outer white space never matter, and a name may belong to several ids."""
 
+from dataclasses import replace
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,8 @@ from tillstone.errors import ProductLookupError
 from tillstone.functions.amounts import sum_or_zero
 from tillstone.functions.text import name_key
 from tillstone.operators.checks import EXAMPLES_IN_ERROR
+from tillstone.sources.scratch import materialize
+from tillstone.sources.tables import Sales
 
 
 def product_names(products: DataFrame) -> DataFrame:
@@ -26,13 +29,19 @@ def variants_of(variants: DataFrame, products: DataFrame) -> DataFrame:
     return variants.join(products.selectExpr("id AS product_id"), "product_id", "left_semi")
 
 
-def require_sellable(products: DataFrame, variants: DataFrame, name: str) -> DataFrame:
-    """The products with this name. It is an error if there is none, or if none has a variant."""
-    matches = named(products, name)
-    if variants_of(variants, matches).isEmpty():
+def sales_of_name(sales: Sales, name: str) -> Sales:
+    """The sales tables cut down to the variants of all products with a name. It is an error if there is none.
+
+    The variants are written down first. Spark then knows how few they are, and filters the lines as it scans
+    them instead of shuffling them all.
+    """
+    matches = named(sales.products, name)
+    variants = materialize(variants_of(sales.variants.select("id", "product_id"), matches))
+    if variants.isEmpty():
         lack = "No product is" if matches.isEmpty() else "There is no variant of the products"
         raise ProductLookupError(f"{lack} named {name!r}")
-    return matches
+    items = sales.items.join(variants.selectExpr("id AS product_variant_id"), "product_variant_id", "left_semi")
+    return replace(sales, items=items, variants=variants)
 
 
 def resolve_product(

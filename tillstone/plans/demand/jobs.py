@@ -14,7 +14,7 @@ from tillstone.operators import demand, forecasting, products, stock
 from tillstone.operators.checks import checked_sales
 from tillstone.operators.demand import BY_CATEGORY, BY_PRODUCT, Holdout
 from tillstone.operators.lines import Statuses, sale_lines
-from tillstone.sources.scratch import materialize
+from tillstone.sources.layouts import DEMAND_COLUMNS
 from tillstone.sources.tables import read_sales, read_sales_and, read_table, read_tables
 
 
@@ -38,7 +38,7 @@ def variants_by_name(spark: SparkSession, location: str, *, product_name: str =
 
 def demand_lines(spark: SparkSession, location: str, *, statuses: Statuses = VALID_STATUSES) -> DataFrame:
     """List the lines that count as demand, with their date, month and product."""
-    sales = checked_sales(read_sales(spark, location))
+    sales = checked_sales(read_sales(spark, location), DEMAND_COLUMNS)
     lines = sale_lines(sales, statuses, order=["status"], product=[F.col("name").alias("product_name")])
     return lines.select(
         "order_date", "month", "product_id", "product_name", "product_variant_id", "order_id", "status", "quantity"
@@ -103,9 +103,8 @@ def product_demand_forecast(
 
     Fails if the name is unknown, or if the series lacks a test month or a full window before the first.
     """
-    sales, holdout = checked_sales(read_sales(spark, location)), Holdout(test_start, test_end)
-    matches = products.require_sellable(sales.products, sales.variants, product_name)
-    series = materialize(demand.pooled_series(sales, matches, statuses))
+    sales, holdout = checked_sales(read_sales(spark, location), DEMAND_COLUMNS), Holdout(test_start, test_end)
+    series = demand.pooled_series(products.sales_of_name(sales, product_name), statuses)
     demand.require_months(series, [], shift_month(holdout.start, -window), holdout.end)
     forecasts = forecasting.moving_average(series, [], window).where(holdout.covers())
     return forecasts.withColumn("mae", F.avg("absolute_error").over(Window.partitionBy()))
@@ -121,7 +120,7 @@ def demand_backtest(
     statuses: Statuses = VALID_STATUSES,
 ) -> DataFrame:
     """Score the moving average on the test months for every product, however short its history."""
-    series = demand.product_series(checked_sales(read_sales(spark, location)), statuses)
+    series = demand.product_series(checked_sales(read_sales(spark, location), DEMAND_COLUMNS), statuses)
     forecasts = forecasting.backtest(series, BY_PRODUCT, Holdout(test_start, test_end), window)
     return forecasting.forecast_metrics(forecasts, BY_PRODUCT)
 

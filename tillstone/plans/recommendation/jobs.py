@@ -21,6 +21,7 @@ from tillstone.operators.lines import Statuses
 from tillstone.operators.strong_pairs import strong_pairs
 from tillstone.plans.recommendation import saved
 from tillstone.plans.report import report
+from tillstone.sources.layouts import PURCHASE_COLUMNS
 from tillstone.sources.scratch import materialize
 from tillstone.sources.store import Replace, Store
 from tillstone.sources.tables import Sales, read_sales
@@ -34,8 +35,8 @@ def interactions_dataset(
     spark: SparkSession, location: str, *, output: str | None = None, statuses: Statuses = VALID_STATUSES
 ) -> DataFrame:
     """Build the dataset of who bought what, save it as CSV, and return it as read back from the files."""
-    store = Store(spark, output)
-    store.commit({saved.INTERACTIONS: saved.rebuilt(checked_sales(read_sales(spark, location)), statuses, "csv")})
+    store, sales = Store(spark, output), checked_sales(read_sales(spark, location), PURCHASE_COLUMNS)
+    store.commit({saved.INTERACTIONS: saved.rebuilt(sales, statuses, "csv")})
     dataset = store.read(saved.INTERACTIONS)
     report(f"Interactions saved in {store.folders(saved.INTERACTIONS)[0]}", matrix.matrix_stats(dataset))
     return dataset
@@ -152,7 +153,7 @@ def catalogue_recommendations(
     statuses: Statuses = VALID_STATUSES,
 ) -> DataFrame:
     """Rank the most similar products for every bought product, or only for those in ``product_ids``."""
-    sales = checked_sales(read_sales(spark, location))
+    sales = checked_sales(read_sales(spark, location), PURCHASE_COLUMNS)
     catalogue = products.product_names(sales.products)
     targets = None if product_ids is None else catalogue.where(F.col("product_id").isin(list(product_ids)))
     return recommendations.for_products(_purchases(sales, statuses), sales.products, count, targets)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from tillstone.operators.checks import checked_sales, require_columns
 from tillstone.operators.lines import Statuses, purchases
 from tillstone.operators.matrix import interactions
+from tillstone.sources.layouts import PURCHASE_COLUMNS
 from tillstone.sources.store import Replace, Store
 from tillstone.sources.tables import Sales
 
@@ -30,5 +31,5 @@ def reuse_or_build(store: Store, sales: Sales, statuses: Statuses, refresh: bool
     A save that stopped halfway was never committed, so it counts as absent.
     """
     if refresh or INTERACTIONS not in store:
-        store.commit({INTERACTIONS: rebuilt(checked_sales(sales), statuses)})
+        store.commit({INTERACTIONS: rebuilt(checked_sales(sales, PURCHASE_COLUMNS), statuses)})
     return saved_purchases(store)

@@ -17,7 +17,7 @@ Page = dict[str, DataFrame]
 
 def forecast_page(sales: Sales, product_name: str, holdout: Holdout, statuses: Statuses) -> Page:
     """One product name's history and backtest. It needs every test month and one month before them."""
-    series = materialize(demand.pooled_series(sales, products.named(sales.products, product_name), statuses))
+    series = demand.pooled_series(products.sales_of_name(sales, product_name), statuses)
     demand.require_months(series, [], shift_month(holdout.start, -1), holdout.end)
     forecasts = forecasting.backtest(series, [], holdout)
     return {

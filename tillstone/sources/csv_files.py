@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# Spark's defaults would escape quotes with backslashes and trim values on writing.
+# Spark's defaults would escape quotes with backslashes, trim values on writing and drop NUL characters on reading.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -17,13 +18,16 @@ RECORDS_PER_FILE = 1_000_000
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write a new folder of CSV files. Nulls become empty fields."""
-    frame.write.options(**_DIALECT, lineSep="\n", quoteAll=True, maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
+    # Unquoted, the empty value of a single column would be an empty line, which readers skip.
+    options = {**_DIALECT, "lineSep": "\n", "quoteAll": len(frame.columns) == 1}
+    frame.write.options(**options, maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | None = None) -> DataFrame:
     """Read CSV files; without a schema, as text under the names in the header. Empty fields become null.
 
     Reading fails on a file with another header and, if all columns are read, on a record of the wrong width.
+    What ``write_csv`` wrote comes back exactly. In a file with CRLF line ends, a CRLF inside a value becomes LF.
     """
     reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False)
     return reader.csv(paths, schema=schema)

@@ -20,13 +20,19 @@ EXPECTED_COLUMNS = {table: tuple(names.split()) for table, names in _EXPORTS.ite
 
 SALES_TABLES = ("orders", "order_items", "product_variants", "products")
 
-# What the forecast and the recommender read from each sales table.
-REQUIRED_COLUMNS = {
-    "orders": ("id", "customer_id", "status", "placed_at"),
-    "order_items": ("order_id", "product_variant_id", "quantity"),
+# What the recommender reads from each sales table, what the forecast reads, and both together.
+PURCHASE_COLUMNS = {
+    "orders": ("id", "customer_id", "status"),
+    "order_items": ("order_id", "product_variant_id"),
     "product_variants": ("id", "product_id"),
     "products": ("id", "name"),
 }
+DEMAND_COLUMNS = {
+    **PURCHASE_COLUMNS,
+    "orders": ("id", "status", "placed_at"),
+    "order_items": ("order_id", "product_variant_id", "quantity"),
+}
+REQUIRED_COLUMNS = {table: sorted({*PURCHASE_COLUMNS[table], *DEMAND_COLUMNS[table]}) for table in SALES_TABLES}
 
 _STREAMED_COLUMNS = {
     **EXPECTED_COLUMNS,

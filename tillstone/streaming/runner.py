@@ -35,10 +35,11 @@ class Feed:
         path = find_table(self.spark, self.location, table, formats=["parquet"])
         if path is None:
             raise MissingInputError(f"Missing from {self.location}: {table}")
+        # By default Spark ignores a file that is a week older than the newest, as a late store's file may be.
+        reader = self.spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=self.batch_bytes)
         # As a pattern, the path may name a single file as well as a folder.
         folder, _, name = path.rpartition("/")
-        reader = self.spark.readStream.schema(declared_schema(table)).option("maxBytesPerTrigger", self.batch_bytes)
-        return reader.option("maxFileAge", "36500d").parquet(f"{folder}/{{{name}}}")
+        return reader.schema(declared_schema(table)).parquet(f"{folder}/{{{name}}}")
 
     def run(
         self, rows: DataFrame, store: Store, table: str, apply: Callable[[DataFrame, Marks], None]

@@ -1,12 +1,14 @@
 """Loading real folders of CSV files. All file contents, the corrupted ones included, are made up."""
 
 import logging
+import random
 import uuid
 from itertools import product
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_rows, rows_of, small, write_files
 from tests.untidy import ODD_TEXTS, as_csv, untidy_tables
@@ -51,14 +53,23 @@ def test_real_folders_give_the_same_result_as_the_landing_table(spark, untidy_fo
     assert_matches_sql(job(spark, untidy_folders), job, untidy_shop)
 
 
-def test_cutting_files_into_small_pieces_changes_no_record(spark, untidy_folders):
-    files = deliveries.list_csv_files(spark, untidy_folders)
+@pytest.mark.parametrize("piece_bytes", [3, 16])
+def test_cutting_files_at_any_byte_changes_no_record_and_no_verdict(spark, tmp_path, piece_bytes):
+    rng = random.Random(piece_bytes)
+    fields = ["", "é", 'a"b', '""', '"\n"', '"x\n\n,y"', '"\r\n""\n"""', '",\n,"', "\N{BYTE ORDER MARK}"]
+    parts = [field + end for field in fields for end in (",", "\n", "\r\n")] * 3 + ['"', "\N{BYTE ORDER MARK}"]
+    texts = {f"{number}.csv": "".join(rng.choices(parts, k=rng.randrange(25))) for number in range(150)}
+    on_disk = deliveries.list_csv_files(spark, write_files(tmp_path, texts))
+    whole = on_disk.join(small(spark, file_name=list(texts), content=list(texts.values())), "file_name")
 
-    def parsed(piece_characters):
-        pieces = deliveries.read_pieces(files, piece_characters)
-        return rows_of(records.parse_records(pieces), "folder", "file_name", "is_header", "fields", "problem")
+    def records_by_file(files) -> dict[str, list | None]:
+        parsed = records.parse_records(deliveries.read_pieces(files, piece_bytes))
+        rows = rows_of(parsed.fillna(""), "file_name", "piece", "position", "problem", F.coalesce("fields", F.array()))
+        spoiled = {row[0] for row in rows if row[3]}
+        return {name: None if name in spoiled else [row[4] for row in rows if row[0] == name] for name in texts}
 
-    assert parsed(97) == parsed(10**7)
+    assert records_by_file(on_disk) == records_by_file(whole)
+    assert_rows(records.headers(on_disk), rows_of(records.headers(whole)))
 
 
 def test_a_location_without_csv_files_is_an_error(spark, tmp_path):

@@ -13,23 +13,23 @@ from pyspark.sql import functions as F
 
 from tillstone.functions import ColumnOrName, column
 
-BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 _PLAIN_FIELD = r'(?!")(?:[^,\r\n]++|\r(?!\n))*+'
 _FIELD = f"(?:{_QUOTED_FIELD}|{_PLAIN_FIELD})"
-RECORD = f"{_FIELD}(?:,{_FIELD})*+"
-LINE_END = r"\r?\n"
+_RECORD = f"{_FIELD}(?:,{_FIELD})*+"
+_LINE_END = r"\r?\n"
 
-_RECORD_END = rf"(?:{LINE_END}|\z)"
+_RECORD_END = rf"(?:{_LINE_END}|\z)"
 _RECORD_WITHOUT_QUOTES = r'[^"\r\n]*+'
-_RECORD_OR_REST = f"(?s)((?:{_RECORD_WITHOUT_QUOTES}|{RECORD})(?={_RECORD_END})|.++){_RECORD_END}"
+_RECORD_OR_REST = f"(?s)((?:{_RECORD_WITHOUT_QUOTES}|{_RECORD})(?={_RECORD_END})|.++){_RECORD_END}"
 
 
 def without_byte_order_mark(text: ColumnOrName) -> Column:
     """The text of a file from its first real character on."""
     text = column(text)
-    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def split_records(text: ColumnOrName) -> Column:
@@ -45,7 +45,7 @@ def first_record(text: ColumnOrName) -> Column:
 
 def has_second_record(text: ColumnOrName) -> Column:
     """Whether anything but line ends follows the first record."""
-    return ~column(text).rlike(rf"\A{RECORD}(?:{LINE_END})*+\z")
+    return ~column(text).rlike(rf"\A{_RECORD}(?:{_LINE_END})*+\z")
 
 
 def _unquote(field: Column) -> Column:
@@ -58,5 +58,5 @@ def split_fields(record: ColumnOrName) -> Column:
     record = column(record)
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     return F.when(~record.contains('"'), F.split(record, ",")).when(
-        record.rlike(rf"\A{RECORD}\z"), F.transform(fields, _unquote)
+        record.rlike(rf"\A{_RECORD}\z"), F.transform(fields, _unquote)
     )

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from tillstone.defaults import LIST_LENGTH
 from tillstone.functions.amounts import whole_quotient
-from tillstone.operators.joins import hot_key_join, spread, union_all
+from tillstone.operators.joins import hot_key_join, union_all
 from tillstone.operators.ranking import number_rows, top_per_group
 from tillstone.operators.similarity import buyer_counts
-from tillstone.parallel import for_each
+from tillstone.parallel import for_each, spread
 from tillstone.sources.scratch import checkpoint_folder, materialize
 
 FACTORS = 8

@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstone.operators.joins import hot_key_join, spread
+from tillstone.operators.joins import hot_key_join
+from tillstone.parallel import spread
 
 SLICE_SIZE = 256
 GIANT_SIZE = 1024

@@ -25,11 +25,3 @@ def hot_key_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how
         return left.join(right, keys, how)
     left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (left, right))
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
-
-
-def spread(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Distribute rows that are small but cause much work over all shuffle partitions.
-
-    Given no number of partitions, Spark would merge them by their size in bytes into one or a few tasks.
-    """
-    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -126,19 +126,28 @@ def parse_records(pieces: DataFrame) -> DataFrame:
         .when(record.isNull(), "unreadable")
         .when(fields.isNull(), "broken_quoting")
     )
-    return records.select(*labels, "position", "is_header", "fields", problem.alias("problem"))
+    # The header and the width get columns of their own, so that files can be judged without reading any fields.
+    return records.select(
+        *labels,
+        "position",
+        "is_header",
+        "fields",
+        problem.alias("problem"),
+        F.when(F.col("is_header") & problem.isNull(), fields).alias("header"),
+        F.when(~F.col("is_header"), F.array_size(fields)).alias("width"),
+    )
 
 
 def describe_files(records: DataFrame) -> DataFrame:
     """Per file: its ``header``, any ``problem``, its ``record_count`` and the range of its records' widths."""
-    is_header = F.col("is_header")
-    width = F.when(~is_header, F.array_size("fields"))
-    return records.groupBy(*FILE, "table_name").agg(
-        F.max(F.when(is_header & F.col("problem").isNull(), F.col("fields"))).alias("header"),
+    # Plain counting comes first, because Spark would sort all records to aggregate text or arrays.
+    kinds = records.groupBy(*FILE, "table_name", "header", "problem", "width").count()
+    return kinds.groupBy(*FILE, "table_name").agg(
+        F.max("header").alias("header"),
         F.min("problem").alias("problem"),
-        F.count_if(~is_header).alias("record_count"),
-        F.min(width).alias("min_width"),
-        F.max(width).alias("max_width"),
+        (F.sum("count") - 1).alias("record_count"),
+        F.min("width").alias("min_width"),
+        F.max("width").alias("max_width"),
     )
 
 

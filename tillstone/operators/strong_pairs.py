@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from tillstone.functions.amounts import or_zero
 from tillstone.operators import groups
 from tillstone.operators.groups import Giants, as_other, giants_in_common, meet_in_groups
-from tillstone.operators.joins import hot_key_join, spread
+from tillstone.operators.joins import hot_key_join
 from tillstone.operators.ranking import top_per_group
 from tillstone.operators.similarity import PRODUCT_PAIR, cosine
+from tillstone.parallel import spread
 from tillstone.sources.scratch import materialize
 
 # A product defers at most this many buyers. All its other buyers propose candidates, so nothing is lost.

@@ -1,11 +1,11 @@
-"""Submit independent Spark actions side by side, so that a short one does not wait for a long one."""
+"""Keep the cluster busy where Spark would not by itself."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
 
@@ -14,10 +14,18 @@ Result = TypeVar("Result")
 
 
 def for_each(spark: SparkSession, keys: Iterable[Key], action: Callable[[Key], Result]) -> dict[Key, Result]:
-    """Return ``action(key)`` for every key. If some fail, the first error is raised once all have ended.
+    """Run ``action(key)`` for all keys side by side. If some fail, the first error is raised once all have ended.
 
     The threads inherit the caller's job group, so cancelling the caller cancels their Spark jobs too.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = {key: pool.submit(inheritable_thread_target(spark)(action), key) for key in keys}
     return {key: future.result() for key, future in running.items()}
+
+
+def spread(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Distribute rows that are small but cause much work over all shuffle partitions.
+
+    Given no number of partitions, Spark would merge them by their size in bytes into one or a few tasks.
+    """
+    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

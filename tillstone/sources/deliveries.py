@@ -1,37 +1,45 @@
 """List and read delivered files, from real folders or from a table that holds one file per row.
 
-Spark's file sources skip empty files and names that start with an underscore or a dot, and a load has to
-account for those too. Real folders are therefore listed and read inside tasks, through Arrow's file systems.
+Spark's file sources skip empty files and names that start with an underscore or a dot, and a load has to account
+for those too. Nor can they split a CSV file whose values may hold line breaks. Real folders are therefore listed
+and read by tasks of our own.
 """
 
-import io
-import re
-import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillstone.errors import MissingInputError
-from tillstone.functions.csv_text import BYTE_ORDER_MARK, LINE_END, RECORD
+from tillstone.parallel import spread
+from tillstone.sources.file_access import list_folder, quote_states, read_opening, read_text
 from tillstone.sources.filesystem import Location
 from tillstone.sources.layouts import declared_schema
+from tillstone.sources.literals import literal_frame
+from tillstone.sources.scratch import materialize
 from tillstone.sources.tables import find_table
 
-# Tasks receive the readers below with their work, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # The columns that identify a delivered file.
 FILE = ["folder", "file_name", "file_id"]
 
-PIECE_CHARACTERS = 4 * 2**20
-MAX_RECORD_CHARACTERS = 64 * 2**20
-_OPENING_CHARACTERS = 16 * 2**10
+PIECE_BYTES = 4 * 2**20
+
+_LABELS = [*FILE, "table_name"]
 
-_WHOLE_RECORDS = re.compile(f"(?:{RECORD}{LINE_END})*+")
+# Walks over a file's ranges in order, taking from each the answer for the state that the one before ended in.
+_RECORD_STARTS = """
+    aggregate(
+        sort_array(collect_list(struct(start, answers))).answers,
+        struct(false AS in_quotes, array(0L) AS cuts),
+        (so_far, answers) -> struct(
+            answers[int(so_far.in_quotes)].ends_in_quotes AS in_quotes,
+            array_append(so_far.cuts, answers[int(so_far.in_quotes)].first_record) AS cuts
+        )
+    ).cuts
+"""
 
 
 def list_files(spark: SparkSession, location: str) -> DataFrame:
@@ -48,14 +56,19 @@ def list_files(spark: SparkSession, location: str) -> DataFrame:
     if not Location(spark, location).exists():
         raise MissingInputError(f"The input folder {location} does not exist")
     root = Location(spark, location).qualified()
-    entries = _list(root, recursive=False)
-    if any(entry.is_file and entry.base_name.endswith(".csv") for entry in entries):
-        folders = [root]
+    entries = list_folder(root, recursive=False)
+    if any(name.endswith(".csv") and size is not None for name, size in entries.items()):
+        deliveries = [(root.rpartition("/")[2], root)]
     else:
-        folders = [f"{root}/{entry.base_name}" for entry in entries if not entry.is_file]
-    deliveries = spark.createDataFrame([(folder,) for folder in folders], "path string")
-    files = deliveries.mapInArrow(_list_folders, "folder string, file_name string, size_bytes bigint, path string")
-    return files.withColumn("file_id", F.lit(0).cast("bigint"))
+        deliveries = [(name, f"{root}/{name}") for name, size in entries.items() if size is None]
+    entries = _in_tasks(
+        literal_frame(spark, deliveries, "folder string, path string"),
+        ["path"],
+        lambda path: list_folder(path, recursive=True).items(),
+        "file_name string, size_bytes bigint",
+    )
+    files = entries.withColumns({"file_id": F.lit(0).cast("bigint"), "path": F.concat_ws("/", "path", "file_name")})
+    return materialize(files.where("size_bytes IS NOT NULL"))
 
 
 def csv_files(files: DataFrame) -> DataFrame:
@@ -73,84 +86,55 @@ def list_csv_files(spark: SparkSession, location: str) -> DataFrame:
     return files
 
 
-def read_pieces(files: DataFrame, piece_characters: int = PIECE_CHARACTERS) -> DataFrame:
-    """The whole text of CSV files as ``content``, in pieces that end where a record ends.
+def read_openings(files: DataFrame) -> DataFrame:
+    """One row per CSV file, with enough ``content`` to show its header and whether any record follows."""
+    if "content" in files.columns:
+        return files
+    return _in_tasks(files, ["path"], lambda path: [(read_opening(path),)], "content string")
+
+
+def read_pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """The whole text of CSV files as ``content``, in pieces of whole records that tasks read side by side.
+
+    ``piece`` is a piece's byte offset in its file. Its content is null if it is not UTF-8 or never ends.
+    """
+    if "content" in files.columns:
+        return files.select(*_LABELS, F.lit(0).cast("bigint").alias("piece"), "content")
+    pieces = _cut_at_records(files, piece_bytes)
+    texts = _in_tasks(pieces, ["path", "piece", "end"], lambda *piece: [(read_text(*piece),)], "content string")
+    return texts.select(*_LABELS, "piece", "content")
+
 
-    ``piece`` counts from 0 within a file, so a file of any size passes through bounded memory. A null piece
-    ends a file that is not UTF-8 or has a record that never ends.
+def _cut_at_records(files: DataFrame, piece_bytes: int) -> DataFrame:
+    """Byte ranges from ``piece`` to ``end`` that cover each file and begin where a record begins.
+
+    Whether a line break ends a record depends on all quotes before it. Equal ranges of a file are examined in
+    parallel under both assumptions, and only their short answers are then chained per file.
     """
-    return _read(files, lambda path: _pieces(path, piece_characters))
 
+    def examine(path: str, start: int, size: int) -> list[tuple]:
+        return [([(0, False)] if size <= piece_bytes else quote_states(path, start, start + piece_bytes),)]
 
-def read_openings(files: DataFrame) -> DataFrame:
-    """One row per CSV file, with enough ``content`` to show its header and whether any record follows."""
-    return _read(files, _opening)
+    ranges = files.withColumn("start", F.expr(f"explode(sequence(0, greatest(size_bytes - 1, 0), {piece_bytes}L))"))
+    answers = "answers array<struct<first_record: bigint, ends_in_quotes: boolean>>"
+    return (
+        _in_tasks(ranges, ["path", "start", "size_bytes"], examine, answers)
+        .groupBy(*_LABELS, "path", "size_bytes")
+        .agg(F.expr(f"array_distinct(filter({_RECORD_STARTS}, cut -> cut = 0 OR cut < size_bytes)) AS cuts"))
+        .selectExpr("*", "posexplode(cuts) AS (number, piece)")
+        .selectExpr(*_LABELS, "path", "piece", "coalesce(get(cuts, number + 1), size_bytes) AS end")
+    )
 
 
-def _read(files: DataFrame, read_file) -> DataFrame:
-    labels = [*FILE, "table_name"]
-    if "content" in files.columns:
-        return files.select(*labels, F.lit(0).cast("bigint").alias("piece"), "content")
-
-    def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, path in enumerate(batch["path"].to_pylist()):
-                for piece, text in enumerate(read_file(path)):
-                    numbered = batch.select(labels).slice(row, 1).append_column("piece", pa.array([piece]))
-                    yield numbered.append_column("content", pa.array([text], pa.string()))
-
-    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    schema = f"{files.select(labels).schema.toDDL()}, piece bigint, content string"
-    return files.select(*labels, "path").repartition(tasks, "path").mapInArrow(read_batches, schema)
-
-
-def _filesystem(path: str) -> tuple[fs.FileSystem, str]:
-    if path.startswith("file:"):
-        return fs.LocalFileSystem(), re.sub("^file:/+", "/", path)
-    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", path))
-
-
-def _list(folder: str, recursive: bool) -> list[fs.FileInfo]:
-    filesystem, path = _filesystem(folder)
-    return filesystem.get_file_info(fs.FileSelector(path, recursive=recursive))
-
-
-def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for folder in (folder for batch in batches for folder in batch["path"].to_pylist()):
-        prefix = _filesystem(folder)[1] + "/"
-        sizes = {file.path.removeprefix(prefix): file.size for file in _list(folder, True) if file.is_file}
-        if sizes:
-            yield pa.record_batch(
-                {
-                    "folder": [folder.rpartition("/")[2]] * len(sizes),
-                    "file_name": list(sizes),
-                    "size_bytes": list(sizes.values()),
-                    "path": [f"{folder}/{name}" for name in sizes],
-                }
-            )
-
-
-def _pieces(path: str, characters: int) -> Iterator[str | None]:
-    filesystem, path = _filesystem(path)
-    pending, at_start = "", True
-    with io.TextIOWrapper(filesystem.open_input_stream(path), encoding="utf-8", newline="") as stream:
-        try:
-            while len(pending) <= MAX_RECORD_CHARACTERS and (text := stream.read(characters)):
-                pending += text
-                start = int(at_start and pending.startswith(BYTE_ORDER_MARK))
-                end = _WHOLE_RECORDS.match(pending, start).end()
-                if end > start:
-                    yield pending[:end]
-                    pending, at_start = pending[end:], False
-        except UnicodeDecodeError:
-            yield None
-            return
-    if pending or at_start:
-        yield pending if len(pending) <= MAX_RECORD_CHARACTERS else None
-
-
-def _opening(path: str) -> Iterator[str | None]:
-    pieces = _pieces(path, _OPENING_CHARACTERS)
-    first = next(pieces)
-    with_records = (piece for piece in pieces if piece and not re.fullmatch(f"(?:{LINE_END})*+", piece))
-    yield first and first + next(with_records, "")
+def _in_tasks(rows: DataFrame, arguments: list[str], access: Callable[..., Iterable[tuple]], added: str) -> DataFrame:
+    """Extend each row by the tuples that ``access`` returns for it, with one call's result in memory at a time."""
+    schema = StructType([*rows.schema, *StructType.fromDDL(added)]).toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            found = [dict(zip(arrow_schema.names, [*row.values(), *new])) for new in access(*map(row.get, arguments))]
+            if found:
+                yield pa.RecordBatch.from_pylist(found, arrow_schema)
+
+    return spread(rows, arguments).mapInArrow(extend, schema)

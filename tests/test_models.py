@@ -45,6 +45,15 @@ def test_the_demand_model_does_no_worse_than_the_baseline(spark, shop, tmp_path)
     assert len(actual) < 500 or errors[0] <= errors[1]
 
 
+def test_one_bulk_month_does_not_mislead_the_demand_model(spark):
+    rng, months = np.random.default_rng(0), [shift_month(NEW_YEAR, offset) for offset in range(-40, 3)]
+    units = rng.poisson(rng.pareto(1, size=(200, 1)) * 5, size=(200, len(months)))
+    units[:, 15] *= 30
+    totals = small(spark, product_id=np.repeat(range(200), len(months)), month=months * 200, actual=units.ravel())
+    quality = demand.forecast_quality(demand.learned_forecasts(totals, Holdout())).first()
+    assert quality.model_mae <= quality.baseline_mae
+
+
 def test_a_demand_forecast_ignores_its_own_and_later_months(spark, untidy_shop):
     totals = monthly_totals(sale_lines(read_sales(spark, untidy_shop)), BY_PRODUCT)
     from_february = F.col("month") >= date(2026, 2, 1)

@@ -1,7 +1,8 @@
 """One linear demand model for all products, to set against the moving average.
 
 The model blends a product's recent means, and weights its yearly mean differently in each month of the year.
-It has no constant, so it serves a best seller and a slow mover alike.
+It has no constant, so it serves a best seller and a slow mover alike, and it discounts a single outsized month,
+so that one bulk order does not inflate a year of forecasts.
 """
 
 from itertools import product
@@ -17,24 +18,44 @@ from tillstone.operators.forecasting import SEASON
 from tillstone.sources.scratch import materialize
 
 # The model's inputs, each the mean of this many earlier months. The last has one weight per month of the year.
-_INPUTS = {"baseline": FORECAST_WINDOW, "last_month": 1, "half_year": 6, "year": SEASON}
+_INPUTS = {"quarter": 3, "last_month": 1, "half_year": 6, "year": SEASON}
 _SHARED = len(_INPUTS) - 1
 
 _REWEIGHTINGS = 5
 
-# How strongly the weights are held to the baseline. It matters only where there is little to learn from.
-_PULL_TO_BASELINE = 10.0
+# How strongly the weights are held to a plain moving average. It matters only where there is little to learn from.
+_PULL_TO_AVERAGE = 10.0
+
+# In the inputs, a month counts with at most this many times the second best month of the past year.
+_SPIKE_LIMIT = 1.5
 
 
 def _examples(totals: DataFrame, holdout: Holdout) -> DataFrame:
     """One row per product and month with a full baseline; its inputs come from earlier months only."""
     series = fill_gaps(totals.where(F.col("month") <= holdout.end), BY_PRODUCT, until=F.lit(holdout.end))
     in_order = in_month_order(BY_PRODUCT)
-    inputs = {name: F.avg("actual").over(in_order.rowsBetween(-months, -1)) for name, months in _INPUTS.items()}
-    examples = series.withColumn("actual", F.col("actual").cast("double")).withColumns(
-        {**inputs, "age": F.row_number().over(in_order) - 1, "season": F.month("month") - 1}
+    lags = {f"lag_{n}": F.lag("actual", n, 0.0).over(in_order) for n in range(1, SEASON + 1)}
+    lagged = series.withColumn("actual", F.col("actual").cast("double")).withColumns(
+        {**lags, "age": F.row_number().over(in_order) - 1}
+    )
+    limit = _SPIKE_LIMIT * F.greatest(F.sort_array(F.array(*lags), asc=False)[1], F.lit(0.0))
+
+    def mean(months: int, term: str) -> str:
+        return f"({' + '.join(map(term.format, list(lags)[:months]))}) / least(age, {months})"
+
+    return (
+        lagged.where(F.col("age") >= FORECAST_WINDOW)
+        .withColumn("spike_limit", limit)
+        .selectExpr(
+            "product_id",
+            "month",
+            "month(month) - 1 AS season",
+            "age",
+            "actual",
+            f"{mean(FORECAST_WINDOW, '{}')} AS baseline",
+            *(f"{mean(months, 'least({}, spike_limit)')} AS {name}" for name, months in _INPUTS.items()),
+        )
     )
-    return examples.where(F.col("age") >= FORECAST_WINDOW)
 
 
 def _prediction(weights: np.ndarray) -> Column:
@@ -43,17 +64,17 @@ def _prediction(weights: np.ndarray) -> Column:
 
 
 def _fit(training: DataFrame) -> np.ndarray:
-    """Move from the baseline toward the least absolute error, by least squares weighted with 1 / error.
+    """Move from the moving average toward the least absolute error, by least squares weighted with 1 / error.
 
     Plain least squares would let one bulk order decide the weights for every product. Spark sums the normal
     equations, which come to one row per month of the year whatever the number of products.
     """
     identity = np.eye(_SHARED + SEASON)
-    weights = baseline = identity[0]
+    weights = average = identity[0]
     for _ in range(_REWEIGHTINGS):
         errors = training.withColumn("error", F.greatest(F.abs(F.col("actual") - _prediction(weights)), F.lit(1.0)))
         sums = ", ".join(f"sum({a} * {b} / error)" for a, b in product(_INPUTS, [*_INPUTS, "actual"]))
-        left, right = _PULL_TO_BASELINE * identity, _PULL_TO_BASELINE * baseline
+        left, right = _PULL_TO_AVERAGE * identity, _PULL_TO_AVERAGE * average
         for season, cells in sorted(errors.groupBy("season").agg(F.expr(f"array({sums})")).collect()):
             equations, used = np.reshape(cells, (len(_INPUTS), -1)), [*range(_SHARED), _SHARED + season]
             left[np.ix_(used, used)] += equations[:, :-1]

@@ -31,11 +31,12 @@ def _renumbering(history: DataFrame, key: str) -> DataFrame | None:
 
 
 def fit_factors(history: DataFrame, rank: int = FACTORS, seed: int = 0) -> tuple[DataFrame, DataFrame]:
-    """A ``vector`` per ``customer_id`` and one per ``product_id``.
+    """A ``vector`` of ``rank`` factors per ``customer_id`` and one per ``product_id``.
 
-    Factors are kept non-negative, so each stands for one taste. That lets ``best_new_products`` stop early.
+    Factors are kept non-negative, so each stands for one taste. That lets ``best_new_products`` stop early. The
+    last is a bias: the product's share of all customers, which carries those whose history says little.
     """
-    purchase_count = history.count()
+    purchase_count, customer_count = history.agg(F.count("*"), F.count_distinct("customer_id")).first()
     if not purchase_count:
         vector = F.array_repeat(F.lit(0.0), rank).alias("vector")
         return history.select("customer_id", vector), history.select("product_id", vector)
@@ -49,7 +50,7 @@ def fit_factors(history: DataFrame, rank: int = FACTORS, seed: int = 0) -> tuple
     checkpoint_folder(history.sparkSession)
     blocks = max(_MIN_ALS_BLOCKS, purchase_count // _PURCHASES_PER_ALS_BLOCK)
     model = ALS(
-        rank=rank,
+        rank=rank - 1,
         maxIter=6,
         regParam=0.5,
         alpha=4.0,
@@ -66,7 +67,9 @@ def fit_factors(history: DataFrame, rank: int = FACTORS, seed: int = 0) -> tuple
     def vectors(key: str) -> DataFrame:
         table = numbers[key]
         labelled = learned[key].withColumnRenamed("id", key) if table is None else learned[key].join(table, "id")
-        return materialize(labelled.selectExpr(f"bigint({key}) AS {key}", "CAST(features AS array<double>) AS vector"))
+        bias = F.col("count") / customer_count if key == "product_id" else F.lit(1.0)
+        vector = F.array_append(F.col("features").cast("array<double>"), bias)
+        return materialize(history.groupBy(key).count().join(labelled, key).select(key, vector.alias("vector")))
 
     return tuple(for_each(history.sparkSession, learned, vectors).values())
 

@@ -19,7 +19,7 @@ def test_options_take_the_types_of_their_parameters():
 
 
 def test_a_result_is_printed_or_saved(spark, untidy_shop, tmp_path, capsys):
-    assert main(["weekday_store_sales", untidy_shop]) == 0
+    assert main(["weekday_store_sales", untidy_shop, "--order-by", "weekday_number:desc", "--show", "1"]) == 0
     assert "Domingo" in capsys.readouterr().out
     saved = str(tmp_path / "lists.csv")
     options = ["--product-ids", "1", "3", "--count", "2", "--save", saved]

@@ -17,7 +17,7 @@ from tillstone.operators import loading, records
 from tillstone.plans.customers.jobs import customer_metrics
 from tillstone.plans.ingestion import jobs, refresh
 from tillstone.sources import deliveries
-from tillstone.sources.csv_files import read_csv, write_csv
+from tillstone.sources.csv_files import read_csv, read_large_csv, write_csv
 from tillstone.sources.database import Database
 from tillstone.sources.filesystem import Location
 from tillstone.sources.layouts import EXPECTED_COLUMNS
@@ -62,13 +62,15 @@ def test_cutting_files_at_any_byte_changes_no_record_and_no_verdict(spark, tmp_p
     on_disk = deliveries.list_csv_files(spark, write_files(tmp_path, texts))
     whole = on_disk.join(small(spark, file_name=list(texts), content=list(texts.values())), "file_name")
 
-    def records_by_file(files) -> dict[str, list | None]:
-        parsed = records.parse_records(deliveries.read_pieces(files, piece_bytes))
+    def records_by_file(files, size) -> dict[str, list | None]:
+        parsed = records.parse_records(deliveries.read_pieces(files, size))
         rows = rows_of(parsed.fillna(""), "file_name", "piece", "position", "problem", F.coalesce("fields", F.array()))
         spoiled = {row[0] for row in rows if row[3]}
         return {name: None if name in spoiled else [row[4] for row in rows if row[0] == name] for name in texts}
 
-    assert records_by_file(on_disk) == records_by_file(whole)
+    uncut = records_by_file(whole, 10**6)
+    assert records_by_file(on_disk, piece_bytes) == uncut
+    assert records_by_file(whole, piece_bytes) == uncut
     assert_rows(records.headers(on_disk), rows_of(records.headers(whole)))
 
 
@@ -177,6 +179,16 @@ def test_reading_an_export_fails_on_a_record_of_the_wrong_width(spark, tmp_path)
         read_csv(spark, write_files(tmp_path, {"t.csv": "a,b\n1\n"})).collect()
 
 
+def test_a_csv_table_is_split_over_tasks_unless_a_value_holds_a_line_break(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    for name, value, is_split in [("plain", 'a "b", c', True), ("lines", "a\nb", False), ("return", "a\rb", False)]:
+        record = '1,"' + value.replace('"', '""') + '"\r\n'
+        table = read_large_csv(session, write_files(tmp_path / name, {"t.csv": "\ufeffid,note\r\n" + record * 100}))
+        assert rows_of(table, "id", "note") == [("1", value)] * 100
+        assert (table.rdd.getNumPartitions() > 1) == is_split
+
+
 def test_the_database_keeps_one_copy_of_a_record_and_nothing_of_a_failed_load(spark, monkeypatch):
     monkeypatch.delenv("TILLSTONE_JDBC_URL", raising=False)
     database, long_text = Database.configured(spark), "x" * 50_000 + " "
@@ -195,7 +207,8 @@ def test_the_database_is_named_by_the_environment_and_a_second_run_adds_nothing(
     monkeypatch.delenv("TILLSTONE_JDBC_URL", raising=False)
     database = Database.configured(spark)
     monkeypatch.setenv("TILLSTONE_JDBC_URL", database.url)
-    folder = write_files(tmp_path, delivery("1", {"orders": [{"id": 7}, {"id": 7}]}))
+    files = delivery("1", {"orders": [{"id": 7}, {"id": 7}]}) | {"1/brands.csv": 'id,"a ""b"""\n1,🌊\n'}
     for _ in range(2):
-        assert_rows(jobs.raw_load_database(spark, folder, tables=["orders"]), [("orders", 2, 24, 2)])
+        held = jobs.raw_load_database(spark, write_files(tmp_path, files), tables=["orders", "brands"])
+        assert_rows(held, [("orders", 2, 24, 2), ("brands", 1, 0, 2)])
     assert database.read(spark, "orders").count() == 2

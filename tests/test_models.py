@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, frame, rows_of, small
 from tillstone.functions.dates import shift_month
 from tillstone.functions.parsing import as_day
-from tillstone.models import demand, factors, repurchase, segments
+from tillstone.models import demand, factor_search, repurchase, segments
 from tillstone.operators.demand import BY_PRODUCT, Holdout, monthly_totals
 from tillstone.operators.lines import first_purchases, purchases, sale_lines, with_status
 from tillstone.plans.learning import jobs
@@ -100,7 +100,7 @@ def test_the_pruned_factor_search_equals_scoring_every_product(spark):
     owned = {0: longest[:300], 1: longest[:-2], 2: longest, **{n: longest[n : n + 3] for n in range(3, 40)}}
     history = spark.createDataFrame([(n, p) for n in owned for p in owned[n]], "customer_id long, product_id long")
 
-    found = factors.best_new_products(
+    found = factor_search.best_new_products(
         small(spark, customer_id=range(40), vector=customers.tolist()),
         small(spark, product_id=range(700), vector=products.tolist()),
         history,

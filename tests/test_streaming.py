@@ -6,8 +6,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, assert_matches_sql
-from tests.untidy import untidy_tables
+from tests.support import arrow_table, assert_matches_sql, rows_of, write_files
+from tests.untidy import as_csv, untidy_tables
 from tillstone.operators.loading import rejected_files
 from tillstone.sources.store import Store
 from tillstone.streaming import jobs
@@ -73,3 +73,10 @@ def test_an_interrupted_stream_ends_with_the_batch_result(finished, untidy_shop,
 def test_a_streamed_load_records_why_files_were_set_aside(finished):
     _, store = finished[jobs.stream_raw_load].result()
     assert {row.reject_reason for row in rejected_files(store).collect()} == {"empty_file", "broken_quoting"}
+
+
+def test_real_deliveries_are_loaded_as_they_arrive(spark, tmp_path):
+    for number in (2, 1):
+        delivery = {f"day {number}/order_items.csv": as_csv("order_items", [{"id": number}])}
+        loaded = jobs.stream_raw_load(spark, write_files(tmp_path / "in", delivery), output=str(tmp_path / "raw"))
+    assert rows_of(loaded, "folder", "id") == [("day 1", "1"), ("day 2", "2")]

@@ -41,6 +41,7 @@ def build_parser() -> argparse.ArgumentParser:
         for option in _options(job):
             flag, parsing = "--" + option.name.replace("_", "-"), _parsing(option.annotation)
             command.add_argument(flag, default=option.default, help="default: %(default)s", **parsing)
+        command.add_argument("--order-by", nargs="+", metavar="COLUMN[:desc]", help="sort the result")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print")
         command.add_argument("--save", metavar="FOLDER", help="write the whole result to a new *.csv or Parquet folder")
     return parser
@@ -58,6 +59,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except TillstoneError as error:
         print(f"{given.job}: {error}", file=sys.stderr)
         return 1
+    if given.order_by:
+        names = [key.removesuffix(":desc") for key in given.order_by]
+        result = result.orderBy(names, ascending=[not key.endswith(":desc") for key in given.order_by])
     if not given.save:
         result.show(given.show, truncate=60)
     elif given.save.endswith(".csv"):

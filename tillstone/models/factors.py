@@ -3,22 +3,17 @@
 from collections.abc import Mapping
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.defaults import LIST_LENGTH
-from tillstone.functions.amounts import whole_quotient
 from tillstone.operators.joins import hot_key_join, union_all
 from tillstone.operators.ranking import number_rows, top_per_group
 from tillstone.operators.similarity import buyer_counts
-from tillstone.parallel import for_each, spread
 from tillstone.sources.scratch import checkpoint_folder, materialize
 
 FACTORS = 8
 
-# A block of products reaches this many places down the ranking of every factor.
-BLOCK_DEPTH = 8
-
 _MIN_ALS_BLOCKS = 4
 _PURCHASES_PER_ALS_BLOCK = 2_000_000
 
@@ -62,72 +57,15 @@ def fit_factors(history: DataFrame, rank: int = FACTORS, seed: int = 0) -> tuple
         numItemBlocks=blocks,
         seed=seed,
     ).fit(ratings)
-    learned = {"customer_id": model.userFactors, "product_id": model.itemFactors}
-
-    def vectors(key: str) -> DataFrame:
-        table = numbers[key]
-        labelled = learned[key].withColumnRenamed("id", key) if table is None else learned[key].join(table, "id")
-        bias = F.col("count") / customer_count if key == "product_id" else F.lit(1.0)
-        vector = F.array_append(F.col("features").cast("array<double>"), bias)
-        return materialize(history.groupBy(key).count().join(labelled, key).select(key, vector.alias("vector")))
-
-    return tuple(for_each(history.sparkSession, learned, vectors).values())
-
 
-def _dot(left: str, right: str, rank: int) -> Column:
-    return F.expr(" + ".join(f"{left}[{factor}] * {right}[{factor}]" for factor in range(rank)))
+    def vectors(key: str, factors: DataFrame) -> DataFrame:
+        labelled = factors.withColumnRenamed("id", key) if numbers[key] is None else factors.join(numbers[key], "id")
+        return labelled.select(F.col(key).cast(history.schema[key].dataType), F.col("features").cast("array<double>"))
 
-
-def best_new_products(
-    customers: DataFrame, products: DataFrame, history: DataFrame, rank: int, count: int = LIST_LENGTH
-) -> DataFrame:
-    """Each customer's ``count`` products outside their history with the greatest dot product, exactly.
-
-    This is the threshold algorithm of Fagin, Lotem and Naor ("Optimal Aggregation Algorithms for Middleware",
-    2001). Products are ranked by each factor and put into blocks by their best rank. The values at a given depth
-    of those rankings bound the score of every product below it. The first block gives each customer a
-    provisional list, and they then visit only the blocks that could still improve it.
-    """
-    loadings = products.select("product_id", F.posexplode(F.transform("vector", F.abs)).alias("factor", "loading"))
-    ranked = materialize(number_rows(loadings, ["factor"], [F.desc("loading"), "product_id"], "place"))
-    ranked = ranked.withColumn("block", whole_quotient(F.col("place") - 1, F.lit(BLOCK_DEPTH)))
-    placed = materialize(products.join(ranked.groupBy("product_id").agg(F.min("block").alias("block")), "product_id"))
-    entry = F.struct("product_id", F.col("vector").alias("product_vector"))
-    blocks = materialize(placed.groupBy("block").agg(F.collect_list(entry).alias("entries")))
-    owned = (
-        hot_key_join(history, placed.select("product_id", "block"), "product_id")
-        .groupBy("customer_id", "block")
-        .agg(F.collect_list("product_id").alias("owned"))
-    )
-    best_first = [F.desc("score"), "product_id"]
-
-    def scores(visits: DataFrame) -> DataFrame:
-        offers = hot_key_join(visits.join(owned, ["customer_id", "block"], "left"), blocks, "block")
-        candidates = offers.select("customer_id", "vector", "floor", "owned", F.inline("entries"))
-        scored = candidates.withColumn("score", _dot("vector", "product_vector", rank))
-        good = scored.where("score >= floor AND array_contains(owned, product_id) IS NOT TRUE")
-        return good.select("customer_id", "product_id", "score")
-
-    customers, no_floor = spread(customers, ["customer_id"]), F.lit(float("-inf"))
-    first_visits = customers.withColumns({"block": F.lit(0).cast("bigint"), "floor": no_floor})
-    provisional = materialize(top_per_group(scores(first_visits), ["customer_id"], best_first, count))
-
-    # The greatest loadings in the blocks numbered 1, 2, 4, 8 and so on tell each customer where to stop.
-    in_factor_order = F.sort_array(F.collect_list(F.struct("factor", "loading")))["loading"]
-    tops = ranked.where(f"bit_count(block) = 1 AND place = block * {BLOCK_DEPTH} + 1").groupBy("block")
-    marks = tops.agg(in_factor_order.alias("tops")).select(F.collect_list(F.struct("block", "tops"))).scalar()
-    ceiling = " + ".join(f"abs(vector[{factor}]) * mark.tops[{factor}]" for factor in range(rank))
-    last_block = F.expr(f"coalesce(array_min(filter(marks, mark -> {ceiling} <= floor).block) - 1, final_block)")
-    floors = provisional.where(F.col("rank") == count).selectExpr("customer_id", "score AS floor")
-    later_visits = (
-        customers.join(floors, "customer_id", "left")
-        .withColumn("floor", F.coalesce("floor", no_floor))
-        .withColumns({"marks": marks, "final_block": placed.select(F.max("block")).scalar()})
-        .select("customer_id", "vector", "floor", F.explode(F.sequence(F.lit(0), last_block)).alias("block"))
-        .where("block > 0")
-    )
-    found = provisional.drop("rank").unionByName(scores(later_visits))
-    return top_per_group(found, ["customer_id"], best_first, count).select("customer_id", "rank", "product_id", "score")
+    customers = vectors("customer_id", model.userFactors).select("customer_id", F.array_append("features", 1.0))
+    products = vectors("product_id", model.itemFactors).join(buyer_counts(history), "product_id")
+    products = products.select("product_id", F.array_append("features", F.col("buyers") / customer_count))
+    return materialize(customers.toDF("customer_id", "vector")), materialize(products.toDF("product_id", "vector"))
 
 
 def most_bought_lists(history: DataFrame, count: int = LIST_LENGTH) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillstone.defaults import VALID_STATUSES
 from tillstone.functions.amounts import sum_or_zero
 from tillstone.functions.dates import month_of, months_from, shift_month
-from tillstone.functions.parsing import as_day
+from tillstone.functions.parsing import as_day, parsed_once
 from tillstone.operators.demand import Holdout
 from tillstone.operators.lines import Statuses, with_status
 from tillstone.sources.scratch import materialize
@@ -26,7 +26,7 @@ def _snapshots(orders: DataFrame, cutoffs: list[date], horizon: int) -> DataFram
     """What was known of each customer at each cutoff, and whether they ordered in the months after it."""
     day, month, cutoff = F.col("day"), F.col("month"), F.col("cutoff")
     activity = (
-        orders.select("customer_id", as_day("placed_at").alias("day"))
+        orders.select("customer_id", parsed_once(as_day("placed_at")).alias("day"))
         .dropna()
         .groupBy("customer_id", month_of(day).alias("month"))
         .agg(F.count("*").alias("orders"), F.min(day).alias("first_day"), F.max(day).alias("last_day"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillstone.defaults import MIN_CATEGORIES, TOP_CUSTOMERS, VALID_STATUSES
 from tillstone.functions.amounts import mean_in_cents, or_zero
 from tillstone.functions.dates import month_of, months_from
-from tillstone.functions.parsing import as_money, as_number, as_time
+from tillstone.functions.parsing import as_money, as_number, as_time, parsed_once
 from tillstone.operators.graphs import label_components
 from tillstone.operators.joins import hot_key_join
 from tillstone.operators.lines import Statuses, order_lines, with_status
@@ -62,7 +62,7 @@ def top_customers_by_year(
     sales: Sales, count: int = TOP_CUSTOMERS, min_categories: int = MIN_CATEGORIES, statuses: Statuses = None
 ) -> DataFrame:
     """``top_customers`` within each ``order_year``, with each one's rank in the year before."""
-    dated = sales.orders.withColumn("order_year", F.year(as_time("placed_at")))
+    dated = sales.orders.withColumn("order_year", parsed_once(F.year(as_time("placed_at"))))
     metrics = customer_metrics(replace(sales, orders=dated), statuses, by=["order_year"])
     broad = metrics.where(F.col("category_count") >= min_categories)
     ranked = top_per_group(broad, ["order_year"], _best_ticket_first(), count)
@@ -109,9 +109,10 @@ def cohort_retention(orders: DataFrame, statuses: Statuses = VALID_STATUSES) ->
     """Buyers and revenue per month of first purchase and later month, up to the end of the valid orders."""
     activity = materialize(
         with_status(orders, statuses)
-        .groupBy("customer_id", month_of(as_time("placed_at")).alias("month"))
+        .withColumn("month", parsed_once(month_of(as_time("placed_at"))))
+        .where("customer_id IS NOT NULL AND month IS NOT NULL")
+        .groupBy("customer_id", "month")
         .agg(F.sum(as_money("total")).alias("spent"))
-        .dropna(subset=["customer_id", "month"])
     )
     cells = (
         activity.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))

@@ -1,7 +1,7 @@
 """Turn delivered CSV text into headers and records, and judge each file."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,18 +11,19 @@ from tillstone.functions.text import is_blank
 from tillstone.operators.joins import hot_key_join
 from tillstone.operators.ranking import number_rows
 from tillstone.sources.deliveries import FILE, read_openings
+from tillstone.sources.scratch import materialize
 
 Layouts = Mapping[str, Sequence[str]]
 
 
 def manifest(files: DataFrame) -> DataFrame:
     """The CSV files of each delivery with their ``load_order``, which is the order of their names."""
-    listed = files.select(*FILE, "table_name", "size_bytes")
+    listed = materialize(files.select(*FILE, "table_name", "size_bytes"))
     numbered = number_rows(listed, ["folder"], ["file_name", "file_id"], "load_order")
     return numbered.select("folder", "file_name", "table_name", F.col("load_order").cast("int"), "size_bytes")
 
 
-def files_of(files: DataFrame, tables: Layouts) -> DataFrame:
+def files_of(files: DataFrame, tables: Iterable[str]) -> DataFrame:
     """The files that feed the given tables."""
     return files.where(F.col("file_name").isin([f"{table}.csv" for table in tables]))
 
@@ -43,13 +44,12 @@ def _header_problem(text_is_empty: Column, record: Column, fields: Column) -> Co
 
 def headers(files: DataFrame) -> DataFrame:
     """Each file's ``header``, or the ``problem`` that leaves it without one, and whether it ``has_records``."""
-    text = csv_text.without_byte_order_mark("content")
     first = read_openings(files).select(
         *FILE,
         "table_name",
-        (text == "").alias("is_empty"),
-        csv_text.first_record(text).alias("record"),
-        csv_text.has_second_record(text).alias("has_records"),
+        (F.col("text") == "").alias("is_empty"),
+        csv_text.first_record("text").alias("record"),
+        csv_text.has_second_record("text").alias("has_records"),
     )
     problem = _header_problem(F.col("is_empty"), F.col("record"), F.col("fields"))
     return first.withColumn("fields", csv_text.split_fields("record")).select(
@@ -110,13 +110,11 @@ def parse_records(pieces: DataFrame) -> DataFrame:
     Every file has one row that ``is_header``, even if it is empty. ``piece`` and ``position`` place a record
     within its file. Empty lines after the header are skipped.
     """
-    starts_file = F.col("piece") == 0
-    text = F.when(starts_file, csv_text.without_byte_order_mark("content")).otherwise(F.col("content"))
     labels = [*FILE, "table_name", "piece"]
     records = (
-        pieces.select(*labels, text.alias("text"), (text == "").alias("is_empty"))
+        pieces.withColumn("is_empty", F.col("text") == "")
         .select(*labels, "is_empty", F.posexplode_outer(csv_text.split_records("text")).alias("position", "record"))
-        .withColumn("is_header", starts_file & (F.coalesce("position", F.lit(0)) == 0))
+        .withColumn("is_header", F.expr("piece = 0 AND coalesce(position, 0) = 0"))
         .where("is_header OR record IS DISTINCT FROM ''")
         .withColumn("fields", csv_text.split_fields("record"))
     )

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.defaults import LIST_LENGTH, TEST_END, TEST_START, VALID_STATUSES
-from tillstone.models import demand, factors, repurchase, segments
+from tillstone.models import demand, factor_search, factors, repurchase, segments
 from tillstone.operators.demand import BY_PRODUCT, Holdout, monthly_totals
 from tillstone.operators.lines import Statuses, first_purchases, purchases, sale_lines
 from tillstone.parallel import for_each
@@ -53,7 +53,7 @@ def latent_factor_recommendations(
     bought = materialize(first_purchases(read_sales(spark, location), statuses))
     history, later = bought.where(bought.month < test_start).drop("month"), bought.where(bought.month >= test_start)
     methods = {
-        "factors": lambda: factors.best_new_products(*factors.fit_factors(history, rank), history, rank, count),
+        "factors": lambda: factor_search.best_new_products(*factors.fit_factors(history, rank), history, rank, count),
         "most_bought": lambda: factors.most_bought_lists(history, count),
     }
     lists = for_each(spark, methods, lambda method: materialize(methods[method]()))

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillstone.errors import MissingInputError
+from tillstone.functions.csv_text import split_pieces, without_byte_order_mark
 from tillstone.parallel import spread
 from tillstone.sources.file_access import list_folder, quote_states, read_opening, read_text
 from tillstone.sources.filesystem import Location
@@ -26,6 +27,7 @@ from tillstone.sources.tables import find_table
 FILE = ["folder", "file_name", "file_id"]
 
 PIECE_BYTES = 4 * 2**20
+_TYPICAL_RECORD_BYTES = 128
 
 _LABELS = [*FILE, "table_name"]
 
@@ -87,22 +89,31 @@ def list_csv_files(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_openings(files: DataFrame) -> DataFrame:
-    """One row per CSV file, with enough ``content`` to show its header and whether any record follows."""
-    if "content" in files.columns:
-        return files
-    return _in_tasks(files, ["path"], lambda path: [(read_opening(path),)], "content string")
+    """One row per CSV file, with enough ``text`` to show its header and whether any record follows."""
+    if "content" not in files.columns:
+        files = _in_tasks(files, ["path"], lambda path: [(read_opening(path),)], "content string")
+    return files.select(*_LABELS, without_byte_order_mark("content").alias("text"))
 
 
 def read_pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """The whole text of CSV files as ``content``, in pieces of whole records that tasks read side by side.
+    """The whole ``text`` of CSV files, in pieces of whole records that tasks work on side by side.
 
-    ``piece`` is a piece's byte offset in its file. Its content is null if it is not UTF-8 or never ends.
+    ``piece`` is 0 at the start of a file and rises through it. Text that is not UTF-8 or never ends is null.
     """
     if "content" in files.columns:
-        return files.select(*_LABELS, F.lit(0).cast("bigint").alias("piece"), "content")
-    pieces = _cut_at_records(files, piece_bytes)
-    texts = _in_tasks(pieces, ["path", "piece", "end"], lambda *piece: [(read_text(*piece),)], "content string")
-    return texts.select(*_LABELS, "piece", "content")
+        return _cut_contents(files, piece_bytes)
+    ranges = _cut_at_records(files, piece_bytes)
+    pieces = _in_tasks(ranges, ["path", "piece", "end"], lambda *piece: [(read_text(*piece),)], "content string")
+    text = F.when(F.col("piece") == 0, without_byte_order_mark("content")).otherwise(F.col("content"))
+    return pieces.select(*_LABELS, "piece", text.alias("text"))
+
+
+def _cut_contents(files: DataFrame, piece_bytes: int) -> DataFrame:
+    """Small files stay where they were read. Only the pieces of large ones are shuffled."""
+    text, is_large = without_byte_order_mark("content"), F.octet_length("content") > piece_bytes
+    small = files.where(~is_large).select(*_LABELS, F.lit(0).cast("bigint").alias("piece"), text.alias("text"))
+    pieces = F.posexplode(split_pieces(text, piece_bytes // _TYPICAL_RECORD_BYTES + 1)).alias("piece", "text")
+    return small.unionByName(spread(files.where(is_large).select(*_LABELS, pieces), [*FILE, "piece"]))
 
 
 def _cut_at_records(files: DataFrame, piece_bytes: int) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillstone.errors import MissingInputError
 from tillstone.functions import quoted
 from tillstone.parallel import for_each
-from tillstone.sources.csv_files import read_csv
+from tillstone.sources.csv_files import read_large_csv
 from tillstone.sources.filesystem import Location
 from tillstone.sources.layouts import SALES_TABLES, is_id_column
 
@@ -66,7 +66,7 @@ def _open(spark: SparkSession, location: str, table: str) -> DataFrame | None:
     path = find_table(spark, location, table)
     if path is None:
         return None
-    return _with_numeric_ids(read_csv(spark, path)) if path.endswith(".csv") else spark.read.parquet(path)
+    return _with_numeric_ids(read_large_csv(spark, path)) if path.endswith(".csv") else spark.read.parquet(path)
 
 
 def read_named(spark: SparkSession, location: str, *tables: str) -> dict[str, DataFrame]:

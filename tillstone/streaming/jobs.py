@@ -1,8 +1,8 @@
 """Streaming jobs. Each keeps a table of the store in ``output`` current, and returns it when it has caught up.
 
-The streamed table is a Parquet file or a folder into which files are dropped. Run a job again with the same
-output to take what has arrived since, or give ``poll_seconds`` to keep it running. No row is dropped as late,
-and neither the order of arrival, the size of batches nor a restart changes a result.
+The streamed table is a Parquet file or a folder into which finished files are moved. Run a job again with the
+same output to take what has arrived since, or give ``poll_seconds`` to keep it running. No row is dropped as
+late, and neither the order of arrival, the size of batches nor a restart changes a result.
 """
 
 from functools import partial
@@ -20,7 +20,6 @@ from tillstone.operators.loading import load_new_files
 from tillstone.operators.reconciliation import SETTLEMENT_HOURS
 from tillstone.operators.versions import as_first_versions
 from tillstone.plans.recommendation.saved import INTERACTIONS
-from tillstone.sources.deliveries import csv_files
 from tillstone.sources.layouts import EXPECTED_COLUMNS
 from tillstone.sources.store import Replace, Store, Upsert
 from tillstone.sources.tables import Sales, read_table, read_tables
@@ -48,7 +47,7 @@ def stream_raw_load(
     poll_seconds: int | None = None,
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Load one table's conforming files from ``landing_files`` as they arrive, each exactly once.
+    """Load one table's conforming files as deliveries arrive, each exactly once.
 
     Other files are set aside in the store's ledger, with their reason.
     """
@@ -57,7 +56,7 @@ def stream_raw_load(
     def load(files: DataFrame, marks: Marks) -> None:
         load_new_files(store, files, {table: EXPECTED_COLUMNS[table]}, keep_folder=True, marks=marks)
 
-    return feed.run(csv_files(feed.read("landing_files")), store, table, load)
+    return feed.run(feed.read_deliveries(table), store, table, load)
 
 
 def stream_daily_sales(

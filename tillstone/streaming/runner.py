@@ -4,8 +4,11 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tillstone.errors import MissingInputError
+from tillstone.sources.deliveries import csv_files
 from tillstone.sources.layouts import declared_schema
 from tillstone.sources.literals import literal_frame
 from tillstone.sources.scratch import scratch_scope
@@ -15,6 +18,8 @@ from tillstone.sources.tables import find_table
 # A backlog is worked off in micro-batches of about this many bytes of input files.
 BATCH_BYTES = 64 * 2**30
 
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 Marks = Mapping[str, object]
 
 
@@ -30,16 +35,33 @@ class Feed:
     poll_seconds: int | None = None
     batch_bytes: int = BATCH_BYTES
 
+    def _reader(self) -> DataStreamReader:
+        # By default Spark ignores a file that is a week older than the newest, as a late store's file may be.
+        return self.spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=self.batch_bytes)
+
     def read(self, table: str) -> DataFrame:
         """The Parquet files of a table as a stream, with the table's declared schema."""
         path = find_table(self.spark, self.location, table, formats=["parquet"])
         if path is None:
             raise MissingInputError(f"Missing from {self.location}: {table}")
-        # By default Spark ignores a file that is a week older than the newest, as a late store's file may be.
-        reader = self.spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=self.batch_bytes)
         # As a pattern, the path may name a single file as well as a folder.
         folder, _, name = path.rpartition("/")
-        return reader.schema(declared_schema(table)).parquet(f"{folder}/{{{name}}}")
+        return self._reader().schema(declared_schema(table)).parquet(f"{folder}/{{{name}}}")
+
+    def read_deliveries(self, table: str) -> DataFrame:
+        """A table's CSV files as they arrive, in a ``landing_files`` table or else in one folder per delivery."""
+        if find_table(self.spark, self.location, "landing_files", formats=["parquet"]):
+            return csv_files(self.read("landing_files").where(F.col("file_name") == f"{table}.csv"))
+        # Only the names are streamed. The text is read later, piece by piece.
+        reader = self._reader().format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+        files = reader.load(f"{self.location}/*/{table}.csv").selectExpr(
+            "split_part(path, '/', -2) AS folder",
+            "split_part(path, '/', -1) AS file_name",
+            "0L AS file_id",
+            "length AS size_bytes",
+            "path",
+        )
+        return csv_files(files)
 
     def run(
         self, rows: DataFrame, store: Store, table: str, apply: Callable[[DataFrame, Marks], None]

@@ -44,12 +44,15 @@ def nearest(products, count: int, fill: bool) -> list[tuple]:
     return [(a, rank, b, *score(a, b)) for a in products for rank, b in enumerate(best(a)[:count], 1)]
 
 
-@pytest.fixture(params=["giants", "tiles only"])
+@pytest.fixture(params=["giants", "slices only"])
 def purchases(spark, request, monkeypatch):
     monkeypatch.setattr(groups, "SLICE_SIZE", 7)
     monkeypatch.setattr(groups, "GIANT_SIZE", 10 if request.param == "giants" else 1000)
+    monkeypatch.setattr(groups, "LISTS_PER_TASK", 12)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "150")
     customers, products = zip(*((n, product) for n in GROUPS for product in GROUPS[n]))
-    return small(spark, customer_id=customers, product_id=products)
+    return small(session, customer_id=customers, product_id=products)
 
 
 def test_every_pair_is_counted_once(purchases):
@@ -102,11 +105,12 @@ def test_mathematically_equal_similarities_go_to_the_lower_id(spark):
         similarity.similar_to(bought, 6, 5)
 
 
-def test_weighted_similarity_equals_the_dense_cosine(spark):
+@pytest.mark.parametrize("scale", [1, 0.5, 10**15 + 1])
+def test_weighted_similarity_equals_the_dense_cosine(spark, scale):
     dense = np.random.default_rng(0).integers(-2, 3, size=(6, 9))
     dense[:, 7], dense[:, 8] = 3 * dense[:, 0], 0
     customers, products = np.indices(dense.shape)
-    cells = small(spark, customer_id=customers.ravel(), product_id=products.ravel(), units=dense.ravel())
+    cells = small(spark, customer_id=customers.ravel(), product_id=products.ravel(), units=dense.ravel() * scale)
     dots = (dense.T @ dense).tolist()
     pairs = [(a, b) for a, b in combinations(range(9), 2) if dots[a][b]]
     expected = [(a, b, dots[a][b] / math.sqrt(dots[a][a] * dots[b][b])) for a, b in pairs]
@@ -114,6 +118,11 @@ def test_weighted_similarity_equals_the_dense_cosine(spark):
     assert_rows(similarity.weighted_similarity(cells, "units"), expected)
 
 
+def test_products_with_the_same_buyers_have_similarity_one_whatever_the_type_of_their_ids(spark):
+    bought = small(spark, customer_id=["x", "x", "y", "y"], product_id=["b", "a", "a", "b"])
+    assert_rows(similarity.nearest_products(bought, 1), [("a", 1, "b", 2, 1.0), ("b", 1, "a", 2, 1.0)])
+
+
 def test_a_ranking_from_stored_scores_leaves_out_its_target(spark):
     scores = small(spark, product_id=[5, 4, 5, 4], other_product_id=[5, 5, 6, 7], similarity=[1.0, 0.3, 0.9, 0.5])
     names = small(spark, id=[4, 6], name=["Oar", "Pump"])

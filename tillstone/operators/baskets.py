@@ -1,7 +1,7 @@
 """Products bought together in one order. ``baskets`` holds each ``order_id`` and ``product_id`` once.
 
 Sets grow one product at a time, and only sets that proved frequent are grown further (Zaki's Eclat, run level
-by level). A set is held as a ``prefix`` and a last product, rarest product first, which keeps the groups that
+by level). A set is held as a prefix and a last product, rarest product first, which keeps the groups that
 share a prefix small.
 
 A set found in n orders is in at least one order outside the n - 1 largest. Giant orders therefore propose no
@@ -11,14 +11,14 @@ sets; their part of each count comes from the products' bit masks.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstone.operators.groups import Giants, both_directions, giants_in_common, meet_in_groups
+from tillstone.operators.groups import Giants, both_directions, shared_groups, with_partners
 from tillstone.operators.joins import hot_key_join, union_all
+from tillstone.operators.partner_counts import Wanted
 from tillstone.sources.scratch import materialize
 
 MIN_ORDERS = 3
 
-_SET = ["prefix", "product_id"]
-_RAREST_FIRST = "orders < other_orders OR (orders = other_orders AND product_id < other_product_id)"
+_SET_COLUMNS = ("product_ids", "set_size", "order_count")
 
 
 def basket_count(baskets: DataFrame) -> int:
@@ -29,20 +29,21 @@ def basket_count(baskets: DataFrame) -> int:
 def _frequent_products(baskets: DataFrame, min_orders: int) -> DataFrame:
     """The frequent products of all but the giant orders, each with its ``orders`` and its ``giants`` mask."""
     giants = Giants.find(baskets, "order_id", limit=min_orders - 1)
-    products = baskets.groupBy("product_id").agg(F.count("*").alias("orders"), giants.mask().alias("giants"))
+    products = giants.summarize_products(baskets, "orders")
     return hot_key_join(giants.removed_from(baskets), products.where(F.col("orders") >= min_orders), "product_id")
 
 
+def _frequent_partners(rows: DataFrame, min_orders: int) -> DataFrame:
+    """Each set with every commoner product that makes a frequent set with it, and the orders ``shared``."""
+    pairs = shared_groups(rows, "order_id", Wanted("orders", once=True, min_shared=min_orders))
+    return pairs.where(F.col("shared") >= min_orders)
+
+
 def pair_rules(baskets: DataFrame, min_orders: int = MIN_ORDERS) -> DataFrame:
     """Support, confidence and lift of every ordered pair of products that share ``min_orders`` orders."""
-    members, total = _frequent_products(baskets, min_orders), basket_count(baskets)
-    pairs = (
-        meet_in_groups(members, ["order_id"], baskets)
-        .where("product_id < other_product_id")
-        .groupBy("product_id", "orders", "other_product_id", "other_orders")
-        .agg((F.count("*") + F.max(giants_in_common("giants", "other_giants"))).alias("pair_orders"))
-        .where(F.col("pair_orders") >= min_orders)
-    )
+    rows = with_partners(_frequent_products(baskets, min_orders), ["order_id"], ["orders"], baskets)
+    pairs = _frequent_partners(rows, min_orders).withColumnRenamed("shared", "pair_orders")
+    total = basket_count(baskets)
     confidence = F.col("pair_orders") / F.col("orders")
     return both_directions(pairs).select(
         "product_id",
@@ -58,30 +59,22 @@ def frequent_sets(baskets: DataFrame, min_orders: int, max_size: int) -> DataFra
     """Every set of two to ``max_size`` products that at least ``min_orders`` orders hold in full."""
     if max_size < 2:
         raise ValueError("A set has at least two products")
-    singles = materialize(_frequent_products(baskets, min_orders))
-    occurrences = singles.withColumn("prefix", F.array_repeat("product_id", 0))
-    levels = []
+    occurrences, prefix, levels = _frequent_products(baskets, min_orders), [], []
     for size in range(2, max_size + 1):
-        grown = (
-            meet_in_groups(occurrences, ["order_id", "prefix"])
-            .where(_RAREST_FIRST)
-            .selectExpr(
-                "order_id",
-                "array_append(prefix, product_id) AS prefix",
-                "other_product_id AS product_id",
-                "other_orders AS orders",
-                "giants & other_giants AS giants",
-            )
+        rows = with_partners(materialize(occurrences), ["order_id", *prefix], ["orders"])
+        frequent = materialize(_frequent_partners(rows, min_orders))
+        products = F.sort_array(F.array(*prefix, "product_id", "other_product_id")).cast("array<string>")
+        levels.append(frequent.select(F.array_join(products, ","), F.lit(size), "shared").toDF(*_SET_COLUMNS))
+
+        # Only the frequent extensions are looked up in the orders. They are the next level's members.
+        extensions = hot_key_join(rows, frequent.drop("orders", "giants"), [*prefix, "product_id"])
+        occurrences = extensions.where("array_contains(partners.product_id, other_product_id)").selectExpr(
+            "order_id",
+            *prefix,
+            f"product_id AS product_{size - 1}",
+            "other_product_id AS product_id",
+            "other_orders AS orders",
+            "giants & other_giants AS giants",
         )
-        counts = grown.groupBy(*_SET).agg((F.count("*") + F.bit_count(F.max("giants"))).alias("order_count"))
-        frequent = counts.where(F.col("order_count") >= min_orders)
-        if size < max_size:
-            frequent = materialize(frequent)
-            occurrences = materialize(hot_key_join(grown, frequent, _SET, "left_semi"))
-        levels.append(frequent)
-    products = F.sort_array(F.array_append("prefix", F.col("product_id")))
-    return union_all(levels).select(
-        F.array_join(products.cast("array<string>"), ",").alias("product_ids"),
-        F.size(products).alias("set_size"),
-        "order_count",
-    )
+        prefix = [*prefix, f"product_{size - 1}"]
+    return union_all(levels)

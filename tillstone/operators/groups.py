@@ -1,11 +1,13 @@
-"""Tools for comparing products within groups, such as one customer's purchases or one order's lines.
+"""Count the groups that products share, such as customers' purchases or orders' lines.
 
-A group of n products holds about n²/2 pairs, so one very large group can outweigh all the others. No group
-is ever capped or sampled. Instead:
+A group of n products holds about n²/2 pairs, so pairs never become rows. This is a row-wise sparse matrix product
+(Gustavson, 1978): each product receives the lists of its groups, and the task that adds them up passes on only
+the partners that can matter. No group is capped or sampled. Instead:
 
-* ``Giants`` takes the few largest groups out of the pairing and records them as bits on each product. Two
-  products' share of those groups is then one AND and one bit count.
-* ``meet_in_groups`` cuts every remaining large group into tiles of bounded size, which different tasks work on.
+* ``Giants`` takes the few largest groups out and records them as bits on each product. Two products' share of
+  those groups is then one AND and one bit count.
+* ``with_partners`` cuts every other large group into slices of bounded size.
+* ``shared_groups`` splits the lists of a best seller over several tasks.
 """
 
 from collections.abc import Sequence
@@ -15,11 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.operators.joins import hot_key_join
+from tillstone.operators.partner_counts import Wanted, count_partners
 from tillstone.parallel import spread
 
 SLICE_SIZE = 256
 GIANT_SIZE = 1024
 MAX_GIANTS = 10
+LISTS_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
@@ -27,7 +31,7 @@ class Giants:
     """The ids of the largest groups, at most ``MAX_GIANTS`` of them, each of which owns one bit."""
 
     group: str
-    ids: tuple
+    ids: tuple = ()
 
     @classmethod
     def find(cls, members: DataFrame, group: str, limit: int = MAX_GIANTS) -> "Giants":
@@ -36,10 +40,11 @@ class Giants:
         largest = large.orderBy(F.desc("count"), group).take(min(limit, MAX_GIANTS))
         return cls(group, tuple(row[group] for row in largest))
 
-    def mask(self) -> Column:
-        """The aggregate bit mask of the giants among a product's rows."""
+    def summarize_products(self, members: DataFrame, size: str) -> DataFrame:
+        """Each ``product_id`` with its number of groups as ``size``, and the mask of its ``giants``."""
         bits = (F.when(F.col(self.group) == giant, 1 << position) for position, giant in enumerate(self.ids))
-        return F.bit_or(F.coalesce(*bits, F.lit(0))) if self.ids else F.lit(0)
+        mask = F.bit_or(F.coalesce(*bits, F.lit(0))).cast("smallint")
+        return members.groupBy("product_id").agg(F.count("*").alias(size), mask.alias("giants"))
 
     def removed_from(self, members: DataFrame) -> DataFrame:
         """The rows of all other groups."""
@@ -56,13 +61,13 @@ def as_other(frame: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return frame.toDF(*(name if name in keep else f"other_{name}" for name in frame.columns))
 
 
-def meet_in_groups(members: DataFrame, group: Sequence[str], sized_by: DataFrame | None = None) -> DataFrame:
-    """Set each product of a group beside each of that group, whose columns become ``other_*``.
+def with_partners(
+    members: DataFrame, group: Sequence[str], fields: Sequence[str], sized_by: DataFrame | None = None
+) -> DataFrame:
+    """Each row once per slice of its group, with ``partners``: that slice's ids, masks and ``fields`` as arrays.
 
-    This is the inner loop of a sparse matrix product and is meant to be filtered and aggregated at once: the
-    rows are then added up in the task that forms them, and only sums are shuffled. A large group is hashed
-    into slices of about ``SLICE_SIZE`` products, and a task holds two slices at a time. Groups are measured on
-    ``sized_by``, if a frame with the same groups is cheaper to read than ``members``.
+    A large group is hashed into slices of about ``SLICE_SIZE`` products, and a task holds two slices at a time.
+    Groups are measured on ``sized_by``, if a frame with the same groups is cheaper to read than ``members``.
     """
     sizes = (members if sized_by is None else sized_by).groupBy(*group).count()
     large = sizes.where(F.col("count") > SLICE_SIZE).select(*group, F.ceil(F.col("count") / SLICE_SIZE).alias("slices"))
@@ -82,12 +87,33 @@ def meet_in_groups(members: DataFrame, group: Sequence[str], sized_by: DataFrame
             F.expr("collect_list(member) FILTER (WHERE own != low) AS highs"),
         )
     )
-    facing = "IF(low != high AND position < size(lows), highs, lows)"
-    met = tiles.selectExpr("*", "posexplode(concat(lows, highs)) AS (position, member)").selectExpr(
-        *group, "member", f"explode({facing}) AS other"
-    )
-    others = (f"other.{name} AS other_{name}" for name in members.columns if name not in group)
-    return met.selectExpr(*group, "member.*", *others)
+    shown = ("product_id", "giants", *fields)
+    lists = {f"{side}_list": F.struct(*(F.col(side)[name].alias(name) for name in shown)) for side in ("lows", "highs")}
+    facing = "IF(low != high AND position < size(lows), highs_list, lows_list) AS partners"
+    seated = tiles.withColumns(lists).selectExpr("*", "posexplode(concat(lows, highs)) AS (position, member)")
+    return seated.selectExpr(*group, "member.*", facing)
+
+
+def shared_groups(rows: DataFrame, group: str, wanted: Wanted) -> DataFrame:
+    """The number of groups ``shared`` by each product and its partners, whose columns are named ``other_*``.
+
+    ``rows`` come from ``with_partners``. Their columns describe the product, except ``group`` and an optional
+    ``weight``, which gives each pair a ``dot`` product. Counts are exact and include the giants. Every wanted
+    pair that shares an ordinary group is returned. So are some that miss the limits, so callers apply those again.
+    """
+    key = [name for name in rows.columns if name not in (group, "partners", "weight")]
+    others = {f"other_{name}": F.col("partners")[name][0] for name in rows.schema["partners"].dataType.names}
+    sums = {"shared": F.lit(0).cast("bigint")}
+    if others.pop("other_weight", None) is not None:
+        sums["dot"] = F.lit(0).cast("double" if dict(rows.dtypes)["weight"] == "double" else "decimal(38,0)")
+    schema = rows.withColumns({**others, **sums}).select(*key, *others, *sums).schema.toNullable()
+
+    parts = F.ceil(F.col(wanted.size) / LISTS_PER_TASK)
+    salted = rows.withColumns({"is_split": parts > 1, "part": F.pmod(F.hash(group), parts)})
+    in_key_order = spread(salted, [*key, "part"]).sortWithinPartitions("product_id", *key)
+    counts = in_key_order.mapInArrow(lambda batches: (count_partners(batch, key, wanted) for batch in batches), schema)
+    totals = counts.groupBy(*key, *others).agg(*(F.sum(name).alias(name) for name in sums))
+    return totals.withColumn("shared", F.col("shared") + giants_in_common("giants", "other_giants"))
 
 
 def both_directions(pairs: DataFrame) -> DataFrame:

@@ -7,11 +7,13 @@ buyer in common score 0 and are never paired. All results are exact.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, IntegralType
 
 from tillstone.errors import ProductLookupError
 from tillstone.functions.amounts import or_zero, whole_quotient
-from tillstone.operators.groups import Giants, as_other, both_directions, giants_in_common, meet_in_groups
+from tillstone.operators.groups import Giants, as_other, both_directions, giants_in_common, shared_groups, with_partners
 from tillstone.operators.joins import hot_key_join, union_all
+from tillstone.operators.partner_counts import Wanted
 from tillstone.operators.ranking import top_per_group, top_rows
 from tillstone.sources.scratch import materialize
 
@@ -40,30 +42,46 @@ def buyer_counts(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
 
 
+def shared_buyers(rows: DataFrame, **limits) -> DataFrame:
+    """``shared_groups`` over customers, under the limits that ``Wanted`` takes."""
+    return shared_groups(rows, "customer_id", Wanted("buyers", **limits)).withColumnRenamed("shared", "shared_buyers")
+
+
+def lower_id_first() -> list[Column]:
+    """A pair's ``product_id`` and ``other_product_id`` in ascending order."""
+    ids = ["product_id", "other_product_id"]
+    return [F.least(*ids).alias("product_id"), F.greatest(*ids).alias("other_product_id")]
+
+
 def product_similarity(purchases: DataFrame) -> DataFrame:
     """Every pair with a shared buyer, lower id first, including each product with itself."""
-    members = hot_key_join(purchases, buyer_counts(purchases), "product_id")
-    met = meet_in_groups(members, _CUSTOMER, purchases).where("product_id <= other_product_id")
-    pairs = met.groupBy(*PRODUCT_PAIR).agg(F.count("*").alias("shared_buyers"))
-    return pairs.select("product_id", "other_product_id", "shared_buyers", cosine())
+    products = Giants("customer_id").summarize_products(purchases, "buyers")
+    members = hot_key_join(purchases.select("customer_id", "product_id"), products, "product_id")
+    pairs = shared_buyers(with_partners(members, _CUSTOMER, ["buyers"], purchases), once=True)
+    itself = products.selectExpr("product_id", "product_id", "buyers", "1D")
+    return pairs.select(*lower_id_first(), "shared_buyers", cosine()).union(itself)
 
 
 def weighted_similarity(cells: DataFrame, weight: str) -> DataFrame:
     """The signed cosine of every pair of different products whose dot product is not 0, lower id first.
 
-    ``cells`` holds one numeric ``weight`` per customer and product. Decimal weights of up to 18 digits are
-    multiplied and summed exactly, so a dot product that cancels out is exactly 0.
+    ``cells`` holds one numeric ``weight`` per customer and product. Decimals are scaled to whole numbers, which
+    leaves the cosine as it is, so that a dot product that cancels out is exactly 0.
     """
-    entries = cells.select("customer_id", "product_id", F.col(weight).alias("weight")).where("weight != 0")
-    lengths = entries.groupBy("product_id").agg(F.sum(F.col("weight").cast("double") ** 2).alias("square"))
-    members = hot_key_join(entries, lengths, "product_id")
-    met = meet_in_groups(members, _CUSTOMER, entries).where("product_id < other_product_id")
-    pairs = met.groupBy("product_id", "other_product_id").agg(
-        F.sum(F.col("weight") * F.col("other_weight")).alias("dot"),
-        F.max(F.col("square") * F.col("other_square")).alias("squares"),
+    kind = cells.schema[weight].dataType
+    if isinstance(kind, DecimalType | IntegralType):
+        value = (F.col(weight) * 10 ** getattr(kind, "scale", 0)).cast("bigint")
+    else:
+        value = F.col(weight).cast("double")
+    entries = cells.select("customer_id", "product_id", value.alias("weight")).where("weight != 0")
+    products = entries.groupBy("product_id").agg(
+        F.count("*").alias("buyers"), F.lit(0).alias("giants"), F.sum(F.col("weight") ** 2).alias("square")
     )
-    similarity = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("dot").cast("double") / F.sqrt("squares")))
-    return pairs.where("dot != 0").select("product_id", "other_product_id", similarity.alias("similarity"))
+    members = hot_key_join(entries, products, "product_id")
+    rows = with_partners(members, _CUSTOMER, ["buyers", "square", "weight"], entries)
+    ratio = F.col("dot").cast("double") / F.sqrt(F.col("square") * F.col("other_square"))
+    similarity = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio))
+    return shared_buyers(rows, once=True).where("dot != 0").select(*lower_id_first(), similarity.alias("similarity"))
 
 
 def similar_to(purchases: DataFrame, product_id, count: int) -> DataFrame:
@@ -106,21 +124,15 @@ def nearest_products(
     customer, or among the few that ``_partners_through_giants`` finds for its set of giants.
     """
     giants = Giants.find(purchases, "customer_id")
-    products = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"), giants.mask().alias("giants"))
+    products = giants.summarize_products(purchases, "buyers")
     if targets is not None:
         wanted = targets.selectExpr("product_id", "true AS is_target").distinct()
         products = products.join(wanted, "product_id", "left")
     products = materialize(products)
     ordinary = giants.removed_from(purchases.select("customer_id", "product_id"))
-    met = meet_in_groups(hot_key_join(ordinary, products, "product_id"), _CUSTOMER, ordinary)
-    shared = (F.count("*") + F.max(giants_in_common("giants", "other_giants"))).alias("shared_buyers")
-    if targets is None:
-        listed = products
-        pairs = both_directions(met.where("product_id < other_product_id").groupBy(*PRODUCT_PAIR).agg(shared))
-    else:
-        listed = products.where("is_target")
-        pairs = met.where("is_target AND product_id != other_product_id").groupBy(*PRODUCT_PAIR).agg(shared)
-    best = top_per_group(pairs, ["product_id"], most_similar_first(), count)
+    rows = with_partners(hot_key_join(ordinary, products, "product_id"), _CUSTOMER, ["buyers"], ordinary)
+    listed, rows = (frame if targets is None else frame.where("is_target") for frame in (products, rows))
+    best = top_per_group(shared_buyers(rows, best=count), ["product_id"], most_similar_first(), count)
 
     extras = [_partners_through_giants(listed, products, giants, count)] if giants.ids else []
     extras += [_lowest_ids(listed, products, count)] if fill else []

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from tillstone.functions.amounts import or_zero
 from tillstone.operators import groups
-from tillstone.operators.groups import Giants, as_other, giants_in_common, meet_in_groups
+from tillstone.operators.groups import Giants, as_other, giants_in_common, with_partners
 from tillstone.operators.joins import hot_key_join
 from tillstone.operators.ranking import top_per_group
-from tillstone.operators.similarity import PRODUCT_PAIR, cosine
+from tillstone.operators.similarity import PRODUCT_PAIR, cosine, lower_id_first, shared_buyers
 from tillstone.parallel import spread
 from tillstone.sources.scratch import materialize
 
@@ -56,20 +56,20 @@ def _deferred(members: DataFrame, purchases: DataFrame, threshold: _Threshold) -
 
 def _through_ordinary_buyers(purchases: DataFrame, products: DataFrame, threshold: _Threshold) -> DataFrame:
     """The strong pairs with a shared buyer in ``purchases``, which lack the giants."""
-    members = hot_key_join(purchases, products, "product_id")
-    deferred = materialize(_deferred(members, purchases, threshold))
-    marked = members.join(deferred.withColumn("is_deferred", F.lit(True)), ["customer_id", "product_id"], "left")
-    candidates = (
-        meet_in_groups(marked, ["customer_id"], purchases)
-        .where(f"is_deferred IS NULL AND ({_LESS_BOUGHT_FIRST})")
-        .groupBy(*PRODUCT_PAIR)
-        .agg((F.count("*") + F.max(giants_in_common("giants", "other_giants"))).alias("certain"))
-    )
+    deferred = materialize(_deferred(hot_key_join(purchases, products, "product_id"), purchases, threshold))
     waiting = deferred.groupBy("product_id").agg(F.collect_list("customer_id").alias("deferred"))
-    questions = (
-        hot_key_join(candidates, waiting, "product_id", "left")
-        .where(threshold.is_met(F.col("certain") + or_zero(F.array_size("deferred"))))
-        .select(*PRODUCT_PAIR, "certain", F.explode_outer("deferred").alias("customer_id"))
+    members = hot_key_join(purchases, products.join(waiting, "product_id", "left"), "product_id").select(
+        "customer_id",
+        *products.columns,
+        or_zero(F.array_size("deferred")).alias("uncounted"),
+        F.array_contains("deferred", F.col("customer_id")).alias("is_deferred"),
+    )
+    proposing = with_partners(members, ["customer_id"], ["buyers"], purchases).where("is_deferred IS NOT TRUE")
+    candidates = shared_buyers(
+        proposing.drop("is_deferred"), once=True, min_shared=threshold.shared, min_cosine=float(threshold.similarity)
+    ).where(threshold.is_met(F.col("shared_buyers") + F.col("uncounted")))
+    questions = hot_key_join(candidates, waiting, "product_id", "left").select(
+        *PRODUCT_PAIR, F.col("shared_buyers").alias("certain"), F.explode_outer("deferred").alias("customer_id")
     )
     answers = purchases.selectExpr("customer_id", "product_id AS other_product_id", "true AS bought_both")
     return (
@@ -113,16 +113,9 @@ def strong_pairs(purchases: DataFrame, min_similarity: float, min_shared: int) -
     if min_similarity <= 0 or min_shared < 1:
         raise ValueError("Both minimums must be positive")
     threshold, giants = _Threshold(Fraction(str(min_similarity)), min_shared), Giants.find(purchases, "customer_id")
-    products = materialize(
-        purchases.groupBy("product_id").agg(F.count("*").alias("buyers"), giants.mask().alias("giants"))
-    )
+    products = materialize(giants.summarize_products(purchases, "buyers"))
     pairs = _through_ordinary_buyers(giants.removed_from(purchases), products, threshold)
     if len(giants.ids) >= min_shared:
         pairs = materialize(pairs)
         pairs = pairs.unionByName(_through_giants_alone(products, threshold).join(pairs, PRODUCT_PAIR, "left_anti"))
-    return pairs.select(
-        F.least("product_id", "other_product_id").alias("product_id"),
-        F.greatest("product_id", "other_product_id").alias("other_product_id"),
-        "shared_buyers",
-        cosine(),
-    )
+    return pairs.select(*lower_id_first(), "shared_buyers", cosine())

@@ -74,6 +74,11 @@ def test_cutting_files_at_any_byte_changes_no_record_and_no_verdict(spark, tmp_p
     assert_rows(records.headers(on_disk), rows_of(records.headers(whole)))
 
 
+def test_a_file_without_line_feeds_is_one_long_header_and_is_checked_in_full(spark, tmp_path):
+    problems = jobs.header_check(spark, write_files(tmp_path, {"t.csv": "a,b\r" * 100_000}))
+    assert_rows(problems.groupBy("problem").count(), [("duplicate_name", 99_999)])
+
+
 def test_a_location_without_csv_files_is_an_error(spark, tmp_path):
     with pytest.raises(MissingInputError, match="does not exist"):
         jobs.source_manifest(spark, str(tmp_path / "absent"))

@@ -38,7 +38,7 @@ def test_replacing_keeps_the_old_files_for_readers_and_lists_them_as_unused(spar
     store.commit({"t": Replace(spark.range(1))})
     assert_rows(store.read("t"), [(0,)])
     assert_rows(before, [(1, "a"), (2, "b")])
-    assert store.unused_folders() == old_folders
+    assert store.unused_paths() == [*old_folders, f"{store.root.path}/_commits/000000000001.json"]
 
 
 def test_upserts_change_add_and_remove_rows_and_are_folded_in_when_many(spark, store, monkeypatch):

@@ -1,6 +1,7 @@
 """Streams give the batch result whatever the order of arrival, the size of batches, and crashes on the way."""
 
 import random
+import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
@@ -80,3 +81,21 @@ def test_real_deliveries_are_loaded_as_they_arrive(spark, tmp_path):
         delivery = {f"day {number}/order_items.csv": as_csv("order_items", [{"id": number}])}
         loaded = jobs.stream_raw_load(spark, write_files(tmp_path / "in", delivery), output=str(tmp_path / "raw"))
     assert rows_of(loaded, "folder", "id") == [("day 1", "1"), ("day 2", "2")]
+
+
+def test_a_polling_stream_takes_files_until_it_is_stopped(spark, tmp_path):
+    arrivals, output = tmp_path / "shop_orders.parquet", str(tmp_path / "output")
+    arrivals.mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(jobs.stream_customer_ticket, spark, str(tmp_path), output=output, poll_seconds=1)
+        for number in (1, 2):
+            order = {"id": number, "customer_id": 7, "total": str(number)}
+            pq.write_table(arrow_table("shop_orders", [order]), tmp_path / "next")
+            (tmp_path / "next").rename(arrivals / f"{number}.parquet")
+            deadline = time.monotonic() + 120
+            while Store(spark, output).version < number and not running.done() and time.monotonic() < deadline:
+                time.sleep(0.2)
+        for stream in spark.streams.active:
+            stream.processAllAvailable()
+            stream.stop()
+    assert rows_of(running.result(), "order_count", "avg_ticket") == [(2, 1.5)]

@@ -60,9 +60,9 @@ def typed_attributes(values: DataFrame, definitions: DataFrame) -> DataFrame:
 
 def rejected_values(values: DataFrame, typed: DataFrame) -> DataFrame:
     """The raw rows of invalid or conflicting values and of unknown attributes, with a ``reject_reason``."""
-    judged = hot_key_join(values, typed.select(*VARIANT_ATTRIBUTE, "state"), VARIANT_ATTRIBUTE, "left")
+    with_state = hot_key_join(values, typed.select(*VARIANT_ATTRIBUTE, "state"), VARIANT_ATTRIBUTE, "left")
     reason = F.coalesce("state", F.lit("unknown_attribute"))
-    return judged.where(~reason.isin("ok", "missing")).select(*values.columns, reason.alias("reject_reason"))
+    return with_state.where(~reason.isin("ok", "missing")).select(*values.columns, reason.alias("reject_reason"))
 
 
 def one_column_per_attribute(typed: DataFrame, definitions: DataFrame) -> DataFrame:
@@ -97,26 +97,33 @@ def _gap_patterns(spellings: DataFrame) -> DataFrame:
     return gaps.select("attribute_id", "value", "variant_count", "position", remainder.alias("remainder"))
 
 
+def _with_counterpart_counts(spellings: DataFrame) -> DataFrame:
+    """Each spelling with the counts of the ``rarest`` and the ``commonest`` one that may be one edit away.
+
+    One edit leaves the first or the last half of the shorter spelling as it was.
+    """
+    lengths = spellings.selectExpr("*", "explode(array(length(value), length(value) - 1)) AS shorter")
+    both_halves = "array(xxhash64(left(value, shorter div 2), 0), xxhash64(right(value, shorter div 2), 1))"
+    halves, half = lengths.selectExpr("*", f"explode({both_halves}) AS half"), ["attribute_id", "shorter", "half"]
+    counts = halves.groupBy(half).agg(F.min("variant_count").alias("rarest"), F.max("variant_count").alias("commonest"))
+    per_spelling = hot_key_join(halves, counts, half).groupBy(spellings.columns)
+    return materialize(per_spelling.agg(F.min("rarest").alias("rarest"), F.max("commonest").alias("commonest")))
+
+
 def typo_corrections(values: DataFrame, definitions: DataFrame, ratio: int = 10) -> DataFrame:
     """For each rare spelling, the most common one of its attribute that is one edit away and ``ratio`` times as common.
 
     Spellings are never compared in pairs: each gap pattern keeps only its most common spelling. Patterns are
-    formed only for spellings that have a counterpart of about their length, which spares most long texts.
+    formed only for spellings that share a half with a fitting counterpart, which spares most long texts.
     """
     worded = definitions.where("data_type IN ('text', 'boolean')").selectExpr("id AS attribute_id")
     cleaned = values.select(*VARIANT_ATTRIBUTE, cleaned_value().alias("value")).dropna()
     spellings = materialize(
         hot_key_join(cleaned, worded, "attribute_id", "left_semi")
-        .groupBy("attribute_id", "value", F.length("value").alias("length"))
+        .groupBy("attribute_id", "value")
         .agg(F.count_distinct("product_variant_id").alias("variant_count"))
     )
-    count = F.col("variant_count")
-    near_lengths = (
-        spellings.withColumn("length", F.explode(F.sequence(F.col("length") - 1, F.col("length") + 1)))
-        .groupBy("attribute_id", "length")
-        .agg(F.min(count).alias("rarest"), F.max(count).alias("commonest"))
-    )
-    compared = hot_key_join(spellings, near_lengths, ["attribute_id", "length"])
+    count, compared = F.col("variant_count"), _with_counterpart_counts(spellings)
     rare = _gap_patterns(compared.where(count * ratio <= F.col("commonest")))
     common = _gap_patterns(compared.where(count >= F.col("rarest") * ratio)).withColumnsRenamed(
         {"value": "corrected_value", "variant_count": "corrected_count"}

@@ -92,7 +92,7 @@ def select_window(
 ) -> DataFrame:
     """Choose each series' best window on its training months, and score it and the baseline on the test months.
 
-    All windows are judged on the same months, those that the longest can predict. The smaller wins a tie.
+    All windows are scored on the same months, those that the longest can predict. The smaller wins a tie.
     """
     compared = sorted({*windows, baseline})
     scale = math.lcm(*compared)

@@ -17,7 +17,7 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Reattach each node's greater neighbours to its least neighbour."""
     least = links.groupBy("node").agg(F.min("neighbour").alias("least")).toDF("neighbour", "least")
     moved = hot_key_join(links, least, "neighbour", "left")
-    return moved.select("node", F.coalesce("least", "neighbour").alias("neighbour")).distinct()
+    return moved.select("node", F.coalesce("least", "neighbour").alias("neighbour"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
-"""Turn delivered CSV text into headers and records, and judge each file."""
+"""Turn delivered CSV text into headers and records, and check each file."""
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstone.functions import csv_text, quoted
@@ -69,20 +69,19 @@ def is_sound(header: Column) -> Column:
 
 def header_problems(file_headers: DataFrame) -> DataFrame:
     """One row per file without a header, at position -1, and one per blank or repeated column name."""
-    header = F.col("header")
-
-    def finding(position: Column, name: Column, problem: Column) -> Column:
-        return F.struct(position.alias("position"), name.alias("column_name"), problem.alias("problem"))
-
-    def judge(name: Column, position: Column) -> Column:
-        same = F.size(F.filter(header, lambda other: other == name))
-        alike = F.size(F.filter(header, lambda other: F.lower(other) == F.lower(name)))
-        problem = F.when(is_blank(name), "blank_name").when(same > 1, "duplicate_name")
-        return finding(position, name, problem.when(alike > 1, "case_duplicate"))
-
-    no_header = F.array(finding(F.lit(-1), F.lit(None).cast("string"), F.col("problem")))
-    findings = F.when(header.isNull(), no_header).when(~is_sound(header), F.transform(header, judge))
-    return file_headers.select("folder", "file_name", F.inline(findings)).where("problem IS NOT NULL")
+    unsound = file_headers.where(F.isnull("header") | ~is_sound(F.col("header")))
+    names = unsound.select(*FILE, "problem", F.posexplode_outer("header").alias("position", "column_name"))
+    alike = Window.partitionBy(*FILE, "lower_name")
+    equal = Window.partitionBy(*FILE, "lower_name", "column_name")
+    problem = (
+        F.when(is_blank("column_name"), "blank_name")
+        .when(F.count("*").over(equal) > 1, "duplicate_name")
+        .when(F.count("*").over(alike) > 1, "case_duplicate")
+        .otherwise(F.col("problem"))
+    )
+    problems = names.withColumn("lower_name", F.lower("column_name")).withColumn("problem", problem)
+    found = problems.where("problem IS NOT NULL").fillna({"position": -1})
+    return found.select("folder", "file_name", "position", "column_name", "problem")
 
 
 def missing_inputs(folders: DataFrame, file_headers: DataFrame, required: Layouts) -> DataFrame:
@@ -124,7 +123,7 @@ def parse_records(pieces: DataFrame) -> DataFrame:
         .when(record.isNull(), "unreadable")
         .when(fields.isNull(), "broken_quoting")
     )
-    # The header and the width get columns of their own, so that files can be judged without reading any fields.
+    # The header and the width get columns of their own, so that files can be checked without reading any fields.
     return records.select(
         *labels,
         "position",

@@ -230,13 +230,13 @@ derived_layouts AS (
 )
 
 load_outcomes AS (
-    WITH judged AS (
+    WITH checked AS (
         SELECT *, header IS NULL OR names IS NULL OR broken OR (record_count > 0 AND widths <> [len(names)]) AS bad
         FROM csv_summaries LEFT JOIN derived_layouts USING (table_name)
     ), decided AS (
         SELECT *, CASE WHEN bool_or(bad) OVER earlier THEN 'skipped' WHEN bad THEN 'failed' ELSE 'loaded' END
                   AS status
-        FROM judged
+        FROM checked
         WINDOW earlier AS (PARTITION BY folder ORDER BY file_name ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
     )
     SELECT folder, file_name, table_name, status, if(status = 'loaded', record_count, 0) AS rows_loaded

@@ -1,7 +1,7 @@
 """Publish several tables together, so that a job stopped midway leaves the earlier ones readable.
 
 Spark writes each change to a new folder. A small commit file then names the folders that make up each table,
-and readers see only what the latest commit names. Nothing is overwritten or deleted: ``unused_folders`` tells
+and readers see only what the latest commit names. Nothing is overwritten or deleted: ``unused_paths`` tells
 a retention policy what it may remove. A store has one writer at a time.
 """
 
@@ -22,6 +22,7 @@ from tillstone.sources.scratch import scratch_folder
 
 REMOVED = "_removed"
 _VERSION = "_version"
+_COMMITS = "_commits"
 
 # Upserts are applied while reading. Once a table has this many, the next one writes it anew.
 MAX_PENDING_UPSERTS = 16
@@ -63,6 +64,10 @@ class _Table:
     upserts: list[str] = field(default_factory=list)
 
 
+def _commit_file(version: int) -> str:
+    return f"{_COMMITS}/{version:012d}.json"
+
+
 class Store:
     """The tables under one folder, as of the latest commit. Without a folder, they last for the session.
 
@@ -72,8 +77,8 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.root = Location(spark, folder) if folder else scratch_folder(spark, "store")
-        commits = [name for name in (self.root / "_commits").names() if name.endswith(".json")]
-        latest = json.loads((self.root / "_commits" / commits[-1]).read_text()) if commits else {}
+        commits = [name for name in (self.root / _COMMITS).names() if name.endswith(".json")]
+        latest = json.loads((self.root / _COMMITS / commits[-1]).read_text()) if commits else {}
         self.version: int = latest.get("version", 0)
         self.marks: dict = latest.get("marks", {})
         self._tables = {name: _Table(**table) for name, table in latest.get("tables", {}).items()}
@@ -89,11 +94,12 @@ class Store:
         """Where the files of a table lie, for readers other than Spark. Pending upserts are not included."""
         return self._paths(self._tables[name].folders)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced versions and of writes that never committed."""
+    def unused_paths(self) -> list[str]:
+        """Replaced versions, writes that never committed, and earlier commit files. Ask while no job is writing."""
         used = {folder for table in self._tables.values() for folder in table.folders + table.upserts}
-        present = (f"{name}/{folder}" for name in self.tables() for folder in (self.root / name).names())
-        return self._paths([folder for folder in present if folder not in used])
+        used.add(_commit_file(self.version))
+        present = (f"{name}/{entry}" for name in [*self.tables(), _COMMITS] for entry in (self.root / name).names())
+        return self._paths([path for path in present if path not in used])
 
     def read(self, name: str) -> DataFrame:
         """A table as it is now. Later commits do not affect the returned frame."""
@@ -110,7 +116,7 @@ class Store:
         written = for_each(self.spark, changes, lambda name: self._apply(name, changes[name]))
         tables, marks, version = {**self._tables, **written}, {**self.marks, **(marks or {})}, self.version + 1
         text = json.dumps({"version": version, "marks": marks, "tables": tables}, default=asdict)
-        if not (self.root / "_commits" / f"{version:012d}.json").create(text):
+        if not (self.root / _commit_file(version)).create(text):
             raise CommitConflictError(f"Another job has written to {self.root.path}")
         self._tables, self.marks, self.version = tables, marks, version
 

@@ -2,7 +2,8 @@
 
 The streamed table is a Parquet file or a folder into which finished files are moved. Run a job again with the
 same output to take what has arrived since, or give ``poll_seconds`` to keep it running. No row is dropped as
-late, and neither the order of arrival, the size of batches nor a restart changes a result.
+late, and neither the order of arrival, the size of batches nor a restart changes a result. Tables that are not
+streamed are taken as they stand when the job starts.
 """
 
 from functools import partial

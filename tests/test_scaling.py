@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows
 from tillstone.operators.joins import hot_key_join
+from tillstone.operators.lines import baskets
 from tillstone.operators.ranking import number_rows, top_per_group
 from tillstone.operators.similarity import nearest_products
 from tillstone.plans.demand.jobs import monthly_demand
+from tillstone.sources.tables import Sales
 
 
 def executed_plan(result) -> str:
@@ -45,6 +47,13 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(without_broadcas
     assert "skew=true" in plan(hot_key_join(rows, sizes, "key"))
 
 
+def test_a_hot_order_is_split_even_if_its_lines_are_then_grouped_by_order(without_broadcasts):
+    ids = without_broadcasts.range(1000).selectExpr("id", "id AS product_id")
+    items = with_hot_key(without_broadcasts, 100_000).selectExpr("key AS order_id", "id % 997 AS product_variant_id")
+    catalogue = F.broadcast(ids)
+    assert "skew=true" in executed_plan(baskets(Sales(ids, items, catalogue, catalogue), statuses=None))
+
+
 def test_a_hot_key_join_matches_keys_of_different_integer_types(spark):
     assert hot_key_join(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), "id").count() == 3
 

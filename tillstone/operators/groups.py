@@ -20,10 +20,15 @@ from tillstone.operators.joins import hot_key_join
 from tillstone.operators.partner_counts import Wanted, count_partners
 from tillstone.parallel import spread
 
+# Products per slice of a large group.
 SLICE_SIZE = 256
+
+# A giant has more products than this. Work on masks grows as 4 to the power of the number of giants.
 GIANT_SIZE = 1024
 MAX_GIANTS = 10
-LISTS_PER_TASK = 50_000
+
+# A product that is in more groups than this has their lists added up by several tasks.
+LISTS_PER_TASK = 4096
 
 
 @dataclass(frozen=True)

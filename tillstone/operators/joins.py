@@ -16,12 +16,12 @@ def hot_key_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how
     """An equi-join for a left side in which one key may hold a large share of the rows.
 
     Adaptive execution splits a hot key over many tasks, but not if either side arrives already grouped by
-    the join key, or if the next step groups by it. Joining on the key and its hash gives the join shuffles of
-    its own, so it can always be split. Spark still broadcasts the right side if it finds it small.
+    the join key, or if the next step groups by it. Joining on the key and one bit of its hash gives the join
+    shuffles of its own, so it can always be split. Spark still broadcasts the right side if it finds it small.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if any(dict(left.dtypes)[key] != dict(right.dtypes)[key] for key in keys):
         # Equal values of different types hash differently. The cast of one side renews its shuffle anyway.
         return left.join(right, keys, how)
-    left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (left, right))
+    left, right = (side.withColumn("_key_hash", F.hash(*keys) > 0) for side in (left, right))
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")

@@ -9,6 +9,7 @@ from tillstone.defaults import VALID_STATUSES
 from tillstone.functions import ColumnOrName
 from tillstone.functions.dates import month_of
 from tillstone.functions.parsing import as_number, as_time, parsed_once
+from tillstone.operators.joins import hot_key_join
 from tillstone.sources.tables import Sales
 
 Statuses = Collection[str] | None
@@ -41,7 +42,7 @@ def order_lines(
     """
     orders = with_status(sales.orders, statuses).select(F.col("id").alias("order_id"), *order)
     items = sales.items.select("order_id", "product_variant_id", *item)
-    return items.join(orders, "order_id").join(variant_products(sales, product), "product_variant_id")
+    return hot_key_join(hot_key_join(items, orders, "order_id"), variant_products(sales, product), "product_variant_id")
 
 
 def sale_lines(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillstone.defaults import KNOWN_STATUSES
 from tillstone.functions.parsing import as_day, as_money, as_number, as_time
+from tillstone.operators.joins import hot_key_join
 from tillstone.sources.tables import Sales
 
 # The exported columns that hold money or other numbers. Those whose name ends in "_at" hold times.
@@ -59,7 +60,7 @@ def screen_lines(sales: Sales) -> DataFrame:
     variants = sales.variants.selectExpr("id AS product_variant_id", "product_id", "true AS has_variant")
     products = sales.products.selectExpr("id AS product_id", "category_id", "true AS has_product")
     catalogue = variants.join(products, "product_id", "left")
-    lines = sales.items.join(orders, "order_id", "left").join(catalogue, "product_variant_id", "left")
+    lines = hot_key_join(hot_key_join(sales.items, orders, "order_id", "left"), catalogue, "product_variant_id", "left")
     reason = (
         F.when(F.isnull("has_order"), "no_order")
         .when(F.isnull("has_variant"), "no_variant")

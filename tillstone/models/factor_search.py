@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tillstone.defaults import LIST_LENGTH
 from tillstone.operators.joins import hot_key_join
 from tillstone.operators.ranking import number_rows, top_per_group
-from tillstone.parallel import spread
 from tillstone.sources.scratch import materialize
 
 # A block of products reaches this many places down the ranking of every factor.
@@ -70,7 +69,6 @@ def best_new_products(
     def best(scored: DataFrame) -> DataFrame:
         return top_per_group(scored, ["customer_id"], [F.desc("score"), "product_id"], count)
 
-    customers = spread(customers, ["customer_id"])
     provisional = materialize(best(scores(customers.selectExpr("*", "0L AS block", "double(NULL) AS floor"))))
     floors = provisional.where(F.col("rank") == count).selectExpr("customer_id", "score AS floor")
     improvements = scores(_later_visits(customers.join(floors, "customer_id", "left"), rankings, rank))

@@ -7,7 +7,7 @@ Where methods are compared, errors are compared as exact decimals, so that ties
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillstone.defaults import FORECAST_WINDOW
@@ -22,7 +22,7 @@ SMOOTHING_FACTORS = tuple(tenths / 10 for tenths in range(1, 10))
 _TIE_TOLERANCE = 1e-9
 
 
-def _before(keys: Keys, window: int):
+def _before(keys: Keys, window: int) -> WindowSpec:
     if window < 1:
         raise ValueError("A moving average needs a window of at least one month")
     return in_month_order(keys).rowsBetween(-window, -1)

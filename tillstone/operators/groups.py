@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from tillstone.operators.joins import hot_key_join
 from tillstone.operators.partner_counts import Wanted, count_partners
-from tillstone.parallel import spread
 
 # Products per slice of a large group.
 SLICE_SIZE = 256
@@ -74,7 +73,8 @@ def with_partners(
     A large group is hashed into slices of about ``SLICE_SIZE`` products, and a task holds two slices at a time.
     Groups are measured on ``sized_by``, if a frame with the same groups is cheaper to read than ``members``.
     """
-    sizes = (members if sized_by is None else sized_by).groupBy(*group).count()
+    measured = members if sized_by is None else sized_by
+    sizes = measured.groupBy(*group).count()
     large = sizes.where(F.col("count") > SLICE_SIZE).select(*group, F.ceil(F.col("count") / SLICE_SIZE).alias("slices"))
     slices = F.coalesce("slices", F.lit(1))
     placed = hot_key_join(members, large, group, "left").select(
@@ -83,14 +83,19 @@ def with_partners(
         F.pmod(F.hash("product_id"), slices).alias("own"),
         F.explode(F.sequence(F.lit(0), slices - 1)).alias("visited"),
     )
+
+    # The lists are far larger than the rows that they are made from, so even a small input gets every core.
+    tasks = max(members.sparkSession.sparkContext.defaultParallelism, len(measured.inputFiles()))
     tile = [*group, "low", "high"]
     tiles = (
-        spread(placed.selectExpr("*", "least(own, visited) AS low", "greatest(own, visited) AS high"), tile)
+        placed.selectExpr("*", "least(own, visited) AS low", "greatest(own, visited) AS high")
+        .repartition(tasks, *tile)
         .groupBy(*tile)
         .agg(
             F.expr("collect_list(member) FILTER (WHERE own = low) AS lows"),
             F.expr("collect_list(member) FILTER (WHERE own != low) AS highs"),
         )
+        .where("size(lows) + size(highs) > 1")
     )
     shown = ("product_id", "giants", *fields)
     lists = {f"{side}_list": F.struct(*(F.col(side)[name].alias(name) for name in shown)) for side in ("lows", "highs")}
@@ -115,7 +120,7 @@ def shared_groups(rows: DataFrame, group: str, wanted: Wanted) -> DataFrame:
 
     parts = F.ceil(F.col(wanted.size) / LISTS_PER_TASK)
     salted = rows.withColumns({"is_split": parts > 1, "part": F.pmod(F.hash(group), parts)})
-    in_key_order = spread(salted, [*key, "part"]).sortWithinPartitions("product_id", *key)
+    in_key_order = salted.repartition(*key, "part").sortWithinPartitions("product_id", *key)
     counts = in_key_order.mapInArrow(lambda batches: (count_partners(batch, key, wanted) for batch in batches), schema)
     totals = counts.groupBy(*key, *others).agg(*(F.sum(name).alias(name) for name in sums))
     return totals.withColumn("shared", F.col("shared") + giants_in_common("giants", "other_giants"))

@@ -113,7 +113,7 @@ def _cut_contents(files: DataFrame, piece_bytes: int) -> DataFrame:
     text, is_large = without_byte_order_mark("content"), F.octet_length("content") > piece_bytes
     small = files.where(~is_large).select(*_LABELS, F.lit(0).cast("bigint").alias("piece"), text.alias("text"))
     pieces = F.posexplode(split_pieces(text, piece_bytes // _TYPICAL_RECORD_BYTES + 1)).alias("piece", "text")
-    return small.unionByName(spread(files.where(is_large).select(*_LABELS, pieces), [*FILE, "piece"]))
+    return small.unionByName(files.where(is_large).select(*_LABELS, pieces).repartition(*FILE, "piece"))
 
 
 def _cut_at_records(files: DataFrame, piece_bytes: int) -> DataFrame:

@@ -15,12 +15,19 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def hot_key_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join for a left side in which one key may hold a large share of the rows.
 
-    Adaptive execution splits a hot key over many tasks, but not if either side arrives already grouped by
-    the join key, or if the next step groups by it. Joining on the key and one bit of its hash gives the join
-    shuffles of its own, so it can always be split. Spark still broadcasts the right side if it finds it small.
+    Adaptive execution splits a hot key over many tasks, but not if either side arrives already grouped by the
+    join key, or if the next step groups by it. Joining on an equivalent key gives the join shuffles of its own,
+    so it can always be split. Spark still broadcasts the right side if it finds it small.
+
+    A single whole number is replaced by its complement, which keeps Spark's fast sort and hash table for such
+    keys. Any other key is extended by one bit of its hash.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if any(dict(left.dtypes)[key] != dict(right.dtypes)[key] for key in keys):
+    left_types, right_types = ([dict(side.dtypes)[key] for key in keys] for side in (left, right))
+    if len(keys) == 1 and {*left_types, *right_types} <= {"smallint", "int", "bigint"}:
+        complement = {keys[0]: F.bitwise_not(keys[0])}
+        return left.withColumns(complement).join(right.withColumns(complement), keys, how).withColumns(complement)
+    if left_types != right_types:
         # Equal values of different types hash differently. The cast of one side renews its shuffle anyway.
         return left.join(right, keys, how)
     left, right = (side.withColumn("_key_hash", F.hash(*keys) > 0) for side in (left, right))

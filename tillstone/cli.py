@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from types import NoneType, UnionType
 from typing import get_args, get_origin
@@ -30,11 +30,11 @@ def _parsing(annotation) -> dict:
     return {"type": date.fromisoformat if annotation is date else annotation}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """The parser, with one command per job."""
     parser = argparse.ArgumentParser(prog="tillstone", description="Retail analytics jobs on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("location", help="the input folder, or catalog:NAMESPACE for loaded raw tables")
@@ -47,12 +47,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> int:
     """Run one job and return the exit code: 0, or 1 if its input is unfit."""
-    given = build_parser().parse_args(arguments)
+    given = build_parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tillstone").setLevel(logging.INFO)
-    job = JOBS[given.job]
+    job = jobs[given.job]
     options = {option.name: getattr(given, option.name) for option in _options(job)}
     try:
         result = job(build_session(), given.location, **options)

@@ -34,8 +34,8 @@ def _are_stars(links: DataFrame) -> bool:
     return degrees.where("points_down = 1 AND links > 1").isEmpty()
 
 
-def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Each ``node`` with its ``component``, named after its least node, and that component's ``size``.
+def contract_to_stars(links: DataFrame) -> DataFrame:
+    """Link each ``node`` straight to the least node of its component, its ``neighbour``. That one has no row.
 
     ``links`` has the columns ``node`` and ``neighbour``, in either direction. This is the alternating
     algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of links
@@ -44,6 +44,12 @@ def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     links = materialize(_downward(links))
     while not _are_stars(links):
         links = materialize(_small_star(_large_star(links)))
+    return links
+
+
+def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``component``, named after its least node, and that component's ``size``."""
+    links = contract_to_stars(links)
     sizes = links.groupBy("neighbour").agg((F.count("*") + 1).alias("size")).toDF("component", "size")
     labelled = nodes.join(links, "node", "left").select("node", F.coalesce("neighbour", "node").alias("component"))
     sized = hot_key_join(labelled, sizes, "component", "left")

@@ -7,7 +7,7 @@ import codecs
 import re
 import sys
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 from pyspark import cloudpickle
 
 # Tasks receive these functions with their work, so executors need no copy of this package.
@@ -24,7 +24,8 @@ _ALL_QUOTES_CLOSED = re.compile(rb'(?:[^"]++|%b)*+' % _QUOTES)
 _ONE_RECORD = re.compile(rb'(?:[^"\n]++|%b)*+\n' % _QUOTES)
 
 
-def _resolve(url: str) -> tuple[fs.FileSystem, str]:
+def resolve(url: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a fully qualified path, and the path within it."""
     if url.startswith("file:"):
         return fs.LocalFileSystem(), re.sub("^file:/+", "/", url)
     host, path = re.fullmatch("(.*?://[^/]*)(.*)", re.sub("^s3a:", "s3:", url), re.DOTALL).groups()
@@ -32,14 +33,15 @@ def _resolve(url: str) -> tuple[fs.FileSystem, str]:
     return filesystem, bucket.rstrip("/") + path
 
 
-def _open(url: str):
-    filesystem, path = _resolve(url)
+def open_file(url: str) -> NativeFile:
+    """Open a file for reading at any position."""
+    filesystem, path = resolve(url)
     return filesystem.open_input_file(path)
 
 
 def list_folder(url: str, recursive: bool) -> dict[str, int | None]:
     """The size of each file by its path inside the folder. Subfolders have no size."""
-    filesystem, path = _resolve(url)
+    filesystem, path = resolve(url)
     entries = filesystem.get_file_info(fs.FileSelector(path, recursive=recursive))
     return {entry.path.removeprefix(path + "/"): entry.size for entry in entries}
 
@@ -65,7 +67,7 @@ def quote_states(url: str, start: int, end: int) -> list[tuple[int | None, bool]
 
     That depends on all earlier text, so both answers are given: for lines that start outside quotes, and inside.
     """
-    with _open(url) as file:
+    with open_file(url) as file:
         start, end = _next_line(file, start), _next_line(file, end)
         lines = file.read_at(min(end - start, MAX_PIECE_BYTES), start)
     outside, inside = lines if start else lines.removeprefix(codecs.BOM_UTF8), b'"' + lines
@@ -85,7 +87,7 @@ def _decoded(data: bytes) -> str | None:
 
 def read_text(url: str, start: int, end: int) -> str | None:
     """A range as text, or None if it is not UTF-8 or too long to be whole records."""
-    with _open(url) as file:
+    with open_file(url) as file:
         return _decoded(file.read_at(end - start, start)) if end - start <= MAX_PIECE_BYTES else None
 
 
@@ -98,7 +100,7 @@ def read_opening(url: str) -> str | None:
         cut = len(data) - len(text) + header.end() if header else len(data)
         return data[:cut], data[cut:]
 
-    with _open(url) as file:
+    with open_file(url) as file:
         header, rest = split(_read_until(file, 0, lambda data: split(data)[1].strip(b"\r\n")))
     text = _decoded(header)
     return text and text + rest.decode(errors="replace")

@@ -44,13 +44,13 @@ class Location:
         finally:
             stream.close()
 
-    def create(self, text: str) -> bool:
-        """Make this file appear with its whole text at once. Returns False if it exists already."""
+    def create(self, content: str | bytes) -> bool:
+        """Make this file appear with its whole content at once. Returns False if it exists already."""
         filesystem, path = self._resolve()
         draft = path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = filesystem.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         return not filesystem.exists(path) and filesystem.rename(draft, path)

@@ -1,0 +1,222 @@
+"""Approximate nearest neighbours by Euclidean distance: an NN-descent graph and a greedy search on it.
+
+NN-descent (Dong, Charikar and Li, 2011) starts from random neighbours. Each round joins the graph with itself, so
+that every node meets its neighbours' neighbours, and keeps the nearest.
+
+Distinct vectors are hashed into shards of bounded size, each with a graph of its own, and all graphs are built by
+the same joins. A query walks every shard's graph. Recall and the memory of a task thus depend on the size of a
+shard and not on that of the table.
+"""
+
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillstone.llm.tasks import ship_library
+from tillstone.operators.joins import hot_key_join
+from tillstone.operators.ranking import top_per_group
+from tillstone.parallel import spread
+from tillstone.sources.scratch import materialize
+
+SHARD_SIZE = 8_192
+QUERIES_PER_TASK = 8_192
+
+_NODE = ["shard", "node"]
+# The nearest unexplored nodes whose links one step of a search follows.
+_EXPLORED_AT_ONCE = 8
+
+
+@dataclass(frozen=True)
+class NeighbourIndex:
+    """The indexed ``rows``, the number of ``shards`` for each vector length, and the ``nodes`` with their links."""
+
+    rows: DataFrame
+    shards: DataFrame
+    nodes: DataFrame
+
+
+def usable_vectors(vectors: DataFrame) -> DataFrame:
+    """``vec_id``, ``vector`` and ``dims`` of the rows with an id and an ``embedding`` that is finite and not zero."""
+    vector = F.col("embedding").cast("array<double>")
+    is_usable = F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0)
+    kept = vectors.where(F.col("vec_id").isNotNull() & is_usable)
+    return kept.select(F.col("vec_id").cast("bigint"), vector.alias("vector"), F.size(vector).alias("dims"))
+
+
+def _shard(number: Column) -> Column:
+    """Vectors of different lengths never share a shard."""
+    return (F.shiftleft(F.col("dims").cast("bigint"), 32) + number).alias("shard")
+
+
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    return vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def _squared_distances(vectors: np.ndarray, nodes: np.ndarray, origin: np.ndarray) -> np.ndarray:
+    differences = vectors.take(nodes, axis=0)
+    differences -= origin
+    return np.einsum("ij,ij->i", differences, differences)
+
+
+def _per_group(left: DataFrame, right: DataFrame, keys: list[str], function: Callable, schema: str) -> DataFrame:
+    ship_library(left.sparkSession)
+    groups = spread(left, keys).groupBy(*keys).cogroup(spread(right, keys).groupBy(*keys))
+    return groups.applyInArrow(function, schema)
+
+
+def _circles(graph: DataFrame, size: int) -> DataFrame:
+    """Each node's ``circle``: up to ``size`` of those that it lists or that list it, the best ranked first."""
+    listed = graph.select(*_NODE, "is_new", F.posexplode("neighbours").alias("rank", "neighbour"))
+    both_ways = F.expr("stack(2, node, neighbour, neighbour, node)").alias("node", "member")
+    links = listed.select("shard", both_ways, "rank", F.get("is_new", "rank").alias("is_new"))
+    once = links.repartition(*_NODE).groupBy(*_NODE, "member")
+    members = once.agg(F.struct(F.min("rank").alias("rank"), "member", F.max("is_new").alias("is_new")).alias("entry"))
+    return members.groupBy(*_NODE).agg(F.slice(F.sort_array(F.collect_list("entry")), 1, size).alias("circle"))
+
+
+def _neighbours_of_neighbours(graph: DataFrame, circle_size: int) -> DataFrame:
+    """Lists of ``candidates`` for each node. A path of two links that are both old has been tried before."""
+    circles = _circles(graph, circle_size)
+    first_hops = circles.select(*_NODE, F.inline("circle")).withColumnRenamed("member", "via")
+    second_hops = circles.select(
+        "shard",
+        F.col("node").alias("via"),
+        F.array_append("circle.member", F.col("node")).alias("all_members"),
+        F.filter("circle", lambda entry: entry.is_new).member.alias("new_members"),
+    )
+    candidates = F.when(F.col("is_new"), F.col("all_members")).otherwise(F.col("new_members"))
+    return first_hops.join(second_hops, ["shard", "via"]).select(*_NODE, candidates.alias("candidates"))
+
+
+def _descend(nodes: DataFrame, graph: DataFrame, degree: int) -> DataFrame:
+    """One round: each node's ``neighbours``, nearest first, and for each whether it ``is_new``."""
+
+    def keep_nearest(shard: pa.Table, offers: pa.Table) -> pa.Table:
+        shard, offers = shard.sort_by("node"), offers.sort_by([("node", "ascending"), ("is_current", "descending")])
+        vectors, lists = _matrix(shard["vector"]), offers["candidates"].combine_chunks()
+        offered, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
+        first_lists = np.searchsorted(offers["node"].to_numpy(), np.arange(len(shard) + 1))
+        neighbours, is_new = [], []
+        for node, vector in enumerate(vectors):
+            first, end = first_lists[node : node + 2]
+            is_offered = np.zeros(len(vectors), bool)
+            is_offered[offered[offsets[first] : offsets[end]]] = True
+            is_offered[node] = False
+            candidates = np.flatnonzero(is_offered).astype(np.int32)
+            nearest = candidates[np.argsort(_squared_distances(vectors, candidates, vector))[:degree]]
+            neighbours.append(nearest)
+            is_new.append((nearest[:, None] != offered[offsets[first] : offsets[first + 1]]).all(axis=1))
+        return shard.select(_NODE).append_column("neighbours", [neighbours]).append_column("is_new", [is_new])
+
+    current = graph.select(*_NODE, F.col("neighbours").alias("candidates"), F.lit(True).alias("is_current"))
+    offers = current.union(_neighbours_of_neighbours(graph, degree * 3 // 2).withColumn("is_current", F.lit(False)))
+    schema = "shard bigint, node int, neighbours array<int>, is_new array<boolean>"
+    return _per_group(nodes.select(*_NODE, "vector"), offers, ["shard"], keep_nearest, schema)
+
+
+def _numbered_nodes(rows: DataFrame, shards: DataFrame) -> DataFrame:
+    """The distinct vectors, numbered from 0 in random order within each shard of ``size`` nodes."""
+    distinct = hot_key_join(rows.select("dims", "vector").distinct(), shards, "dims")
+    return distinct.select(_shard(F.pmod(F.xxhash64("vector"), "n_shards")), "vector").selectExpr(
+        "*",
+        "row_number() OVER (PARTITION BY shard ORDER BY xxhash64(vector), vector) - 1 AS node",
+        "int(count(*) OVER (PARTITION BY shard)) AS size",
+    )
+
+
+def build_index(
+    vectors: DataFrame, degree: int = 20, max_rounds: int = 5, min_change: float = 0.05, shard_size: int = SHARD_SIZE
+) -> NeighbourIndex:
+    """Index every usable row (``vec_id``, ``embedding``); see ``usable_vectors``. Other columns are ignored.
+
+    Each node keeps ``degree`` neighbours. Rounds end after ``max_rounds``, or once less than ``min_change`` of the
+    neighbours are new. Equal vectors are one node, however many they are. An empty table gives an empty index.
+    """
+    rows = materialize(usable_vectors(vectors))
+    n_shards = F.ceil(F.count_distinct(F.xxhash64("vector")) / shard_size)
+    shards = materialize(rows.groupBy("dims").agg(n_shards.alias("n_shards")))
+    nodes = materialize(_numbered_nodes(rows, shards))
+    at_random = f"transform(sequence(1, {degree}), draw -> pmod(hash(node, draw), size)) AS neighbours"
+    graph = materialize(nodes.selectExpr(*_NODE, at_random, f"array_repeat(true, {degree}) AS is_new"))
+    for _ in range(max_rounds):
+        graph = materialize(_descend(nodes, graph, degree))
+        change = graph.selectExpr("avg(size(filter(is_new, flag -> flag)))").first()[0] or 0
+        if change < min_change * degree:
+            break
+    # A link to the next node lets a walk leave a tight cluster, whose members list only each other.
+    links = F.array_append(F.coalesce("circle.member", F.array()), (F.col("node") + 1) % F.col("size"))
+    linked = nodes.join(_circles(graph, 2 * degree), _NODE, "left").select(*_NODE, "vector", links.alias("links"))
+    return NeighbourIndex(rows, shards, materialize(linked))
+
+
+def greedy_search(vectors: np.ndarray, links: np.ndarray, query: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``beam`` nearest nodes that a best-first walk finds, nearest first, and their distances.
+
+    The walk begins at the first nodes and ends when it has followed the links of all that it would return.
+    """
+    is_seen, is_explored = np.zeros((2, len(vectors)), bool)
+    nodes, squares, found = np.zeros(0, np.int64), np.zeros(0), np.arange(min(beam, len(vectors)))
+    while True:
+        is_seen[found] = True
+        nodes, squares = np.append(nodes, found), np.append(squares, _squared_distances(vectors, found, query))
+        nearest = np.argsort(squares)[:beam]
+        nodes, squares = nodes[nearest], squares[nearest]
+        frontier = nodes[~is_explored[nodes]][:_EXPLORED_AT_ONCE]
+        if not len(frontier):
+            return nodes, np.sqrt(squares)
+        is_explored[frontier] = True
+        linked = links[frontier].ravel()
+        found = np.unique(linked[~is_seen[linked]])
+
+
+def _search_shard(shard: pa.Table, queries: pa.Table, count: int, beam: int) -> pa.Table:
+    """The ``count`` nearest rows of one shard for each query, but for the query's own."""
+    shard, results = shard.sort_by("node"), []
+    vectors, ids, lists = _matrix(shard["vector"]), shard["vec_ids"].to_pylist(), shard["links"].to_numpy()
+    width = max(map(len, lists))
+    links = np.stack([np.resize(linked, width) for linked in lists])
+    for query_id, query in zip(queries["vec_id"].to_pylist(), queries["vector"].to_numpy()):
+        nodes, distances = greedy_search(vectors, links, query, beam)
+        scores = {}
+        for node, distance in zip(nodes.tolist(), distances.tolist()):
+            scores.update((vec_id, distance) for vec_id in ids[node] if vec_id != query_id and vec_id not in scores)
+        nearest = sorted((score, vec_id) for vec_id, score in scores.items())[:count]
+        results += [{"query_id": query_id, "vec_id": vec_id, "score": score} for score, vec_id in nearest]
+    return pa.Table.from_pylist(results, pa.schema({"query_id": "int64", "vec_id": "int64", "score": "float64"}))
+
+
+def search(
+    index: NeighbourIndex, queries: DataFrame, count: int = 10, beam: int = 96, queries_per_task: int = QUERIES_PER_TASK
+) -> DataFrame:
+    """For each usable query (``vec_id``, ``embedding``), the ``count`` nearest rows found; all, if there are fewer.
+
+    A row of the result has ``query_id``, ``rank`` from 1, ``vec_id`` and as ``score`` the exact distance in double
+    precision. A wider ``beam`` finds more of the true neighbours and takes longer.
+
+    Ties go to the smaller id. A query never finds its own id, nor a vector of another length. An id that occurs
+    several times, on either side, counts once with its smallest distance. Other columns are ignored.
+    """
+    asked = materialize(usable_vectors(queries).distinct())
+    blocks = math.ceil(max(asked.count(), 1) / queries_per_task)
+    every_shard = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)).alias("number")
+    asked = hot_key_join(asked, index.shards, "dims").select("*", every_shard)
+    block = F.pmod(F.hash("vec_id", "vector"), F.lit(blocks)).alias("block")
+    asked = asked.select(_shard(F.col("number")), block, "vec_id", "vector")
+
+    # Of equal vectors only the smallest ids can be returned, so a hot vector shrinks before it is shuffled.
+    smallest = top_per_group(index.rows.distinct(), ["vector"], ["vec_id"], count + 1)
+    nodes = index.nodes.join(smallest.groupBy("vector").agg(F.collect_list("vec_id").alias("vec_ids")), "vector")
+    found = _per_group(
+        nodes.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))),
+        asked,
+        ["shard", "block"],
+        lambda shard, some_queries: _search_shard(shard, some_queries, count, max(beam, count + 1)),
+        "query_id bigint, vec_id bigint, score double",
+    )
+    best = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+    return top_per_group(best, ["query_id"], ["score", "vec_id"], count).select("query_id", "rank", "vec_id", "score")

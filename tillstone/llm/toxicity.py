@@ -1,8 +1,7 @@
 """Score toxicity with a linear model over character n-grams that are scaled by naive Bayes log-count ratios.
 
-The method is that of Wang and Manning, "Baselines and Bigrams" (2012): a feature is its n-gram's log-count ratio
-if the text has that n-gram and 0 otherwise, and logistic regression weighs these features. As only presence
-counts, an insult weighs the same in a long text as in a short one.
+The method is that of Wang and Manning, "Baselines and Bigrams" (2012): a feature is how strongly the text has an
+n-gram, times that n-gram's log-count ratio, and logistic regression weighs these features.
 """
 
 import math
@@ -30,13 +29,22 @@ THRESHOLD = 0.5
 # Occurrences of n-grams that a task gathers before it counts them and passes the counts on.
 _NGRAMS_AT_ONCE = 2**22
 
+_TYPICAL_CHARS = 2_000
+_MAX_DILUTION = 4
 
-def _present(text: str | None, lengths: Sequence[int], vocabulary: Vocabulary) -> np.ndarray:
-    """The ascending numbers of the vocabulary's n-grams that the text has."""
-    is_present = np.zeros(len(vocabulary), bool)
+
+def _strengths(text: str | None, lengths: Sequence[int], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending numbers of the vocabulary's n-grams in the whole text, and a strength below 2 for each.
+
+    Repeats add less and less. In a longer text one occurrence is more likely chance and counts for less, but only up
+    to a point, so that no amount of harmless text around an insult can hide it.
+    """
+    counts = np.zeros(len(vocabulary), np.int32)
     for hashes in character_ngrams(text, lengths):
-        is_present[vocabulary.find(hashes)[1]] = True
-    return np.flatnonzero(is_present)
+        np.add.at(counts, vocabulary.find(hashes)[1], np.int32(1))
+    present = np.flatnonzero(counts > 0)
+    dilution = 0.5 + min(len(text or "") / _TYPICAL_CHARS, _MAX_DILUTION)
+    return present, 2 * counts[present] / (counts[present] + dilution)
 
 
 @dataclass(frozen=True)
@@ -50,7 +58,8 @@ class ToxicityModel:
 
     def probability(self, text: str | None) -> float:
         """How likely the whole text is toxic."""
-        margin = self.intercept + self.weights[_present(text, self.lengths, self.vocabulary)].sum()
+        present, strengths = _strengths(text, self.lengths, self.vocabulary)
+        margin = self.intercept + self.weights[present] @ strengths
         return (1 + math.tanh(margin / 2)) / 2
 
     def score(self, text: ColumnOrName) -> Column:
@@ -105,8 +114,9 @@ def _feature_vectors(
 ) -> DataFrame:
     def vectorize(batches):
         for label, weight, text in rows_in(batches):
-            present = _present(text, lengths, vocabulary)
-            yield label, weight, {"type": 0, "size": len(ratios), "indices": present, "values": ratios[present]}
+            present, strengths = _strengths(text, lengths, vocabulary)
+            sparse = {"type": 0, "size": len(ratios), "indices": present, "values": strengths * ratios[present]}
+            yield label, weight, sparse
 
     schema = StructType().add("label", "integer").add("weight", "double").add("features", VectorUDT())
     return per_partition(examples.select("label", "weight", "text"), vectorize, schema)
@@ -127,9 +137,9 @@ def train_toxicity_model(
     labels: DataFrame,
     examples_per_label: int = 10_000,
     lengths: Sequence[int] = NGRAM_LENGTHS,
-    min_z_score: float = 5.0,
+    min_z_score: float = 4.0,
     max_features: int = 20_000,
-    regularization: float = 3.0,
+    regularization: float = 1.0,
 ) -> ToxicityModel:
     """Learn from the whole texts of the documents (``doc_id``, ``text``) that have a label (``doc_id``, ``toxic``).
 
@@ -154,7 +164,7 @@ def train_toxicity_model(
             return ToxicityModel(lengths, vocabulary, ratios, math.log(odds))
         # Standardizing the features would undo their scaling.
         learner = LogisticRegression(
-            weightCol="weight", regParam=regularization / sum(sizes.values()), standardization=False, maxIter=60
+            weightCol="weight", regParam=regularization / sum(sizes.values()), standardization=False, maxIter=40
         )
         fitted = learner.fit(materialize(_feature_vectors(examples, lengths, vocabulary, ratios)))
     return ToxicityModel(lengths, vocabulary, ratios * fitted.coefficients.toArray(), fitted.intercept)

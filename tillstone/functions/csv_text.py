@@ -44,11 +44,6 @@ def split_pieces(text: ColumnOrName, records: int) -> Column:
     return F.regexp_extract_all(text, F.lit(f"(?s){record}{{1,{records}}}+|.++"), 0)
 
 
-def is_whole_record(line: ColumnOrName) -> Column:
-    """Whether a line, cut at LF, is a record by itself and holds no carriage return but that of its line end."""
-    return column(line).rlike(rf"\A(?=[^\r]*+\r?\z)(?:{_RECORD_WITHOUT_QUOTES}|{_RECORD})\r?\z")
-
-
 def first_record(text: ColumnOrName) -> Column:
     """The first element of ``split_records``, found without splitting the others."""
     return F.regexp_extract(text, _RECORD_OR_REST, 1)

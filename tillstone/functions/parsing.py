@@ -24,6 +24,12 @@ def _parse(text: ColumnOrName, pattern: str, data_type: str) -> Column:
     return F.when(has_shape(text, pattern), text.try_cast(data_type))
 
 
+def as_id(text: ColumnOrName) -> Column:
+    """A whole number of up to 64 bits. Tools that hold nullable ids as floats export 7 as ``7.0``."""
+    text = column(text)
+    return F.when(has_shape(text, r"-?[0-9]++(?:\.0*+)?"), F.substring_index(text, ".", 1).try_cast("bigint"))
+
+
 def as_number(text: ColumnOrName) -> Column:
     """A quantity or rate: up to twelve digits and three decimals."""
     return _parse(text, _NUMBER, "decimal(18,3)")

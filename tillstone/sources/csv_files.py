@@ -1,10 +1,8 @@
-"""Read and write whole tables as CSV with a header, through Spark's CSV source."""
+"""Export tables as CSV with a header, and read such exports back. For CSV from elsewhere, see ``csv_tables``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillstone.functions.csv_text import is_whole_record
-
 # Spark's defaults would escape quotes with backslashes, trim values on writing and drop NUL characters on reading.
 _DIALECT = {
     "header": True,
@@ -17,6 +15,9 @@ _DIALECT = {
 # A file whose values may hold line breaks is read by one task, so an export is cut into files of this size.
 RECORDS_PER_FILE = 1_000_000
 
+# In a folder that holds several versions of an export, this text file names the subfolders of the current one.
+CURRENT = "CURRENT"
+
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write a new folder of CSV files. Nulls become empty fields."""
@@ -25,19 +26,10 @@ def write_csv(frame: DataFrame, path: str) -> None:
     frame.write.options(**options, maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
 
 
-def read_csv(
-    spark: SparkSession, paths: str | list[str], schema: StructType | None = None, multi_line: bool = True
-) -> DataFrame:
-    """Read CSV files; without a schema, as text under the names in the header. Empty fields become null.
+def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | None = None) -> DataFrame:
+    """Read exactly what ``write_csv`` wrote; without a schema, as text. Empty fields become null.
 
     Reading fails on a file with another header and, if all columns are read, on a record of the wrong width.
-    What ``write_csv`` wrote comes back exactly. In a file with CRLF line ends, a CRLF inside a value becomes LF.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=multi_line, mode="FAILFAST", enforceSchema=False)
+    reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False)
     return reader.csv(paths, schema=schema)
-
-
-def read_large_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Like ``read_csv``, but let Spark split the files over many tasks if a scan finds no line break in a value."""
-    lines = spark.read.text(path, lineSep="\n")
-    return read_csv(spark, path, multi_line=lines.where(~is_whole_record("value")).count() > 0)

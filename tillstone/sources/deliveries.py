@@ -8,7 +8,7 @@ and read by tasks of our own.
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,7 +21,6 @@ from tillstone.sources.filesystem import Location
 from tillstone.sources.layouts import declared_schema
 from tillstone.sources.literals import literal_frame
 from tillstone.sources.scratch import materialize
-from tillstone.sources.tables import find_table
 
 # The columns that identify a delivered file.
 FILE = ["folder", "file_name", "file_id"]
@@ -31,46 +30,49 @@ _TYPICAL_RECORD_BYTES = 128
 
 _LABELS = [*FILE, "table_name"]
 
-# Walks over a file's ranges in order, taking from each the answer for the state that the one before ended in.
-_RECORD_STARTS = """
-    aggregate(
-        sort_array(collect_list(struct(start, answers))).answers,
-        struct(false AS in_quotes, array(0L) AS cuts),
-        (so_far, answers) -> struct(
-            answers[int(so_far.in_quotes)].ends_in_quotes AS in_quotes,
-            array_append(so_far.cuts, answers[int(so_far.in_quotes)].first_record) AS cuts
-        )
-    ).cuts
-"""
+_ONE_DELIVERY = "/*.csv"
+
+
+def landing_table(spark: SparkSession, location: str) -> str | None:
+    """The path of the table that holds a location's files, or None if they lie in real folders."""
+    table = Location(spark, location) / "landing_files.parquet"
+    return table.path if table.exists() else None
+
+
+def list_folders(folders: DataFrame, recursive: bool) -> DataFrame:
+    """The files at each row's ``path``, and its subfolders, which have no ``size_bytes``."""
+    added = "file_name string, size_bytes bigint"
+    entries = _in_tasks(folders, ["path"], lambda path: list_folder(path, recursive).items(), added)
+    return entries.withColumns({"file_id": F.lit(0).cast("bigint"), "path": F.concat_ws("/", "path", "file_name")})
+
+
+def list_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """What lies directly in a folder, in the form of ``list_files``. Subfolders have no ``size_bytes``."""
+    if not Location(spark, folder).exists():
+        raise MissingInputError(f"The input folder {folder} does not exist")
+    root = Location(spark, folder).qualified()
+    itself = literal_frame(spark, [(root.rpartition("/")[2], root)], "folder string, path string")
+    return materialize(list_folders(itself, recursive=False))
 
 
 def list_files(spark: SparkSession, location: str) -> DataFrame:
     """One row per delivered file: ``FILE``, ``size_bytes``, and its ``content`` or the ``path`` to it.
 
-    The location holds a ``landing_files`` table, or the CSV files of a single delivery, or one folder per
-    delivery, and is taken as the first of these that applies.
+    If the location holds a ``landing_files`` table, its rows are the files. Otherwise each subfolder is a delivery,
+    and CSV files beside them are one more, named after the location. ``<folder>/*.csv`` means those files alone.
     """
-    table = find_table(spark, location, "landing_files", formats=["parquet"])
-    if table:
+    if table := landing_table(spark, location):
         files = spark.read.schema(declared_schema("landing_files")).parquet(table)
         return files.withColumn("size_bytes", F.octet_length("content").cast("bigint"))
 
-    if not Location(spark, location).exists():
-        raise MissingInputError(f"The input folder {location} does not exist")
-    root = Location(spark, location).qualified()
-    entries = list_folder(root, recursive=False)
-    if any(name.endswith(".csv") and size is not None for name, size in entries.items()):
-        deliveries = [(root.rpartition("/")[2], root)]
-    else:
-        deliveries = [(name, f"{root}/{name}") for name, size in entries.items() if size is None]
-    entries = _in_tasks(
-        literal_frame(spark, deliveries, "folder string, path string"),
-        ["path"],
-        lambda path: list_folder(path, recursive=True).items(),
-        "file_name string, size_bytes bigint",
-    )
-    files = entries.withColumns({"file_id": F.lit(0).cast("bigint"), "path": F.concat_ws("/", "path", "file_name")})
-    return materialize(files.where("size_bytes IS NOT NULL"))
+    entries = list_entries(spark, location.removesuffix(_ONE_DELIVERY))
+    loose = entries.where(F.isnotnull("size_bytes") & F.col("file_name").endswith(".csv"))
+    if location.endswith(_ONE_DELIVERY):
+        return loose
+    # A subfolder may have the name of the location itself, and must still be another delivery.
+    name = F.expr("IF(file_name = folder, concat(folder, '/'), file_name)").alias("folder")
+    nested = list_folders(entries.where("size_bytes IS NULL").select(name, "path"), recursive=True)
+    return materialize(nested.where("size_bytes IS NOT NULL").unionByName(loose))
 
 
 def csv_files(files: DataFrame) -> DataFrame:
@@ -98,7 +100,7 @@ def read_openings(files: DataFrame) -> DataFrame:
 def read_pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """The whole ``text`` of CSV files, in pieces of whole records that tasks work on side by side.
 
-    ``piece`` is 0 at the start of a file and rises through it. Text that is not UTF-8 or never ends is null.
+    ``piece`` is 0 at the start of a file and rises through it. Text that is not UTF-8 is null.
     """
     if "content" in files.columns:
         return _cut_contents(files, piece_bytes)
@@ -109,31 +111,42 @@ def read_pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
 
 
 def _cut_contents(files: DataFrame, piece_bytes: int) -> DataFrame:
-    """Small files stay where they were read. Only the pieces of large ones are shuffled."""
-    text, is_large = without_byte_order_mark("content"), F.octet_length("content") > piece_bytes
-    small = files.where(~is_large).select(*_LABELS, F.lit(0).cast("bigint").alias("piece"), text.alias("text"))
-    pieces = F.posexplode(split_pieces(text, piece_bytes // _TYPICAL_RECORD_BYTES + 1)).alias("piece", "text")
-    return small.unionByName(files.where(is_large).select(*_LABELS, pieces).repartition(*FILE, "piece"))
+    """A file that fits in a row is cut where it was read, so the table is scanned once and never shuffled."""
+    text = without_byte_order_mark("content")
+    cut = split_pieces(text, piece_bytes // _TYPICAL_RECORD_BYTES + 1)
+    pieces = F.when(F.octet_length("content") > piece_bytes, cut).otherwise(F.array(text))
+    return files.select(*_LABELS, F.posexplode(pieces).alias("piece", "text"))
 
 
 def _cut_at_records(files: DataFrame, piece_bytes: int) -> DataFrame:
-    """Byte ranges from ``piece`` to ``end`` that cover each file and begin where a record begins.
+    """Byte ranges from ``piece`` to ``end`` that cover each file's records and begin where a record begins.
 
     Whether a line break ends a record depends on all quotes before it. Equal ranges of a file are examined in
-    parallel under both assumptions, and only their short answers are then chained per file.
+    parallel under both assumptions. Each either keeps that state, turns it over or sets it, so the true state is the
+    one set last, turned over as often as has happened since. What follows a quote that never closes is not read.
     """
 
     def examine(path: str, start: int, size: int) -> list[tuple]:
-        return [([(0, False)] if size <= piece_bytes else quote_states(path, start, start + piece_bytes),)]
+        return [[(0, False)] * 2 if size <= piece_bytes else quote_states(path, start, start + piece_bytes)]
 
     ranges = files.withColumn("start", F.expr(f"explode(sequence(0, greatest(size_bytes - 1, 0), {piece_bytes}L))"))
-    answers = "answers array<struct<first_record: bigint, ends_in_quotes: boolean>>"
+    answer = "struct<first_record: bigint, ends_in_quotes: boolean>"
+    examined = _in_tasks(ranges, ["path", "start", "size_bytes"], examine, f"outside {answer}, inside {answer}")
+
+    in_order = Window.partitionBy("path").orderBy("start")
+    if_outside, if_inside = (F.col(f"{state}.ends_in_quotes").cast("int") for state in ("outside", "inside"))
+    set_last = F.last(F.when(if_outside == if_inside, if_outside + F.col("turns")), ignorenulls=True).over(in_order)
+    starts_inside = F.lag("ends_inside", default=False).over(in_order)
+    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    last_end = F.when(F.col("never_closes"), F.col("start") + piece_bytes).otherwise(F.col("size_bytes"))
     return (
-        _in_tasks(ranges, ["path", "start", "size_bytes"], examine, answers)
-        .groupBy(*_LABELS, "path", "size_bytes")
-        .agg(F.expr(f"array_distinct(filter({_RECORD_STARTS}, cut -> cut = 0 OR cut < size_bytes)) AS cuts"))
-        .selectExpr("*", "posexplode(cuts) AS (number, piece)")
-        .selectExpr(*_LABELS, "path", "piece", "coalesce(get(cuts, number + 1), size_bytes) AS end")
+        examined.withColumn("turns", F.count_if(if_outside > if_inside).over(in_order))
+        .withColumn("ends_inside", (F.coalesce(set_last, F.lit(0)) + F.col("turns")) % 2 == 1)
+        .withColumn("never_closes", F.last("ends_inside").over(whole_file))
+        .withColumn("piece", F.when(starts_inside, F.col("inside")).otherwise(F.col("outside")).first_record)
+        .where("piece = 0 OR piece < size_bytes")
+        .withColumn("end", F.coalesce(F.lead("piece").over(in_order), F.greatest(last_end, F.col("piece") + 1)))
+        .select(*_LABELS, "path", "piece", "end")
     )
 
 

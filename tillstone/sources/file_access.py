@@ -13,15 +13,16 @@ from pyspark import cloudpickle
 # Tasks receive these functions with their work, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A stretch longer than this without the end of a record is taken for a quote that never closes.
-MAX_PIECE_BYTES = 256 * 2**20
+# Spark and Arrow cannot hold a longer text.
+_MAX_TEXT_BYTES = 2**31 - 2**10
 
-_FIRST_READ_BYTES = 16 * 2**10
+_SCAN_BYTES = 64 * 2**10
 
 # A quote opens a quoted field at the start of a field, and is an ordinary character anywhere else.
 _QUOTES = rb'(?<![^,\n])"(?:[^"]++|"")*+"|(?<=[^,\n])"'
 _ALL_QUOTES_CLOSED = re.compile(rb'(?:[^"]++|%b)*+' % _QUOTES)
 _ONE_RECORD = re.compile(rb'(?:[^"\n]++|%b)*+\n' % _QUOTES)
+_LINE_ENDS = re.compile(rb"(?:\r?\n)*+")
 
 
 def resolve(url: str) -> tuple[fs.FileSystem, str]:
@@ -46,30 +47,28 @@ def list_folder(url: str, recursive: bool) -> dict[str, int | None]:
     return {entry.path.removeprefix(path + "/"): entry.size for entry in entries}
 
 
-def _read_until(file, start: int, is_enough) -> bytes:
-    """Bytes from ``start`` on, in growing portions, until they are enough or the file ends."""
-    size = _FIRST_READ_BYTES
-    while len(data := file.read_at(size, start)) == size and size < MAX_PIECE_BYTES and not is_enough(data):
-        size *= 4
-    return data
+def _read(file: NativeFile, url: str, start: int, end: int) -> bytes:
+    if end - start > _MAX_TEXT_BYTES:
+        raise OverflowError(f"{url} has a record after byte {start} that is too long for Spark to hold")
+    return file.read_at(end - start, start)
 
 
-def _next_line(file, offset: int) -> int:
-    """Where the first line starts that does not start before ``offset``."""
-    if not 0 < offset < file.size():
-        return min(offset, file.size())
-    line_end = _read_until(file, offset - 1, lambda data: b"\n" in data).find(b"\n")
-    return offset + line_end if line_end >= 0 else file.size()
+def _next_line(file: NativeFile, offset: int, limit: int) -> int:
+    """Where the first line starts that does not start before ``offset``; ``limit`` if there is none before that."""
+    while 0 < offset < limit:
+        line_end = file.read_at(min(_SCAN_BYTES, limit - offset), offset - 1).find(b"\n")
+        if line_end >= 0:
+            return offset + line_end
+        offset += _SCAN_BYTES
+    return min(offset, limit)
 
 
-def quote_states(url: str, start: int, end: int) -> list[tuple[int | None, bool]]:
-    """Where the first record begins among the lines of a range, and whether they end inside quotes.
-
-    That depends on all earlier text, so both answers are given: for lines that start outside quotes, and inside.
-    """
-    with open_file(url) as file:
-        start, end = _next_line(file, start), _next_line(file, end)
-        lines = file.read_at(min(end - start, MAX_PIECE_BYTES), start)
+def _quote_states(file: NativeFile, url: str, start: int, end: int) -> list[tuple[int | None, bool]]:
+    end = min(end, file.size())
+    start = _next_line(file, start, end)
+    if start == end:
+        return [(None, False), (None, True)]
+    lines = _read(file, url, start, _next_line(file, end, file.size()))
     outside, inside = lines if start else lines.removeprefix(codecs.BOM_UTF8), b'"' + lines
     continued = _ONE_RECORD.match(inside)
     return [
@@ -78,6 +77,15 @@ def quote_states(url: str, start: int, end: int) -> list[tuple[int | None, bool]
     ]
 
 
+def quote_states(url: str, start: int, end: int) -> list[tuple[int | None, bool]]:
+    """Where the first record begins among the lines that start in a range, and whether they end inside quotes.
+
+    That depends on all earlier text, so both answers are given: for lines that start outside quotes, and inside.
+    """
+    with open_file(url) as file:
+        return _quote_states(file, url, start, end)
+
+
 def _decoded(data: bytes) -> str | None:
     try:
         return data.decode()
@@ -86,21 +94,27 @@ def _decoded(data: bytes) -> str | None:
 
 
 def read_text(url: str, start: int, end: int) -> str | None:
-    """A range as text, or None if it is not UTF-8 or too long to be whole records."""
+    """The text from ``start`` to the end of the last line that begins before ``end``; None if it is not UTF-8."""
     with open_file(url) as file:
-        return _decoded(file.read_at(end - start, start)) if end - start <= MAX_PIECE_BYTES else None
+        return _decoded(_read(file, url, start, _next_line(file, end, file.size())))
 
 
-def read_opening(url: str) -> str | None:
-    """A file's first record, and enough of the rest to tell whether anything but line ends follows."""
+def _header_end(file: NativeFile, url: str) -> int:
+    """Where the first record ends. If its quote never closes, its first line is enough to show that."""
+    first_line_end = _next_line(file, 1, file.size())
+    (_, in_quotes), _ = _quote_states(file, url, 0, 1)
+    for start in range(first_line_end, file.size(), _SCAN_BYTES) if in_quotes else ():
+        _, (second_record, in_quotes) = _quote_states(file, url, start, start + _SCAN_BYTES)
+        if second_record or not in_quotes:
+            return second_record or file.size()
+    return first_line_end
 
-    def split(data: bytes) -> tuple[bytes, bytes]:
-        text = data.removeprefix(codecs.BOM_UTF8)
-        header = _ONE_RECORD.match(text)
-        cut = len(data) - len(text) + header.end() if header else len(data)
-        return data[:cut], data[cut:]
 
+def read_opening(url: str) -> str | None:
+    """A file's first record, and enough of the rest to tell whether anything but line ends follows."""
     with open_file(url) as file:
-        header, rest = split(_read_until(file, 0, lambda data: split(data)[1].strip(b"\r\n")))
-    text = _decoded(header)
-    return text and text + rest.decode(errors="replace")
+        position = _header_end(file, url)
+        header = _decoded(_read(file, url, 0, position))
+        while skipped := _LINE_ENDS.match(rest := file.read_at(_SCAN_BYTES, position)).end():
+            position += skipped
+    return header and header + ("..." if rest else "")

@@ -29,6 +29,15 @@ class Location:
         filesystem, path = self._resolve()
         return filesystem.exists(path)
 
+    def is_folder(self) -> bool:
+        filesystem, path = self._resolve()
+        return filesystem.getFileStatus(path).isDirectory()
+
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        filesystem, path = self._resolve()
+        return filesystem.getContentSummary(path).getLength()
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         filesystem, path = self._resolve()
@@ -44,16 +53,21 @@ class Location:
         finally:
             stream.close()
 
-    def create(self, content: str | bytes) -> bool:
-        """Make this file appear with its whole content at once. Returns False if it exists already."""
+    def write(self, content: str | bytes) -> None:
+        """Give this file a new content."""
         filesystem, path = self._resolve()
-        draft = path.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = filesystem.create(draft, False)
+        stream = filesystem.create(path, True)
         try:
             stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
-        return not filesystem.exists(path) and filesystem.rename(draft, path)
+
+    def create(self, content: str | bytes) -> bool:
+        """Make this file appear with its whole content at once. Returns False if it exists already."""
+        filesystem, path = self._resolve()
+        ending = f".{uuid.uuid4().hex}.draft"
+        Location(self.spark, self.path + ending).write(content)
+        return not filesystem.exists(path) and filesystem.rename(path.suffix(ending), path)
 
     def new_subfolder(self, prefix: str) -> "OwnedFolder":
         """Name a folder inside this one that nothing else uses."""

@@ -8,14 +8,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillstone.errors import MissingInputError
 from tillstone.functions import quoted
 from tillstone.parallel import for_each
-from tillstone.sources.csv_files import read_large_csv
+from tillstone.sources.csv_tables import read_csv_table, with_checked_ids
 from tillstone.sources.filesystem import Location
-from tillstone.sources.layouts import SALES_TABLES, is_id_column
+from tillstone.sources.layouts import SALES_TABLES
 
 CATALOG_PREFIX = "catalog:"
 
@@ -51,22 +50,16 @@ def find_table(
     return next((path.path for path in paths if path.exists()), None)
 
 
-def _with_numeric_ids(text_table: DataFrame) -> DataFrame:
-    """Make ids compare and sort as numbers. An id that is no number matches nothing."""
-    ids = filter(is_id_column, text_table.columns)
-    return text_table.withColumns({name: F.col(quoted(name)).try_cast("bigint") for name in ids})
-
-
 def _open(spark: SparkSession, location: str, table: str) -> DataFrame | None:
     if location.startswith(CATALOG_PREFIX):
         namespace = quoted(location.removeprefix(CATALOG_PREFIX))
         names = (f"{namespace}.{name}" for name in _STORED_NAMES.get(table, [table]))
         name = next(filter(spark.catalog.tableExists, names), None)
-        return _with_numeric_ids(spark.table(name).replace("", None)) if name else None
+        return with_checked_ids(spark.table(name), name) if name else None
     path = find_table(spark, location, table)
     if path is None:
         return None
-    return _with_numeric_ids(read_large_csv(spark, path)) if path.endswith(".csv") else spark.read.parquet(path)
+    return read_csv_table(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
 
 
 def read_named(spark: SparkSession, location: str, *tables: str) -> dict[str, DataFrame]:

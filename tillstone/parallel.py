@@ -1,11 +1,15 @@
 """Keep the cluster busy where Spark would not by itself."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 MAX_CONCURRENT_ACTIONS = 8
 
@@ -23,9 +27,40 @@ def for_each(spark: SparkSession, keys: Iterable[Key], action: Callable[[Key], R
     return {key: future.result() for key, future in running.items()}
 
 
+def in_batches(definitions: DataFrame, size: int) -> Iterator[list[Row]]:
+    """Rows that each define a table or a column, fetched a partition at a time and handed over in lists."""
+    rows = definitions.toLocalIterator()
+    while batch := list(islice(rows, size)):
+        yield batch
+
+
 def spread(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Distribute rows that are small but cause much work over all shuffle partitions.
 
     Given no number of partitions, Spark would merge them by their size in bytes into one or a few tasks.
     """
     return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def in_tiles(
+    left: DataFrame,
+    right: DataFrame,
+    blocks: tuple[int, int],
+    compare: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType,
+) -> DataFrame:
+    """Call ``compare`` on each block of the left rows with each block of the right rows. Either may be empty.
+
+    ``blocks`` counts the values, from 0, of the columns ``left_block`` and ``right_block``. A side that lacks one
+    of the two is repeated for all its values.
+    """
+    counts = dict(zip(["left_block", "right_block"], blocks, strict=True))
+
+    def tiled(side: DataFrame) -> GroupedData:
+        for name, count in counts.items():
+            if name not in side.columns:
+                side = side.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+        # Naming the columns anew lets both sides come from the same table.
+        return spread(side.toDF(*side.columns), list(counts)).groupBy(*counts)
+
+    return tiled(left).cogroup(tiled(right)).applyInArrow(compare, schema)

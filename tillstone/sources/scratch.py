@@ -54,6 +54,15 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     return frame.sparkSession.read.schema(frame.schema).parquet(folder.path)
 
 
+def materialize_step(frame: DataFrame) -> DataFrame:
+    """``materialize`` for a step of a loop that shuffles much, so that the steps' shuffle files do not pile up.
+
+    Spark lets go of a finished shuffle only when its JVM happens to collect garbage.
+    """
+    frame.sparkSession._jvm.System.gc()
+    return materialize(frame)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the tables that this thread materializes inside the block as soon as the block ends."""

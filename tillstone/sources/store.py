@@ -1,8 +1,10 @@
 """Publish several tables together, so that a job stopped midway leaves the earlier ones readable.
 
 Spark writes each change to a new folder. A small commit file then names the folders that make up each table,
-and readers see only what the latest commit names. Nothing is overwritten or deleted: ``unused_paths`` tells
+and readers see only what the latest commit names. No data is overwritten or deleted: ``unused_paths`` tells
 a retention policy what it may remove. A store has one writer at a time.
+
+For other tools, the text file ``<table>/CURRENT`` names the subfolders that make up a CSV table.
 """
 
 import json
@@ -15,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstone.errors import CommitConflictError, MissingInputError
+from tillstone.functions import quoted
 from tillstone.parallel import for_each
-from tillstone.sources.csv_files import read_csv, write_csv
+from tillstone.sources.csv_files import CURRENT, read_csv, write_csv
 from tillstone.sources.filesystem import Location
 from tillstone.sources.scratch import scratch_folder
 
@@ -24,8 +27,9 @@ REMOVED = "_removed"
 _VERSION = "_version"
 _COMMITS = "_commits"
 
-# Upserts are applied while reading. Once a table has this many, the next one writes it anew.
+# Upserts are applied while reading. Once a table has more of them, or more appended folders, the latest are merged.
 MAX_PENDING_UPSERTS = 16
+MAX_FOLDERS = 16
 
 
 @dataclass(frozen=True)
@@ -52,7 +56,11 @@ class Upsert:
     key: Sequence[str]
 
 
-Change = Replace | Append | Upsert
+class Withdraw:
+    """Stop publishing the table."""
+
+
+Change = Replace | Append | Upsert | Withdraw
 
 
 @dataclass(frozen=True)
@@ -68,6 +76,11 @@ def _commit_file(version: int) -> str:
     return f"{_COMMITS}/{version:012d}.json"
 
 
+def _latest(upserts: DataFrame, key: Sequence[str]) -> DataFrame:
+    is_latest = F.col(_VERSION) == F.max(_VERSION).over(Window.partitionBy(*key))
+    return upserts.withColumn("_is_latest", is_latest).where("_is_latest").drop("_is_latest")
+
+
 class Store:
     """The tables under one folder, as of the latest commit. Without a folder, they last for the session.
 
@@ -86,10 +99,18 @@ class Store:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
+    def has_marks(self, marks: Mapping[str, object]) -> bool:
+        """Whether each of these marks was committed with this value."""
+        return all(name in self.marks and self.marks[name] == value for name, value in marks.items())
+
     def tables(self) -> list[str]:
         """The names of the published tables."""
         return sorted(self._tables)
 
+    def schema(self, name: str) -> StructType:
+        """The columns of a table."""
+        return StructType.fromJson(self._tables[name].schema)
+
     def folders(self, name: str) -> list[str]:
         """Where the files of a table lie, for readers other than Spark. Pending upserts are not included."""
         return self._paths(self._tables[name].folders)
@@ -114,11 +135,15 @@ class Store:
     def commit(self, changes: Mapping[str, Change], marks: Mapping[str, object] | None = None) -> None:
         """Write all changes, then publish them and the marks at once. If any write fails, nothing changes."""
         written = for_each(self.spark, changes, lambda name: self._apply(name, changes[name]))
-        tables, marks, version = {**self._tables, **written}, {**self.marks, **(marks or {})}, self.version + 1
+        tables = {name: table for name, table in (self._tables | written).items() if table}
+        marks, version = {**self.marks, **(marks or {})}, self.version + 1
         text = json.dumps({"version": version, "marks": marks, "tables": tables}, default=asdict)
         if not (self.root / _commit_file(version)).create(text):
             raise CommitConflictError(f"Another job has written to {self.root.path}")
         self._tables, self.marks, self.version = tables, marks, version
+        for name, table in written.items():
+            if table and table.file_format == "csv" and not table.upserts:
+                (self.root / name / CURRENT).write("".join(f"{path.rpartition('/')[2]}\n" for path in table.folders))
 
     def _paths(self, folders: list[str]) -> list[str]:
         return [(self.root / folder).path for folder in folders]
@@ -131,17 +156,19 @@ class Store:
             rows = self.spark.read.schema(schema).parquet(*self._paths(table.folders))
         if not table.upserts:
             return rows
-        upsert_schema = StructType(list(schema)).add(REMOVED, "boolean").add(_VERSION, "integer")
-        upserts = self.spark.read.schema(upsert_schema).parquet(*self._paths(table.upserts))
+        upserts = self._upserts(table)
         untouched = rows.join(upserts, table.key, "left_anti")
-        if len(table.upserts) > 1:
-            latest = F.max(_VERSION).over(Window.partitionBy(*table.key))
-            upserts = upserts.withColumn("_is_latest", F.col(_VERSION) == latest).where("_is_latest")
-        kept = upserts.where(f"{REMOVED} IS NOT TRUE")
+        kept = (_latest(upserts, table.key) if len(table.upserts) > 1 else upserts).where(f"{REMOVED} IS NOT TRUE")
         return untouched.select(schema.names).union(kept.select(schema.names))
 
-    def _apply(self, name: str, change: Change) -> _Table:
+    def _upserts(self, table: _Table) -> DataFrame:
+        schema = StructType.fromJson(table.schema).add(REMOVED, "boolean").add(_VERSION, "integer")
+        return self.spark.read.schema(schema).parquet(*self._paths(table.upserts))
+
+    def _apply(self, name: str, change: Change) -> _Table | None:
         table = self._tables.get(name)
+        if isinstance(change, Withdraw):
+            return None
         if isinstance(change, Replace):
             return self._write(name, change)
         if table is None:
@@ -150,21 +177,41 @@ class Store:
                 rows = rows.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED)
             return self._write(name, Replace(rows))
 
-        types = {column.name: column.dataType for column in StructType.fromJson(table.schema)}
         rows = change.rows.select(
-            *(change.rows[column].cast(data_type) for column, data_type in types.items()),
+            *(F.col(quoted(column.name)).cast(column.dataType) for column in self.schema(name)),
             *([REMOVED] if REMOVED in change.rows.columns else []),
         )
         if isinstance(change, Append) and not table.upserts:
-            added = self._write(name, Replace(rows, table.file_format))
-            return replace(table, folders=table.folders + added.folders)
+            table = replace(table, folders=table.folders + self._write(name, Replace(rows, table.file_format)).folders)
+            return self._merge_appends(name, table) if len(table.folders) > MAX_FOLDERS else table
 
         key = list(change.key) if isinstance(change, Upsert) else table.key
         added = self._write(name, Replace(rows.withColumn(_VERSION, F.lit(self.version + 1))))
         table = replace(table, key=key, upserts=table.upserts + added.folders)
-        if len(table.upserts) > MAX_PENDING_UPSERTS:
-            return self._write(name, Replace(self._read(table), table.file_format))
-        return table
+        return self._merge_upserts(name, table) if len(table.upserts) > MAX_PENDING_UPSERTS else table
+
+    def _settled(self, layers: list[list[str]]) -> int:
+        """How many of the oldest layers of folders a merge leaves alone: those that outweigh all later ones.
+
+        A row is thus rewritten only when the data around it has doubled. The latest two layers are always merged.
+        """
+        sizes = [sum((self.root / folder).size() for folder in layer) for layer in layers]
+        return next((age for age, size in enumerate(sizes[:-2]) if size <= sum(sizes[age + 1 :])), len(sizes) - 2)
+
+    def _merge_appends(self, name: str, table: _Table) -> _Table:
+        settled = self._settled([[folder] for folder in table.folders])
+        rows = self._read(replace(table, folders=table.folders[settled:]))
+        merged = self._write(name, Replace(rows, table.file_format))
+        return replace(table, folders=table.folders[:settled] + merged.folders)
+
+    def _merge_upserts(self, name: str, table: _Table) -> _Table:
+        """Merged rows are sorted by key, so that a search for a few keys can skip most of their files."""
+        settled = self._settled([table.folders, *([folder] for folder in table.upserts)])
+        if not settled:
+            return self._write(name, Replace(self._read(table).orderBy(table.key), table.file_format))
+        rows = _latest(self._upserts(replace(table, upserts=table.upserts[settled - 1 :])), table.key)
+        merged = self._write(name, Replace(rows.orderBy(table.key)))
+        return replace(table, upserts=table.upserts[: settled - 1] + merged.folders)
 
     def _write(self, name: str, content: Replace) -> _Table:
         folder = f"{name}/v{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"

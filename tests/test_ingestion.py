@@ -3,6 +3,7 @@
 import logging
 import random
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from itertools import product
 
 import pytest
@@ -14,10 +15,13 @@ from tests.support import assert_matches_sql, assert_rows, rows_of, small, write
 from tests.untidy import ODD_TEXTS, as_csv, untidy_tables
 from tillstone.errors import LoadError, MissingInputError, RepeatedKeyError
 from tillstone.operators import loading, records
+from tillstone.plans.commands import load_deliveries
 from tillstone.plans.customers.jobs import customer_metrics
-from tillstone.plans.ingestion import jobs, refresh
-from tillstone.sources import deliveries
-from tillstone.sources.csv_files import read_csv, read_large_csv, write_csv
+from tillstone.plans.ingestion import any_tables, jobs, refresh
+from tillstone.sources import deliveries, file_access
+from tillstone.sources.catalog import RawNamespace
+from tillstone.sources.csv_files import read_csv, write_csv
+from tillstone.sources.csv_tables import read_csv_table
 from tillstone.sources.database import Database
 from tillstone.sources.filesystem import Location
 from tillstone.sources.layouts import EXPECTED_COLUMNS
@@ -88,7 +92,7 @@ def test_a_location_without_csv_files_is_an_error(spark, tmp_path):
 
 def test_a_single_folder_loads_with_every_value_unchanged_and_a_reload_appends(spark, tmp_path, namespace):
     text = '\N{BYTE ORDER MARK}code,note\r\n007," a ""b"", c\r\nd "\r\n,back\\\r\n\r\nN/A,""'
-    folder = write_files(tmp_path, {"notes.csv": text, "old/notes.csv": "x,y\n1,2\n"})
+    folder = write_files(tmp_path, {"notes.csv": text, "old/notes.csv": "x,y\n1,2\n"}) + "/*.csv"
     expected = [("007", ' a "b", c\r\nd '), ("", "back\\"), ("N/A", "")]
 
     assert_rows(jobs.load_summary(spark, folder, namespace=namespace), [("notes", 3), ("TOTAL", 3)])
@@ -184,14 +188,95 @@ def test_reading_an_export_fails_on_a_record_of_the_wrong_width(spark, tmp_path)
         read_csv(spark, write_files(tmp_path, {"t.csv": "a,b\n1\n"})).collect()
 
 
-def test_a_csv_table_is_split_over_tasks_unless_a_value_holds_a_line_break(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "200")
-    for name, value, is_split in [("plain", 'a "b", c', True), ("lines", "a\nb", False), ("return", "a\rb", False)]:
-        record = '1,"' + value.replace('"', '""') + '"\r\n'
-        table = read_large_csv(session, write_files(tmp_path / name, {"t.csv": "\ufeffid,note\r\n" + record * 100}))
-        assert rows_of(table, "id", "note") == [("1", value)] * 100
-        assert (table.rdd.getNumPartitions() > 1) == is_split
+@pytest.mark.parametrize("value", ['a "b", c', "a\r\nb\n\rc"])
+def test_a_csv_table_is_split_over_tasks_whatever_its_values_hold(spark, tmp_path, value):
+    record = '7.0,"' + value.replace('"', '""') + '",\r\n'
+    folder = write_files(tmp_path, {"t.csv": "\ufeffid,note,other_id\r\n" + record * 100, "_SUCCESS": ""})
+    table = read_csv_table(spark, folder, piece_bytes=200)
+    assert rows_of(table) == [(7, value, None)] * 100
+    assert len(table.inputFiles()) > 1
+
+
+@pytest.mark.parametrize(
+    ("text", "fault"),
+    [
+        ("id,a,b\n1,2,3\n2,2", "wrong_field_count"),
+        ('id,a,b\n1,2,"3\n2,2,2\n', "broken_quoting"),
+        ("id,a,b\n7.5,2,3\n", "id is 7.5"),
+        ("id,b,a\n", "unexpected_header"),
+    ],
+)
+def test_a_faulty_csv_table_is_an_error_that_names_the_file(spark, tmp_path, text, fault):
+    with pytest.raises(LoadError, match=f"2.csv: {fault}"):
+        read_csv_table(spark, write_files(tmp_path, {"1.csv": "id,a,b\n1,2,3\n", "2.csv": text}))
+
+
+def test_a_stray_file_beside_the_deliveries_hides_none_of_them(spark, tmp_path):
+    folder = write_files(tmp_path / "in", {"_notes.csv": "x\n1\n", "1/a.csv": "x\n2\n", "in/_notes.csv": "x\n3\n4\n"})
+    outcomes = jobs.raw_load(spark, folder).select("folder", "file_name", "rows_loaded")
+    assert_rows(outcomes, [("in", "_notes.csv", 1), ("1", "a.csv", 1), ("in/", "_notes.csv", 2)])
+
+
+def test_tables_are_registered_and_loaded_in_batches(spark, tmp_path, namespace, monkeypatch):
+    monkeypatch.setattr(loading, "TABLES_PER_BATCH", 2)
+    monkeypatch.setattr(loading, "_TABLE_BUCKETS", 2)
+    jobs.raw_load(spark, write_files(tmp_path, {f"t{n}.csv": "x\n" + "1\n" * n for n in range(5)}), namespace=namespace)
+    assert [spark.table(f"{namespace}.t{n}").count() for n in range(5)] == list(range(5))
+    reports = Store(spark, RawNamespace(spark, namespace).report_folder())
+    assert ("TOTAL", 10) in rows_of(reports.read("rows_loaded"))
+
+
+def test_every_rejected_file_is_published(spark, tmp_path, caplog):
+    folder = write_files(tmp_path / "in", {f"{number}/products.csv": "wrong\n" for number in range(31)})
+    with caplog.at_level(logging.WARNING, "tillstone"):
+        jobs.raw_csv_scan(spark, folder, output=str(tmp_path))
+    assert Store(spark, str(tmp_path)).read("rejected_files").count() == 31
+    assert f"31 rows of the table rejected_files in the store {tmp_path}" in caplog.text
+
+
+def test_quotes_and_not_sizes_decide_whether_a_long_record_ends(spark, tmp_path):
+    value = "line\n" * 60_000
+    texts = {"closed.csv": f'"{value}"\n"{value}"\n1\n', "open.csv": f'x\n"{value}', "open_header.csv": f'"{value}'}
+    files = deliveries.list_csv_files(spark, write_files(tmp_path, texts))
+    pieces = deliveries.read_pieces(files, 10_000)
+    described = records.describe_files(records.parse_records(pieces)).select("table_name", "problem", "record_count")
+    assert_rows(described, [("closed", None, 2), ("open", "broken_quoting", 1), ("open_header", "broken_header", 0)])
+    assert pieces.where("table_name != 'closed' AND length(text) > 20000").isEmpty()
+    assert rows_of(records.headers(files), "problem", "has_records")[0] == ("broken_header", True)
+
+
+def test_a_record_too_long_for_spark_is_an_error_that_names_the_file(tmp_path, monkeypatch):
+    monkeypatch.setattr(file_access, "_MAX_TEXT_BYTES", 10)
+    with pytest.raises(OverflowError, match="t.csv has a record"):
+        file_access.read_text(f"file:{write_files(tmp_path, {'t.csv': 'x' * 11})}/t.csv", 0, 11)
+
+
+def test_record_numbers_do_not_depend_on_how_a_file_is_cut(spark, tmp_path):
+    files = deliveries.list_csv_files(spark, write_files(tmp_path, {"t.csv": "x\n1\n\n2\n3\n\n\n4\n"}))
+    for piece_bytes in (3, 1000):
+        data = records.parse_records(deliveries.read_pieces(files, piece_bytes)).where("NOT is_header")
+        assert rows_of(records.numbered(data), "record_no", "fields") == [(n, [str(n)]) for n in range(1, 5)]
+
+
+def test_any_table_is_loaded_once_across_reruns_and_keeps_its_first_columns(spark, tmp_path, namespace):
+    files = {"2/brands.csv": "id,name\n1,\n", "2/delivered_files.csv": "x\nyz\n", "2/empty.csv": ""}
+    load_deliveries(spark, write_files(tmp_path, files), namespace=namespace)
+    write_files(tmp_path, {"1/brands.csv": "other\n1\n", "3/brands.csv": "id,name\n2,b\n"})
+    summary = load_deliveries(spark, str(tmp_path), namespace=namespace)
+    assert_rows(summary, [("brands", 2, 1, 2, 1, 3), ("delivered_files", 1, 0, 1, 0, 2), ("empty", 0, 1, 0, 0, 0)])
+    assert_rows(spark.table(f"{namespace}.brands"), [("1", ""), ("2", "b")])
+    assert ("TOTAL", 3) in rows_of(any_tables.raw_store(RawNamespace(spark, namespace)).read("rows_loaded"))
+
+
+def test_several_database_loads_can_run_at_once(spark, monkeypatch):
+    monkeypatch.delenv("TILLSTONE_JDBC_URL", raising=False)
+    database, tables = Database.configured(spark), [f"t{number}" for number in range(4)]
+    sent_twice = spark.range(2_000).selectExpr("'x' AS text", "md5(string(id DIV 2)) AS record_key")
+    for table in tables:
+        database.create_if_absent(spark, table, ["text"])
+    with ThreadPoolExecutor(len(tables)) as pool:
+        list(pool.map(lambda table: database.load(spark, {table: sent_twice}), tables))
+    assert [database.read(spark, table).count() for table in tables] == [1_000] * len(tables)
 
 
 def test_the_database_keeps_one_copy_of_a_record_and_nothing_of_a_failed_load(spark, monkeypatch):

@@ -55,6 +55,22 @@ def test_upserts_change_add_and_remove_rows_and_are_folded_in_when_many(spark, s
     assert_rows(spark.read.parquet(*store.folders("t")), [(1, "y"), (2, "back"), (3, "c")])
 
 
+def test_small_changes_are_merged_with_each_other_and_leave_a_large_table_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr(stores, "MAX_FOLDERS", 3)
+    store, large = Store(spark, str(tmp_path)), spark.range(100_000).selectExpr("id", "0L AS round")
+    store.commit({"appended": Replace(large), "upserted": Replace(large)})
+    first_folders = store.folders("appended") + store.folders("upserted")
+    for number in range(1, 8):
+        changed = small(spark, id=[0, number], round=[number] * 2, _removed=[False, True])
+        store.commit({"appended": Append(changed.drop("_removed")), "upserted": Upsert(changed, ["id"])})
+
+    assert store.folders("appended")[:1] + store.folders("upserted") == first_folders
+    assert len(store.folders("appended")) <= 3
+    assert (store.read("appended").count(), store.read("upserted").count()) == (100_014, 99_993)
+    assert_rows(store.read("upserted").where("id <= 8"), [(0, 7), (8, 0)])
+
+
 def test_a_second_writer_is_refused(spark, store, tmp_path):
     Store(spark, str(tmp_path)).commit({})
     with pytest.raises(CommitConflictError):

@@ -1,4 +1,6 @@
-"""Check orders against their lines and their payments."""
+"""Check orders against their lines and their payments, and deliveries against the stored tables."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,8 +8,9 @@ from pyspark.sql import functions as F
 from tillstone.defaults import PAID, VALID_STATUSES
 from tillstone.functions.amounts import or_zero
 from tillstone.functions.parsing import as_money, as_time
-from tillstone.operators.joins import hot_key_join
+from tillstone.operators.joins import hot_key_join, union_all
 from tillstone.operators.lines import Statuses, with_status
+from tillstone.operators.records import Layouts, columns_of_table
 
 SETTLEMENT_HOURS = 168
 
@@ -74,3 +77,45 @@ def settlements(orders: DataFrame, payments: DataFrame, hours: int = SETTLEMENT_
         or_zero("amount").alias("paid_amount"),
         (or_zero("amount") >= F.col("total")).alias("is_settled"),
     )
+
+
+def compare_records(delivered: DataFrame, stored: Mapping[str, DataFrame], layouts: Layouts) -> DataFrame:
+    """Set delivered records (``folder``, ``table_name``, ``fields``) against the stored row with their id.
+
+    The id is the first field. Stored values are compared as text, nulls as empty text. Equal copies are counted
+    before anything is joined, so a record that comes in every delivery is compared once.
+    """
+    record = ["table_name", "record_id"]
+    held = union_all(
+        rows.select(
+            F.lit(table).alias("table_name"),
+            F.array(*(F.coalesce(rows[name].cast("string"), F.lit("")) for name in layouts[table])).alias("held"),
+        )
+        for table, rows in stored.items()
+    )
+    equal = delivered.groupBy("table_name", "fields")
+    versions = equal.agg(F.count("*").alias("copies"), F.max("folder").alias("folder"))
+    compared = hot_key_join(
+        versions.withColumn("record_id", F.col("fields")[0]),
+        held.distinct().withColumn("record_id", F.col("held")[0]),
+        record,
+        "left",
+    )
+    names = columns_of_table(layouts)
+    differing = F.filter(names, lambda _, position: F.col("fields")[position] != F.col("held")[position])
+    records = compared.groupBy(record).agg(
+        F.sum("copies").alias("copies"),
+        F.count("*").alias("versions"),
+        F.max("folder").alias("last_folder"),
+        F.count("held").alias("matched"),
+        F.flatten(F.collect_set(differing)).alias("differing"),
+    )
+    differs = F.size("differing") > 0
+    return records.select(
+        *record,
+        "copies",
+        "versions",
+        "last_folder",
+        F.when(F.col("matched") == 0, "absent").when(differs, "differs").otherwise("equal").alias("state"),
+        F.when(differs, F.array_join(F.array_intersect(names, "differing"), ",")).alias("differing_columns"),
+    )

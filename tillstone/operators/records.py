@@ -169,6 +169,15 @@ def data_records(records: DataFrame, rejected_files: DataFrame) -> DataFrame:
     return hot_key_join(records.where("NOT is_header"), rejected_files.select(FILE), FILE, "left_anti")
 
 
+def numbered(records: DataFrame) -> DataFrame:
+    """Data records with their ``record_no`` in their file, from 1, however the file was cut into pieces."""
+    piece = [*FILE, "table_name", "piece"]
+    earlier = F.sum("count").over(Window.partitionBy(*FILE).orderBy("piece")) - F.col("count")
+    offsets = records.groupBy(piece).count().select(*piece, earlier.alias("earlier"))
+    within = records.withColumn("record_no", F.row_number().over(Window.partitionBy(*piece).orderBy("position")))
+    return within.join(offsets, piece).withColumn("record_no", F.col("earlier") + F.col("record_no")).drop("earlier")
+
+
 def named_fields(columns: Sequence[str]) -> list[Column]:
     """A record's ``fields`` as text columns, by position."""
     return [F.expr(f"get(fields, {position}) AS {quoted(name)}") for position, name in enumerate(columns)]

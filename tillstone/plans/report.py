@@ -1,21 +1,20 @@
-"""Write a job's findings to the log."""
+"""Point the log at the findings that a job has published."""
 
 import logging
 
-from pyspark.sql import DataFrame
+from tillstone.sources.store import Store
 
 logger = logging.getLogger("tillstone")
 
-MAX_LOGGED_ROWS = 30
+_EXAMPLES = 10
 
 
-def report(title: str, findings: DataFrame, level: int = logging.INFO) -> None:
-    """Log the first rows of a frame, if it has any. It is not computed if the log would discard it."""
+def report(store: Store, table: str, level: int = logging.INFO, where: str = "true") -> None:
+    """Log how many rows of a stored table meet a condition and where they are, with a few of them as examples."""
     if not logger.isEnabledFor(level):
         return
-    rows = findings.take(MAX_LOGGED_ROWS + 1)
-    lines = [", ".join(f"{name}={value!r}" for name, value in row.asDict().items()) for row in rows]
-    if len(lines) > MAX_LOGGED_ROWS:
-        lines[-1] = "and more"
-    if lines:
-        logger.log(level, "%s:\n  %s", title, "\n  ".join(lines))
+    findings = store.read(table).where(where)
+    if count := findings.count():
+        rows = (row.asDict() for row in findings.take(_EXAMPLES))
+        examples = "".join("\n  " + ", ".join(f"{name}={value!r}" for name, value in row.items()) for row in rows)
+        logger.log(level, "%d rows of the table %s in the store %s:%s", count, table, store.root.path, examples)

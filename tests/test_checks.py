@@ -73,3 +73,16 @@ def test_a_name_must_lead_to_exactly_one_product_unless_the_first_will_do(spark)
 def test_a_named_forecast_needs_a_full_window_before_its_test_months(spark, untidy_shop):
     with pytest.raises(errors.ShortHistoryError, match="must cover 2021-01 to 2026-03"):
         JOBS["product_demand_forecast"](spark, untidy_shop, product_name=FORECAST_PRODUCT.lower(), window=60)
+
+
+@pytest.mark.parametrize(
+    ("name", "column"),
+    [("orders_profile", "total"), ("top_customers_category", "quantity"), ("weekday_store_sales", "placed_at")],
+)
+def test_strict_casts_fail_on_a_value_that_does_not_parse(spark, tmp_path, name, column):
+    row = {"id": 1, "total": "1.50", "quantity": "2", "placed_at": "2025-01-01 00:00:00"}
+    tables = dict.fromkeys(["shop_orders", "order_items"], [row, {"id": 2}])
+    JOBS[name](spark, write_tables(tmp_path / "good", tables), strict=True)
+    tables = dict.fromkeys(tables, [{**row, column: "1,5"}])
+    with pytest.raises(errors.ValueDomainError, match=f"{column} '1,5'"):
+        JOBS[name](spark, write_tables(tmp_path / "bad", tables), strict=True)

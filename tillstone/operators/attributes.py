@@ -2,21 +2,22 @@
 
 import re
 from collections import Counter
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillstone.errors import LoadError
 from tillstone.functions.parsing import as_number
 from tillstone.operators.joins import hot_key_join
 from tillstone.operators.ranking import first_per_group
+from tillstone.parallel import in_batches
 from tillstone.sources.scratch import materialize
 
 # Values that stand for "not filled in".
 PLACEHOLDERS = ("", "n/d", "a definir")
 
-# More attributes than this do not make a usable table of one column each.
-MAX_ATTRIBUTE_COLUMNS = 2_000
+# Further attributes go to further tables, because planning and writing slow down with the width of a table.
+ATTRIBUTES_PER_TABLE = 500
 
 VARIANT_ATTRIBUTE = ["product_variant_id", "attribute_id"]
 
@@ -65,25 +66,32 @@ def rejected_values(values: DataFrame, typed: DataFrame) -> DataFrame:
     return with_state.where(~reason.isin("ok", "missing")).select(*values.columns, reason.alias("reject_reason"))
 
 
-def one_column_per_attribute(typed: DataFrame, definitions: DataFrame) -> DataFrame:
-    """One row per variant. A column is named after its attribute, plus its id if the name is not distinct."""
-    attributes = definitions.orderBy("id").take(MAX_ATTRIBUTE_COLUMNS + 1)
-    if len(attributes) > MAX_ATTRIBUTE_COLUMNS:
-        raise LoadError(f"There are more than {MAX_ATTRIBUTE_COLUMNS} attributes")
+def _wide_table(typed: DataFrame, attributes: Sequence[Row]) -> DataFrame:
+    """The columns of some attributes that follow each other by id."""
     names = {row.id: re.sub(r"[\W_]+", "_", (row.name or "").lower()).strip("_") for row in attributes}
     uses = Counter(["", "product_variant_id", *names.values()])
 
-    def attribute_column(attribute) -> Column:
-        source = f"{attribute.data_type if attribute.data_type in ('number', 'boolean') else 'text'}_value"
+    def attribute_column(attribute: Row) -> Column:
         name = names[attribute.id]
-        value = F.try_element_at("attributes", F.lit(attribute.id).cast("bigint"))[source]
+        kind = attribute.data_type if attribute.data_type in ("number", "boolean") else "text"
+        value = F.expr(f"try_element_at(attributes, {attribute.id}L).{kind}_value")
         return value.alias(name if uses[name] == 1 else f"{name}__{attribute.id}")
 
-    entry = F.struct("attribute_id", F.struct("number_value", "boolean_value", "text_value"))
+    is_shown = F.col("attribute_id").between(min(names, default=0), max(names, default=0))
+    entry = F.when(is_shown, F.struct("attribute_id", F.struct("number_value", "boolean_value", "text_value")))
     variants = typed.groupBy("product_variant_id").agg(F.map_from_entries(F.collect_list(entry)).alias("attributes"))
     return variants.select("product_variant_id", *map(attribute_column, attributes))
 
 
+def one_column_per_attribute(typed: DataFrame, definitions: DataFrame) -> list[DataFrame]:
+    """Tables with one row per variant that together have a column for every attribute; at least one table.
+
+    A column is named after its attribute, plus its id if the name is not distinct within the table.
+    """
+    batches = in_batches(definitions.select("id", "name", "data_type").orderBy("id"), ATTRIBUTES_PER_TABLE)
+    return [_wide_table(typed, attributes) for attributes in batches] or [_wide_table(typed, [])]
+
+
 def _gap_patterns(spellings: DataFrame) -> DataFrame:
     """Each spelling once per way to leave a gap in it: in place of a character, or between two.
 

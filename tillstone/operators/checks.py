@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillstone.errors import MissingColumnsError, RepeatedKeyError, ValueDomainError
 from tillstone.operators.joins import union_all
+from tillstone.operators.staging import parsed
 from tillstone.sources.layouts import REQUIRED_COLUMNS, SALES_TABLES
 from tillstone.sources.tables import Sales
 
@@ -48,6 +49,22 @@ def require_values(frame: DataFrame, column: str, allowed: Collection) -> None:
         raise ValueDomainError(f"{column} may only hold {sorted(allowed)}, but holds {examples}")
 
 
+def castable(table: DataFrame, columns: Sequence[str], strict: bool) -> DataFrame:
+    """Return the table; if ``strict``, only once every amount, number or time in the columns is known to parse.
+
+    A null passes, as it does in a cast.
+    """
+    if not strict:
+        return table
+    shown = {name: F.concat(F.lit(f"{name} "), F.quote(table[name].cast("string"))) for name in columns}
+    failures = (F.when(parsed(name).isNull(), shown[name]) for name in columns)
+    failing = table.select(F.coalesce(*failures).alias("example")).dropna().distinct()
+    examples = [row.example for row in failing.orderBy("example").take(EXAMPLES_IN_ERROR)]
+    if examples:
+        raise ValueDomainError(f"Values do not parse: {'; '.join(examples)}")
+    return table
+
+
 def checked_join(
     left: DataFrame,
     right: DataFrame,

@@ -148,3 +148,18 @@ def identity_groups(customers: DataFrame) -> DataFrame:
     links = hot_key_join(held, shared.where("holders > 1"), "key").select("node", "neighbour")
     groups = label_components(customers.selectExpr("id AS node"), links)
     return groups.toDF("customer_id", "group_id", "group_size")
+
+
+def buyer_metrics(sales: Sales, customers: DataFrame, statuses: Statuses = None) -> DataFrame:
+    """``customer_metrics`` and the orders of each of the ``identity_groups``. An unregistered customer is one too."""
+    known = with_status(sales.orders, statuses).where("customer_id IS NOT NULL").select("id", "customer_id", "total")
+    pooled = materialize(
+        hot_key_join(known, identity_groups(customers), "customer_id", "left").selectExpr(
+            "id", "coalesce(group_id, customer_id) AS customer_id", "coalesce(group_size, 1) AS group_size", "total"
+        )
+    )
+    tickets = pooled.groupBy("customer_id", "group_size").agg(
+        F.count("*").alias("order_count"), mean_ticket(as_money("total")).alias("avg_ticket")
+    )
+    metrics = tickets.join(category_counts(replace(sales, orders=pooled)), "customer_id")
+    return metrics.withColumnRenamed("customer_id", "group_id")

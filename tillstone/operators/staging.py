@@ -5,7 +5,7 @@ A *screened* frame has the raw values and a ``reject_reason``, which is null for
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.defaults import KNOWN_STATUSES
@@ -20,11 +20,18 @@ _MONEY_COLUMNS = (
 _NUMBER_COLUMNS = ("quantity", "icms_rate", "ipi_rate", "weight_kg", "installments")
 
 
+def parsed(name: str) -> Column | None:
+    """An amount, number or time column under its type; None for a column of plain text."""
+    if name in _MONEY_COLUMNS:
+        return as_money(name)
+    if name in _NUMBER_COLUMNS:
+        return as_number(name)
+    return as_time(name) if name.endswith("_at") else None
+
+
 def typed(raw: DataFrame) -> DataFrame:
     """Parse every amount, number and time column that the table has. What does not parse becomes null."""
-    parsers = dict.fromkeys(_MONEY_COLUMNS, as_money) | dict.fromkeys(_NUMBER_COLUMNS, as_number)
-    parsers |= {name: as_time for name in raw.columns if name.endswith("_at")}
-    return raw.withColumns({name: parse(name) for name, parse in parsers.items() if name in raw.columns})
+    return raw.withColumns({name: value for name in raw.columns if (value := parsed(name)) is not None})
 
 
 def screen_orders(orders: DataFrame, known_statuses: Sequence[str] = KNOWN_STATUSES) -> DataFrame:

@@ -1,16 +1,25 @@
-"""Jobs about customers. A *ticket* is an order's total. Without ``statuses``, every order counts."""
+"""Jobs about customers. A *ticket* is an order's total.
+
+Without ``statuses``, every order counts. With ``strict``, a total or quantity that does not parse is an error.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.defaults import MIN_CATEGORIES, TOP_CUSTOMERS, VALID_STATUSES
 from tillstone.operators import customers
+from tillstone.operators.checks import castable
 from tillstone.operators.lines import Statuses
-from tillstone.sources.tables import read_sales, read_sales_and, read_table
+from tillstone.sources.tables import Sales, read_sales, read_sales_and, read_table
+
 
+def _with_tickets(sales: Sales, strict: bool) -> Sales:
+    castable(sales.orders, ["total"], strict)
+    return sales
 
-def average_ticket(spark: SparkSession, location: str, *, statuses: Statuses = None) -> DataFrame:
+
+def average_ticket(spark: SparkSession, location: str, *, statuses: Statuses = None, strict: bool = False) -> DataFrame:
     """Give every customer's mean ticket, also if none of their orders has lines."""
-    return customers.average_tickets(read_table(spark, location, "orders"), statuses)
+    return customers.average_tickets(castable(read_table(spark, location, "orders"), ["total"], strict), statuses)
 
 
 def category_diversity(spark: SparkSession, location: str, *, statuses: Statuses = None) -> DataFrame:
@@ -18,9 +27,19 @@ def category_diversity(spark: SparkSession, location: str, *, statuses: Statuses
     return customers.category_counts(read_sales(spark, location), statuses)
 
 
-def customer_metrics(spark: SparkSession, location: str, *, statuses: Statuses = None) -> DataFrame:
+def customer_metrics(
+    spark: SparkSession, location: str, *, statuses: Statuses = None, strict: bool = False
+) -> DataFrame:
     """Give the mean ticket and the number of categories of every customer who bought a known product."""
-    return customers.customer_metrics(read_sales(spark, location), statuses)
+    return customers.customer_metrics(_with_tickets(read_sales(spark, location), strict), statuses)
+
+
+def customer_metrics_per_buyer(
+    spark: SparkSession, location: str, *, statuses: Statuses = None, strict: bool = False
+) -> DataFrame:
+    """Give ``customer_metrics`` per real buyer, pooling the registrations that ``customer_identity_groups`` links."""
+    sales, registrations = read_sales_and(spark, location, "customers")
+    return customers.buyer_metrics(_with_tickets(sales, strict), registrations, statuses)
 
 
 def top_customers(
@@ -30,9 +49,10 @@ def top_customers(
     count: int = TOP_CUSTOMERS,
     min_categories: int = MIN_CATEGORIES,
     statuses: Statuses = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Rank the customers with the highest mean ticket among those who buy across many categories."""
-    return customers.top_customers(read_sales(spark, location), count, min_categories, statuses)
+    return customers.top_customers(_with_tickets(read_sales(spark, location), strict), count, min_categories, statuses)
 
 
 def top_customers_category(
@@ -42,10 +62,12 @@ def top_customers_category(
     count: int = TOP_CUSTOMERS,
     min_categories: int = MIN_CATEGORIES,
     statuses: Statuses = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Find the category from which the ``top_customers`` together bought the most units."""
     sales, categories = read_sales_and(spark, location, "categories")
-    cohort = customers.top_customers(sales, count, min_categories, statuses)
+    castable(sales.items, ["quantity"], strict)
+    cohort = customers.top_customers(_with_tickets(sales, strict), count, min_categories, statuses)
     return customers.cohort_top_categories(sales, categories, cohort, statuses=statuses)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.defaults import KNOWN_STATUSES
 from tillstone.operators import attributes, profiling, reconciliation
+from tillstone.operators.checks import castable
 from tillstone.sources.tables import read_named, read_sales, read_table, read_tables
 
 _TIME_COLUMNS = {
@@ -35,9 +36,12 @@ def post_load_row_counts(spark: SparkSession, location: str) -> DataFrame:
     return profiling.sums_with_total(profiling.row_counts(tables), ["row_count"])
 
 
-def orders_profile(spark: SparkSession, location: str) -> DataFrame:
-    """Give the size and period of the orders, and their least, greatest and mean total."""
-    return profiling.orders_profile(read_table(spark, location, "orders"))
+def orders_profile(spark: SparkSession, location: str, *, strict: bool = False) -> DataFrame:
+    """Give the size and period of the orders, and their least, greatest and mean total.
+
+    With ``strict``, a total that does not parse is an error.
+    """
+    return profiling.orders_profile(castable(read_table(spark, location, "orders"), ["total"], strict))
 
 
 def table_shapes(spark: SparkSession, location: str) -> DataFrame:

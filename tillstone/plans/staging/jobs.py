@@ -3,13 +3,16 @@
 A table and its quarantine are published together, and a rerun replaces both.
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstone.operators import attributes, staging
+from tillstone.operators import attributes, staging, strict_staging
 from tillstone.operators.checks import checked_sales
-from tillstone.sources.scratch import materialize
-from tillstone.sources.store import Replace, Store
+from tillstone.sources.deliveries import csv_files, list_files
+from tillstone.sources.scratch import materialize, scratch_scope
+from tillstone.sources.store import Replace, Store, Withdraw
 from tillstone.sources.tables import read_sales, read_table, read_tables
 
 _GOOD = "reject_reason IS NULL"
@@ -29,13 +32,14 @@ def stage_orders(spark: SparkSession, location: str, *, output: str | None = Non
     return store.read("staged_orders").unionByName(rejected, allowMissingColumns=True)
 
 
+@scratch_scope()
 def sales_fact_build(spark: SparkSession, location: str, *, output: str | None = None) -> DataFrame:
     """Publish ``sales_fact`` and ``quarantined_lines``, and return all lines as read back from both.
 
     The fact table is partitioned by year and sorted by day, so that a query for a period skips the rest.
     """
     store, sales = Store(spark, output), checked_sales(read_sales(spark, location))
-    screened = staging.screen_lines(sales)
+    screened = materialize(staging.screen_lines(sales))
     fact = staging.typed_lines(screened.where(_GOOD)).drop("reject_reason").distinct()
     by_day = fact.withColumn("sale_year", F.year("sale_date")).sortWithinPartitions("sale_year", "sale_date")
     store.commit(
@@ -51,14 +55,33 @@ def sales_fact_build(spark: SparkSession, location: str, *, output: str | None =
 def stage_variant_attributes(spark: SparkSession, location: str, *, output: str | None = None) -> DataFrame:
     """Publish ``variant_attributes``, with a typed column per attribute, and ``quarantined_attributes``.
 
-    Returns the state and typed value of each variant and attribute.
+    Returns the state and typed value of each variant and attribute. Where the attributes are too many for one table,
+    they go on in ``variant_attributes_2`` and so forth.
     """
     values, definitions = read_tables(spark, location, "variant_attribute_values", "attribute_defs")
     typed = materialize(attributes.typed_attributes(values, definitions))
-    Store(spark, output).commit(
+    first, *further = attributes.one_column_per_attribute(typed, definitions)
+    store = Store(spark, output)
+    store.commit(
         {
-            "variant_attributes": Replace(attributes.one_column_per_attribute(typed, definitions)),
+            **{name: Withdraw() for name in store.tables() if re.fullmatch(r"variant_attributes_\d+", name)},
+            **{f"variant_attributes_{number}": Replace(table) for number, table in enumerate(further, start=2)},
+            "variant_attributes": Replace(first),
             "quarantined_attributes": Replace(attributes.rejected_values(values, typed)),
         }
     )
     return typed
+
+
+def strict_delivery_staging(spark: SparkSession, location: str, *, output: str | None = None) -> DataFrame:
+    """Stage each delivery's orders and lines wholly or not at all, and tell what became of each delivery.
+
+    One total, time of sale or quantity that does not parse fails its delivery, as does a missing or nonconforming
+    file. Publishes ``delivered_orders``, ``delivered_lines``, ``failing_files`` and ``failing_values``.
+    """
+    store, files = Store(spark, output), list_files(spark, location)
+    folders = files.select("folder").distinct()
+    with scratch_scope():
+        tables = strict_staging.stage_deliveries(folders, csv_files(files))
+        store.commit({name: Replace(rows) for name, rows in tables.items()})
+    return strict_staging.delivery_outcomes(folders, **{name: store.read(name) for name in tables})

@@ -1,41 +1,50 @@
-"""Jobs that set one channel's sales on a full calendar. Without ``statuses``, every order counts."""
+"""Jobs that set one channel's sales on a full calendar.
+
+Without ``statuses``, every order counts. With ``strict``, a time or total that does not parse is an error.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.defaults import STORE_CHANNEL
 from tillstone.operators import sales_calendar
+from tillstone.operators.checks import castable
 from tillstone.operators.lines import Statuses
 from tillstone.sources.tables import read_table
 
 
-def date_dimension(spark: SparkSession, location: str) -> DataFrame:
+def _orders(spark: SparkSession, location: str, strict: bool) -> DataFrame:
+    return castable(read_table(spark, location, "orders"), ["placed_at", "total"], strict)
+
+
+def date_dimension(spark: SparkSession, location: str, *, strict: bool = False) -> DataFrame:
     """Build the calendar from the first order to the last, with weekday numbers and names."""
-    return sales_calendar.calendar(read_table(spark, location, "orders"))
+    return sales_calendar.calendar(castable(read_table(spark, location, "orders"), ["placed_at"], strict))
 
 
 def daily_sales(
-    spark: SparkSession, location: str, *, channel: str = STORE_CHANNEL, statuses: Statuses = None
+    spark: SparkSession, location: str, *, channel: str = STORE_CHANNEL, statuses: Statuses = None, strict: bool = False
 ) -> DataFrame:
     """Give a channel's orders and sales for each day on which it traded."""
-    return sales_calendar.daily_sales(read_table(spark, location, "orders"), channel, statuses)
+    return sales_calendar.daily_sales(_orders(spark, location, strict), channel, statuses)
 
 
 def daily_sales_filled(
-    spark: SparkSession, location: str, *, channel: str = STORE_CHANNEL, statuses: Statuses = None
+    spark: SparkSession, location: str, *, channel: str = STORE_CHANNEL, statuses: Statuses = None, strict: bool = False
 ) -> DataFrame:
     """Give a channel's orders and sales for every day of the calendar, with 0 where it had none."""
-    return sales_calendar.filled_daily_sales(read_table(spark, location, "orders"), channel, statuses)
+    return sales_calendar.filled_daily_sales(_orders(spark, location, strict), channel, statuses)
 
 
 def weekday_store_sales(
-    spark: SparkSession, location: str, *, channel: str = STORE_CHANNEL, statuses: Statuses = None
+    spark: SparkSession, location: str, *, channel: str = STORE_CHANNEL, statuses: Statuses = None, strict: bool = False
 ) -> DataFrame:
     """Rank weekdays from the weakest by mean daily sales. Closed days count as 0 and pull the mean down."""
-    return sales_calendar.weekday_averages(daily_sales_filled(spark, location, channel=channel, statuses=statuses))
+    days = daily_sales_filled(spark, location, channel=channel, statuses=statuses, strict=strict)
+    return sales_calendar.weekday_averages(days)
 
 
 def weekday_sales_by_store(
-    spark: SparkSession, location: str, *, channel: str = STORE_CHANNEL, statuses: Statuses = None
+    spark: SparkSession, location: str, *, channel: str = STORE_CHANNEL, statuses: Statuses = None, strict: bool = False
 ) -> DataFrame:
     """Give each store's mean daily sales per weekday, and mark its weakest."""
-    return sales_calendar.weekday_averages_by_store(read_table(spark, location, "orders"), channel, statuses)
+    return sales_calendar.weekday_averages_by_store(_orders(spark, location, strict), channel, statuses)

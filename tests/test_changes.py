@@ -12,6 +12,7 @@ from tillstone.operators.matrix import interactions
 from tillstone.operators.sales_calendar import daily_sales
 from tillstone.operators.versions import status_periods
 from tillstone.plans.changes import jobs
+from tillstone.plans.recommendation.jobs import interactions_dataset
 from tillstone.sources.store import Store
 from tillstone.sources.tables import read_sales
 
@@ -50,6 +51,36 @@ def test_refreshed_interactions_equal_a_rebuild(spark, untidy_shop, later_update
     assert_rows(Store(spark, str(tmp_path)).read("interactions"), rows_of(rebuilt))
 
 
+@pytest.fixture(scope="module")
+def earlier_export(tmp_path_factory) -> str:
+    """Fewer orders and lines, other totals and other product names."""
+    tables = untidy_tables()
+    tables["shop_orders"] = [{**order, "total": "1.00"} for order in tables["shop_orders"][::2]]
+    tables["order_items"] = tables["order_items"][::3]
+    tables["products"] = [{**product, "name": "Earlier"} for product in tables["products"]]
+    return write_tables(tmp_path_factory.mktemp("earlier"), tables)
+
+
+def test_a_rerun_on_a_newer_export_equals_a_fresh_run(spark, untidy_shop, earlier_export, current_orders, tmp_path):
+    output = str(tmp_path)
+    for location in (earlier_export, untidy_shop):
+        for job in (jobs.orders_upsert, jobs.daily_sales_restatement, jobs.interactions_refresh):
+            job(spark, location, output=output)
+    sales = replace(read_sales(spark, untidy_shop), orders=current_orders)
+    rebuilt = rows_of(interactions(purchases(sales), sales.products))
+    assert_rows(Store(spark, output).read("orders"), rows_of(current_orders))
+    assert_rows(Store(spark, output).read("daily_sales"), rows_of(daily_sales(current_orders)))
+    assert_rows(Store(spark, output).read("interactions"), rebuilt)
+
+    interactions_dataset(spark, untidy_shop, output=output)
+    changed_pairs = jobs.interactions_refresh(spark, untidy_shop, output=output)
+    assert_matches_sql(changed_pairs, jobs.interactions_refresh, untidy_shop)
+    assert_rows(Store(spark, output).read("interactions"), rebuilt)
+
+    jobs.daily_sales_restatement(spark, untidy_shop, output=output, channel="web")
+    assert_rows(Store(spark, output).read("daily_sales"), rows_of(daily_sales(current_orders, "web")))
+
+
 def test_the_history_of_busy_orders_is_joined_up_across_days(spark, tmp_path):
     rng = random.Random(0)
     updates = [

@@ -68,7 +68,7 @@ def finished(spark, tmp_path_factory):
 def test_an_interrupted_stream_ends_with_the_batch_result(finished, untidy_shop, job):
     result, store = finished[job].result()
     assert_matches_sql(result, job, untidy_shop)
-    assert list(store.marks.values()) == [2]
+    assert [number for mark, number in store.marks.items() if mark.endswith("_batch")] == [2]
 
 
 def test_a_streamed_load_records_why_files_were_set_aside(finished):
@@ -83,6 +83,15 @@ def test_real_deliveries_are_loaded_as_they_arrive(spark, tmp_path):
     assert rows_of(loaded, "folder", "id") == [("day 1", "1"), ("day 2", "2")]
 
 
+def test_an_empty_file_of_any_table_is_recorded_and_is_loaded_once_it_is_filled(spark, tmp_path):
+    def catch_up(files: dict[str, str]):
+        return jobs.stream_raw_load(spark, write_files(tmp_path / "in", files), output=str(tmp_path), table="brands")
+
+    catch_up({"1/brands.csv": "id\n1\n", "2/brands.csv": ""})
+    assert rows_of(rejected_files(Store(spark, str(tmp_path))), "folder", "reject_reason") == [("2", "empty_file")]
+    assert rows_of(catch_up({"2/brands.csv": "id\n2\n"})) == [("1", "1"), ("2", "2")]
+
+
 def test_a_polling_stream_takes_files_until_it_is_stopped(spark, tmp_path):
     arrivals, output = tmp_path / "shop_orders.parquet", str(tmp_path / "output")
     arrivals.mkdir()

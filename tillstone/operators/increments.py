@@ -1,7 +1,8 @@
 """Combine a large stored table with a small batch.
 
-The stored table is only filtered by the batch's keys. As long as Spark finds the batch small enough to
-broadcast, the stored table is scanned but never shuffled.
+The stored table is only filtered by the batch's keys. The ranges that these fall in are pushed into the scan, so
+Parquet skips the row groups and pages outside them. As long as Spark finds the batch small enough to broadcast,
+the stored table is never shuffled.
 """
 
 from collections.abc import Sequence
@@ -12,10 +13,26 @@ from pyspark.sql import functions as F
 from tillstone.operators.joins import hot_key_join
 from tillstone.sources.scratch import materialize
 
+# Ids are gathered in ranges of 2**20. Keys that are scattered over more ranges than this leave little to skip.
+_RANGE_BITS = 20
+_MAX_RANGES = 64
+
+
+def _near_keys(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The stored rows, less some or all of those whose id in the column is not in the batch."""
+    if {dict(side.dtypes)[column] for side in (stored, batch)} != {"bigint"}:
+        return stored
+    per_range = batch.dropna(subset=column).groupBy(F.shiftright(column, _RANGE_BITS))
+    ranges = per_range.agg(F.min(column), F.max(column)).take(_MAX_RANGES + 1)
+    if len(ranges) > _MAX_RANGES:
+        return stored
+    conditions = (f"{column} >= {low}L AND {column} <= {high}L" for _, low, high in ranges)
+    return stored.where(" OR ".join(conditions) or "false")
+
 
 def matching(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows whose key occurs in the batch."""
-    return hot_key_join(stored, batch.select(*key).distinct(), key, "left_semi")
+    return hot_key_join(_near_keys(stored, batch, key[0]), batch.select(*key).distinct(), key, "left_semi")
 
 
 def unseen(batch: DataFrame, stored: DataFrame | None, key: Sequence[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstone.functions.parsing import as_time
+from tillstone.operators.increments import matching
 from tillstone.operators.joins import hot_key_join, union_all
 from tillstone.operators.ranking import first_per_group
 from tillstone.sources.scratch import materialize
@@ -26,6 +27,11 @@ def as_first_versions(orders: DataFrame) -> DataFrame:
     return orders.withColumn("update_id", F.lit(None).cast("bigint"))
 
 
+def all_versions(orders: DataFrame, updates: DataFrame) -> DataFrame:
+    """The exported orders and their updates in one frame."""
+    return as_first_versions(orders).unionByName(updates, allowMissingColumns=True)
+
+
 def _age(prefix: str = "") -> Column:
     """A value that is greater for a newer version. Nulls in a struct compare as least."""
     return F.struct(as_time(f"{prefix}updated_at").alias("time"), F.col(f"{prefix}update_id"))
@@ -34,15 +40,16 @@ def _age(prefix: str = "") -> Column:
 def order_changes(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """One row per order that the updates really change, with its version ``before`` and ``after``.
 
-    Both have the stored table's columns, and ``before`` is null for a new order. The stored table is only
-    filtered by the updated ids, so it is not shuffled as long as Spark finds those few enough to broadcast.
+    Both have the stored table's columns, and ``before`` is null for a new order. The updates may include a newer
+    export ``as_first_versions``, whose rows also replace the different rows of the earlier export.
     """
-    newest = first_per_group(updates, ["id"], [_age().desc()])
-    touched = stored.join(updates.select("id").distinct(), "id", "left_semi")
+    newest = first_per_group(updates.select(stored.columns), ["id"], [_age().desc()])
     version = F.struct(*stored.columns)
-    after, before = newest.select("id", version.alias("after")), touched.select("id", version.alias("before"))
-    paired = after.join(before, "id", "left")
-    return paired.where(F.isnull("before") | (_age("after.") > _age("before."))).select("before", "after")
+    after = newest.select("id", version.alias("after"))
+    paired = after.join(matching(stored, updates, ["id"]).select("id", version.alias("before")), "id", "left")
+    is_exported_anew = F.isnull("before.update_id") & F.isnull("after.update_id") & (F.col("before") != F.col("after"))
+    is_change = F.isnull("before") | (_age("after.") > _age("before.")) | is_exported_anew
+    return paired.where(is_change).select("before", "after")
 
 
 def replaced_versions(changes: DataFrame) -> DataFrame:
@@ -99,8 +106,7 @@ def _runs_day_by_day(versions: DataFrame) -> DataFrame:
 
 def status_periods(orders: DataFrame, updates: DataFrame, busy_above: int = BUSY_ORDER_UPDATES) -> DataFrame:
     """The consecutive periods in which each order had one status, from all its usable versions."""
-    versions = as_first_versions(orders).unionByName(updates, allowMissingColumns=True)
-    timed = versions.select(
+    timed = all_versions(orders, updates).select(
         F.col("id").alias("order_id"), "status", "update_id", as_time("updated_at").alias("valid_from")
     ).dropna(subset=["status", "valid_from"])
     busy = materialize(updates.groupBy(F.col("id").alias("order_id")).count().where(F.col("count") > busy_above))

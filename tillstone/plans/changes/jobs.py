@@ -1,5 +1,6 @@
-"""Jobs that apply ``order_updates``. The first run on an output stores the exported orders as its start.
+"""Jobs that apply ``order_updates``, after which the stored table equals a full rebuild.
 
+The first run on an output stores the exported orders as its start. Later runs also take in what is new in the export.
 An order's current version is the one changed last; see ``tillstone.operators.versions``.
 """
 
@@ -12,20 +13,28 @@ from tillstone.defaults import STORE_CHANNEL, VALID_STATUSES
 from tillstone.functions.amounts import or_zero
 from tillstone.operators import increments, versions
 from tillstone.operators.lines import Statuses, purchases, with_status
-from tillstone.operators.products import product_names
+from tillstone.operators.matrix import interactions
 from tillstone.operators.sales_calendar import daily_sales
-from tillstone.operators.versions import VERSION_COLUMNS, as_first_versions, new_versions, replaced_versions
+from tillstone.operators.versions import (
+    VERSION_COLUMNS,
+    all_versions,
+    as_first_versions,
+    new_versions,
+    replaced_versions,
+)
 from tillstone.plans.changes.merging import merge_updates
-from tillstone.plans.recommendation.saved import INTERACTIONS, PAIR, rebuilt, saved_purchases
+from tillstone.plans.recommendation.saved import INTERACTIONS, PAIR, built_from, rebuilt
 from tillstone.sources.scratch import materialize
 from tillstone.sources.store import REMOVED, Replace, Store, Upsert
-from tillstone.sources.tables import Sales, read_sales_and, read_tables
+from tillstone.sources.tables import read_sales_and, read_tables
 
 
 def orders_upsert(spark: SparkSession, location: str, *, output: str | None = None) -> DataFrame:
     """Merge the updates into the stored ``orders`` table, and return it with one current version per order."""
     store, (orders, updates) = Store(spark, output), read_tables(spark, location, "orders", "order_updates")
-    if "orders" not in store:
+    if "orders" in store:
+        updates = all_versions(orders, updates)
+    else:
         store.commit({"orders": Replace(as_first_versions(orders))})
     merge_updates(store, "orders", updates)
     return store.read("orders")
@@ -44,10 +53,14 @@ def daily_sales_restatement(
     A changed order is taken out of its old day and added to its new one. No other day is recomputed.
     """
     store, (orders, updates) = Store(spark, output), read_tables(spark, location, "orders", "order_updates")
-    day = ["sale_date"]
-    if "daily_sales_orders" not in store:
+    day, marks = ["sale_date"], {"daily_sales_channel": channel}
+    if "daily_sales_orders" in store:
+        updates = all_versions(orders, updates)
+    else:
         counted = as_first_versions(orders).select(*VERSION_COLUMNS, "channel", "placed_at", "total")
-        store.commit({"daily_sales_orders": Replace(counted), "daily_sales": Replace(daily_sales(orders, channel))})
+        store.commit({"daily_sales_orders": Replace(counted)})
+    if not store.has_marks(marks):
+        store.commit({"daily_sales": Replace(daily_sales(store.read("daily_sales_orders"), channel))}, marks)
     before = store.read("daily_sales")
 
     def corrected_days(changes: DataFrame) -> dict[str, Upsert]:
@@ -67,32 +80,38 @@ def daily_sales_restatement(
     return compared.where("difference != 0")
 
 
-def _changed_pairs(sales: Sales, saved: DataFrame, changes: DataFrame, statuses: Statuses) -> DataFrame:
-    """The pairs that order changes add to or remove from the ``saved`` ones, marked by ``REMOVED``.
-
-    Purchases are rebuilt for the customers of changed valid orders only, from all their orders, because
-    another order may still back a pair.
-    """
-    changed = with_status(replaced_versions(changes).union(new_versions(changes)), statuses)
-    current = sales.orders.join(new_versions(changes), "id", "left_anti").unionByName(new_versions(changes))
-    fresh = purchases(replace(sales, orders=increments.matching(current, changed, ["customer_id"])), statuses)
-    stale = increments.matching(saved, changed, ["customer_id"])
-    both = fresh.withColumn(REMOVED, F.lit(False)).unionByName(stale.withColumn(REMOVED, F.lit(True)))
-    sides = both.groupBy(PAIR).agg(F.max(REMOVED).alias(REMOVED), F.count("*").alias("sides"))
-    return sides.where("sides = 1").drop("sides")
+def _differences(saved: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The rows to upsert so that saved interactions equal fresh ones. A pair that ``is_new`` was not saved."""
+    both = fresh.join(saved.select(*PAIR, F.struct("product_name").alias("saved")), PAIR, "full")
+    marked = both.withColumns({REMOVED: F.isnull("purchased"), "is_new": F.isnull("saved")})
+    return marked.where(f"{REMOVED} OR is_new OR product_name IS DISTINCT FROM saved.product_name").drop("saved")
 
 
 def interactions_refresh(
     spark: SparkSession, location: str, *, output: str | None = None, statuses: Statuses = VALID_STATUSES
 ) -> DataFrame:
-    """Bring the saved ``interactions`` up to date with the updates, and list the pairs added or removed."""
+    """Bring the saved ``interactions`` up to date with orders and lines, and list the pairs added or removed.
+
+    Only differences are written. Where the saved set was just built, only the customers of changed orders are
+    compared; otherwise all are, because lines, products or the saved set may have changed since.
+    """
     store, (sales, updates) = Store(spark, output), read_sales_and(spark, location, "order_updates")
-    if "interactions_orders" not in store:
+    is_first_run = "interactions_orders" not in store
+    if is_first_run:
         counted = as_first_versions(sales.orders).select(*VERSION_COLUMNS, "customer_id", "status")
-        store.commit({"interactions_orders": Replace(counted), INTERACTIONS: rebuilt(sales, statuses)})
-    stored = replace(sales, orders=store.read("interactions_orders"))
-    changes = materialize(versions.order_changes(stored.orders, updates))
-    pairs = materialize(_changed_pairs(stored, saved_purchases(store), changes, statuses))
-    rows = pairs.join(product_names(sales.products), "product_id", "left").withColumn("purchased", F.lit(1))
-    store.commit({"interactions_orders": Upsert(new_versions(changes), ["id"]), INTERACTIONS: Upsert(rows, PAIR)})
-    return pairs.select(*PAIR, F.when(F.col(REMOVED), "removed").otherwise("added").alias("change"))
+        start = {"interactions_orders": Replace(counted), INTERACTIONS: rebuilt(sales, statuses)}
+        store.commit(start, built_from(statuses))
+    else:
+        updates = all_versions(sales.orders, updates)
+    stored, saved = store.read("interactions_orders"), store.read(INTERACTIONS)
+    changes = materialize(versions.order_changes(stored, updates))
+    current = stored.join(new_versions(changes), "id", "left_anti").unionByName(new_versions(changes))
+    if is_first_run:
+        changed = with_status(replaced_versions(changes).union(new_versions(changes)), statuses)
+        current, saved = (increments.matching(rows, changed, ["customer_id"]) for rows in (current, saved))
+    fresh = interactions(purchases(replace(sales, orders=current), statuses), sales.products)
+    rows = materialize(_differences(saved, fresh))
+    upserts = {"interactions_orders": Upsert(new_versions(changes), ["id"]), INTERACTIONS: Upsert(rows, PAIR)}
+    store.commit(upserts, built_from(statuses))
+    change = F.when(F.col(REMOVED), "removed").when(F.col("is_new"), "added")
+    return rows.select(*PAIR, change.alias("change")).dropna(subset="change")

@@ -15,12 +15,14 @@ from tillstone.defaults import LIST_LENGTH, VALID_STATUSES
 from tillstone.functions.amounts import sum_or_zero
 from tillstone.functions.parsing import as_day, as_money, as_time
 from tillstone.functions.text import channel_label
+from tillstone.operators import loading
 from tillstone.operators.customers import mean_ticket
 from tillstone.operators.lines import Statuses
-from tillstone.operators.loading import load_new_files
 from tillstone.operators.reconciliation import SETTLEMENT_HOURS
+from tillstone.operators.records import files_of
 from tillstone.operators.versions import as_first_versions
 from tillstone.plans.recommendation.saved import INTERACTIONS
+from tillstone.sources.deliveries import FILE, csv_files, landing_table, list_files
 from tillstone.sources.layouts import EXPECTED_COLUMNS
 from tillstone.sources.store import Replace, Store, Upsert
 from tillstone.sources.tables import Sales, read_table, read_tables
@@ -50,14 +52,26 @@ def stream_raw_load(
 ) -> DataFrame:
     """Load one table's conforming files as deliveries arrive, each exactly once.
 
-    Other files are set aside in the store's ledger, with their reason.
+    Other files are set aside in the store's ledger, with their reason. A table that is not one of the shop's own
+    takes its columns from its first sound header.
     """
     feed, store = Feed(spark, location, poll_seconds, batch_bytes), Store(spark, output)
 
-    def load(files: DataFrame, marks: Marks) -> None:
-        load_new_files(store, files, {table: EXPECTED_COLUMNS[table]}, keep_folder=True, marks=marks)
+    def listed() -> DataFrame:
+        return files_of(csv_files(list_files(spark, location)), [table])
+
+    layouts = {table: EXPECTED_COLUMNS.get(table) or loading.expected_layouts(listed(), [table], store)[table]}
+    in_real_folders = not landing_table(spark, location)
 
-    return feed.run(feed.read_deliveries(table), store, table, load)
+    def load(files: DataFrame, marks: Marks) -> None:
+        if in_real_folders:
+            files = files.unionByName(loading.overlooked_files(store, listed())).dropDuplicates(FILE)
+        loading.load_new_files(store, files, layouts, keep_folder=True, marks=marks)
+
+    feed.run(feed.read_deliveries(table), store, loading.stored_name(table), load)
+    if in_real_folders and not (overlooked := loading.overlooked_files(store, listed())).isEmpty():
+        loading.load_new_files(store, overlooked, layouts, keep_folder=True)
+    return store.read(loading.stored_name(table))
 
 
 def stream_daily_sales(

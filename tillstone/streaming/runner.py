@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillstone.errors import MissingInputError
-from tillstone.sources.deliveries import csv_files
+from tillstone.sources.deliveries import csv_files, landing_table
 from tillstone.sources.layouts import declared_schema
 from tillstone.sources.literals import literal_frame
 from tillstone.sources.scratch import scratch_scope
@@ -50,7 +50,7 @@ class Feed:
 
     def read_deliveries(self, table: str) -> DataFrame:
         """A table's CSV files as they arrive, in a ``landing_files`` table or else in one folder per delivery."""
-        if find_table(self.spark, self.location, "landing_files", formats=["parquet"]):
+        if landing_table(self.spark, self.location):
             return csv_files(self.read("landing_files").where(F.col("file_name") == f"{table}.csv"))
         # Only the names are streamed. The text is read later, piece by piece.
         reader = self._reader().format("binaryFile").schema(_BINARY_FILE_SCHEMA)

@@ -18,7 +18,7 @@ from tillstone.operators.matrix import interactions
 from tillstone.operators.similarity import nearest_products
 from tillstone.operators.versions import new_versions, replaced_versions
 from tillstone.plans.changes.merging import merge_updates
-from tillstone.plans.recommendation.saved import INTERACTIONS, PAIR
+from tillstone.plans.recommendation.saved import INTERACTIONS, PAIR, built_from
 from tillstone.sources.scratch import materialize
 from tillstone.sources.store import REMOVED, Append, Store, Upsert
 from tillstone.sources.tables import Sales
@@ -58,7 +58,7 @@ def count_new_lines(store: Store, sales: Sales, statuses: Statuses, items: DataF
 def add_new_interactions(store: Store, sales: Sales, statuses: Statuses, items: DataFrame, marks: Marks) -> None:
     """Append the customer and product pairs that are not saved yet."""
     new = increments.unseen(purchases(replace(sales, items=items), statuses), store.get(INTERACTIONS), PAIR)
-    store.commit({INTERACTIONS: Append(interactions(new, sales.products))}, marks)
+    store.commit({INTERACTIONS: Append(interactions(new, sales.products))}, {**marks, **built_from(statuses)})
 
 
 def settle_touched_orders(store: Store, hours: int, events: DataFrame, marks: Marks) -> None:

@@ -11,7 +11,7 @@ import pytest
 
 from tests.support import assert_rows, rows_of, small
 from tillstone.errors import MissingColumnsError, ProductLookupError
-from tillstone.operators import baskets, groups, matrix, similarity
+from tillstone.operators import baskets, groups, mask_search, matrix, similarity
 from tillstone.operators.recommendations import with_names
 from tillstone.operators.strong_pairs import strong_pairs
 
@@ -46,6 +46,8 @@ def nearest(products, count: int, fill: bool) -> list[tuple]:
 
 @pytest.fixture(params=["giants", "slices only"])
 def purchases(spark, request, monkeypatch):
+    monkeypatch.setattr(groups, "MASK_BITS", 11)
+    monkeypatch.setattr(mask_search, "BLOCK_ROWS", 100)
     monkeypatch.setattr(groups, "SLICE_SIZE", 7)
     monkeypatch.setattr(groups, "GIANT_SIZE", 10 if request.param == "giants" else 1000)
     monkeypatch.setattr(groups, "LISTS_PER_TASK", 12)
@@ -126,10 +128,22 @@ def test_products_with_the_same_buyers_have_similarity_one_whatever_the_type_of_
 def test_a_ranking_from_stored_scores_leaves_out_its_target(spark):
     scores = small(spark, product_id=[5, 4, 5, 4], other_product_id=[5, 5, 6, 7], similarity=[1.0, 0.3, 0.9, 0.5])
     names = small(spark, id=[4, 6], name=["Oar", "Pump"])
-    ranking = with_names(similarity.ranked_from_scores(scores, 5, 9), names, "product_id", "product_name")
-    assert_rows(ranking, [(1, 6, "Pump", 0.9), (2, 4, "Oar", 0.3), (3, 7, None, 0.0)])
-    with pytest.raises(ProductLookupError):
-        similarity.ranked_from_scores(scores, 8, 9)
+    products = small(spark, product_id=[4, 5, 6, 7])
+    ranking = similarity.ranked_from_scores(scores, products, small(spark, product_id=[5]), 9)
+    named = with_names(ranking.drop("product_id"), names, "other_product_id", "product_name")
+    assert_rows(named, [(1, 6, "Pump", 0.9), (2, 4, "Oar", 0.3), (3, 7, None, 0.0)])
+
+
+def test_lists_stay_exact_with_as_many_giants_as_a_mask_holds_and_more(spark, monkeypatch):
+    monkeypatch.setattr(groups, "GIANT_SIZE", 10)
+    bought = np.random.default_rng(0).random((70, 900)) < 0.03
+    customers, products = np.nonzero(bought)
+    shared = bought.T.astype(int) @ bought
+    scores = shared**2 / np.maximum(shared.diagonal(), 1) * (1 - np.eye(900))
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :3].tolist()
+    expected = [(a, rank, b) for a in range(900) for rank, b in enumerate(best[a], 1) if scores[a, b]]
+    lists = similarity.nearest_products(small(spark, customer_id=customers, product_id=products), 3)
+    assert_rows(lists.select("product_id", "rank", "other_product_id"), expected)
 
 
 def test_the_matrix_is_binary_with_zeros_where_nothing_was_bought(spark):

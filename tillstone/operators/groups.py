@@ -4,7 +4,7 @@ A group of n products holds about n²/2 pairs, so pairs never become rows. This
 (Gustavson, 1978): each product receives the lists of its groups, and the task that adds them up passes on only
 the partners that can matter. No group is capped or sampled. Instead:
 
-* ``Giants`` takes the few largest groups out and records them as bits on each product. Two products' share of
+* ``Giants`` takes the largest groups out and records them as bits on each product. Two products' share of
   those groups is then one AND and one bit count.
 * ``with_partners`` cuts every other large group into slices of bounded size.
 * ``shared_groups`` splits the lists of a best seller over several tasks.
@@ -22,8 +22,11 @@ from tillstone.operators.partner_counts import Wanted, count_partners
 # Products per slice of a large group.
 SLICE_SIZE = 256
 
-# A giant has more products than this. Work on masks grows as 4 to the power of the number of giants.
+# A giant has more products than this, and owns one of the bits of a signed 64-bit mask.
 GIANT_SIZE = 1024
+MASK_BITS = 63
+
+# The giants for callers whose work grows with the number of different masks.
 MAX_GIANTS = 10
 
 # A product that is in more groups than this has their lists added up by several tasks.
@@ -32,22 +35,23 @@ LISTS_PER_TASK = 4096
 
 @dataclass(frozen=True)
 class Giants:
-    """The ids of the largest groups, at most ``MAX_GIANTS`` of them, each of which owns one bit."""
+    """The ``ids`` of the largest groups, each of which owns one bit, and the number of their ``rows``."""
 
     group: str
     ids: tuple = ()
+    rows: int = 0
 
     @classmethod
     def find(cls, members: DataFrame, group: str, limit: int = MAX_GIANTS) -> "Giants":
         """The up to ``limit`` largest groups among those with more than ``GIANT_SIZE`` rows."""
         large = members.groupBy(group).count().where(F.col("count") > GIANT_SIZE)
-        largest = large.orderBy(F.desc("count"), group).take(min(limit, MAX_GIANTS))
-        return cls(group, tuple(row[group] for row in largest))
+        largest = large.orderBy(F.desc("count"), group).take(min(limit, MASK_BITS))
+        return cls(group, tuple(row[group] for row in largest), sum(row["count"] for row in largest))
 
     def summarize_products(self, members: DataFrame, size: str) -> DataFrame:
         """Each ``product_id`` with its number of groups as ``size``, and the mask of its ``giants``."""
         bits = (F.when(F.col(self.group) == giant, 1 << position) for position, giant in enumerate(self.ids))
-        mask = F.bit_or(F.coalesce(*bits, F.lit(0))).cast("smallint")
+        mask = F.bit_or(F.coalesce(*bits, F.lit(0))).cast("smallint" if len(self.ids) < 16 else "bigint")
         return members.groupBy("product_id").agg(F.count("*").alias(size), mask.alias("giants"))
 
     def removed_from(self, members: DataFrame) -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType
 
 from tillstone.errors import ProductLookupError
-from tillstone.functions.amounts import or_zero, whole_quotient
-from tillstone.operators.groups import Giants, as_other, both_directions, giants_in_common, shared_groups, with_partners
+from tillstone.functions.amounts import whole_quotient
+from tillstone.operators.groups import MASK_BITS, Giants, as_other, both_directions, shared_groups, with_partners
 from tillstone.operators.joins import hot_key_join, union_all
+from tillstone.operators.mask_search import best_for_masks
 from tillstone.operators.partner_counts import Wanted
 from tillstone.operators.ranking import top_per_group, top_rows
 from tillstone.sources.scratch import materialize
@@ -27,6 +28,12 @@ def cosine() -> Column:
     return (F.col("shared_buyers") / lengths).alias("similarity")
 
 
+def comparable_cosine() -> Column:
+    """``cosine`` in a form that gives mathematically equal values the same last digits, to be stored and sorted."""
+    square = F.col("shared_buyers").cast("double") * F.col("shared_buyers")
+    return F.sqrt(square / (F.col("buyers").cast("double") * F.col("other_buyers"))).alias("similarity")
+
+
 def most_similar_first() -> list[Column]:
     """The order of one product's partners: by similarity, and by id where that is mathematically equal.
 
@@ -53,13 +60,13 @@ def lower_id_first() -> list[Column]:
     return [F.least(*ids).alias("product_id"), F.greatest(*ids).alias("other_product_id")]
 
 
-def product_similarity(purchases: DataFrame) -> DataFrame:
+def product_similarity(purchases: DataFrame, score: Column | None = None) -> DataFrame:
     """Every pair with a shared buyer, lower id first, including each product with itself."""
     products = Giants("customer_id").summarize_products(purchases, "buyers")
     members = hot_key_join(purchases.select("customer_id", "product_id"), products, "product_id")
     pairs = shared_buyers(with_partners(members, _CUSTOMER, ["buyers"], purchases), once=True)
     itself = products.selectExpr("product_id", "product_id", "buyers", "1D")
-    return pairs.select(*lower_id_first(), "shared_buyers", cosine()).union(itself)
+    return pairs.select(*lower_id_first(), "shared_buyers", cosine() if score is None else score).union(itself)
 
 
 def weighted_similarity(cells: DataFrame, weight: str) -> DataFrame:
@@ -101,15 +108,22 @@ def similar_to(purchases: DataFrame, product_id, count: int) -> DataFrame:
     return best.select("rank", F.col("other_product_id").alias("product_id"), cosine())
 
 
-def ranked_from_scores(scores: DataFrame, product_id, count: int) -> DataFrame:
-    """Like ``similar_to``, from a stored table of pairs in either direction with any kind of ``similarity``."""
-    pairs = both_directions(scores.select("product_id", "other_product_id", "similarity"))
-    is_own = F.col("other_product_id") == product_id
-    if pairs.where(is_own).isEmpty():
-        raise ProductLookupError(f"Product {product_id} has no similarity scores")
-    others = pairs.where(F.col("product_id") != product_id).groupBy("product_id")
-    scored = others.agg(or_zero(F.max(F.when(is_own, F.col("similarity")))).alias("similarity"))
-    return top_rows(scored, [F.round("similarity", 12).desc(), "product_id"], count)
+def ranked_from_scores(scores: DataFrame, products: DataFrame, targets: DataFrame, count: int) -> DataFrame:
+    """For each ``product_id`` of ``targets``, the ``count`` others with the highest stored ``similarity``.
+
+    ``scores`` holds pairs in either direction. Any of the ``products`` that it does not pair with a target scores 0
+    and can fill the list. Equal scores go to the lower id.
+    """
+    targets = targets.select("product_id").distinct()
+    different = "product_id != other_product_id"
+    pairs = both_directions(scores.where(different).select("product_id", "other_product_id", "similarity"))
+    fillers = _lowest_ids(targets, products.select("product_id"), count).withColumn("similarity", F.lit(0.0))
+    order = [F.desc("similarity"), "other_product_id"]
+    stored = top_per_group(hot_key_join(pairs, targets, "product_id", "left_semi"), ["product_id"], order, count)
+    candidates = stored.drop("rank").unionByName(fillers.where(different))
+    merged = candidates.repartition("product_id").groupBy("product_id", "other_product_id")
+    ranked = top_per_group(merged.agg(F.max("similarity").alias("similarity")), ["product_id"], order, count)
+    return ranked.select("product_id", "rank", "other_product_id", "similarity")
 
 
 def nearest_products(
@@ -117,25 +131,30 @@ def nearest_products(
 ) -> DataFrame:
     """Each product's ``count`` most similar other products, ranked from 1.
 
-    ``targets`` limits the lists to its ``product_id`` values. With ``fill``, products that share no buyer
-    complete a short list at similarity 0.
+    ``targets`` limits the lists to its ``product_id`` values, and the pairing to their buyers. With ``fill``,
+    products that share no buyer complete a short list at similarity 0.
 
     Giant customers are not paired at all. A product's best partners are either bought with it by some other
     customer, or among the few that ``_partners_through_giants`` finds for its set of giants.
     """
-    giants = Giants.find(purchases, "customer_id")
+    giants = Giants.find(purchases, "customer_id", MASK_BITS)
     products = giants.summarize_products(purchases, "buyers")
     if targets is not None:
         wanted = targets.selectExpr("product_id", "true AS is_target").distinct()
         products = products.join(wanted, "product_id", "left")
     products = materialize(products)
     ordinary = giants.removed_from(purchases.select("customer_id", "product_id"))
+    if targets is not None:
+        their_buyers = hot_key_join(ordinary, products.where("is_target"), "product_id", "left_semi").select(_CUSTOMER)
+        ordinary = materialize(hot_key_join(ordinary, their_buyers.distinct(), _CUSTOMER, "left_semi"))
     rows = with_partners(hot_key_join(ordinary, products, "product_id"), _CUSTOMER, ["buyers"], ordinary)
     listed, rows = (frame if targets is None else frame.where("is_target") for frame in (products, rows))
     best = top_per_group(shared_buyers(rows, best=count), ["product_id"], most_similar_first(), count)
 
     extras = [_partners_through_giants(listed, products, giants, count)] if giants.ids else []
-    extras += [_lowest_ids(listed, products, count)] if fill else []
+    if fill:
+        sized = (frame.select("product_id", "buyers") for frame in (listed, products))
+        extras.append(_lowest_ids(*sized, count).withColumn("shared_buyers", F.lit(0)))
     if extras:
         candidates = union_all(frame.select(*PRODUCT_PAIR, "shared_buyers") for frame in [best, *extras])
         merged = (
@@ -156,19 +175,14 @@ def _partners_through_giants(listed: DataFrame, products: DataFrame, giants: Gia
     """
     reached = products.where("giants != 0")
     leaders = top_per_group(reached, ["giants"], ["buyers", "product_id"], count + 1).drop("rank")
-    all_masks = F.sequence(F.lit(1), F.lit(2 ** len(giants.ids) - 1))
-    offers = (
-        as_other(leaders)
-        .withColumn("giants", F.explode(all_masks))
-        .withColumn("shared_buyers", giants_in_common("giants", "other_giants"))
-        .where("shared_buyers > 0")
-    )
+    masks = listed.where("giants != 0").select("giants").distinct()
+    max_masks = min(2 ** len(giants.ids), giants.rows)
+    offers = best_for_masks(masks, as_other(leaders), count + 1, max_masks, min(max_masks * (count + 1), giants.rows))
     return hot_key_join(listed, top_per_group(offers, ["giants"], most_similar_first(), count + 1), "giants")
 
 
 def _lowest_ids(listed: DataFrame, products: DataFrame, count: int) -> DataFrame:
     """Offer every listed product the lowest ids, which is the order among partners that score 0."""
-    lowest = as_other(products.select("product_id", "buyers").orderBy("product_id").limit(count + 1))
+    lowest = as_other(products.orderBy("product_id").limit(count + 1))
     fillers = lowest.select(F.collect_list(F.struct(*lowest.columns))).scalar()
-    offered = listed.withColumn("fillers", fillers)
-    return offered.select("product_id", "buyers", F.inline("fillers"), F.lit(0).alias("shared_buyers"))
+    return listed.withColumn("fillers", fillers).select(*listed.columns, F.inline("fillers"))

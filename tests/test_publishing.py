@@ -8,11 +8,13 @@ import pytest
 from tests.support import assert_matches_sql, assert_rows, query, rows_of, write_files, write_tables
 from tests.untidy import as_csv, untidy_tables
 from tillstone.crosscheck import duckdb_sql
-from tillstone.errors import ProductLookupError
+from tillstone.errors import MissingColumnsError, ProductLookupError, RepeatedKeyError
+from tillstone.plans.commands import recommend_from_store, store_similarities
 from tillstone.plans.demand.jobs import monthly_demand, product_demand_forecast
 from tillstone.plans.recommendation.jobs import interactions_dataset, similar_products
 from tillstone.plans.reporting.jobs import dashboard_refresh
 from tillstone.plans.staging import jobs as staging
+from tillstone.sources.csv_tables import read_csv_table
 from tillstone.sources.filesystem import Location
 from tillstone.sources.layouts import SALES_TABLES
 from tillstone.sources.store import Store
@@ -45,6 +47,43 @@ def test_saved_interactions_are_reused_until_they_are_rebuilt(spark, untidy_shop
         dashboard_refresh(spark, untidy_shop, interactions=saved)
 
 
+def test_interactions_saved_for_other_statuses_are_not_reused(spark, untidy_shop, tmp_path):
+    interactions_dataset(spark, untidy_shop, output=str(tmp_path), statuses=["draft"])
+    for job in (dashboard_refresh, similar_products):
+        assert_matches_sql(job(spark, untidy_shop, interactions=str(tmp_path)), job, untidy_shop)
+
+
+@pytest.mark.parametrize(("job", "table"), [(similar_products, "products"), (dashboard_refresh, "shop_orders")])
+def test_a_repeated_id_fails_a_job_even_if_it_reuses_interactions(spark, untidy_shop, tmp_path, job, table):
+    tables, saved = untidy_tables(), str(tmp_path / "saved")
+    interactions_dataset(spark, untidy_shop, output=saved)
+    with pytest.raises(RepeatedKeyError):
+        job(spark, write_tables(tmp_path, {**tables, table: tables[table] * 2}), interactions=saved)
+
+
+def test_the_saved_csv_has_a_fixed_place_and_stored_counts(spark, untidy_shop, shop_without_lines, tmp_path):
+    for location in (shop_without_lines, untidy_shop):
+        dataset = interactions_dataset(spark, location, output=str(tmp_path))
+    at_fixed_place = read_csv_table(spark, str(tmp_path / "interactions"))
+    assert_rows(at_fixed_place.drop("purchased"), rows_of(dataset.drop("purchased")))
+    assert Store(spark, str(tmp_path)).read("interaction_stats").first().interactions == dataset.count()
+
+
+def test_a_plain_interactions_file_is_enough_to_recommend(spark, tmp_path):
+    lines = ["1,7,Oar,1", "1,8,Oar,1", "2,7,Pump,1", "2,9,Pump,0", "3,9,Rope,1", "4,9, rope,1", "1,7,Oar,1"]
+    files = {"bought.csv": "\n".join(["product_id,customer_id,product_name,purchased", *lines]), "bare.csv": "x\n"}
+    folder, output = write_files(tmp_path, files), str(tmp_path / "store")
+    ranking = [(1, 2, "Pump", 0.5**0.5), (2, 3, "Rope", 0.0)]
+    assert_rows(similar_products(spark, f"{folder}/bought.csv", product_name="OAR", count=2), ranking)
+
+    store_similarities(spark, f"{folder}/bought.csv", output=output)
+    without_list = [("rope", "ambiguous", 0, None, None, None), ("sail", "unknown", 0, None, None, None)]
+    answers = recommend_from_store(spark, output, names=["OAR", "Rope", "Sail", " "], count=2)
+    assert_rows(answers, [("oar", "found", *entry) for entry in ranking] + without_list)
+    with pytest.raises(MissingColumnsError, match="customer_id, product_id, product_name, purchased"):
+        store_similarities(spark, f"{folder}/bare.csv")
+
+
 def test_a_half_written_save_is_not_reused(spark, untidy_shop, shop_without_lines, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(Location, "create", lambda *_: 1 / 0)
@@ -108,3 +147,17 @@ def test_attributes_are_published_with_one_typed_column_each(spark, tmp_path):
         ("deep", "invalid"),
         ("false", "conflict"),
     ]
+
+
+def test_any_number_of_attributes_is_published_in_groups_of_columns(spark, untidy_shop, tmp_path):
+    tables = {
+        "attribute_defs": [{"id": number, "name": f"a{number}"} for number in range(2_001)],
+        "variant_attribute_values": [{"product_variant_id": 1, "attribute_id": 2_000, "value": "x"}],
+    }
+    assert staging.stage_variant_attributes(spark, write_tables(tmp_path / "in", tables), output=str(tmp_path)).count()
+    store = Store(spark, str(tmp_path))
+    assert sum(len(store.schema(name)) - 1 for name in store.tables() if name.startswith("variant_")) == 2_001
+    assert_rows(store.read("variant_attributes_5").select("product_variant_id", "a2000"), [(1, "x")])
+
+    staging.stage_variant_attributes(spark, untidy_shop, output=str(tmp_path))
+    assert Store(spark, str(tmp_path)).tables() == ["quarantined_attributes", "variant_attributes"]

@@ -10,7 +10,7 @@ from types import NoneType, UnionType
 from typing import get_args, get_origin
 
 from tillstone.errors import TillstoneError
-from tillstone.registry import JOBS, Job
+from tillstone.registry import COMMANDS, Job
 from tillstone.session import build_session
 from tillstone.sources.csv_files import write_csv
 
@@ -30,7 +30,7 @@ def _parsing(annotation) -> dict:
     return {"type": date.fromisoformat if annotation is date else annotation}
 
 
-def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = COMMANDS) -> argparse.ArgumentParser:
     """The parser, with one command per job."""
     parser = argparse.ArgumentParser(prog="tillstone", description="Retail analytics jobs on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
@@ -47,7 +47,7 @@ def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = COMMANDS) -> int:
     """Run one job and return the exit code: 0, or 1 if its input is unfit."""
     given = build_parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")

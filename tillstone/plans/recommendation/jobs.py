@@ -19,27 +19,52 @@ from tillstone.operators.demand import Holdout
 from tillstone.operators.groups import both_directions
 from tillstone.operators.lines import Statuses
 from tillstone.operators.strong_pairs import strong_pairs
-from tillstone.plans.recommendation import saved
+from tillstone.plans.recommendation import saved, stored
 from tillstone.plans.report import report
 from tillstone.sources.layouts import PURCHASE_COLUMNS
 from tillstone.sources.scratch import materialize
 from tillstone.sources.store import Replace, Store
-from tillstone.sources.tables import Sales, read_sales
+from tillstone.sources.tables import Sales, read_sales, read_table
 
 
 def _purchases(sales: Sales, statuses: Statuses) -> DataFrame:
     return materialize(lines.purchases(sales, statuses))
 
 
+def _save_as_csv(spark: SparkSession, location: str, output: str | None, statuses: Statuses) -> Store:
+    store, sales = Store(spark, output), checked_sales(read_sales(spark, location), PURCHASE_COLUMNS)
+    store.commit({saved.INTERACTIONS: saved.rebuilt(sales, statuses, "csv")}, saved.built_from(statuses))
+    return store
+
+
 def interactions_dataset(
     spark: SparkSession, location: str, *, output: str | None = None, statuses: Statuses = VALID_STATUSES
 ) -> DataFrame:
-    """Build the dataset of who bought what, save it as CSV, and return it as read back from the files."""
-    store, sales = Store(spark, output), checked_sales(read_sales(spark, location), PURCHASE_COLUMNS)
-    store.commit({saved.INTERACTIONS: saved.rebuilt(sales, statuses, "csv")})
-    dataset = store.read(saved.INTERACTIONS)
-    report(f"Interactions saved in {store.folders(saved.INTERACTIONS)[0]}", matrix.matrix_stats(dataset))
-    return dataset
+    """Build the dataset of who bought what, save it as CSV, and return it as read back from the files.
+
+    ``<output>/interactions`` always leads to the current files. The store also gets ``interaction_stats``.
+    """
+    store = _save_as_csv(spark, location, output, statuses)
+    store.commit({"interaction_stats": Replace(matrix.matrix_stats(store.read(saved.INTERACTIONS)))})
+    report(store, "interaction_stats")
+    return store.read(saved.INTERACTIONS)
+
+
+def stored_recommendations(
+    spark: SparkSession,
+    location: str,
+    *,
+    output: str | None = None,
+    count: int = LIST_LENGTH,
+    statuses: Statuses = VALID_STATUSES,
+) -> DataFrame:
+    """Save the interactions as CSV, store similarities from that CSV alone, and answer for every product name.
+
+    ``store_similarities`` and ``recommend_from_store`` are the last two steps on their own.
+    """
+    store = _save_as_csv(spark, location, output, statuses)
+    stored.publish_similarities(store, (store.root / saved.INTERACTIONS).path)
+    return stored.answer(store, read_table(spark, location, "products").select("name"), count)
 
 
 def interaction_stats(spark: SparkSession, location: str, *, statuses: Statuses = VALID_STATUSES) -> DataFrame:
@@ -134,14 +159,18 @@ def similar_products(
 ) -> DataFrame:
     """Rank the products most similar to the one bought product with a given name.
 
-    Purchases come from the store in ``interactions``; they are built and saved there if absent or if
-    ``refresh`` is set. Fails if the name is unknown or ambiguous.
+    Purchases come from the store in ``interactions``; they are built and saved there if absent, if they were saved
+    for other statuses, or if ``refresh`` is set. A ``location`` that ends in ``.csv`` is an interactions file, and
+    then no sales table is needed. Fails if the name is unknown or ambiguous.
     """
-    sales = read_sales(spark, location)
-    purchases = saved.reuse_or_build(Store(spark, interactions), sales, statuses, refresh)
-    target = products.resolve_product(sales.products, product_name, among=purchases)
+    if location.endswith(".csv"):
+        purchases, catalogue = stored.read_interactions(spark, location)
+    else:
+        store, sales = Store(spark, interactions), read_sales(spark, location)
+        purchases, catalogue = saved.reuse_or_build(store, sales, statuses, refresh), sales.products
+    target = products.resolve_product(catalogue, product_name, among=purchases)
     ranking = similarity.similar_to(purchases, target, count)
-    return recommendations.with_names(ranking, sales.products, "product_id", "product_name").orderBy("rank")
+    return recommendations.with_names(ranking, catalogue, "product_id", "product_name").orderBy("rank")
 
 
 def catalogue_recommendations(

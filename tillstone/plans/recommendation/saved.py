@@ -25,11 +25,22 @@ def saved_purchases(store: Store) -> DataFrame:
     return dataset.select(PAIR)
 
 
+def built_from(statuses: Statuses) -> dict[str, object]:
+    """The marks to commit with the dataset, which say what counted as a purchase."""
+    return {"interactions_statuses": None if statuses is None else sorted(set(statuses))}
+
+
+def is_reusable(store: Store, statuses: Statuses) -> bool:
+    """Whether the dataset is saved for these statuses. A save that stopped halfway was never committed."""
+    return INTERACTIONS in store and store.has_marks(built_from(statuses))
+
+
 def reuse_or_build(store: Store, sales: Sales, statuses: Statuses, refresh: bool = False) -> DataFrame:
-    """The saved purchases, built and saved first if they are absent or ``refresh`` is set.
+    """The saved purchases, built and saved first if they are not reusable or ``refresh`` is set.
 
-    A save that stopped halfway was never committed, so it counts as absent.
+    The sales tables are checked either way, so that a job fails on the same input whether it builds or reuses.
     """
-    if refresh or INTERACTIONS not in store:
-        store.commit({INTERACTIONS: rebuilt(checked_sales(sales, PURCHASE_COLUMNS), statuses)})
+    checked_sales(sales, PURCHASE_COLUMNS)
+    if refresh or not is_reusable(store, statuses):
+        store.commit({INTERACTIONS: rebuilt(sales, statuses)}, built_from(statuses))
     return saved_purchases(store)

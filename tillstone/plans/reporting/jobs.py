@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.defaults import FORECAST_PRODUCT, RECOMMENDATION_PRODUCT, TEST_END, TEST_START, VALID_STATUSES
 from tillstone.operators import cube, sketches
+from tillstone.operators.checks import checked_sales
 from tillstone.operators.demand import Holdout
 from tillstone.operators.lines import Statuses, purchases
 from tillstone.parallel import for_each
-from tillstone.plans.recommendation.saved import INTERACTIONS, saved_purchases
+from tillstone.plans.recommendation.saved import is_reusable, saved_purchases
 from tillstone.plans.reporting import dashboard
-from tillstone.sources.scratch import materialize
+from tillstone.sources.scratch import materialize, scratch_folder
 from tillstone.sources.store import Replace, Store
 from tillstone.sources.tables import read_sales, read_table
 
@@ -30,15 +31,16 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Publish all datasets of the executive dashboard, or none if one fails, and return its headline figures.
 
-    Purchases are taken from the store in ``interactions`` if it has them.
+    Purchases are taken from the store in ``interactions`` if it has them for these statuses. Fails if an order,
+    variant or product id repeats.
     """
-    sales, saved = read_sales(spark, location), Store(spark, interactions)
+    sales, saved = checked_sales(read_sales(spark, location)), Store(spark, interactions)
 
     def forecast() -> dashboard.Page:
         return dashboard.forecast_page(sales, forecast_product, Holdout(test_start, test_end), statuses)
 
     def recommendation() -> dashboard.Page:
-        bought = saved_purchases(saved) if INTERACTIONS in saved else materialize(purchases(sales, statuses))
+        bought = saved_purchases(saved) if is_reusable(saved, statuses) else materialize(purchases(sales, statuses))
         return dashboard.recommendation_page(bought, sales.products, recommendation_product)
 
     def quality() -> dashboard.Page:
@@ -62,13 +64,31 @@ def approx_category_buyers(
 ) -> DataFrame:
     """Estimate each category's different buyers per month, per year and overall.
 
-    The published ``buyer_sketches`` answer the same for any range of months; see ``sketches.buyers_between``.
+    The published ``buyer_sketches`` answer the same for any range of months; see ``category_buyers_between``.
     """
     store = Store(spark, output)
     store.commit({"buyer_sketches": Replace(sketches.monthly_buyer_sketches(read_sales(spark, location), statuses))})
     return sketches.buyers_per_period(store.read("buyer_sketches"))
 
 
+def category_buyers_between(
+    spark: SparkSession,
+    location: str,
+    *,
+    output: str | None = None,
+    first_month: date = TEST_START,
+    last_month: date = TEST_END,
+) -> DataFrame:
+    """Estimate each category's different buyers over a range of months, from the sketches stored in ``output``.
+
+    The sales tables are read only if ``approx_category_buyers`` has not stored its sketches there yet.
+    """
+    output = output or scratch_folder(spark, "sketches").path
+    if "buyer_sketches" not in Store(spark, output):
+        approx_category_buyers(spark, location, output=output)
+    return sketches.buyers_between(Store(spark, output).read("buyer_sketches"), first_month, last_month)
+
+
 def approx_ticket_quantiles(spark: SparkSession, location: str) -> DataFrame:
     """Estimate percentiles of the order totals per channel and year: the spread that a mean hides."""
     return sketches.ticket_percentiles(read_table(spark, location, "orders"))

@@ -6,6 +6,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+from tillstone.plans import commands
 from tillstone.plans.changes import jobs as changes
 from tillstone.plans.customers import jobs as customers
 from tillstone.plans.demand import jobs as demand
@@ -46,3 +47,4 @@ def jobs_in(*modules: ModuleType) -> dict[str, Job]:
 
 
 JOBS = jobs_in(*_MODULES)
+COMMANDS = JOBS | jobs_in(commands)

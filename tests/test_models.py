@@ -5,13 +5,14 @@ from datetime import date
 from decimal import Decimal
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, rows_of, small
 from tillstone.functions.dates import shift_month
-from tillstone.functions.parsing import as_day
-from tillstone.models import demand, factor_search, repurchase, segments
+from tillstone.functions.parsing import as_day, as_money
+from tillstone.models import demand, elasticity, factor_search, repurchase, segments
 from tillstone.operators.demand import BY_PRODUCT, Holdout, monthly_totals
 from tillstone.operators.lines import first_purchases, purchases, sale_lines, with_status
 from tillstone.plans.learning import jobs
@@ -92,7 +93,9 @@ def test_factor_lists_hold_new_products_and_hit_about_as_often_as_best_sellers(s
     assert len(testable) < 1000 or hits >= 0.5 * popular_hits
 
 
-def test_the_pruned_factor_search_equals_scoring_every_product(spark):
+def test_the_pruned_factor_search_equals_scoring_every_product(spark, monkeypatch):
+    monkeypatch.setattr(factor_search, "CUSTOMERS_PER_TASK", 15)
+    monkeypatch.setattr(factor_search, "PRODUCTS_PER_TASK", 300)
     rng = np.random.default_rng(0)
     products = rng.normal(size=(700, 3)) * rng.pareto(3, size=(700, 1))
     customers = rng.normal(size=(40, 3))
@@ -104,13 +107,54 @@ def test_the_pruned_factor_search_equals_scoring_every_product(spark):
         small(spark, customer_id=range(40), vector=customers.tolist()),
         small(spark, product_id=range(700), vector=products.tolist()),
         history,
-        rank=3,
     )
     scores = customers @ products.T
     best = {n: [p for p in np.argsort(-scores[n]).tolist() if p not in owned[n]][:5] for n in owned}
     assert_rows(found, [(n, rank, p, float(scores[n, p])) for n in best for rank, p in enumerate(best[n], 1)])
 
 
+def test_the_factor_search_scores_a_smaller_share_of_a_larger_catalogue():
+    rng = np.random.default_rng(0)
+    customers, nothing_owned = rng.exponential(size=(200, 8)), np.zeros((0, 2), int)
+
+    def share(size: int) -> float:
+        products = rng.exponential(size=(size, 8)) * rng.pareto(2, size=(size, 1))
+        return factor_search.search_block(customers, products, nothing_owned, 5)[2] / (200 * size)
+
+    assert share(50_000) < share(2_000) / 3 < 0.05
+
+
+def test_every_one_of_many_categories_is_a_dimension_of_its_own(spark):
+    sizes = {0: 1_025, 1: 1, 2: 1}
+    rows = [(n, 2_000 * (n % 3) + k, 1 / sizes[n % 3]) for n in range(9) for k in range(sizes[n % 3])]
+    profiles = spark.createDataFrame(rows, "customer_id long, category_id long, share double")
+    found = segments.customer_segments(profiles, 3)
+    assert len({(customer % 3, segment) for customer, _, segment, _ in rows_of(found)}) == 3
+    assert found.where("squared_distance > 1e-9").isEmpty()
+
+
+def test_elasticities_equal_a_regression_with_a_column_per_constant(spark, samples):
+    shop = str(samples / "sf0.01")
+    lines = sale_lines(read_sales(spark, shop), item=[as_money("unit_price").alias("price")], product=["category_id"])
+    sold = lines.where("quantity > 0 AND price > 0 AND category_id IS NOT NULL").toPandas()
+    sold = sold.assign(units=sold.quantity.astype(float), revenue=(sold.quantity * sold.price).astype(float))
+    expected = []
+    for category, own in sold.groupby("category_id"):
+        seen = own.groupby(["product_variant_id", "month"], as_index=False)[["units", "revenue"]].sum()
+        constants = pd.get_dummies(seen[["product_variant_id", "month"]].astype(str)).to_numpy(float)
+        price = np.log(seen.revenue / seen.units)
+        rest = price - constants @ np.linalg.lstsq(constants, price)[0]
+        slope = float(rest @ np.log(seen.units) / (rest @ rest)) if rest @ rest >= 1e-6 else None
+        expected.append((category, len(seen), seen.product_variant_id.nunique(), seen.month.nunique(), slope))
+    assert_rows(jobs.price_elasticity(spark, shop), expected)
+
+
+def test_prices_that_move_together_give_no_elasticity(spark):
+    months, variants = [NEW_YEAR, shift_month(NEW_YEAR, 1)] * 2, [1, 1, 2, 2]
+    lines = small(spark, product_variant_id=variants, month=months, quantity=[5, 3, 2, 9], unit_price=[1, 2, 4, 8])
+    assert_rows(elasticity.price_elasticities(lines.selectExpr("*", "7L AS category_id")), [(7, 4, 2, 2, None)])
+
+
 def test_segments_are_tight_and_their_distances_exact(spark, shop):
     sales = read_sales(spark, shop)
     categories = dict(rows_of(sales.products.dropna(subset="category_id"), "id", "category_id"))
@@ -168,3 +212,9 @@ def test_without_examples_to_learn_from_a_return_is_as_likely_as_not(spark):
     only_order = {"id": 1, "customer_id": 1, "status": "paid", "placed_at": "2025-12-31 10:00:00"}
     orders = frame(spark, "shop_orders", [only_order])
     assert_rows(repurchase.repurchase_scores(orders, Holdout()), [(1, 1, 1, False, 0.5)])
+
+
+def test_the_training_span_of_repurchase_scores_is_a_parameter(spark):
+    only_order = {"id": 1, "customer_id": 1, "status": "paid", "placed_at": "2020-01-01 10:00:00"}
+    scores = repurchase.repurchase_scores(frame(spark, "shop_orders", [only_order]), Holdout(), training_periods=18)
+    assert rows_of(scores, "probability") == [(1 / 20,)]

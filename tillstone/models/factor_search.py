@@ -1,75 +1,105 @@
 """Find each customer's best-scoring products exactly, without scoring every customer against every product.
 
-This is the threshold algorithm of Fagin, Lotem and Naor ("Optimal Aggregation Algorithms for Middleware", 2001).
-Products are ranked by each factor and put into blocks by their best rank. The values at a given depth of those
-rankings bound the score of every product below it. The first block gives each customer a provisional list, and
-they then visit only the blocks that could still improve it.
+Products are split into groups of nearby vectors, as in a k-d tree. The box around a group bounds the score of all
+its products, so a group is scored only for the customers whose list it could still improve (Ram and Gray, "Maximum
+Inner-Product Search Using Cone Trees", 2012). Blocks of customers meet blocks of products, so a customer's vector
+is shuffled once per block and not once per product.
 """
 
+import math
+import sys
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.defaults import LIST_LENGTH
-from tillstone.operators.joins import hot_key_join
-from tillstone.operators.ranking import number_rows, top_per_group
-from tillstone.sources.scratch import materialize
+from tillstone.operators.ranking import top_per_group
+from tillstone.parallel import in_tiles
+
+# Tasks receive this code with their work, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A block of products reaches this many places down the ranking of every factor.
-BLOCK_DEPTH = 8
+CUSTOMERS_PER_TASK = 100_000
+PRODUCTS_PER_TASK = 1_000_000
 
+_SCORES_AT_ONCE = 2**22
 
-def _factor_rankings(products: DataFrame) -> DataFrame:
-    """Each product's ``loading`` on each ``factor``, with the ``place`` and ``block`` that it earns there."""
-    loadings = products.select("product_id", F.posexplode(F.transform("vector", F.abs)).alias("factor", "loading"))
-    ranked = number_rows(loadings, ["factor"], [F.desc("loading"), "product_id"], "place")
-    return materialize(ranked.selectExpr("*", f"(place - 1) div {BLOCK_DEPTH} AS block"))
 
+def _groups(products: np.ndarray) -> list[np.ndarray]:
+    """Row numbers of nearby vectors, about as many groups as rows in each. Those with long vectors come first."""
+    pending, groups = [np.arange(len(products))], []
+    while pending:
+        rows = pending.pop()
+        if len(rows) <= math.isqrt(len(products)):
+            groups.append(rows)
+            continue
+        values = products[rows, np.ptp(products[rows], axis=0).argmax()]
+        is_high = values > values.mean()
+        pending += [rows[is_high], rows[~is_high]] if 0 < is_high.sum() < len(rows) else np.array_split(rows, 2)
+    return sorted(groups, key=lambda rows: -np.square(products[rows]).sum(axis=1).max())
 
-def _later_visits(customers: DataFrame, rankings: DataFrame, rank: int) -> DataFrame:
-    """Each customer once for every block after the first that may hold a score above their ``floor``.
 
-    The bound is checked at the blocks numbered 1, 2, 4, 8 and so on, which keeps its table tiny.
+def search_block(
+    customers: np.ndarray, products: np.ndarray, owned: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray, int]:
+    """Each customer's best product rows and their scores, and the number of pairs that had to be scored.
+
+    ``owned`` has a customer row and a product row for each pair to leave out. A short list ends in scores of -inf.
     """
-    tops = rankings.where(f"bit_count(block) = 1 AND place = block * {BLOCK_DEPTH} + 1").groupBy("block")
-    marks = tops.agg(F.sort_array(F.collect_list(F.struct("factor", "loading")))["loading"].alias("tops"))
-    bounds = {
-        "marks": marks.select(F.collect_list(F.struct("block", "tops"))).scalar(),
-        "final_block": rankings.select(F.max("block")).scalar(),
-    }
-    ceiling = " + ".join(f"abs(vector[{factor}]) * mark.tops[{factor}]" for factor in range(rank))
-    last_block = f"coalesce(array_min(filter(marks, mark -> {ceiling} <= floor).block) - 1, final_block)"
-    visits = customers.withColumns(bounds).withColumn("block", F.expr(f"explode(sequence(0, {last_block}))"))
-    return visits.drop(*bounds).where("block > 0")
+    best, best_scores = np.zeros((len(customers), count), int), np.full((len(customers), count), -np.inf)
+    groups, group_of, place_of, scored = _groups(products), *np.zeros((2, len(products)), int), 0
+    for number, rows in enumerate(groups):
+        group_of[rows], place_of[rows] = number, np.arange(len(rows))
+    owned = owned[np.lexsort((owned[:, 0], group_of[owned[:, 1]]))]
+    owned_in_group = np.split(owned, np.searchsorted(group_of[owned[:, 1]], np.arange(1, len(groups))))
+    positive, negative = np.maximum(customers, 0), np.minimum(customers, 0)
+
+    for rows, left_out in zip(groups, owned_in_group, strict=True):
+        ceilings = positive @ products[rows].max(axis=0) + negative @ products[rows].min(axis=0)
+        hopeful, at_once = np.flatnonzero(ceilings > best_scores[:, -1]), _SCORES_AT_ONCE // len(rows)
+        for some in (hopeful[start : start + at_once] for start in range(0, len(hopeful), at_once)):
+            scores = np.hstack([best_scores[some], customers[some] @ products[rows].T])
+            owner, product = left_out[np.isin(left_out[:, 0], some)].T
+            scores[np.searchsorted(some, owner), count + place_of[product]] = -np.inf
+            candidates = np.hstack([best[some], np.broadcast_to(rows, (len(some), len(rows)))])
+            kept = np.argsort(-scores, axis=1)[:, :count]
+            best[some], best_scores[some] = (np.take_along_axis(table, kept, axis=1) for table in (candidates, scores))
+        scored += len(hopeful) * len(rows)
+    return best, best_scores, scored
+
+
+def _search_tile(customers: pa.Table, products: pa.Table, count: int) -> pa.Table:
+    if not len(customers) or not len(products):
+        return pa.table({})
+    products, owned = products.sort_by("product_id"), customers["owned"].combine_chunks()
+    pairs = np.column_stack([pc.list_parent_indices(owned), pc.index_in(owned.flatten(), products["product_id"])])
+    vectors = (np.stack(side["vector"].to_numpy()) for side in (customers, products))
+    best, scores, _ = search_block(*vectors, pairs[~np.isnan(pairs[:, 1])].astype(int), count)
+    row, place = np.nonzero(scores > -np.inf)
+    found = [customers["customer_id"].take(row), products["product_id"].take(best[row, place]), scores[row, place]]
+    return pa.table(found, ["customer_id", "product_id", "score"])
 
 
 def best_new_products(
-    customers: DataFrame, products: DataFrame, history: DataFrame, rank: int, count: int = LIST_LENGTH
+    customers: DataFrame, products: DataFrame, history: DataFrame, count: int = LIST_LENGTH
 ) -> DataFrame:
     """Each customer's ``count`` products outside their history with the greatest dot product of their vectors."""
-    rankings = _factor_rankings(products)
-    placed = materialize(products.join(rankings.groupBy("product_id").agg(F.min("block").alias("block")), "product_id"))
-    entry = F.struct("product_id", F.col("vector").alias("product_vector"))
-    blocks = materialize(placed.groupBy("block").agg(F.collect_list(entry).alias("entries")))
-    owned = (
-        hot_key_join(history, placed.select("product_id", "block"), "product_id")
-        .groupBy("customer_id", "block")
-        .agg(F.collect_list("product_id").alias("owned"))
+    blocks = customers.count() // CUSTOMERS_PER_TASK + 1, products.count() // PRODUCTS_PER_TASK + 1
+    left_block, right_block = (F.pmod(F.hash(key), F.lit(n)) for key, n in zip(["customer_id", "product_id"], blocks))
+    owned = history.groupBy("customer_id", right_block.alias("right_block"))
+    visits = customers.withColumn("right_block", F.explode(F.sequence(F.lit(0), F.lit(blocks[1] - 1)))).join(
+        owned.agg(F.collect_list("product_id").alias("owned")), ["customer_id", "right_block"], "left"
+    )
+    scores = in_tiles(
+        visits.withColumn("left_block", left_block),
+        products.withColumn("right_block", right_block),
+        blocks,
+        lambda left, right: _search_tile(left, right, count),
+        history.selectExpr("customer_id", "product_id", "0D AS score").schema.toNullable(),
     )
-    dot_product = " + ".join(f"vector[{factor}] * product_vector[{factor}]" for factor in range(rank))
-
-    def scores(visits: DataFrame) -> DataFrame:
-        return (
-            hot_key_join(visits.join(owned, ["customer_id", "block"], "left"), blocks, "block")
-            .select("customer_id", "vector", "floor", "owned", F.inline("entries"))
-            .withColumn("score", F.expr(dot_product))
-            .where("(score < floor) IS NOT TRUE AND array_contains(owned, product_id) IS NOT TRUE")
-            .select("customer_id", "product_id", "score")
-        )
-
-    def best(scored: DataFrame) -> DataFrame:
-        return top_per_group(scored, ["customer_id"], [F.desc("score"), "product_id"], count)
-
-    provisional = materialize(best(scores(customers.selectExpr("*", "0L AS block", "double(NULL) AS floor"))))
-    floors = provisional.where(F.col("rank") == count).selectExpr("customer_id", "score AS floor")
-    improvements = scores(_later_visits(customers.join(floors, "customer_id", "left"), rankings, rank))
-    return best(provisional.drop("rank").union(improvements)).select("customer_id", "rank", "product_id", "score")
+    ranked = top_per_group(scores, ["customer_id"], [F.desc("score"), "product_id"], count)
+    return ranked.select("customer_id", "rank", "product_id", "score")

@@ -28,8 +28,8 @@ def _renumbering(history: DataFrame, key: str) -> DataFrame | None:
 def fit_factors(history: DataFrame, rank: int = FACTORS, seed: int = 0) -> tuple[DataFrame, DataFrame]:
     """A ``vector`` of ``rank`` factors per ``customer_id`` and one per ``product_id``.
 
-    Factors are kept non-negative, so each stands for one taste. That lets ``best_new_products`` stop early. The
-    last is a bias: the product's share of all customers, which carries those whose history says little.
+    Factors are kept non-negative, so each stands for one taste. The last is a bias:
+    the product's share of all customers, which carries those whose history says little.
     """
     purchase_count, customer_count = history.agg(F.count("*"), F.count_distinct("customer_id")).first()
     if not purchase_count:

@@ -16,7 +16,7 @@ from tillstone.operators.demand import Holdout
 from tillstone.operators.lines import Statuses, with_status
 from tillstone.sources.scratch import materialize
 
-# The model learns from this many periods, each as long as the holdout, that end where the holdout starts.
+# By default the model learns from a year of quarters: every season, at the rates of today's customer base.
 TRAINING_PERIODS = 4
 
 _RECENT_MONTHS = (3, 6, 12)
@@ -55,14 +55,16 @@ def _snapshots(orders: DataFrame, cutoffs: list[date], horizon: int) -> DataFram
     )
 
 
-def repurchase_scores(orders: DataFrame, holdout: Holdout, statuses: Statuses = VALID_STATUSES) -> DataFrame:
+def repurchase_scores(
+    orders: DataFrame, holdout: Holdout, statuses: Statuses = VALID_STATUSES, training_periods: int = TRAINING_PERIODS
+) -> DataFrame:
     """The ``probability`` that each customer orders in the test months, beside whether they did.
 
-    A logistic regression learns the same question as it stood in earlier periods. If those show only one
-    outcome or none, every customer gets the smoothed overall rate.
+    A logistic regression learns the same question as it stood in the ``training_periods`` periods before, each as
+    long as the holdout. If those show only one outcome or none, every customer gets the smoothed overall rate.
     """
     horizon = holdout.months
-    cutoffs = [shift_month(holdout.start, -horizon * period) for period in range(TRAINING_PERIODS + 1)]
+    cutoffs = [shift_month(holdout.start, -horizon * period) for period in range(training_periods + 1)]
     snapshots = materialize(_snapshots(with_status(orders, statuses), cutoffs, horizon)).withColumns(
         {"features": array_to_vector("inputs"), "label": F.col("bought_again").cast("double")}
     )

@@ -1,19 +1,17 @@
 """Cluster customers by the mix of categories they buy from."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillstone.functions.amounts import or_zero
 from tillstone.operators.joins import hot_key_join
+from tillstone.operators.ranking import number_rows
 from tillstone.sources.scratch import materialize
 
 SEGMENTS = 6
 
-# Cluster centres are dense, so categories rarer than this many others share their dimensions while clustering.
-MAX_DIMENSIONS = 1_024
-
 
 def category_profiles(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """Each category's ``share`` of the different products that a customer bought."""
@@ -25,20 +23,20 @@ def category_profiles(purchases: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _cluster(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
-    common = profiles.groupBy("category_id").count().orderBy(F.desc("count"), "category_id").take(MAX_DIMENSIONS)
-    if len(common) < 2:
+    slots = materialize(number_rows(profiles.select("category_id").distinct(), [], ["category_id"], "slot"))
+    dimensions = slots.count()
+    if dimensions < 2:
         return profiles.select("customer_id", F.lit(0).alias("segment"))
-    own_slot = F.nullifzero(F.array_position(F.lit([row.category_id for row in common]), F.col("category_id")))
-    slot = F.pmod(F.coalesce(own_slot, F.hash("category_id")), F.lit(len(common))).cast("int")
-    all_slots = F.sequence(F.lit(0), F.lit(len(common) - 1))
-    dense = F.transform(all_slots, lambda number: or_zero(F.try_element_at("shares", number)))
+    entry = F.struct((F.col("slot") - 1).alias("slot"), "share")
+    # JSON is the one way to make a sparse vector from columns without leaving the JVM.
+    sparse = F.expr(f"named_struct('type', 0, 'size', {dimensions}, 'indices', entries.slot, 'values', entries.share)")
+    features = F.from_json(F.to_json(F.struct(sparse.alias("features"))), StructType().add("features", VectorUDT()))
     points = materialize(
-        profiles.groupBy("customer_id", slot.alias("slot"))
-        .agg(F.sum("share").alias("share"))
+        hot_key_join(profiles, slots, "category_id")
         .groupBy("customer_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("slot", "share"))).alias("shares"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         .sortWithinPartitions("customer_id")
-        .select("customer_id", array_to_vector(dense).alias("features"))
+        .select("customer_id", features["features"].alias("features"))
     )
     model = KMeans(k=segments, seed=seed, maxIter=30, tol=1e-3, predictionCol="segment").fit(points)
     return model.transform(points).select("customer_id", "segment")

@@ -18,6 +18,7 @@ from tillstone.functions.dates import months_from
 from tillstone.functions.text import name_key
 from tillstone.operators.graphs import ancestors
 from tillstone.operators.lines import Statuses, sale_lines
+from tillstone.operators.ranking import first_per_group
 from tillstone.sources.scratch import materialize
 from tillstone.sources.tables import Sales
 
@@ -149,3 +150,37 @@ def demand_per_subtree(lines: DataFrame, categories: DataFrame) -> DataFrame:
         )
     )
     return categories.selectExpr("id AS category_id", "name AS category_name").join(subtrees, "category_id")
+
+
+def level_shifts(series: DataFrame, keys: Keys, min_months: int = 3) -> DataFrame:
+    """For each gap-free series that varies, the cut into two levels that leaves the least squared error.
+
+    Both parts have at least ``min_months``. Cutting n months after k lowers the error by contrast² / (n k (n - k)),
+    where the contrast is n times the earlier sum less k times the whole. It is exact, so that equal errors compare
+    as equal and go to the earliest month.
+    """
+    earlier = in_month_order(keys).rowsBetween(Window.unboundedPreceding, -1)
+    whole, actual = Window.partitionBy(*keys), F.col("actual")
+    thousandths = (actual * 1000).cast("decimal(22,0)")
+    cuts = series.select(
+        *keys,
+        "month",
+        F.count("*").over(earlier).cast("smallint").alias("k"),
+        F.count("*").over(whole).cast("smallint").alias("n"),
+        F.sum(thousandths).over(earlier).alias("before"),
+        F.sum(thousandths).over(whole).alias("total"),
+        F.var_pop(thousandths).over(whole).alias("variance"),
+        (F.min(actual).over(whole) < F.max(actual).over(whole)).alias("varies"),
+    ).where(f"varies AND k >= {min_months} AND n - k >= {min_months}")
+    k, n, before, total = map(F.col, ["k", "n", "before", "total"])
+    contrast, pairs = n * before - k * total, k.cast("int") * (n - k)
+    square = F.try_multiply(contrast, contrast)
+    exact_gain = ((square - square % pairs) / pairs).cast("double") + (square % pairs).cast("double") / pairs
+    gain = F.when(F.abs(contrast) < 10**15, exact_gain).otherwise(contrast.cast("double") ** 2 / pairs)
+    return first_per_group(cuts.withColumn("gain", gain), keys, [F.desc("gain"), "month"]).select(
+        *keys,
+        F.col("month").alias("shift_month"),
+        (before.cast("double") / k / 1000).alias("mean_before"),
+        ((total - before).cast("double") / (n - k) / 1000).alias("mean_after"),
+        F.try_divide(F.col("gain") / n / n, "variance").alias("explained_share"),
+    )

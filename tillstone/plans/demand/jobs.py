@@ -206,3 +206,11 @@ def stock_cover(
 ) -> DataFrame:
     """Set every product's stock against next month's forecast, to show what will run short."""
     return stock.stock_cover(*read_sales_and(spark, location, "stock_levels"), window, statuses)
+
+
+def demand_level_shifts(
+    spark: SparkSession, location: str, *, min_months: int = 3, statuses: Statuses = VALID_STATUSES
+) -> DataFrame:
+    """Find the month in which each product's level of demand changed most, to which a moving average reacts late."""
+    series = demand.series_to_date(sale_lines(read_sales(spark, location), statuses), BY_PRODUCT)
+    return demand.level_shifts(series, BY_PRODUCT, min_months)

@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.defaults import LIST_LENGTH, TEST_END, TEST_START, VALID_STATUSES
-from tillstone.models import demand, factor_search, factors, repurchase, segments
+from tillstone.functions.parsing import as_money
+from tillstone.models import demand, elasticity, factor_search, factors, repurchase, segments
 from tillstone.operators.demand import BY_PRODUCT, Holdout, monthly_totals
 from tillstone.operators.lines import Statuses, first_purchases, purchases, sale_lines
 from tillstone.parallel import for_each
@@ -17,7 +18,7 @@ from tillstone.sources.tables import read_sales, read_table
 
 def _publish(store: Store, name: str, predictions: DataFrame, quality: DataFrame) -> DataFrame:
     store.commit({name: Replace(predictions), f"{name}_quality": Replace(quality)})
-    report(f"Quality of {name}", store.read(f"{name}_quality"))
+    report(store, f"{name}_quality")
     return store.read(name)
 
 
@@ -53,7 +54,7 @@ def latent_factor_recommendations(
     bought = materialize(first_purchases(read_sales(spark, location), statuses))
     history, later = bought.where(bought.month < test_start).drop("month"), bought.where(bought.month >= test_start)
     methods = {
-        "factors": lambda: factor_search.best_new_products(*factors.fit_factors(history, rank), history, rank, count),
+        "factors": lambda: factor_search.best_new_products(*factors.fit_factors(history, rank), history, count),
         "most_bought": lambda: factors.most_bought_lists(history, count),
     }
     lists = for_each(spark, methods, lambda method: materialize(methods[method]()))
@@ -77,9 +78,21 @@ def repurchase_scores(
     output: str | None = None,
     test_start: date = TEST_START,
     test_end: date = TEST_END,
+    training_periods: int = repurchase.TRAINING_PERIODS,
     statuses: Statuses = VALID_STATUSES,
 ) -> DataFrame:
-    """Learn from earlier orders how likely each customer is to order in the test months."""
+    """Learn from earlier orders how likely each customer is to order in the test months.
+
+    Features always cover a customer's whole history. The outcomes to learn from are those of the last
+    ``training_periods`` periods before the test months, each as long as these.
+    """
     orders = read_table(spark, location, "orders")
-    scores = repurchase.repurchase_scores(orders, Holdout(test_start, test_end), statuses)
+    scores = repurchase.repurchase_scores(orders, Holdout(test_start, test_end), statuses, training_periods)
     return _publish(Store(spark, output), "repurchase_scores", scores, repurchase.score_quality(scores))
+
+
+def price_elasticity(spark: SparkSession, location: str, *, statuses: Statuses = VALID_STATUSES) -> DataFrame:
+    """Estimate for each category by how many percent monthly demand moves when the price moves by one."""
+    price = as_money("unit_price").alias("unit_price")
+    lines = sale_lines(read_sales(spark, location), statuses, item=[price], product=["category_id"])
+    return elasticity.price_elasticities(lines)

@@ -1,11 +1,14 @@
 """Helpers to build small tables and to compare results."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrameWriter
 
 from tillstone.crosscheck import duckdb_sql
 from tillstone.sources.layouts import EXPECTED_COLUMNS, is_id_column
@@ -21,6 +24,9 @@ COLUMNS = {
     "landing_files": ("file_id", "folder", "file_name", "content"),
 }
 
+# Operators that compare every row with every other, or that call Python once per row.
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 
 def arrow_table(table: str, rows: list[dict]) -> pa.Table:
     """Rows in a table's exported layout. Columns that a row does not mention are null."""
@@ -94,3 +100,25 @@ def assert_matches_sql(result, job, folder) -> None:
     expected = query(folder, duckdb_sql(job))
     assert result.columns == expected.columns
     assert_rows(result, expected.fetchall())
+
+
+def assert_scalable(result) -> None:
+    plan = result._jdf.queryExecution().sparkPlan().toString()
+    assert [operator for operator in UNSCALABLE_OPERATORS if operator in plan] == []
+
+
+@contextmanager
+def scalable_writes():
+    """Apply ``assert_scalable`` to every frame that is written inside the block, intermediate tables included."""
+
+    def checked(write):
+        def check_and_write(writer, *arguments, **options):
+            assert_scalable(writer._df)
+            return write(writer, *arguments, **options)
+
+        return check_and_write
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("parquet", "csv", "insertInto", "jdbc"):
+            patch.setattr(DataFrameWriter, name, checked(getattr(DataFrameWriter, name)))
+        yield

@@ -1,10 +1,13 @@
-"""Every job that has SQL gives the same rows as that SQL: on the samples, on untidy tables and on empty ones."""
+"""Every job that has SQL gives the same rows as that SQL: on the samples, on untidy tables and on empty ones.
+
+No plan that a job runs on the way may hold an unscalable operator.
+"""
 
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql, assert_scalable, scalable_writes, write_tables
 from tillstone.crosscheck import duckdb_sql
 from tillstone.errors import MissingInputError, ProductLookupError
 from tillstone.registry import JOBS
@@ -22,9 +25,6 @@ FAILING_WITHOUT_DATA = {
     "dashboard_refresh": ProductLookupError,
 }
 
-# Operators that compare every row with every other, or that call Python once per row.
-UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
-
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, samples, untidy_shop, tmp_path_factory):
@@ -43,13 +43,13 @@ def outcomes(request, spark, samples, untidy_shop, tmp_path_factory):
             assert_matches_sql(result, job, folder)
         else:
             assert result.isEmpty()
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        assert [operator for operator in UNSCALABLE_OPERATORS if operator in plan] == []
+        assert_scalable(result)
 
     selected = [item.callspec.params for item in request.session.items if item.path == request.path]
     pool = ThreadPoolExecutor(6)
-    yield {(case["name"], case["shop"]): pool.submit(check, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    with scalable_writes():
+        yield {(case["name"], case["shop"]): pool.submit(check, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(("name", "shop"), CASES)

@@ -5,12 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows
+from tests.support import assert_rows, scalable_writes
+from tillstone.operators.increments import matching
 from tillstone.operators.joins import hot_key_join
 from tillstone.operators.lines import baskets
 from tillstone.operators.ranking import number_rows, top_per_group
 from tillstone.operators.similarity import nearest_products
 from tillstone.plans.demand.jobs import monthly_demand
+from tillstone.sources.scratch import materialize
+from tillstone.sources.store import Replace, Store, Upsert
 from tillstone.sources.tables import Sales
 
 
@@ -80,3 +83,22 @@ def test_a_customer_who_bought_everything_causes_no_quadratic_work(spark):
     products = spark.range(200_000).toDF("product_id")
     lists = nearest_products(products.withColumn("customer_id", F.lit(1)), 2)
     assert_rows(lists.groupBy("other_product_id").count(), [(0, 199_999), (1, 199_999), (2, 2)])
+
+
+def test_fifty_customers_who_bought_everything_cause_no_quadratic_work_either(spark):
+    purchases = spark.range(50 * 20_000).selectExpr("id % 50 AS customer_id", "id DIV 50 AS product_id")
+    assert_rows(nearest_products(purchases, 1).groupBy("other_product_id").count(), [(0, 19_999), (1, 1)])
+
+
+def test_a_small_batch_reads_only_the_part_of_a_stored_table_that_it_touches(without_broadcasts, tmp_path):
+    store, batch = Store(without_broadcasts, str(tmp_path)), without_broadcasts.range(5, 8)
+    store.commit({"t": Replace(without_broadcasts.range(100_000))})
+    store.commit({"t": Upsert(batch, ["id"])})
+    plan = executed_plan(matching(store.read("t"), batch, ["id"]))
+    scans = re.findall("PushedFilters: .*", plan)
+    assert scans and all("GreaterThanOrEqual(id,5), LessThanOrEqual(id,7)" in scan for scan in scans)
+
+
+def test_the_plan_check_sees_intermediate_tables(spark):
+    with scalable_writes(), pytest.raises(AssertionError):
+        materialize(spark.range(3).selectExpr("id AS number", "0L AS id").join(spark.range(3), "id"))

@@ -127,7 +127,8 @@ def _examples(documents: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     toxic = F.col("toxic").try_cast("int")
     known = labels.where(toxic.isin(0, 1)).groupBy("doc_id").agg(F.max(toxic).alias("label"))
     present = known.join(documents.select("doc_id").distinct(), "doc_id")
-    chosen = sample_per_label(present, "doc_id", size)
+    # Two samples of about ``size`` do not reach this limit, but it makes the bound on the broadcast certain.
+    chosen = sample_per_label(present, "doc_id", size).orderBy(F.xxhash64("doc_id")).limit(4 * size)
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return first_per_group(texts, ["doc_id"], [F.xxhash64("text")]).drop("doc_id")
 

@@ -123,4 +123,5 @@ def test_language_is_defined_for_odd_rows(spark, language_model):
 
 @pytest.mark.parametrize(("rows", "expected"), [([], ("und", 0.0, True)), ([("aa", "word")], ("aa", 1.0, False))])
 def test_a_model_may_know_one_language_or_none(spark, rows, expected):
-    assert language.train_language_model(spark.createDataFrame(rows, "lang string, text string")).predict("x") == expected
+    model = language.train_language_model(spark.createDataFrame(rows, "lang string, text string"))
+    assert model.predict("x") == expected

@@ -78,11 +78,14 @@ def test_checksums_are_those_of_the_tokenizers_ids(sql):
         start += len(ids[doc_id])
     for doc_id, first, length, checksum in sql("SELECT doc_id, start, length, ids_crc32 FROM packed_pieces"):
         assert checksum == crc32([*ids[doc_id][:-1], 2][first : first + length])
-    assert sql("SELECT sum(length), sum(length) / count(DISTINCT sequence_id) > 4050 FROM packed_pieces") == [(start, True)]
+    ((packed, sequences),) = sql("SELECT sum(length), count(DISTINCT sequence_id) FROM packed_pieces")
+    assert packed == start > 0.99 * 4096 * sequences
 
 
 def test_copies_share_a_component_and_quoted_items_are_marked(sql):
-    assert not sql("SELECT 1 FROM documents JOIN simhash_components USING (doc_id) GROUP BY text HAVING var_pop(component_id) > 0")
+    assert not sql("""
+        SELECT text FROM documents JOIN simhash_components USING (doc_id)
+        GROUP BY text HAVING count(DISTINCT component_id) > 1""")
     assert not sql("FROM simhash_components WHERE NOT regexp_full_match(fingerprint, '[0-9a-f]{16}')")
     quoting = sql("SELECT DISTINCT doc_id FROM documents d JOIN benchmark b ON contains(lower(d.text), lower(b.text))")
     assert quoting and set(sql("SELECT doc_id FROM benchmark_contamination WHERE contaminated")) == set(quoting)
@@ -97,7 +100,8 @@ def test_the_nearest_vectors_are_found(sql):
 
 def test_the_pipeline_packs_the_clean_documents_and_no_others(sql):
     kept = "(FROM documents WHERE doc_id IN (SELECT doc_id FROM pipeline))"
-    assert not sql(f"SELECT 1 FROM {kept} JOIN simhash_components USING (doc_id) GROUP BY component_id HAVING count(*) > 1")
+    groups = sql(f"SELECT component_id FROM {kept} JOIN simhash_components USING (doc_id)")
+    assert len(groups) == len(set(groups))
     assert not sql(f"FROM {kept} JOIN benchmark_contamination USING (doc_id) WHERE contaminated")
     (share_kept,) = sql("""
         SELECT avg((doc_id IN (SELECT doc_id FROM pipeline))::INT) FILTER (toxic = 0),

@@ -1,20 +1,23 @@
 """Nearest neighbours against brute force."""
 
+import logging
 import math
 
 import numpy as np
 
 from tests.support import assert_rows, rows_of, small
-from tillstone.llm import neighbours
+from tillstone.llm.graph_search import search
+from tillstone.llm.nn_descent import build_graph
 
 
-def test_recall_on_unstructured_vectors_with_a_tight_cluster_and_a_hot_vector(spark):
+def test_the_beam_widens_until_recall_is_met_beside_a_tight_cluster_and_a_hot_vector(spark, caplog):
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(6_000, 32))
     vectors[:400], vectors[400:1_400] = vectors[0] + vectors[:400] / 100, vectors[400]
     table = small(spark, vec_id=range(6_000), embedding=list(vectors))
-    index = neighbours.build_index(table, shard_size=2_600)
-    found = rows_of(neighbours.search(index, table.where("vec_id % 50 = 0"), beam=32, queries_per_task=50))
+    with caplog.at_level(logging.INFO, "tillstone"):
+        found = rows_of(search(build_graph(table, degree=12), table.where("vec_id % 50 = 0"), beam=40, min_recall=0.95))
+    assert "with a beam of 80" in caplog.text
 
     hits = 0
     for query in range(0, 6_000, 50):
@@ -31,9 +34,10 @@ def test_odd_rows_take_no_part_and_short_lists_hold_all_candidates(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [1.0, 2.0]), (2, [1.0, -2.0]), (4, [1.0, 0.0]), (3, [9.0, 0.0])]
     rows = [*enumerate(unusable, 10), *usable, (None, [1.0, 0.5]), (5, [1.0, 0.0, 0.0])]
-    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>").selectExpr("*", "1 AS shard", "1 AS vector")
-    index = neighbours.build_index(table)
-    found = neighbours.search(index, table.where("vec_id NOT IN (2, 3, 4)"))
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    table = table.selectExpr("*", "1 AS shard", "1 AS vector", "1 AS rank")
+    graph = build_graph(table)
+    found = search(graph, table.where("vec_id NOT IN (2, 3, 4)"))
     assert_rows(found, [(1, 1, 4, 0.0), (1, 2, 2, 2.0), (1, 3, 3, 2.0)])
-    assert neighbours.search(index, table.limit(0)).isEmpty()
-    assert neighbours.search(neighbours.build_index(table.limit(0)), table).isEmpty()
+    assert search(graph, table.limit(0)).isEmpty()
+    assert search(build_graph(table.limit(0)), table).isEmpty()

@@ -57,7 +57,8 @@ def test_packing_holds_every_id_once_with_little_padding(spark):
         assert ids_of(row.token_ids)[row.n_tokens :] == [7] * (512 - row.n_tokens) * (row.n_tokens.bit_count() > 1)
     assert sum(row.n_tokens for row in rows) > 0.97 * 512 * len(rows)
 
-    for doc_id, start, data, total in rows_of(packing.pieces_of(sequences), "doc_id", "start", "token_ids", "doc_tokens"):
+    pieces = rows_of(packing.pieces_of(sequences), "doc_id", "start", "token_ids", "doc_tokens")
+    for doc_id, start, data, total in pieces:
         assert start == len(rebuilt[doc_id]) and (start == 0 or total > 512)
         rebuilt[doc_id] += ids_of(data)
     assert rebuilt == {doc_id: plain_ids(text, 2) for doc_id, text in CORPUS}

@@ -47,7 +47,7 @@ def folder(spark, tmp_path_factory):
 def test_pages_come_back_exactly_and_equal_payloads_are_stored_once(spark, folder):
     records = warc.read_warc(Store(spark, str(folder)))
     assert_rows(warc.restore_pages(records), rows_of(pages(spark).fillna("", "html"), "page_id", "url", "html"))
-    revisits = records.where("record_type = 'revisit'").select("page_id", "refers_to", "payload_bytes", "payload_digest")
+    revisits = records.where("record_type = 'revisit'")["page_id", "refers_to", "payload_bytes", "payload_digest"]
     digest = hashlib.sha256(COMMON.encode()).hexdigest()
     assert_rows(revisits, [(page_id, 200, 100, digest) for page_id in [None, *range(200, 260)]])
     assert records.select("record_id").distinct().count() == len(PAGES)
@@ -100,5 +100,6 @@ def test_a_file_whose_task_fails_never_gets_its_name(tmp_path):
 
 def test_the_rows_of_one_hot_id_are_spread_over_shards(spark):
     rows = spark.range(30_000).selectExpr("IF(id % 3 = 0, 7L, id) AS id", "id AS tie", "100 AS size")
-    sizes = Shards.balanced(rows, 300_000).sort(rows).selectExpr("spark_partition_id() AS shard").groupBy("shard").count()
+    shards = Shards.balanced(rows, 300_000).sort(rows).selectExpr("spark_partition_id() AS shard")
+    sizes = shards.groupBy("shard").count()
     assert max(size for _, size in rows_of(sizes)) < 6_000

@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstone.llm import chat, decontamination, language, neighbours, packing, simhash, token_files, toxicity, warc
+from tillstone.llm import chat, decontamination, language, packing, simhash, token_files, toxicity, warc
+from tillstone.llm.graph_search import search
 from tillstone.llm.html_text import extract_main_text
+from tillstone.llm.nn_descent import build_graph
 from tillstone.llm.tokenization import DocumentTokenizer
 from tillstone.sources.store import Store
 from tillstone.sources.tables import read_table, read_tables
@@ -91,4 +93,4 @@ def nearest_vectors(spark: SparkSession, location: str, *, count: int = 10, quer
     """Index all embeddings, and find the nearest ones for each whose id is a multiple of ``query_every``."""
     embeddings = read_table(spark, location, "embeddings")
     queries = embeddings.where(F.col("vec_id") % query_every == 0)
-    return neighbours.search(neighbours.build_index(embeddings), queries, count)
+    return search(build_graph(embeddings), queries, count)

@@ -49,6 +49,11 @@ def test_an_article_keeps_its_title_but_not_its_byline_or_its_lists_of_links():
     assert main_text(page) == "Title\n\nShort."
 
 
+def test_the_titled_article_counts_and_not_the_main_element_around_it():
+    page = f"<main><article><h1>Title</h1><a name=top><p>Short.</article><section><p>{PROSE}</section></main>"
+    assert main_text(page) == "Title\n\nShort."
+
+
 def test_a_form_around_the_whole_page_is_no_furniture_and_a_teaser_no_article():
     page = f"<form><h1>Title</h1><p>{PROSE}</p></form><article><a>Read this next</a></article>"
     assert main_text(page) == f"Title\n\n{PROSE}"

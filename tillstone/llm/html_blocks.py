@@ -129,6 +129,8 @@ class _Segmenter:
         if tag in _VOID_TAGS or (source.endswith("/") and tag != "a"):
             return
         attributes, parent = _attributes(source), self._open[-1]
+        if tag == "a" and "name" in attributes and "href" not in attributes:
+            return
         is_unread = parent.is_unread or tag in _UNREAD_TAGS or _is_hidden(attributes)
         marking = _marking(tag, attributes) if is_block else None
         self._open.append(_Element(tag, tag if is_block else parent.block_tag, is_unread, marking, len(self.blocks)))

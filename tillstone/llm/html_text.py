@@ -74,19 +74,29 @@ def _totals(values: Iterable[float]):
     return lambda region: before[region.end] - before[region.start]
 
 
+def _innermost(regions: Sequence[Region]) -> list[Region]:
+    """Those that hold no other one, of regions in the order in which they end."""
+    starts_before = [-1, *(region.start for region in regions)]
+    return [region for region, start_before in zip(regions, starts_before) if start_before < region.start]
+
+
 def locate(blocks: Sequence[Block], regions: Sequence[Region]) -> list[Place]:
     """Each block's place, trusting the markup only where it is plausible.
 
     Furniture that holds the title and most of the text is a wrapper around the whole page. Articles that hold
-    neither the title nor a fair share of the text are teasers. Beside a true article, all else is furniture.
+    neither the title nor a fair share of the text are teasers. Of nested articles, the innermost with a title and
+    a body counts. Beside a true article, all else is furniture.
     """
     count, sizes = len(blocks), [len(block.text) * (1 - block.link_density) for block in blocks]
     size_of, titles_in, half = _totals(sizes), _totals(block.tag == "h1" for block in blocks), sum(sizes) / 2
     marked = {marking: [region for region in regions if region.marking is marking] for marking in Marking}
-    in_article, in_header = _covered(marked[Marking.ARTICLE], count), _covered(marked[Marking.HEADER], count)
     in_furniture = _covered(
         (region for region in marked[Marking.FURNITURE] if not (titles_in(region) and size_of(region) > half)), count
     )
+    own_titles_in = _totals(block.tag == "h1" and not is_out for block, is_out in zip(blocks, in_furniture))
+    titled = [region for region in marked[Marking.ARTICLE] if 0 < own_titles_in(region) < region.end - region.start]
+    in_article = _covered(_innermost(titled) or marked[Marking.ARTICLE], count)
+    in_header = _covered(marked[Marking.HEADER], count)
     content = [
         index
         for index, block in enumerate(blocks)

@@ -34,7 +34,7 @@ def dashboard_refresh(
     Purchases are taken from the store in ``interactions`` if it has them for these statuses. Fails if an order,
     variant or product id repeats.
     """
-    sales, saved = checked_sales(read_sales(spark, location)), Store(spark, interactions)
+    sales, saved = read_sales(spark, location), Store(spark, interactions)
 
     def forecast() -> dashboard.Page:
         return dashboard.forecast_page(sales, forecast_product, Holdout(test_start, test_end), statuses)
@@ -44,9 +44,9 @@ def dashboard_refresh(
         return dashboard.recommendation_page(bought, sales.products, recommendation_product)
 
     def quality() -> dashboard.Page:
-        return dashboard.quality_page(sales)
+        return dashboard.quality_page(checked_sales(sales))
 
-    pages = for_each(spark, [forecast, recommendation, quality], lambda build: build())
+    pages = for_each(spark, [quality, forecast, recommendation], lambda build: build())
     datasets = {name: rows for page in pages.values() for name, rows in page.items()}
     datasets["executive_summary"] = dashboard.executive_summary(datasets)
     store = Store(spark, output)

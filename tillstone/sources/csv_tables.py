@@ -31,7 +31,9 @@ def table_files(spark: SparkSession, path: str) -> DataFrame:
         columns = "folder string, file_name string, file_id bigint, size_bytes bigint, path string"
         return literal_frame(spark, [("", path.rpartition("/")[2], 0, place.size(), place.qualified())], columns)
     if (place / CURRENT).exists():
-        return union_all(table_files(spark, (place / name).path) for name in (place / CURRENT).read_text().split())
+        if not (versions := (place / CURRENT).read_text().split()):
+            raise MissingInputError(f"The table in {path} has changed since it was exported")
+        return union_all(table_files(spark, (place / name).path) for name in versions)
     return deliveries.list_entries(spark, path).where("size_bytes IS NOT NULL AND file_name NOT RLIKE '^[_.]'")
 
 

@@ -140,10 +140,16 @@ class Store:
         text = json.dumps({"version": version, "marks": marks, "tables": tables}, default=asdict)
         if not (self.root / _commit_file(version)).create(text):
             raise CommitConflictError(f"Another job has written to {self.root.path}")
-        self._tables, self.marks, self.version = tables, marks, version
-        for name, table in written.items():
-            if table and table.file_format == "csv" and not table.upserts:
-                (self.root / name / CURRENT).write("".join(f"{path.rpartition('/')[2]}\n" for path in table.folders))
+        earlier, self._tables, self.marks, self.version = self._tables, tables, marks, version
+        for name in written:
+            if any(name in known and known[name].file_format == "csv" for known in (earlier, tables)):
+                self._point_at_export(name)
+
+    def _point_at_export(self, name: str) -> None:
+        """Name the table's CSV folders in ``CURRENT``; none once they alone are no longer the table."""
+        table = self._tables.get(name)
+        folders = table.folders if table and table.file_format == "csv" and not table.upserts else []
+        (self.root / name / CURRENT).write("".join(f"{folder.rpartition('/')[2]}\n" for folder in folders))
 
     def _paths(self, folders: list[str]) -> list[str]:
         return [(self.root / folder).path for folder in folders]

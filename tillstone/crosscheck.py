@@ -28,8 +28,8 @@ def _shared_subqueries() -> dict[str, str]:
 
 def duckdb_sql(job: Callable) -> str | None:
     """One self-contained statement for the job's result, or None if SQL cannot state it."""
-    source = files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
-    if not source.is_file():
+    package = job.__module__.rpartition(".")[0]
+    if not package or not (source := files(package) / f"{job.__name__}.sql").is_file():
         return None
     query, used = source.read_text(encoding="utf-8"), []
     for name, subquery in reversed(_shared_subqueries().items()):

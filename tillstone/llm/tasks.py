@@ -20,11 +20,14 @@ from tillstone.sources.scratch import scratch_folder
 # Rows that exist as Python objects at one time.
 _ROWS_AT_ONCE = 256
 
+# A batch exists in several copies outside the JVM's heap, so Spark's default of 64 MB is much for whole documents.
+_BATCH_SIZE_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
 _shipped_to: set[str] = set()
 _lock = threading.Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Make the library importable in tasks, unless it came as an archive that Spark distributes already."""
     package, context = Path(tillstone.__file__).parent, spark.sparkContext
     with _lock:
@@ -40,6 +43,13 @@ def ship_library(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the library, and make Arrow batches small unless the session names a size."""
+    _ship_library(spark)
+    if spark.conf.get(_BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(_BATCH_SIZE_SETTING, _BATCH_SIZE)
+
+
 def _tuples(columns: Sequence[pa.Array]) -> Iterator[tuple]:
     for start in range(0, len(columns[0]), _ROWS_AT_ONCE):
         yield from zip(*(column.slice(start, _ROWS_AT_ONCE).to_pylist() for column in columns))
@@ -53,7 +63,7 @@ def rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 
 def per_row(function: Callable, result_type: str, *columns: ColumnOrName) -> Column:
     """The column of ``function(*values)`` for each row."""
-    ship_library(SparkSession.active())
+    _prepare(SparkSession.active())
     data_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(data_type)
 
@@ -86,5 +96,5 @@ def map_batches(
     schema: str | StructType,
 ) -> DataFrame:
     """``mapInArrow`` for a function that uses this library."""
-    ship_library(frame.sparkSession)
+    _prepare(frame.sparkSession)
     return frame.mapInArrow(function, schema)

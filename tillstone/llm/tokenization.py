@@ -19,7 +19,7 @@ DEFAULT_VOCABULARY = "word_bpe_49k.json"
 # How ids are laid out in binary columns.
 ID_TYPE = np.dtype("<u4")
 
-_TEXT_BYTES_AT_ONCE = 8 * 2**20
+_TEXT_BYTES_AT_ONCE = 10 * 2**20
 _TEXTS_PER_CALL = 512
 _REMEMBERED_WORDS = 2_000_000
 
@@ -102,3 +102,4 @@ class DocumentTokenizer:
             for start, stop in pairwise([*np.unique(portions, return_index=True)[1], len(texts)]):
                 for doc_id, ids in zip(batch["doc_id"][start:stop].to_pylist(), encoder.encode(texts[start:stop])):
                     yield doc_id, np.concatenate([ids, end], dtype=ID_TYPE)
+            pa.default_memory_pool().release_unused()

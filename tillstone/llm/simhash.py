@@ -125,10 +125,11 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     It is the row with the smallest ``doc_id``. A null id ranks last, and rows that share an id go by their hash.
     """
     groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    ranked = F.struct(F.isnull("doc_id").alias("lacks_id"), F.struct("doc_id", "text_hash").alias("key"))
-    kept = groups.groupBy("component").agg(F.min(ranked).key.alias("key")).select("key")
-    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    rows = documents.select(key.alias("key"), F.struct(documents["*"]).alias("row"))
-    # The join reuses the window's shuffle, so the texts move once.
-    distinct = first_per_group(rows, ["key"], [F.xxhash64(F.col("row").dropFields("text").cast("string"))])
-    return distinct.join(kept, "key", "left_semi").select("row.*")
+    # Unlike the id itself, its hash is never null.
+    key, id_hash = ["id_hash", "text_hash"], F.xxhash64("doc_id").alias("id_hash")
+    ranked = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", id_hash, "text_hash")
+    kept = groups.groupBy("component").agg(F.min(ranked).alias("first")).select("first.*").select(key)
+    rows = documents.select(id_hash, F.xxhash64("text").alias("text_hash"), F.struct(documents["*"]).alias("row"))
+    # An inner join reuses the window's shuffle, so the texts move once. A semi join would be pushed below it.
+    distinct = first_per_group(rows, key, [F.xxhash64(F.col("row").dropFields("text").cast("string"))])
+    return distinct.join(kept, key).select("row.*")

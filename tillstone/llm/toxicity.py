@@ -29,6 +29,9 @@ THRESHOLD = 0.5
 # Occurrences of n-grams that a task gathers before it counts them and passes the counts on.
 _NGRAMS_AT_ONCE = 2**22
 
+# An n-gram that is not twice as common in one class is scaled to almost nothing, yet fills every example's vector.
+_MIN_LOG_RATIO = math.log(2)
+
 _TYPICAL_CHARS = 2_000
 _MAX_DILUTION = 4
 
@@ -104,7 +107,8 @@ def _log_count_ratios(
     spread = F.sqrt(share * (1 - share) * (1 / n_clean + 1 / n_toxic))
     z_score = F.try_divide(F.abs(toxic / n_toxic - clean / n_clean), spread)
     ratio = F.log((toxic + 1) / (n_toxic + 2)) - F.log((clean + 1) / (n_clean + 2))
-    telling = counts.where(z_score >= min_z_score).orderBy(z_score.desc(), "ngram").limit(max_features)
+    is_telling = (z_score >= min_z_score) & (F.abs(ratio) >= _MIN_LOG_RATIO)
+    telling = counts.where(is_telling).orderBy(z_score.desc(), "ngram").limit(max_features)
     ngrams, ratios = (column.to_numpy() for column in telling.select("ngram", ratio).toArrow().columns)
     return Vocabulary(ngrams), ratios[np.argsort(ngrams.view(np.uint64))]
 
@@ -145,8 +149,8 @@ def train_toxicity_model(
     """Learn from the whole texts of the documents (``doc_id``, ``text``) that have a label (``doc_id``, ``toxic``).
 
     Of a class with more than ``examples_per_label`` documents, about that many are used and weighted to stand for
-    all. The model keeps the n-grams whose shares of the two classes differ by ``min_z_score`` standard errors, at
-    most ``max_features``. ``regularization`` is the L2 penalty, counted in examples.
+    all. The model keeps the n-grams whose shares of the two classes differ twofold and by ``min_z_score`` standard
+    errors, at most ``max_features``. ``regularization`` is the L2 penalty, counted in examples.
 
     Labels other than 0 and 1, null ids and labels without a document are ignored, as are other columns. A document
     that any of its labels calls toxic is toxic. Of rows that share an id, one is used. Without a telling n-gram,

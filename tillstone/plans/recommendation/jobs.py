@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillstone.defaults import LIST_LENGTH, RECOMMENDATION_PRODUCT, TEST_END, TEST_START, VALID_STATUSES
 from tillstone.operators import baskets, lines, matrix, products, recommendations, similarity
 from tillstone.operators.checks import checked_sales, require_values
+from tillstone.operators.content_similarity import similar_by_content
 from tillstone.operators.demand import Holdout
 from tillstone.operators.groups import both_directions
 from tillstone.operators.lines import Statuses
@@ -200,6 +201,11 @@ def customer_recommendations(
     return recommendations.for_customers(_purchases(read_sales(spark, location), statuses), count, neighbours)
 
 
+def content_similar_products(spark: SparkSession, location: str, *, count: int = LIST_LENGTH) -> DataFrame:
+    """For every product, also one that nobody has bought, products with a similar name and description."""
+    return similar_by_content(read_table(spark, location, "products"), count)
+
+
 def cold_start_recommendations(
     spark: SparkSession, location: str, *, count: int = LIST_LENGTH, statuses: Statuses = VALID_STATUSES
 ) -> DataFrame:

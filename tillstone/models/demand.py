@@ -27,7 +27,7 @@ _REWEIGHTINGS = 5
 _PULL_TO_AVERAGE = 10.0
 
 # In the inputs, a month counts with at most this many times the second best month of the past year.
-_SPIKE_LIMIT = 1.5
+_SPIKE_LIMIT = 1.0
 
 
 def _examples(totals: DataFrame, holdout: Holdout) -> DataFrame:

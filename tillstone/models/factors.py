@@ -14,6 +14,9 @@ from tillstone.sources.scratch import checkpoint_folder, materialize
 
 FACTORS = 8
 
+# How much a product's share of all customers adds to its scores.
+_BIAS_WEIGHT = 1.0
+
 _MIN_ALS_BLOCKS = 4
 _PURCHASES_PER_ALS_BLOCK = 2_000_000
 
@@ -62,7 +65,8 @@ def fit_factors(history: DataFrame, rank: int = FACTORS, seed: int = 0) -> tuple
         labelled = factors.withColumnRenamed("id", key) if numbers[key] is None else factors.join(numbers[key], "id")
         return labelled.select(F.col(key).cast(history.schema[key].dataType), F.col("features").cast("array<double>"))
 
-    customers = vectors("customer_id", model.userFactors).select("customer_id", F.array_append("features", 1.0))
+    customers = vectors("customer_id", model.userFactors)
+    customers = customers.select("customer_id", F.array_append("features", _BIAS_WEIGHT))
     products = vectors("product_id", model.itemFactors).join(buyer_counts(history), "product_id")
     products = products.select("product_id", F.array_append("features", F.col("buyers") / customer_count))
     return materialize(customers.toDF("customer_id", "vector")), materialize(products.toDF("product_id", "vector"))

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, scalable_writes
+from tests.support import assert_rows, rows_of, scalable_writes
 from tillstone.operators.increments import matching
 from tillstone.operators.joins import hot_key_join
 from tillstone.operators.lines import baskets
@@ -57,6 +57,22 @@ def test_a_hot_order_is_split_even_if_its_lines_are_then_grouped_by_order(withou
     assert "skew=true" in executed_plan(baskets(Sales(ids, items, catalogue, catalogue), statuses=None))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti", "full"])
+def test_a_hot_key_join_gives_the_same_rows_without_adaptive_execution(without_broadcasts, how):
+    without_broadcasts.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = with_hot_key(without_broadcasts, 100).withColumn("key", F.nullif("key", F.lit(7)))
+    others = without_broadcasts.range(-6, 40).selectExpr("id DIV 2 AS key", "id AS other")
+    assert_rows(hot_key_join(rows, others, "key", how), rows_of(rows.join(others, "key", how)))
+
+
+def test_a_hot_key_is_salted_over_several_tasks_without_adaptive_execution(without_broadcasts):
+    without_broadcasts.conf.set("spark.sql.adaptive.enabled", "false")
+    without_broadcasts.conf.set("spark.sql.shuffle.partitions", "32")
+    joined = hot_key_join(with_hot_key(without_broadcasts, 8_000), without_broadcasts.range(1000).toDF("key"), "key")
+    rows_per_task = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    assert rows_per_task.agg(F.max("count")).first()[0] < 2_000
+
+
 def test_a_hot_key_join_matches_keys_of_different_integer_types(spark):
     assert hot_key_join(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), "id").count() == 3
 

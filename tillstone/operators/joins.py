@@ -3,15 +3,33 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The tasks over which a key is spread in a session that does not split hot keys by itself.
+SALTS = 16
+
+_SPLITTING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+# The joins that return no unmatched row of the right side, so that its rows may be repeated.
+_SALTABLE_JOINS = ("inner", "left", "left_semi", "left_anti")
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns matched by name."""
     return reduce(DataFrame.unionByName, frames)
 
 
+def _splits_hot_keys(spark: SparkSession) -> bool:
+    return all(spark.conf.get(setting).lower() == "true" for setting in _SPLITTING_SETTINGS)
+
+
+def _salted_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """A left row's salt comes from its partition, not from chance, so a repeated task sends it to the same place."""
+    salted = left.withColumn("_salt", F.spark_partition_id() % SALTS)
+    repeated = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def hot_key_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join for a left side in which one key may hold a large share of the rows.
 
@@ -21,8 +39,12 @@ def hot_key_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how
 
     A single whole number is replaced by its complement, which keeps Spark's fast sort and hash table for such
     keys. Any other key is extended by one bit of its hash.
+
+    In a session that has this splitting turned off, the key is salted instead and the right side is repeated.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if how in _SALTABLE_JOINS and not _splits_hot_keys(left.sparkSession):
+        return _salted_join(left, right, keys, how)
     left_types, right_types = ([dict(side.dtypes)[key] for key in keys] for side in (left, right))
     if len(keys) == 1 and {*left_types, *right_types} <= {"smallint", "int", "bigint"}:
         complement = {keys[0]: F.bitwise_not(keys[0])}

@@ -120,7 +120,9 @@ def _matches_in_orders(vectors: DataFrame, first_order: int, window: int, count:
 def _best_sums(vectors: DataFrame, window: int, count: int) -> DataFrame:
     """For a bounded sample of products, the ``best`` sum of similarities that a list can have."""
     sample = vectors.orderBy(F.xxhash64("product_id")).limit(SAMPLE_PRODUCTS).toArrow().combine_chunks().to_batches()[0]
-    pairs = vectors.mapInArrow(lambda rows: (_best_matches(sample, one, count) for one in _windows(rows, window)), _PAIRS)
+    pairs = vectors.mapInArrow(
+        lambda rows: (_best_matches(sample, one, count) for one in _windows(rows, window)), _PAIRS
+    )
     exact = top_per_group(pairs, ["product_id"], [F.desc("similarity")], count)
     return exact.groupBy("product_id").agg(F.sum("similarity").alias("best"))
 

@@ -63,6 +63,39 @@ def test_held_out_insults_are_found_even_at_the_end_of_a_very_long_text(toxicity
         assert toxicity_model.probability(prose(seed, words) + insulting(seed, 120).upper()) > 0.5
 
 
+def train_beside(spark, toxic_texts: list[str]) -> toxicity.ToxicityModel:
+    rows = [((insulting if n % 4 == 0 else prose)(n, 20 + n % 7 * 20), int(n % 4 == 0)) for n in range(400)]
+    rows += [(text, 1) for text in toxic_texts]
+    table = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], "doc_id long, text string, toxic int")
+    return toxicity.train_toxicity_model(table.drop("toxic"), table.drop("text"))
+
+
+def long_toxic_text() -> str:
+    return f"{prose(0, 5_000, ' '.join('abcdefghijklmnopqrstuvwxyz'))} {INSULTS[0]}"
+
+
+def assert_held_out_insults_are_found(model: toxicity.ToxicityModel):
+    for seed, insult in enumerate(INSULTS * 10, start=1_000):
+        assert model.probability(prose(seed, 50)) < 0.5 < model.probability(f"{insult} {prose(seed, 50)} {insult}")
+
+
+def test_copies_of_a_long_toxic_text_count_once(spark):
+    once, often = (train_beside(spark, [long_toxic_text()] * copies) for copies in (1, 150))
+    assert_held_out_insults_are_found(often)
+    assert np.array_equal(often.vocabulary.hashes, once.vocabulary.hashes)
+    assert often.weights == pytest.approx(once.weights, abs=1e-4)
+
+
+@pytest.mark.parametrize("coefficients", [None, 2**12])
+def test_near_copies_of_a_long_toxic_text_push_no_insult_out(spark, monkeypatch, coefficients):
+    if coefficients:
+        monkeypatch.setattr(toxicity, "_COEFFICIENTS", coefficients)
+    text = long_toxic_text()
+    model = train_beside(spark, [f"{text} {n}" for n in range(150)])
+    assert_held_out_insults_are_found(model)
+    assert np.count_nonzero(model.weights) > 40_000
+
+
 def test_toxicity_is_defined_for_odd_rows(spark, toxicity_model):
     corpus = documents(spark, [*enumerate(ODD_TEXTS), *[(None, insulting(1, 9))] * 2])
     scored = rows_of(toxicity.score_toxicity(corpus, toxicity_model), "doc_id", "predicted", "score")

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,6 +32,9 @@ _NGRAMS_AT_ONCE = 2**22
 # An n-gram that is not twice as common in one class is scaled to almost nothing, yet fills every example's vector.
 _MIN_LOG_RATIO = math.log(2)
 
+# Bounds the memory of the fit. In a larger vocabulary, n-grams share a coefficient but each keeps its own ratio.
+_COEFFICIENTS = 2**18
+
 _TYPICAL_CHARS = 2_000
 _MAX_DILUTION = 4
 
@@ -42,12 +45,10 @@ def _strengths(text: str | None, lengths: Sequence[int], vocabulary: Vocabulary)
     Repeats add less and less. In a longer text one occurrence is more likely chance and counts for less, but only up
     to a point, so that no amount of harmless text around an insult can hide it.
     """
-    counts = np.zeros(len(vocabulary), np.int32)
-    for hashes in character_ngrams(text, lengths):
-        np.add.at(counts, vocabulary.find(hashes)[1], np.int32(1))
-    present = np.flatnonzero(counts > 0)
+    found = [vocabulary.find(hashes)[1].astype(np.int32) for hashes in character_ngrams(text, lengths)]
+    present, counts = _distinct_counts(found)
     dilution = 0.5 + min(len(text or "") / _TYPICAL_CHARS, _MAX_DILUTION)
-    return present, 2 * counts[present] / (counts[present] + dilution)
+    return present, 2 * counts / (counts + dilution)
 
 
 @dataclass(frozen=True)
@@ -67,7 +68,8 @@ class ToxicityModel:
 
     def score(self, text: ColumnOrName) -> Column:
         """``probability`` as a column."""
-        return per_row(self.probability, "double", text)
+        shared = SparkSession.active().sparkContext.broadcast(self)
+        return per_row(lambda value: shared.value.probability(value), "double", text)
 
 
 def _distinct_counts(arrays: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -99,16 +101,16 @@ def _count_ngrams(examples: DataFrame, lengths: Sequence[int]) -> DataFrame:
 
 
 def _log_count_ratios(
-    counts: DataFrame, n_clean: int, n_toxic: int, min_z_score: float, max_features: int
+    counts: DataFrame, n_clean: int, n_toxic: int, min_z_score: float
 ) -> tuple[Vocabulary, np.ndarray]:
-    """The n-grams whose shares of the two classes differ beyond chance, and their smoothed log-count ratios."""
+    """All n-grams whose shares of the two classes differ beyond chance, and their smoothed log-count ratios."""
     clean, toxic = F.col("clean"), F.col("toxic")
     share = (clean + toxic) / (n_clean + n_toxic)
     spread = F.sqrt(share * (1 - share) * (1 / n_clean + 1 / n_toxic))
     z_score = F.try_divide(F.abs(toxic / n_toxic - clean / n_clean), spread)
     ratio = F.log((toxic + 1) / (n_toxic + 2)) - F.log((clean + 1) / (n_clean + 2))
     is_telling = (z_score >= min_z_score) & (F.abs(ratio) >= _MIN_LOG_RATIO)
-    telling = counts.where(is_telling).orderBy(z_score.desc(), "ngram").limit(max_features)
+    telling = counts.where(is_telling)
     ngrams, ratios = (column.to_numpy() for column in telling.select("ngram", ratio).toArrow().columns)
     return Vocabulary(ngrams), ratios[np.argsort(ngrams.view(np.uint64))]
 
@@ -116,25 +118,30 @@ def _log_count_ratios(
 def _feature_vectors(
     examples: DataFrame, lengths: Sequence[int], vocabulary: Vocabulary, ratios: np.ndarray
 ) -> DataFrame:
+    size = min(len(vocabulary), _COEFFICIENTS)
+
     def vectorize(batches):
         for label, weight, text in rows_in(batches):
             present, strengths = _strengths(text, lengths, vocabulary)
-            sparse = {"type": 0, "size": len(ratios), "indices": present, "values": strengths * ratios[present]}
-            yield label, weight, sparse
+            buckets, places = np.unique(present % size, return_inverse=True)
+            values = np.bincount(places, strengths * ratios[present]).astype(float, copy=False)
+            yield label, weight, {"type": 0, "size": size, "indices": buckets, "values": values}
 
     schema = StructType().add("label", "integer").add("weight", "double").add("features", VectorUDT())
     return per_partition(examples.select("label", "weight", "text"), vectorize, schema)
 
 
 def _examples(documents: DataFrame, labels: DataFrame, size: int) -> DataFrame:
-    """The ``label``, ``weight`` and ``text`` of the chosen documents. Only their texts leave the scan."""
+    """The ``label``, ``weight`` and ``text`` of the chosen distinct texts. Only these texts leave the scan."""
     toxic = F.col("toxic").try_cast("int")
     known = labels.where(toxic.isin(0, 1)).groupBy("doc_id").agg(F.max(toxic).alias("label"))
-    present = known.join(documents.select("doc_id").distinct(), "doc_id")
+    hashed = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    present = known.join(hashed.select("doc_id", "text_hash").distinct(), "doc_id")
+    distinct = present.groupBy("text_hash").agg(F.max("label").alias("label"), F.min("doc_id").alias("doc_id"))
     # Two samples of about ``size`` do not reach this limit, but it makes the bound on the broadcast certain.
-    chosen = sample_per_label(present, "doc_id", size).orderBy(F.xxhash64("doc_id")).limit(4 * size)
-    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return first_per_group(texts, ["doc_id"], [F.xxhash64("text")]).drop("doc_id")
+    chosen = sample_per_label(materialize(distinct), "text_hash", size).orderBy("text_hash").limit(4 * size)
+    texts = hashed.join(F.broadcast(chosen), ["doc_id", "text_hash"])
+    return first_per_group(texts, ["text_hash"], ["doc_id"]).select("label", "weight", "text")
 
 
 def train_toxicity_model(
@@ -143,17 +150,16 @@ def train_toxicity_model(
     examples_per_label: int = 10_000,
     lengths: Sequence[int] = NGRAM_LENGTHS,
     min_z_score: float = 4.0,
-    max_features: int = 20_000,
     regularization: float = 1.0,
 ) -> ToxicityModel:
     """Learn from the whole texts of the documents (``doc_id``, ``text``) that have a label (``doc_id``, ``toxic``).
 
-    Of a class with more than ``examples_per_label`` documents, about that many are used and weighted to stand for
-    all. The model keeps the n-grams whose shares of the two classes differ twofold and by ``min_z_score`` standard
-    errors, at most ``max_features``. ``regularization`` is the L2 penalty, counted in examples.
+    Copies of a text count once. Of a class with more than ``examples_per_label`` texts, about that many are used and
+    weighted to stand for all. The model keeps every n-gram whose shares of the two classes differ twofold and by
+    ``min_z_score`` standard errors. ``regularization`` is the L2 penalty, counted in examples.
 
-    Labels other than 0 and 1, null ids and labels without a document are ignored, as are other columns. A document
-    that any of its labels calls toxic is toxic. Of rows that share an id, one is used. Without a telling n-gram,
+    Labels other than 0 and 1, null ids and labels without a document are ignored, as are other columns. A text is
+    toxic if any label of any copy says so. Rows that share an id share its labels. Without a telling n-gram,
     as with one class only or none, every text gets the smoothed share of toxic examples.
     """
     with scratch_scope():
@@ -163,7 +169,7 @@ def train_toxicity_model(
         vocabulary, ratios = Vocabulary(np.zeros(0, np.uint64)), np.zeros(0)
         if len(classes) == 2:
             counts = _count_ngrams(examples, lengths)
-            vocabulary, ratios = _log_count_ratios(counts, sizes[0], sizes[1], min_z_score, max_features)
+            vocabulary, ratios = _log_count_ratios(counts, sizes[0], sizes[1], min_z_score)
         if not vocabulary:
             odds = (weights.get(1, 0) + 0.5) / (weights.get(0, 0) + 1)
             return ToxicityModel(lengths, vocabulary, ratios, math.log(odds))
@@ -172,7 +178,8 @@ def train_toxicity_model(
             weightCol="weight", regParam=regularization / sum(sizes.values()), standardization=False, maxIter=40
         )
         fitted = learner.fit(materialize(_feature_vectors(examples, lengths, vocabulary, ratios)))
-    return ToxicityModel(lengths, vocabulary, ratios * fitted.coefficients.toArray(), fitted.intercept)
+    coefficients = np.resize(fitted.coefficients.toArray(), len(vocabulary))
+    return ToxicityModel(lengths, vocabulary, ratios * coefficients, fitted.intercept)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:

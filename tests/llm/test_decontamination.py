@@ -59,7 +59,15 @@ def test_the_index_returns_every_fingerprint_within_the_radius(max_distance, blo
     assert HammingIndex(indexed, sizes, max_distance, blocks).near(asked, sizes) == expected
 
 
-@pytest.mark.parametrize(("rules", "index_shingles"), [(MatchRules(), 10**6), (MatchRules(5, 0.5, 8, 4), 150)])
+@pytest.mark.parametrize(
+    ("rules", "index_shingles"),
+    [
+        (MatchRules(), 10**6),
+        (MatchRules(5, 0.5), 150),
+        (MatchRules(max_distance=17), 10**6),
+        (MatchRules(5, 0.5, 8, 4), 150),
+    ],
+)
 def test_leaks_equal_a_search_of_every_window_however_the_benchmark_is_cut(spark, rules, index_shingles):
     rng, texts = random.Random(0), []
     for seed in range(100, 190):
@@ -74,6 +82,18 @@ def test_leaks_equal_a_search_of_every_window_however_the_benchmark_is_cut(spark
     assert_rows(found, expected)
 
 
+def test_partial_quotes_are_found_however_far_their_fingerprints_lie(spark):
+    texts = []
+    for seed in range(200):
+        words = ITEMS[seed % 8].split()
+        quoted = math.ceil(0.8 * (len(words) - 4)) + 4
+        texts.append(" ".join(words[:quoted] + [prose(1_000 + seed, 1)] * (len(words) - quoted)))
+    no_radius = MatchRules(max_distance=hamming.BITS)
+    expected = [(doc_id, *leak) for doc_id, text in enumerate(texts) for leak in every_window(text, no_radius)]
+    assert len(expected) == len(texts) and max(leak[3] for leak in expected) > 17
+    assert_rows(decontamination.find_leaks(documents(spark, enumerate(texts)), benchmark(spark)), expected)
+
+
 def test_disguised_and_deeply_buried_items_are_found_and_clean_rows_stay(spark):
     leaks = [
         ITEMS[0].upper().replace(" ", "!!\n"),

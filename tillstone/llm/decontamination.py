@@ -1,8 +1,9 @@
 """Find benchmark items inside documents.
 
-Windows as long as the items slide over each document, word by word. The SimHash of a window's words is looked up in
-multi-index tables that return every item of that length within a Hamming radius. Each candidate is then verified by
-its exact weighted-shingle similarity. Case, punctuation and spacing make no difference.
+Windows as long as the items slide over each document, word by word. An index of the items' rarest shingles returns
+every item that a window could match. If a Hamming radius is given, the SimHash of the window's words is instead looked
+up in multi-index tables that return every item of that length within it. Each candidate is then verified by its exact
+weighted-shingle similarity. Case, punctuation and spacing make no difference.
 
 A window is fingerprinted only if its shingles weigh enough for some item to pass that verification, which saves
 nearly all of the work and changes no result.
@@ -41,12 +42,13 @@ class MatchRules:
 
     Their fingerprints differ in at most ``max_distance`` bits, and the shingles that they share carry at least
     ``min_similarity`` of the item's weight. A shingle weighs less the more items have it, so quoting a task's stock
-    wording is no leak. ``blocks`` only affects speed.
+    wording is no leak. By default any distance passes, since a smaller radius loses some partial quotes that are
+    similar enough. ``blocks`` only affects the speed of a search within a radius.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    max_distance: int = 17
+    max_distance: int = hamming.BITS
     blocks: int = 6
 
 
@@ -96,6 +98,24 @@ class HammingIndex:
         return found
 
 
+class RareShingleIndex:
+    """Finds items by their heaviest shingles: so many that a text with none of them cannot be similar enough."""
+
+    def __init__(self, shingles: np.ndarray, weights: np.ndarray, bounds: np.ndarray, min_similarity: float):
+        sizes = np.diff(bounds)
+        items = np.repeat(np.arange(len(sizes)), sizes)
+        # The heaviest shingles carry at least as large a share of an item's weight as of its size.
+        needed = np.minimum((sizes * (1 - min_similarity + 2 * _ROUNDING)).astype(int) + 1, sizes)
+        rare = np.lexsort((-weights, items))[_ranges(bounds[:-1], needed)]
+        rare = rare[np.argsort(shingles[rare])]
+        self._shingles, self._items = shingles[rare], items[rare]
+
+    def items_with(self, shingles: np.ndarray) -> np.ndarray:
+        """The positions of the items that are indexed under any of the shingles."""
+        first, last = (np.searchsorted(self._shingles, np.unique(shingles), side) for side in ("left", "right"))
+        return np.unique(self._items[_ranges(first, last - first)])
+
+
 class BenchmarkIndex:
     """A bounded part of a benchmark, as tasks search it."""
 
@@ -110,7 +130,11 @@ class BenchmarkIndex:
         self._item_weights = np.add.reduceat(weights, self._bounds[:-1])
 
         sizes, fingerprints = items["n_words"].to_numpy(), items["fingerprint"].to_numpy().view(np.uint64)
-        self._hamming = HammingIndex(fingerprints, sizes, rules.max_distance, rules.blocks)
+        self._item_sizes, self._fingerprints = sizes, fingerprints
+        if rules.max_distance < hamming.BITS:
+            self._lookup = HammingIndex(fingerprints, sizes, rules.max_distance, rules.blocks)
+        else:
+            self._lookup = RareShingleIndex(self._item_shingles, weights, self._bounds, rules.min_similarity)
         self._sizes, size_of_item = np.unique(sizes, return_inverse=True)
         self._least_weights = np.full(len(self._sizes), np.inf)
         np.minimum.at(self._least_weights, size_of_item, self._item_weights * (rules.min_similarity - 2 * _ROUNDING))
@@ -142,18 +166,28 @@ class BenchmarkIndex:
             starts.append(np.flatnonzero(weight_before[span:] - weight_before[:-span] >= least_weight))
         sizes, starts = np.repeat(self._sizes[attainable], list(map(len, starts))), np.concatenate(starts)
         ends = starts + np.minimum(sizes, text_words)
+        spans = np.searchsorted(positions, np.column_stack([starts, ends - width + 1]))
 
-        for window, item, distance in self._candidates(words, starts, ends, sizes):
-            first, last = np.searchsorted(positions, [starts[window], ends[window] - width + 1])
+        for window, item, distance in self._candidates(words, starts, ends, sizes, known, spans):
+            first, last = spans[window]
             similarity = self._similarity(known[first:last], item)
             if similarity >= self._rules.min_similarity - _ROUNDING:
                 n_words = int(ends[window] - starts[window])
                 yield item, Leak(self._item_ids[item], similarity, distance, int(starts[window]), n_words)
 
     def _candidates(
-        self, words: np.ndarray, starts: np.ndarray, ends: np.ndarray, sizes: np.ndarray
+        self,
+        words: np.ndarray,
+        starts: np.ndarray,
+        ends: np.ndarray,
+        sizes: np.ndarray,
+        known: np.ndarray,
+        spans: np.ndarray,
     ) -> Iterator[tuple[int, int, int]]:
-        """Each window with every item of its size whose fingerprint is near, and their distance."""
+        """Each window with every item of its size that it could match, and their distance.
+
+        ``spans`` says where each window's shingles begin and end in ``known``.
+        """
         if not len(starts):
             return
         origin = starts.min()
@@ -163,9 +197,26 @@ class BenchmarkIndex:
             some = slice(first, first + _WINDOWS_AT_ONCE)
             ones = ones_before[ends[some] - origin] - ones_before[starts[some] - origin]
             fingerprints = hamming.majority(ones, ends[some] - starts[some])
-            for window, item, distance in sorted(self._hamming.near(fingerprints, sizes[some])):
+            if isinstance(self._lookup, HammingIndex):
+                found = self._lookup.near(fingerprints, sizes[some])
+            else:
+                found = self._at_any_distance(fingerprints, sizes[some], known, spans[some])
+            for window, item, distance in sorted(found):
                 yield first + window, item, distance
 
+    def _at_any_distance(
+        self, fingerprints: np.ndarray, sizes: np.ndarray, known: np.ndarray, spans: np.ndarray
+    ) -> Iterator[tuple[int, int, int]]:
+        """Triples of a window, an item of its size whose own shingles weigh enough in it, and their distance."""
+        items = self._lookup.items_with(known)
+        for item in items[np.isin(self._item_sizes[items], sizes)].tolist():
+            own = self._item_shingles[self._bounds[item] : self._bounds[item + 1]]
+            weight_before = np.cumulative_sum(self._weights[known] * np.isin(known, own), include_initial=True)
+            shares = (weight_before[spans[:, 1]] - weight_before[spans[:, 0]]) / self._item_weights[item]
+            could_match = (sizes == self._item_sizes[item]) & (shares >= self._rules.min_similarity - 2 * _ROUNDING)
+            for window in np.flatnonzero(could_match).tolist():
+                yield window, item, int(fingerprints[window] ^ self._fingerprints[item]).bit_count()
+
     def _similarity(self, window_shingles: np.ndarray, item: int) -> float:
         own = self._item_shingles[self._bounds[item] : self._bounds[item + 1]]
         shared = Counter(own.tolist()) & Counter(window_shingles.tolist())

@@ -135,7 +135,7 @@ def _loss_weights(examples: DataFrame, languages: list[str], code: np.ndarray, w
 def train_language_model(documents: DataFrame, examples_per_language: int = 5_000) -> LanguageModel:
     """Learn every language of the column ``lang`` from whole texts.
 
-    Of a language with more than ``examples_per_language`` rows, about that many are used. All languages count alike
+    Of a language with more than ``examples_per_language`` texts, about that many are used. All languages count alike
     however common they are, and copies of a text count once. Rows whose language is null or ``und``, or whose text
     is null or has no letter, are ignored, as are other columns. Without examples the model knows no language.
     """

@@ -13,10 +13,10 @@ TRAINING_TASKS = 8
 def sample_per_label(rows: DataFrame, key: str, size: int) -> DataFrame:
     """Distinct rows: for each ``label`` all of them, or about ``size`` that a hash of ``key`` picks.
 
-    ``weight`` says how many rows each one stands for. The choice does not depend on partitioning, and only the
-    chosen rows are shuffled.
+    ``weight`` says how many distinct keys each one stands for. The choice depends neither on partitioning nor on
+    copies, and only hashes and the chosen rows are shuffled.
     """
-    counts = rows.groupBy("label").count().collect()
+    counts = rows.groupBy("label").agg(F.count_distinct(F.xxhash64(key))).collect()
     weights = [(label, max(count / size, 1.0)) for label, count in counts]
     per_label = literal_frame(rows.sparkSession, weights, f"label {dict(rows.dtypes)['label']}, weight double")
     draw = F.pmod(F.xxhash64(key), F.lit(2**52)) / 2**52

@@ -54,6 +54,22 @@ def test_the_titled_article_counts_and_not_the_main_element_around_it():
     assert main_text(page) == "Title\n\nShort."
 
 
+@pytest.mark.parametrize("paragraph", [PROSE, PROSE[:99]], ids=["long", "medium"])
+@pytest.mark.parametrize("container", ["body", "main"])
+def test_a_body_beside_the_titled_article_is_judged_by_the_block_rules(container, paragraph):
+    page = f"""<{container}>{MENU}<article><h1>Title</h1><p>By me</article>
+        <div><p>{paragraph} 1<p>Between.<p>{paragraph} 2</div><div>{KEYWORDS}</div><p>All rights kept{MENU}"""
+    assert main_text(page).split("\n\n") == ["Title", "By me", f"{paragraph} 1", "Between.", f"{paragraph} 2"]
+
+
+@pytest.mark.parametrize("name", ["has-sidebar", "post withComments", "content-sidebar-wrap"])
+@pytest.mark.parametrize("container", ["body", "article"])
+def test_a_body_is_no_furniture_for_being_named_after_its_layout(container, name):
+    page = f"""<{container}><h1>Title</h1>
+        <div class="{name}"><p>{PROSE} 1<p>{PROSE} 2<div class="sidebar"><p>{PROSE}</div></div>"""
+    assert main_text(page).split("\n\n") == ["Title", f"{PROSE} 1", f"{PROSE} 2"]
+
+
 def test_a_form_around_the_whole_page_is_no_furniture_and_a_teaser_no_article():
     page = f"<form><h1>Title</h1><p>{PROSE}</p></form><article><a>Read this next</a></article>"
     assert main_text(page) == f"Title\n\n{PROSE}"

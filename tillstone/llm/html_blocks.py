@@ -5,6 +5,7 @@ from collections import Counter
 from dataclasses import dataclass
 from enum import Enum, auto
 from html import unescape
+from itertools import takewhile
 
 # Comments, elements whose content is not page text, tags, and declarations. Each runs to the end if left open.
 _MARKUP = re.compile(
@@ -38,13 +39,17 @@ _FURNITURE_WORDS = frozenset(
     navbar navigation newsletter notice pager pagination popup promo related replies reply share sharing sidebar
     signup social sponsor sponsored subscribe toolbar widget""".split()
 )
+# What follows one of these in a name, as in "has-sidebar", is not what the element is.
+_LAYOUT_WORDS = frozenset("has no with without".split())
 
 
 class Marking(Enum):
     """What the markup says that an element is."""
 
     ARTICLE = auto()
+    SECTION = auto()
     HEADER = auto()
+    SIDEBAR = auto()
     FURNITURE = auto()
 
 
@@ -85,14 +90,20 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or "display:none" in style or "visibility:hidden" in style
 
 
+def _naming_words(name: str) -> list[str]:
+    return list(takewhile(lambda word: word not in _LAYOUT_WORDS, map(str.lower, _NAME_WORD.findall(name))))
+
+
 def _marking(tag: str, attributes: dict[str, str]) -> Marking | None:
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-    words = _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
+    words = _FURNITURE_WORDS.intersection(word for name in names.split() for word in _naming_words(name))
     if tag in ("article", "main") or attributes.get("role") in ("article", "main"):
         return Marking.FURNITURE if words & {"comment", "reply", "sponsored"} else Marking.ARTICLE
     words |= _FURNITURE_TAGS & {tag}
     if not words or tag == "body":
-        return None
+        return Marking.SECTION if tag == "section" else None
+    if words == {"sidebar"}:
+        return Marking.SIDEBAR
     return Marking.HEADER if words == {"header"} else Marking.FURNITURE
 
 

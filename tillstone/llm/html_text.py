@@ -83,16 +83,17 @@ def _innermost(regions: Sequence[Region]) -> list[Region]:
 def locate(blocks: Sequence[Block], regions: Sequence[Region]) -> list[Place]:
     """Each block's place, trusting the markup only where it is plausible.
 
-    Furniture that holds the title and most of the text is a wrapper around the whole page. Articles that hold
-    neither the title nor a fair share of the text are teasers. Of nested articles, the innermost with a title and
-    a body counts. Beside a true article, all else is furniture.
+    Furniture that holds the title and most of the text is a wrapper around the whole page, and so is an element that
+    is only named after a sidebar and holds most of the text. Articles that hold neither the title nor a fair share
+    of the text are teasers. Of nested articles, the innermost with a title and a body counts, and the outer one's
+    other sections are furniture. Whatever else lies beside an article is unmarked.
     """
     count, sizes = len(blocks), [len(block.text) * (1 - block.link_density) for block in blocks]
     size_of, titles_in, half = _totals(sizes), _totals(block.tag == "h1" for block in blocks), sum(sizes) / 2
     marked = {marking: [region for region in regions if region.marking is marking] for marking in Marking}
-    in_furniture = _covered(
-        (region for region in marked[Marking.FURNITURE] if not (titles_in(region) and size_of(region) > half)), count
-    )
+    furniture = [region for region in marked[Marking.FURNITURE] if not (titles_in(region) and size_of(region) > half)]
+    sidebars = [region for region in marked[Marking.SIDEBAR] if size_of(region) <= half]
+    in_furniture = _covered(furniture + sidebars, count)
     own_titles_in = _totals(block.tag == "h1" and not is_out for block, is_out in zip(blocks, in_furniture))
     titled = [region for region in marked[Marking.ARTICLE] if 0 < own_titles_in(region) < region.end - region.start]
     in_article = _covered(_innermost(titled) or marked[Marking.ARTICLE], count)
@@ -105,7 +106,10 @@ def locate(blocks: Sequence[Block], regions: Sequence[Region]) -> list[Place]:
     article = [index for index in content if in_article[index]]
     has_title = any(blocks[index].tag == "h1" for index in article)
     if has_title or sum(sizes[index] for index in article) > sum(sizes[index] for index in content) / 4:
-        places = dict.fromkeys(article, Place.ARTICLE)
+        in_outer, article_blocks_in = _covered(titled, count), _totals(in_article)
+        in_other = _covered((region for region in marked[Marking.SECTION] if not article_blocks_in(region)), count)
+        places = {index: Place.UNMARKED for index in content if not (in_outer[index] and in_other[index])}
+        places |= dict.fromkeys(article, Place.ARTICLE)
     else:
         places = dict.fromkeys(content, Place.UNMARKED)
     return [places.get(index, Place.FURNITURE) for index in range(count)]
@@ -168,16 +172,25 @@ def main_text(html: str | None, rules: BlockRules = BlockRules()) -> str:
     """The kept blocks of one page, joined by blank lines."""
     blocks, regions = split_blocks(html or "")
     places = locate(blocks, regions)
-    if Place.ARTICLE in places:
-        # An advert in the middle of an article says nothing about the paragraphs beside it.
-        blocks = [block for block, place in zip(blocks, places) if place is Place.ARTICLE]
-        places, edge = [Place.ARTICLE] * len(blocks), Label.GOOD
-    else:
-        edge = Label.BAD
     labels = [classify(block, place, rules) for block, place in zip(blocks, places)]
-    if Label.GOOD not in labels:
+    inside = [index for index, place in enumerate(places) if place is Place.ARTICLE]
+    # An advert in the middle of an article says nothing about the paragraphs beside it.
+    article, article_labels = [blocks[index] for index in inside], [labels[index] for index in inside]
+    if Label.GOOD not in article_labels:
+        _promote_longest(article, article_labels)
+    # Nor does an article vouch for the blocks around it, which need prose of their own to inherit from.
+    labels = [Label.BAD if place is Place.ARTICLE else label for label, place in zip(labels, places)]
+    if Label.GOOD not in labels and _passable_chars(blocks, labels, rules) >= sum(len(block.text) for block in article):
         _promote_longest(blocks, labels)
-    return "\n\n".join(block.text for block, is_kept in zip(blocks, inherit(blocks, labels, edge)) if is_kept)
+    is_kept = dict(enumerate(inherit(blocks, labels, Label.BAD)))
+    is_kept.update(zip(inside, inherit(article, article_labels, Label.GOOD)))
+    return "\n\n".join(block.text for index, block in enumerate(blocks) if is_kept[index])
+
+
+def _passable_chars(blocks: Sequence[Block], labels: Sequence[Label], rules: BlockRules) -> int:
+    """The length of the blocks that are neither short nor rejected."""
+    lengths = (len(block.text) for block, label in zip(blocks, labels) if label is not Label.BAD)
+    return sum(length for length in lengths if length >= rules.short_length)
 
 
 def _promote_longest(blocks: Sequence[Block], labels: list[Label]) -> None:

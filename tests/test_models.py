@@ -113,6 +113,23 @@ def test_the_pruned_factor_search_equals_scoring_every_product(spark, monkeypatc
     assert_rows(found, [(n, rank, p, float(scores[n, p])) for n in best for rank, p in enumerate(best[n], 1)])
 
 
+def test_a_small_factor_search_is_split_into_a_block_for_each_core(spark, monkeypatch):
+    in_tiles, block_sizes = factor_search.in_tiles, []
+
+    def recording(left, *others):
+        block_sizes.extend(row["count"] for row in left.groupBy("left_block").count().collect())
+        return in_tiles(left, *others)
+
+    monkeypatch.setattr(factor_search, "in_tiles", recording)
+    cores = spark.sparkContext.defaultParallelism
+    customers = spark.range(50 * cores).selectExpr("id AS customer_id", "array(1D) AS vector")
+    products = spark.range(10).selectExpr("id AS product_id", "array(double(id)) AS vector")
+    history = customers.selectExpr("customer_id", "9L AS product_id")
+    found = factor_search.best_new_products(customers, products, history, 1)
+    assert_rows(found, [(n, 1, 8, 8.0) for n in range(50 * cores)])
+    assert len(block_sizes) == cores and max(block_sizes) < 100
+
+
 def test_the_factor_search_scores_a_smaller_share_of_a_larger_catalogue():
     rng = np.random.default_rng(0)
     customers, nothing_owned = rng.exponential(size=(200, 8)), np.zeros((0, 2), int)

@@ -88,7 +88,8 @@ def best_new_products(
     customers: DataFrame, products: DataFrame, history: DataFrame, count: int = LIST_LENGTH
 ) -> DataFrame:
     """Each customer's ``count`` products outside their history with the greatest dot product of their vectors."""
-    blocks = customers.count() // CUSTOMERS_PER_TASK + 1, products.count() // PRODUCTS_PER_TASK + 1
+    cores = customers.sparkSession.sparkContext.defaultParallelism
+    blocks = max(customers.count() // CUSTOMERS_PER_TASK + 1, cores), products.count() // PRODUCTS_PER_TASK + 1
     left_block, right_block = (F.pmod(F.hash(key), F.lit(n)) for key, n in zip(["customer_id", "product_id"], blocks))
     owned = history.groupBy("customer_id", right_block.alias("right_block"))
     visits = customers.withColumn("right_block", F.explode(F.sequence(F.lit(0), F.lit(blocks[1] - 1)))).join(

@@ -11,8 +11,8 @@ import pytest
 
 from tests.support import assert_rows, rows_of, small
 from tillstone.errors import MissingColumnsError, ProductLookupError
-from tillstone.operators import baskets, groups, mask_search, matrix, similarity
-from tillstone.operators.recommendations import with_names
+from tillstone.operators import baskets, groups, mask_search, matrix, neighbour_scores, similarity, sparse, tiles
+from tillstone.operators.recommendations import for_customers, with_names
 from tillstone.operators.strong_pairs import strong_pairs
 
 
@@ -51,6 +51,8 @@ def purchases(spark, request, monkeypatch):
     monkeypatch.setattr(groups, "SLICE_SIZE", 7)
     monkeypatch.setattr(groups, "GIANT_SIZE", 10 if request.param == "giants" else 1000)
     monkeypatch.setattr(groups, "LISTS_PER_TASK", 12)
+    monkeypatch.setattr(tiles, "BLOCK_PURCHASES", 100)
+    monkeypatch.setattr(sparse, "TERMS_AT_ONCE", 100)
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "150")
     customers, products = zip(*((n, product) for n in GROUPS for product in GROUPS[n]))
@@ -73,6 +75,19 @@ def test_lists_for_some_targets_equal_their_part_of_all_lists(spark, purchases):
     assert_rows(similarity.similar_to(purchases, 90, 5), [(*row[1:3], row[4]) for row in nearest([90], 5, True)])
 
 
+def test_customers_get_their_best_new_products_also_if_spread_over_blocks(purchases, monkeypatch):
+    monkeypatch.setattr(neighbour_scores, "CUSTOMER_PURCHASES", 15)
+    lists, expected = nearest(HOLDERS, 6, False), []
+    for customer, held in GROUPS.items():
+        scores = Counter()
+        for product, _, other, _, value in lists:
+            if product in held and other not in held:
+                scores[other] += value
+        best = sorted(scores.items(), key=lambda entry: (-round(entry[1], 9), entry[0]))[:3]
+        expected += [(customer, rank, *entry) for rank, entry in enumerate(best, 1)]
+    assert_rows(for_customers(purchases, 3, 6), expected)
+
+
 @pytest.mark.parametrize(("least", "shared"), [("0.3", 2), ("0.5", 1)])
 def test_strong_pairs_lose_nothing(purchases, least, shared):
     pairs = [pair for pair in combinations(HOLDERS, 2) if squared(*pair) >= Fraction(least) ** 2]

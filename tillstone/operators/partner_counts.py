@@ -9,6 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
+from tillstone.operators.sparse import leading
+
 # Tasks receive this code with their work, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -32,7 +34,7 @@ def _numbers(values: pa.Array) -> np.ndarray:
     return values.to_numpy(zero_copy_only=False)
 
 
-def _run_numbers(columns: Sequence[pa.Array]) -> np.ndarray:
+def run_numbers(columns: Sequence[pa.Array]) -> np.ndarray:
     """Number the runs of equal rows from 0."""
     differs = np.any([_numbers(pc.not_equal(column[1:], column[:-1])) for column in columns], axis=0)
     return np.concatenate([[0], np.cumsum(differs)])
@@ -47,7 +49,7 @@ def _dot_products(own: np.ndarray, other: np.ndarray, starts: np.ndarray) -> pa.
     return pa.array(np.add.reduceat(own.astype(object) * other.astype(object), starts), pa.decimal128(38))
 
 
-def _may_be_kept(pairs: dict[str, pa.Array], run: np.ndarray, wanted: Wanted) -> np.ndarray:
+def may_be_kept(pairs: dict[str, pa.Array], run: np.ndarray, wanted: Wanted) -> np.ndarray:
     """Which pairs pass the caller's limits, if their counts are complete. They come sorted by run and id."""
     size, other_size = _numbers(pairs[wanted.size]), _numbers(pairs[f"other_{wanted.size}"])
     shared = _numbers(pairs["shared"]) + np.bitwise_count(_numbers(pairs["giants"]) & _numbers(pairs["other_giants"]))
@@ -55,8 +57,9 @@ def _may_be_kept(pairs: dict[str, pa.Array], run: np.ndarray, wanted: Wanted) ->
     needed = np.floor(wanted.min_cosine * np.sqrt(size.astype(float) * other_size))
     kept = at_most >= np.maximum(needed, wanted.min_shared)
     if wanted.best is not None:
-        by_score = np.lexsort((-shared * shared / other_size, run))
-        kept[by_score[np.arange(len(run)) - np.searchsorted(run, run) >= wanted.best]] = False
+        is_best = np.zeros(len(run), bool)
+        is_best[leading(run, np.arange(len(run)), shared * shared / other_size, wanted.best)] = True
+        kept &= is_best
     return kept
 
 
@@ -66,7 +69,7 @@ def count_partners(batch: pa.RecordBatch, key: Sequence[str], wanted: Wanted) ->
     The first and the last key may go on in another batch, and a key that ``is_split`` in another task. Their
     counts are partial, so all of them are passed on.
     """
-    lists, run = batch["partners"], _run_numbers([batch[name] for name in key])
+    lists, run = batch["partners"], run_numbers([batch[name] for name in key])
     partners = {field.name: lists.field(field.name).flatten() for field in lists.type}
     row = _numbers(pc.list_parent_indices(lists.field("product_id")))
 
@@ -88,4 +91,4 @@ def count_partners(batch: pa.RecordBatch, key: Sequence[str], wanted: Wanted) ->
         pairs["dot"] = _dot_products(*weights, starts)
 
     is_partial = (_numbers(batch["is_split"]) | (run == 0) | (run == run[-1]))[first_row]
-    return pa.record_batch(pairs).filter(is_partial | _may_be_kept(pairs, run[first_row], wanted))
+    return pa.record_batch(pairs).filter(is_partial | may_be_kept(pairs, run[first_row], wanted))

@@ -8,6 +8,7 @@ from tillstone.functions.amounts import or_zero
 from tillstone.operators.demand import Holdout
 from tillstone.operators.graphs import label_components
 from tillstone.operators.joins import hot_key_join
+from tillstone.operators.neighbour_scores import SCORE_DECIMALS, best_candidates
 from tillstone.operators.ranking import top_per_group, top_rows
 from tillstone.operators.similarity import buyer_counts, nearest_products
 from tillstone.sources.scratch import materialize
@@ -44,13 +45,8 @@ def for_customers(
     Scores are compared at nine decimals, so that the order of a floating-point sum cannot decide a tie.
     """
     similar = nearest_products(purchases, neighbours).select("product_id", "other_product_id", "similarity")
-    scores = (
-        hot_key_join(purchases, similar, "product_id")
-        .groupBy("customer_id", F.col("other_product_id").alias("product_id"))
-        .agg(F.sum("similarity").alias("score"))
-        .join(purchases, ["customer_id", "product_id"], "left_anti")
-    )
-    best = top_per_group(scores, ["customer_id"], [F.round("score", 9).desc(), "product_id"], count)
+    scores = best_candidates(purchases, similar, count)
+    best = top_per_group(scores, ["customer_id"], [F.round("score", SCORE_DECIMALS).desc(), "product_id"], count)
     return best.select("customer_id", "rank", "product_id", "score")
 
 

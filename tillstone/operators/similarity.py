@@ -16,6 +16,7 @@ from tillstone.operators.joins import hot_key_join, union_all
 from tillstone.operators.mask_search import best_for_masks
 from tillstone.operators.partner_counts import Wanted
 from tillstone.operators.ranking import top_per_group, top_rows
+from tillstone.operators.tiles import shared_buyers
 from tillstone.sources.scratch import materialize
 
 _CUSTOMER = ["customer_id"]
@@ -49,7 +50,7 @@ def buyer_counts(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
 
 
-def shared_buyers(rows: DataFrame, **limits) -> DataFrame:
+def _listed_buyers(rows: DataFrame, **limits) -> DataFrame:
     """``shared_groups`` over customers, under the limits that ``Wanted`` takes."""
     return shared_groups(rows, "customer_id", Wanted("buyers", **limits)).withColumnRenamed("shared", "shared_buyers")
 
@@ -64,7 +65,7 @@ def product_similarity(purchases: DataFrame, score: Column | None = None) -> Dat
     """Every pair with a shared buyer, lower id first, including each product with itself."""
     products = Giants("customer_id").summarize_products(purchases, "buyers")
     members = hot_key_join(purchases.select("customer_id", "product_id"), products, "product_id")
-    pairs = shared_buyers(with_partners(members, _CUSTOMER, ["buyers"], purchases), once=True)
+    pairs = _listed_buyers(with_partners(members, _CUSTOMER, ["buyers"], purchases), once=True)
     itself = products.selectExpr("product_id", "product_id", "buyers", "1D")
     return pairs.select(*lower_id_first(), "shared_buyers", cosine() if score is None else score).union(itself)
 
@@ -88,7 +89,7 @@ def weighted_similarity(cells: DataFrame, weight: str) -> DataFrame:
     rows = with_partners(members, _CUSTOMER, ["buyers", "square", "weight"], entries)
     ratio = F.col("dot").cast("double") / F.sqrt(F.col("square") * F.col("other_square"))
     similarity = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio))
-    return shared_buyers(rows, once=True).where("dot != 0").select(*lower_id_first(), similarity.alias("similarity"))
+    return _listed_buyers(rows, once=True).where("dot != 0").select(*lower_id_first(), similarity.alias("similarity"))
 
 
 def similar_to(purchases: DataFrame, product_id, count: int) -> DataFrame:
@@ -147,9 +148,10 @@ def nearest_products(
     if targets is not None:
         their_buyers = hot_key_join(ordinary, products.where("is_target"), "product_id", "left_semi").select(_CUSTOMER)
         ordinary = materialize(hot_key_join(ordinary, their_buyers.distinct(), _CUSTOMER, "left_semi"))
-    rows = with_partners(hot_key_join(ordinary, products, "product_id"), _CUSTOMER, ["buyers"], ordinary)
-    listed, rows = (frame if targets is None else frame.where("is_target") for frame in (products, rows))
-    best = top_per_group(shared_buyers(rows, best=count), ["product_id"], most_similar_first(), count)
+    members = hot_key_join(ordinary, products, "product_id").withColumnRenamed("is_target", "asks")
+    listed = products if targets is None else products.where("is_target")
+    offers = shared_buyers(members, ordinary.count(), best=count)
+    best = top_per_group(offers, ["product_id"], most_similar_first(), count)
 
     extras = [_partners_through_giants(listed, products, giants, count)] if giants.ids else []
     if fill:

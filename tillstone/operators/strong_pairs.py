@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from tillstone.functions.amounts import or_zero
 from tillstone.operators import groups
-from tillstone.operators.groups import Giants, as_other, giants_in_common, with_partners
+from tillstone.operators.groups import Giants, as_other, giants_in_common
 from tillstone.operators.joins import hot_key_join
 from tillstone.operators.ranking import top_per_group
-from tillstone.operators.similarity import PRODUCT_PAIR, cosine, lower_id_first, shared_buyers
+from tillstone.operators.similarity import PRODUCT_PAIR, cosine, lower_id_first
+from tillstone.operators.tiles import shared_buyers
 from tillstone.parallel import spread
 from tillstone.sources.scratch import materialize
 
@@ -62,12 +63,11 @@ def _through_ordinary_buyers(purchases: DataFrame, products: DataFrame, threshol
         "customer_id",
         *products.columns,
         or_zero(F.array_size("deferred")).alias("uncounted"),
-        F.array_contains("deferred", F.col("customer_id")).alias("is_deferred"),
+        F.expr("array_contains(deferred, customer_id) IS NOT TRUE AS asks"),
     )
-    proposing = with_partners(members, ["customer_id"], ["buyers"], purchases).where("is_deferred IS NOT TRUE")
-    candidates = shared_buyers(
-        proposing.drop("is_deferred"), once=True, min_shared=threshold.shared, min_cosine=float(threshold.similarity)
-    ).where(threshold.is_met(F.col("shared_buyers") + F.col("uncounted")))
+    limits = {"once": True, "min_shared": threshold.shared, "min_cosine": float(threshold.similarity)}
+    proposed = shared_buyers(members, purchases.count(), ["buyers", "product_id"], **limits)
+    candidates = proposed.where(threshold.is_met(F.col("shared_buyers") + F.col("uncounted")))
     questions = hot_key_join(candidates, waiting, "product_id", "left").select(
         *PRODUCT_PAIR, F.col("shared_buyers").alias("certain"), F.explode_outer("deferred").alias("customer_id")
     )

@@ -4,6 +4,8 @@ from collections.abc import Iterator
 
 import pytest
 
+from tests.support import assert_rows, rows_of
+from tillstone.operators import shortlists, similarity
 from tillstone.operators.recommendations import for_customers
 
 
@@ -41,3 +43,19 @@ def purchases_of(session, customers: int, each: int, products: int):
 def test_recommending_shuffles_no_row_per_purchase_and_neighbour(session):
     purchases = purchases_of(session, customers=4_000, each=10, products=300)
     assert max(shuffled(for_customers(purchases), "shuffleRecordsWritten")) <= 2 * purchases.count()
+
+
+def test_all_pairs_are_found_without_shuffling_them(session):
+    purchases = purchases_of(session, customers=10, each=300, products=1_000)
+    assert sum(shuffled(similarity.product_similarity(purchases), "dataSize")) < 1_000 * purchases.count()
+
+
+def test_stored_scores_are_cut_to_exact_short_lists_before_a_shuffle(session, monkeypatch):
+    monkeypatch.setattr(shortlists, "PAIRS_AT_ONCE", 20_000)
+    columns = ["id DIV 1100 AS product_id", "id % 1100 AS other_product_id", "(1 + pmod(hash(id), 200)) / 200"]
+    pairs = session.range(1_100**2, numPartitions=4).selectExpr(columns).where("product_id < other_product_id")
+    scores, products = pairs.toDF(*pairs.columns[:2], "similarity"), session.range(1_100).toDF("product_id")
+    lists = similarity.ranked_from_scores(scores, products, products, 5)
+    assert max(shuffled(lists, "shuffleRecordsWritten")) <= 4 * 5 * 1_100
+    some = "product_id % 2 = 0"
+    assert_rows(lists.where(some), rows_of(similarity.ranked_from_scores(scores, products, products.where(some), 5)))

@@ -16,12 +16,17 @@ from tillstone.operators.joins import hot_key_join, union_all
 from tillstone.operators.mask_search import best_for_masks
 from tillstone.operators.partner_counts import Wanted
 from tillstone.operators.ranking import top_per_group, top_rows
+from tillstone.operators.shortlists import shortlists
 from tillstone.operators.tiles import shared_buyers
 from tillstone.sources.scratch import materialize
 
 _CUSTOMER = ["customer_id"]
+_IDS = ["product_id", "other_product_id"]
 PRODUCT_PAIR = ["product_id", "buyers", "other_product_id", "other_buyers"]
 
+# Up to this many targets are broadcast, to pick their stored scores where these are read.
+FEW_TARGETS = 1_000
+
 
 def cosine() -> Column:
     """The ``similarity`` of a pair, from its ``shared_buyers``, ``buyers`` and ``other_buyers``."""
@@ -65,9 +70,9 @@ def product_similarity(purchases: DataFrame, score: Column | None = None) -> Dat
     """Every pair with a shared buyer, lower id first, including each product with itself."""
     products = Giants("customer_id").summarize_products(purchases, "buyers")
     members = hot_key_join(purchases.select("customer_id", "product_id"), products, "product_id")
-    pairs = _listed_buyers(with_partners(members, _CUSTOMER, ["buyers"], purchases), once=True)
+    pairs = shared_buyers(members, purchases.count(), once=True)
     itself = products.selectExpr("product_id", "product_id", "buyers", "1D")
-    return pairs.select(*lower_id_first(), "shared_buyers", cosine() if score is None else score).union(itself)
+    return pairs.select(*_IDS, "shared_buyers", cosine() if score is None else score).union(itself)
 
 
 def weighted_similarity(cells: DataFrame, weight: str) -> DataFrame:
@@ -117,10 +122,14 @@ def ranked_from_scores(scores: DataFrame, products: DataFrame, targets: DataFram
     """
     targets = targets.select("product_id").distinct()
     different = "product_id != other_product_id"
-    pairs = both_directions(scores.where(different).select("product_id", "other_product_id", "similarity"))
+    pairs = scores.where(different).select(*_IDS, "similarity")
+    if targets.count() <= FEW_TARGETS:
+        pairs = both_directions(pairs).join(F.broadcast(targets), "product_id", "left_semi")
+    else:
+        pairs = hot_key_join(shortlists(pairs, count), targets, "product_id", "left_semi")
     fillers = _lowest_ids(targets, products.select("product_id"), count).withColumn("similarity", F.lit(0.0))
     order = [F.desc("similarity"), "other_product_id"]
-    stored = top_per_group(hot_key_join(pairs, targets, "product_id", "left_semi"), ["product_id"], order, count)
+    stored = top_per_group(pairs, ["product_id"], order, count)
     candidates = stored.drop("rank").unionByName(fillers.where(different))
     merged = candidates.repartition("product_id").groupBy("product_id", "other_product_id")
     ranked = top_per_group(merged.agg(F.max("similarity").alias("similarity")), ["product_id"], order, count)

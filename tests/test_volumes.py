@@ -59,3 +59,8 @@ def test_stored_scores_are_cut_to_exact_short_lists_before_a_shuffle(session, mo
     assert max(shuffled(lists, "shuffleRecordsWritten")) <= 4 * 5 * 1_100
     some = "product_id % 2 = 0"
     assert_rows(lists.where(some), rows_of(similarity.ranked_from_scores(scores, products, products.where(some), 5)))
+
+
+def test_weighted_pairs_are_found_without_shuffling_them(session):
+    cells = purchases_of(session, customers=10, each=300, products=1_000).selectExpr("*", "customer_id + 1 AS units")
+    assert sum(shuffled(similarity.weighted_similarity(cells, "units"), "dataSize")) < 1_000 * cells.count()

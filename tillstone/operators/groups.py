@@ -1,4 +1,4 @@
-"""Count the groups that products share, such as customers' purchases or orders' lines.
+"""Count the groups that products share, such as orders' lines. For customers, who hold far more, see ``tiles``.
 
 A group of n products holds about n²/2 pairs, so pairs never become rows. This is a row-wise sparse matrix product
 (Gustavson, 1978): each product receives the lists of its groups, and the task that adds them up passes on only
@@ -111,15 +111,13 @@ def with_partners(
 def shared_groups(rows: DataFrame, group: str, wanted: Wanted) -> DataFrame:
     """The number of groups ``shared`` by each product and its partners, whose columns are named ``other_*``.
 
-    ``rows`` come from ``with_partners``. Their columns describe the product, except ``group`` and an optional
-    ``weight``, which gives each pair a ``dot`` product. Counts are exact and include the giants. Every wanted
-    pair that shares an ordinary group is returned. So are some that miss the limits, so callers apply those again.
+    ``rows`` come from ``with_partners``. Their columns describe the product, except ``group``. Counts are exact and
+    include the giants. Every wanted pair that shares an ordinary group is returned. So are some that miss the
+    limits, so callers apply those again.
     """
-    key = [name for name in rows.columns if name not in (group, "partners", "weight")]
+    key = [name for name in rows.columns if name not in (group, "partners")]
     others = {f"other_{name}": F.col("partners")[name][0] for name in rows.schema["partners"].dataType.names}
     sums = {"shared": F.lit(0).cast("bigint")}
-    if others.pop("other_weight", None) is not None:
-        sums["dot"] = F.lit(0).cast("double" if dict(rows.dtypes)["weight"] == "double" else "decimal(38,0)")
     schema = rows.withColumns({**others, **sums}).select(*key, *others, *sums).schema.toNullable()
 
     parts = F.ceil(F.col(wanted.size) / LISTS_PER_TASK)

@@ -40,15 +40,6 @@ def run_numbers(columns: Sequence[pa.Array]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(differs)])
 
 
-def _dot_products(own: np.ndarray, other: np.ndarray, starts: np.ndarray) -> pa.Array:
-    """Sums of products over runs. Whole numbers are summed exactly, in Python's integers if they are large."""
-    if own.dtype.kind == "f":
-        return pa.array(np.add.reduceat(own * other, starts))
-    if np.abs(own.astype(float) * other).sum() < 2**62:
-        return pa.array(np.add.reduceat(own * other, starts)).cast(pa.decimal128(38))
-    return pa.array(np.add.reduceat(own.astype(object) * other.astype(object), starts), pa.decimal128(38))
-
-
 def may_be_kept(pairs: dict[str, pa.Array], run: np.ndarray, wanted: Wanted) -> np.ndarray:
     """Which pairs pass the caller's limits, if their counts are complete. They come sorted by run and id."""
     size, other_size = _numbers(pairs[wanted.size]), _numbers(pairs[f"other_{wanted.size}"])
@@ -84,11 +75,8 @@ def count_partners(batch: pa.RecordBatch, key: Sequence[str], wanted: Wanted) ->
     entries, starts = entries[by_cell], np.flatnonzero(np.diff(cells[by_cell], prepend=-1))
     first_entry, first_row = entries[starts], row[entries[starts]]
     pairs = {name: batch[name].take(first_row) for name in key}
-    pairs |= {f"other_{name}": values.take(first_entry) for name, values in partners.items() if name != "weight"}
+    pairs |= {f"other_{name}": values.take(first_entry) for name, values in partners.items()}
     pairs["shared"] = pa.array(np.diff(starts, append=len(entries)))
-    if "weight" in partners:
-        weights = _numbers(batch["weight"])[row[entries]], _numbers(partners["weight"])[entries]
-        pairs["dot"] = _dot_products(*weights, starts)
 
     is_partial = (_numbers(batch["is_split"]) | (run == 0) | (run == run[-1]))[first_row]
     return pa.record_batch(pairs).filter(is_partial | may_be_kept(pairs, run[first_row], wanted))

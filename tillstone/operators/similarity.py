@@ -11,10 +11,9 @@ from pyspark.sql.types import DecimalType, IntegralType
 
 from tillstone.errors import ProductLookupError
 from tillstone.functions.amounts import whole_quotient
-from tillstone.operators.groups import MASK_BITS, Giants, as_other, both_directions, shared_groups, with_partners
+from tillstone.operators.groups import MASK_BITS, Giants, as_other, both_directions
 from tillstone.operators.joins import hot_key_join, union_all
 from tillstone.operators.mask_search import best_for_masks
-from tillstone.operators.partner_counts import Wanted
 from tillstone.operators.ranking import top_per_group, top_rows
 from tillstone.operators.shortlists import shortlists
 from tillstone.operators.tiles import shared_buyers
@@ -55,11 +54,6 @@ def buyer_counts(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
 
 
-def _listed_buyers(rows: DataFrame, **limits) -> DataFrame:
-    """``shared_groups`` over customers, under the limits that ``Wanted`` takes."""
-    return shared_groups(rows, "customer_id", Wanted("buyers", **limits)).withColumnRenamed("shared", "shared_buyers")
-
-
 def lower_id_first() -> list[Column]:
     """A pair's ``product_id`` and ``other_product_id`` in ascending order."""
     ids = ["product_id", "other_product_id"]
@@ -91,10 +85,10 @@ def weighted_similarity(cells: DataFrame, weight: str) -> DataFrame:
         F.count("*").alias("buyers"), F.lit(0).alias("giants"), F.sum(F.col("weight") ** 2).alias("square")
     )
     members = hot_key_join(entries, products, "product_id")
-    rows = with_partners(members, _CUSTOMER, ["buyers", "square", "weight"], entries)
-    ratio = F.col("dot").cast("double") / F.sqrt(F.col("square") * F.col("other_square"))
+    pairs = shared_buyers(members, entries.count(), once=True)
+    ratio = F.col("dot") / F.sqrt(F.col("square") * F.col("other_square"))
     similarity = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio))
-    return _listed_buyers(rows, once=True).where("dot != 0").select(*lower_id_first(), similarity.alias("similarity"))
+    return pairs.where("dot != 0").select(*_IDS, similarity.alias("similarity"))
 
 
 def similar_to(purchases: DataFrame, product_id, count: int) -> DataFrame:

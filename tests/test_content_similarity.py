@@ -63,3 +63,13 @@ def test_null_and_repeated_ids_and_an_empty_table(spark):
     table = frame(spark, "products", [{"id": key, "name": name} for key, name in rows])
     assert_rows(similar_by_content(table), [(1, 1, 2, 1.0), (2, 1, 1, 1.0)])
     assert similar_by_content(table.limit(0)).isEmpty()
+
+
+def test_model_numbers_and_a_few_short_texts_take_no_more_rounds_in_a_catalogue_of_many_windows(spark):
+    rng, products = random.Random(0), []
+    for n in range(3_000):
+        name = f"line{rng.randrange(12)} {rng.randrange(3_000)}" if n % 40 else None
+        words = [f"kind{rng.randrange(10)}", *(f"trait{rng.randrange(12)}" for _ in range(3))]
+        products.append({"id": n, "name": name, "description": " ".join(words)})
+    lists = similar_by_content(frame(spark, "products", products), window=64, max_rounds=1)
+    assert share_of_good_lists(lists, products) >= 0.985

@@ -3,9 +3,14 @@
 Products are sorted by a weighted MinHash of their words, as in an LSH forest (Bawa, Condie and Ganesan, 2005), which
 tends to put alike ones side by side, and are compared within windows of bounded size. More such orders are drawn until
 the lists of a sample are nearly as good as exact ones. An order costs the same however common a word is.
+
+Every order is a shuffle of the catalogue, so their number must not grow with it. Rare words therefore come last in
+most sort keys, as they would seat a product among strangers. And each window also meets the shortest vectors from far
+around it, which are the best match of many products, but the neighbour of few.
 """
 
 import logging
+import math
 import sys
 from collections.abc import Iterable, Iterator
 
@@ -19,6 +24,7 @@ from pyspark.sql import functions as F
 from tillstone.defaults import LIST_LENGTH
 from tillstone.operators.joins import hot_key_join
 from tillstone.operators.ranking import top_per_group
+from tillstone.operators.sparse import gathered
 from tillstone.sources.scratch import materialize, materialize_step
 
 # Tasks receive this code with their work, so executors need no copy of this package.
@@ -35,18 +41,21 @@ _WORD = r"[\p{L}\p{Nd}]+"
 _ORDERS_PER_ROUND = 6
 _WORDS_IN_SORT_KEY = 16
 _WORDS_AT_ONCE = 2_048
+_PRODUCTS_PER_TASK = 20_000
+_WINDOWS_PER_STRETCH = 32
+_RARE_SHARE_OF_WINDOW = 1 / 16
 _PAIRS = "product_id bigint, recommended_product_id bigint, similarity double"
 
 
-def _word_vectors(products: DataFrame) -> DataFrame:
+def _word_vectors(products: DataFrame, total: int, tasks: int) -> DataFrame:
     """Each product that shares a word: the ``norm`` of its weights, and the shared ``words`` with their squares."""
     text = F.lower(F.concat_ws(" ", "name", "description"))
     words = F.array_distinct(F.regexp_extract_all(text, F.lit(_WORD), 0))
-    cells, total = products.select(F.col("id").alias("product_id"), F.explode(words).alias("word")), products.count()
+    cells = products.select(F.col("id").alias("product_id"), F.explode(words).alias("word"))
     counts = cells.groupBy("word").count().where(F.col("count") < total)
     weighted = hot_key_join(cells.dropna(), counts.withColumn("square", F.log(total / F.col("count")) ** 2), "word")
     shared = F.collect_list(F.when(F.col("count") > 1, F.struct("word", "square")))
-    per_product = weighted.repartition("product_id").distinct().groupBy("product_id")
+    per_product = weighted.repartition(tasks, "product_id").distinct().groupBy("product_id")
     return per_product.agg(F.sqrt(F.sum("square")).alias("norm"), shared.alias("words")).where("size(words) > 0")
 
 
@@ -56,12 +65,14 @@ def _ranked(pairs: DataFrame, count: int) -> DataFrame:
     return top_per_group(once, ["product_id"], [F.desc("similarity"), "recommended_product_id"], count)
 
 
-def _first_lists(vectors: DataFrame, count: int) -> DataFrame:
+def _first_lists(vectors: DataFrame, count: int, tasks: int) -> DataFrame:
     """Pairs that make every list as long as it can be, drawn from the products in which each word weighs most."""
     cells = vectors.select("product_id", "norm", F.inline("words"))
     heads = top_per_group(cells, ["word"], ["norm", "product_id"], count + 1)
-    heads = heads.selectExpr("word", "product_id AS recommended_product_id", "square / norm AS part")
-    met = hot_key_join(cells.select("product_id", "word"), heads, "word").where("product_id != recommended_product_id")
+    head = F.struct(F.col("product_id").alias("recommended_product_id"), F.expr("square / norm AS part"))
+    heads = heads.groupBy("word").agg(F.collect_list(head).alias("heads"))
+    offers = hot_key_join(cells.select("product_id", "word"), heads, "word").repartition(tasks, "product_id")
+    met = offers.select("product_id", F.inline("heads")).where("product_id != recommended_product_id")
     parts = met.groupBy("product_id", "recommended_product_id").agg(F.sum("part").alias("part"))
     pairs = top_per_group(parts, ["product_id"], [F.desc("part"), "recommended_product_id"], count)
     others = vectors.toDF("recommended_product_id", "other_norm", "other_words")
@@ -88,9 +99,11 @@ def _matrices(vectors: pa.RecordBatch, vocabulary: pa.Array) -> Iterator[np.ndar
         yield matrix
 
 
-def _best_matches(askers: pa.RecordBatch, others: pa.RecordBatch, count: int) -> pa.RecordBatch:
-    """Each asker's most similar products among the others."""
-    vocabulary = pc.unique(others["words"].flatten().field("word"))
+def _best_matches(askers: pa.RecordBatch, others: pa.RecordBatch, count: int, holders: int = 1) -> pa.RecordBatch:
+    """Each asker's most similar products among the others, by the words that at least ``holders`` of those have."""
+    words, counts = pc.value_counts(others["words"].flatten().field("word")).flatten()
+    is_asked = pc.is_in(words, askers["words"].flatten().field("word"))
+    vocabulary = words.filter(pc.and_(is_asked, pc.greater_equal(counts, holders)))
     scores = np.zeros((len(askers), len(others)))
     for left, right in zip(_matrices(askers, vocabulary), _matrices(others, vocabulary)):
         scores += left @ right.T
@@ -102,19 +115,39 @@ def _best_matches(askers: pa.RecordBatch, others: pa.RecordBatch, count: int) ->
     return pa.record_batch(found, ["product_id", "recommended_product_id", "similarity"])
 
 
-def _matches_in_orders(vectors: DataFrame, first_order: int, window: int, count: int) -> DataFrame:
-    """Each product's best matches within its window, in each order of one round."""
+def _matches_nearby(batches: Iterable[pa.RecordBatch], window: int, count: int) -> Iterator[pa.RecordBatch]:
+    """Each product's best matches within its window and among the shortest vectors of its stretch of windows."""
+    for rows in gathered(_windows(batches, window), window * _WINDOWS_PER_STRETCH):
+        for stretch in rows.combine_chunks().to_batches():
+            ids, shortest = stretch["product_id"].to_numpy(), np.argsort(stretch["norm"].to_numpy())[:window]
+            for start in range(0, len(stretch), window):
+                askers = stretch.slice(start, window)
+                met = np.concatenate([start + np.arange(len(askers)), shortest])
+                others = stretch.take(met[np.unique(ids[met], return_index=True)[1]])
+                # The askers are among the others, so a word with one holder links nothing.
+                yield _best_matches(askers, others, count, holders=2)
+
+
+def _matches_in_orders(vectors: DataFrame, total: int, first_order: int, window: int, count: int) -> DataFrame:
+    """Each product's best matches nearby, in each order of one round.
+
+    In every third order a word counts as rare only if the first lists were drawn from all its holders.
+    """
+    most_holders = count + 1, window * _RARE_SHARE_OF_WINDOW
+    few, more = (math.log(max(total / (holders + 0.5), 1)) ** 2 for holders in most_holders)
+    rare_above = F.when(F.col("order") % 3 == 0, few).otherwise(more)
 
     def arrival(word: Column) -> Column:
         """An exponential draw that is the same for all products, and tends to be earlier for a heavier word."""
-        return -F.log((F.pmod(F.xxhash64("order", word.word), F.lit(2**52)) + 1) / 2**52) / word.square
+        draw = -F.log((F.pmod(F.xxhash64("order", word.word), F.lit(2**52)) + 1) / 2**52) / word.square
+        return F.when(word.square > rare_above, draw * 2**40).otherwise(draw).cast("float")
 
     orders = F.explode(F.sequence(F.lit(first_order), F.lit(first_order + _ORDERS_PER_ROUND - 1)))
     arrivals = F.slice(F.sort_array(F.transform("words", arrival)), 1, _WORDS_IN_SORT_KEY)
     keyed = vectors.withColumn("order", orders).withColumn("arrivals", arrivals)
     key = ["order", "arrivals", F.xxhash64("order", "product_id")]
     in_order = keyed.repartitionByRange(*key).sortWithinPartitions(*key).select(vectors.columns)
-    return in_order.mapInArrow(lambda rows: (_best_matches(one, one, count) for one in _windows(rows, window)), _PAIRS)
+    return in_order.mapInArrow(lambda rows: _matches_nearby(rows, window, count), _PAIRS)
 
 
 def _best_sums(vectors: DataFrame, window: int, count: int) -> DataFrame:
@@ -144,12 +177,14 @@ def similar_by_content(
     A null text has no words. A row without an id only counts towards the weights, and rows that share an id are one
     product with all of their words. An empty table gives no rows.
     """
-    vectors = materialize(_word_vectors(products))
-    lists = materialize(_ranked(_first_lists(vectors, count), count))
+    total = products.count()
+    tasks = max(math.ceil(total / _PRODUCTS_PER_TASK), products.sparkSession.sparkContext.defaultParallelism)
+    vectors = materialize(_word_vectors(products, total, tasks))
+    lists = materialize(_ranked(_first_lists(vectors, count, tasks), count))
     if not lists.isEmpty():
         best_sums, rounds = materialize(_best_sums(vectors, window, count)), 0
         while (share := _share_of_good_lists(lists, best_sums)) < GOOD_SHARE_OF_LISTS and rounds < max_rounds:
-            found = _matches_in_orders(vectors, rounds * _ORDERS_PER_ROUND, window, count)
+            found = _matches_in_orders(vectors, total, rounds * _ORDERS_PER_ROUND, window, count)
             lists, rounds = materialize_step(_ranked(lists.drop("rank").unionByName(found), count)), rounds + 1
         level = logging.INFO if share >= GOOD_SHARE_OF_LISTS else logging.WARNING
         logger.log(level, "%.1f%% of the sampled lists are good after %d rounds", 100 * share, rounds)

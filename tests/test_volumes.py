@@ -4,9 +4,11 @@ from collections.abc import Iterator
 
 import pytest
 
-from tests.support import assert_rows, rows_of
-from tillstone.operators import shortlists, similarity
+from tests.support import assert_matches_sql, assert_rows, rows_of
+from tillstone.operators import cube, groups, shortlists, similarity
 from tillstone.operators.recommendations import for_customers
+from tillstone.plans.reporting.jobs import sales_cube
+from tillstone.sources.tables import read_sales
 
 
 @pytest.fixture
@@ -64,3 +66,12 @@ def test_stored_scores_are_cut_to_exact_short_lists_before_a_shuffle(session, mo
 def test_weighted_pairs_are_found_without_shuffling_them(session):
     cells = purchases_of(session, customers=10, each=300, products=1_000).selectExpr("*", "customer_id + 1 AS units")
     assert sum(shuffled(similarity.weighted_similarity(cells, "units"), "dataSize")) < 1_000 * cells.count()
+
+
+def test_the_cube_takes_more_tasks_for_more_lines_and_counts_giant_orders_in_full(session, untidy_shop, monkeypatch):
+    tasks = session.sparkContext.defaultParallelism + 10
+    monkeypatch.setattr(cube, "LINES_PER_TASK", read_sales(session, untidy_shop).items.count() / (tasks - 0.5))
+    monkeypatch.setattr(groups, "GIANT_SIZE", 3)
+    result = sales_cube(session, untidy_shop)
+    assert shuffled(result, "numPartitions").count(tasks) == 3
+    assert_matches_sql(result, sales_cube, untidy_shop)

@@ -1,5 +1,7 @@
 """Sales by month, channel and category, with every subtotal."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,11 +10,16 @@ from tillstone.functions.amounts import sum_or_zero
 from tillstone.functions.dates import month_label
 from tillstone.functions.parsing import as_money
 from tillstone.functions.text import UNKNOWN, channel_label
+from tillstone.operators.groups import MASK_BITS, Giants
+from tillstone.operators.joins import union_all
 from tillstone.operators.lines import Statuses, sale_lines
 from tillstone.sources.tables import Sales
 
 ALL = "ALL"
 
+# One task merges the orders, or the buyers, of about this many lines.
+LINES_PER_TASK = 250_000
+
 
 def _also_under_all(frame: DataFrame, label: str) -> DataFrame:
     """Each row as it is, and once more with a null label for the subtotal."""
@@ -25,6 +32,9 @@ def sales_cube(sales: Sales, statuses: Statuses = VALID_STATUSES) -> DataFrame:
     A plain cube with two distinct counts would copy every line 24 times. An order has one month, channel and
     customer, so orders can be counted once per category and then added up. Subtotals are therefore opened one
     at a time, each on rows that the step before has already merged.
+
+    Each step holds nearly a group per row, and several after a subtotal is opened. Its tasks are therefore counted
+    from the lines, not from shuffled bytes. Only giant orders shrink enough to be merged before the shuffle.
     """
     lines = sale_lines(
         sales,
@@ -38,9 +48,18 @@ def sales_cube(sales: Sales, statuses: Statuses = VALID_STATUSES) -> DataFrame:
         F.sum("quantity").cast("decimal(28,3)").alias("quantity"),
         sum_or_zero("revenue").cast("decimal(28,2)").alias("revenue"),
     ]
-    orders = _also_under_all(lines, "category").groupBy(*labels, "customer_id", "order_id").agg(*amounts)
-    opened = _also_under_all(_also_under_all(orders, "month"), "channel")
-    buyers = opened.groupBy(*labels, "customer_id").agg(*amounts, F.count("*").alias("orders"))
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(sales.items.count() / LINES_PER_TASK), cores)
+    giants = Giants.find(sales.items.where("order_id IS NOT NULL"), "order_id", MASK_BITS)
+    parts = [giants.removed_from(lines).repartition(tasks, "order_id")]
+    if giants.ids:
+        parts.append(lines.where(F.col("order_id").isin(*giants.ids)))
+    buyer = [*labels, "customer_id"]
+    orders = union_all(_also_under_all(part, "category").groupBy(*buyer, "order_id").agg(*amounts) for part in parts)
+    buyers = orders.withColumn("orders", F.lit(1))
+    for label in ("channel", "month"):
+        together = buyers.repartition(tasks, *(name for name in buyer if name != label))
+        buyers = _also_under_all(together, label).groupBy(*buyer).agg(*amounts, F.sum("orders").alias("orders"))
     cells = buyers.groupBy(*labels).agg(
         *amounts, F.sum("orders").alias("order_count"), F.count("customer_id").alias("customer_count")
     )

@@ -102,6 +102,20 @@ def assert_matches_sql(result, job, folder) -> None:
     assert_rows(result, expected.fetchall())
 
 
+def plan_nodes(result) -> list:
+    """Every step of the plan with which a frame was collected."""
+
+    def below(node) -> list:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        children = node.children()
+        return [node, *(step for index in range(children.size()) for step in below(children.apply(index)))]
+
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 def assert_scalable(result) -> None:
     plan = result._jdf.queryExecution().sparkPlan().toString()
     assert [operator for operator in UNSCALABLE_OPERATORS if operator in plan] == []

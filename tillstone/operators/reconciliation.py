delivery_reconciliation: drop undelivered stored rows first

Symptom: Checking deliveries against 0.08 GB of tables shuffled 550 MB, though few stored rows had been delivered.
Evidence: All 3.7 million stored rows were shuffled twice as arrays of text, 228 MB to remove copies and 276 MB to join, for 202,743 result rows.
Fix: Each stored table is first semi-joined with its delivered ids, in its own column types and with no broadcast hint; only the rows that remain become text and are compared.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 698 -> 493 s, shuffle 5.98 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.25 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 537 -> 285 MB; at 6 GB of input CPU 2920 -> 1828 s, shuffle 36.22 -> 17.48 GB, spill 6.73 -> 0.00 GB, read 6.22 -> 7.47 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 919 -> 772 MB; with hot keys, at 1 GB of input CPU 720 -> 509 s, shuffle 6.09 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.25 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 537 -> 285 MB.

@@ -79,17 +79,32 @@ def settlements(orders: DataFrame, payments: DataFrame, hours: int = SETTLEMENT_
     )
 
 
+def _as_text(value: Column) -> Column:
+    return F.coalesce(value.cast("string"), F.lit(""))
+
+
+def _rows_to_compare(rows: DataFrame, id_column: str, delivered: DataFrame) -> DataFrame:
+    """A table's stored rows, less nearly all whose id is not among its delivered records.
+
+    Ids meet by their hash. That gives the join shuffles of its own, so adaptive execution can split a much repeated
+    row over tasks. A row that passes only because two hashes collide matches no record afterwards.
+    """
+    ids = delivered.select(F.col("fields")[0].alias("record_id")).distinct()
+    return rows.join(ids, F.xxhash64(_as_text(rows[id_column])) == F.xxhash64(ids.record_id), "left_semi")
+
+
 def compare_records(delivered: DataFrame, stored: Mapping[str, DataFrame], layouts: Layouts) -> DataFrame:
     """Set delivered records (``folder``, ``table_name``, ``fields``) against the stored row with their id.
 
     The id is the first field. Stored values are compared as text, nulls as empty text. Equal copies are counted
-    before anything is joined, so a record that comes in every delivery is compared once.
+    before anything is joined, so a record that comes in every delivery is compared once. Stored rows that were never
+    delivered are dropped first, before their values become text, which takes more room in a shuffle.
     """
     record = ["table_name", "record_id"]
     held = union_all(
-        rows.select(
+        _rows_to_compare(rows, layouts[table][0], delivered.where(F.col("table_name") == table)).select(
             F.lit(table).alias("table_name"),
-            F.array(*(F.coalesce(rows[name].cast("string"), F.lit("")) for name in layouts[table])).alias("held"),
+            F.array(*(_as_text(rows[name]) for name in layouts[table])).alias("held"),
         )
         for table, rows in stored.items()
     )

@@ -11,7 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_rows, rows_of, small, write_files
+from tests.support import assert_matches_sql, assert_rows, frame, plan_nodes, rows_of, small, write_files
 from tests.untidy import ODD_TEXTS, as_csv, untidy_tables
 from tillstone.errors import LoadError, MissingInputError, RepeatedKeyError
 from tillstone.operators import loading, records
@@ -268,6 +268,64 @@ def test_any_table_is_loaded_once_across_reruns_and_keeps_its_first_columns(spar
     assert ("TOTAL", 3) in rows_of(any_tables.raw_store(RawNamespace(spark, namespace)).read("rows_loaded"))
 
 
+def test_files_are_checked_without_reading_all_their_records_again(spark):
+    files = frame(spark, "landing_files", [{"file_name": "t.csv", "content": "a,b\n" + "1,2\n" * 1_000}])
+    verdicts = records.check_conformity(loading.staged_records(deliveries.csv_files(files)), {"t": ["a", "b"]})
+    assert [(row.record_count, row.reject_reason) for row in verdicts.collect()] == [(1_000, None)]
+    scans = [node for node in plan_nodes(verdicts) if node.nodeName().startswith("Scan")]
+    assert [scan.metrics().apply("numOutputRows").value() for scan in scans] == [2]
+
+
+@pytest.mark.parametrize("piece_bytes", [3, 1000])
+def test_one_odd_record_is_found_wherever_it_stands(spark, piece_bytes):
+    cases = [
+        ("a,b\n1\n1,2\n1,2\n", None, 3, 1, 2),
+        ("a,b\n1,2\n1,2,3\n1,2", None, 3, 2, 3),
+        ("a,b\n1,2\n1,2\n1\n\n", None, 3, 1, 2),
+        ("a,b\n\n\r\na,b\n\n\na,b\n", None, 2, 2, 2),
+        ('a,b\n1,2\n"1"x,2\n1,2\n', "broken_quoting", 2, 2, 2),
+        ("a,b\n\n", None, 0, None, None),
+        ("\n1,2\n", "empty_header", 1, 2, 2),
+        ("", "empty_file", 0, None, None),
+        (None, "unreadable", 0, None, None),
+    ]
+    rows = [{"file_id": number, "file_name": "t.csv", "content": case[0]} for number, case in enumerate(cases)]
+    pieces = deliveries.read_pieces(deliveries.csv_files(frame(spark, "landing_files", rows)), piece_bytes)
+    described = records.describe_files(records.parse_records(pieces))
+    figures = described.select("file_id", "problem", "record_count", "min_width", "max_width")
+    assert_rows(figures, [(number, *case[1:]) for number, case in enumerate(cases)])
+
+
+def test_files_that_are_listed_twice_or_lack_a_key_or_a_text_are_accounted_for(spark):
+    twice = {"file_id": 1, "folder": "1", "file_name": "t.csv", "content": "a\n1\n2\n"}
+    others = [{"file_name": "t.csv", "content": "a\n3\n"}, {"file_id": 2, "folder": "2", "file_name": "t.csv"}]
+    store = Store(spark)
+    loading.load_all_new_files(store, deliveries.csv_files(frame(spark, "landing_files", [twice, twice, *others])))
+    assert_rows(store.read("t"), [(value,) for value in "11223"])
+    ledger = store.read(loading.LEDGER).select("file_id", "record_count", "reject_reason")
+    assert_rows(ledger, [(1, 5, None), (None, 1, None), (2, 0, "unreadable")])
+
+
+def test_only_tables_that_lose_records_are_joined_with_the_rejected_files(spark, tmp_path, monkeypatch):
+    texts = {"1/clean.csv": "x\n1\n", "2/clean.csv": "", "1/mixed.csv": "x\n2\n", "2/mixed.csv": "x\n3\n4,5\n"}
+    store, joined = Store(spark), []
+
+    def commit(changes, marks):
+        joined.extend(name for name in changes if "Join" in changes[name].rows._jdf.queryExecution().toString())
+        Store.commit(store, changes, marks)
+
+    monkeypatch.setattr(store, "commit", commit)
+    loading.load_all_new_files(store, deliveries.list_csv_files(spark, write_files(tmp_path, texts)))
+    assert [rows_of(store.read(table)) for table in ("clean", "mixed")] == [[("1",)], [("2",)]]
+    assert joined == ["mixed"]
+
+
+def test_the_summary_of_a_load_does_not_read_the_ledger_again(spark, tmp_path):
+    summary = load_deliveries(spark, write_files(tmp_path, {"1/t.csv": "x\n1\n"}))
+    assert_rows(summary, [("t", 1, 0, 1, 0, 1)])
+    assert [path for path in summary.inputFiles() if loading.LEDGER in path] == []
+
+
 def test_several_database_loads_can_run_at_once(spark, monkeypatch):
     monkeypatch.delenv("TILLSTONE_JDBC_URL", raising=False)
     database, tables = Database.configured(spark), [f"t{number}" for number in range(4)]

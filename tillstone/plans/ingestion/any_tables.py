@@ -43,9 +43,9 @@ def export_once(namespace: RawNamespace, tables: Mapping[str, DataFrame]) -> Dat
     return materialize(parts.where(F.col("file_name").endswith(".csv")).withColumns(labels))
 
 
-def _publish_and_measure(namespace: RawNamespace, store: Store) -> DataFrame:
+def _publish_and_measure(namespace: RawNamespace, store: Store, table_names: DataFrame) -> DataFrame:
     measured = [literal_frame(namespace.spark, [], _VOLUME_COLUMNS)]
-    for batch in in_batches(store.read(loading.LEDGER).select("table_name").distinct(), loading.TABLES_PER_BATCH):
+    for batch in in_batches(table_names, loading.TABLES_PER_BATCH):
         tables = [row.table_name for row in batch if loading.stored_name(row.table_name) in store]
         for_each(namespace.spark, tables, lambda table: namespace.point_at(table, _folders(store, table)))
         if tables:
@@ -64,11 +64,13 @@ def load(namespace: RawNamespace, files: DataFrame) -> DataFrame:
     loading.load_all_new_files(store, files)
     is_loaded = F.isnull("reject_reason")
     whole_file = F.struct("folder", F.when(F.col("folder") != EXPORT, F.col("file_id")))
-    history = store.read(loading.LEDGER).groupBy("table_name").agg(
-        F.count_distinct(F.when(is_loaded, F.col("folder"))).alias("deliveries_loaded"),
-        F.count_distinct(F.when(~is_loaded, whole_file)).alias("files_rejected"),
+    history = materialize(
+        store.read(loading.LEDGER).groupBy("table_name").agg(
+            F.count_distinct(F.when(is_loaded, F.col("folder"))).alias("deliveries_loaded"),
+            F.count_distinct(F.when(~is_loaded, whole_file)).alias("files_rejected"),
+        )
     )
-    volumes = _publish_and_measure(namespace, store)
+    volumes = _publish_and_measure(namespace, store, history.select("table_name"))
     summary = history.join(volumes, "table_name", "left").withColumns({n: or_zero(n) for n in volumes.columns[1:]})
     store.commit({loading.ROWS_LOADED: Replace(profiling.sums_with_total(summary, ["row_count"]))})
     report(store, loading.LEDGER, logging.WARNING, "reject_reason IS NOT NULL")

@@ -33,12 +33,12 @@ def test_stored_rows_that_were_never_delivered_are_shuffled_only_once(session):
     assert 10_000 <= sum(node.metrics().apply("shuffleRecordsWritten").value() for node in shuffles) < 10_100
 
 
-def test_a_stored_row_with_many_copies_is_split_over_tasks_and_counts_once(session):
+def test_a_stored_row_with_many_copies_is_split_over_tasks_unsorted_and_counts_once(session):
     rows = session.range(400_000, numPartitions=8)
     stored = rows.select(F.least("id", F.lit(7)).alias("id"), F.lit("a").alias("title"), F.lit(1).alias("owner_id"))
     result = compare_records(delivered_notes(session, ("d1", "7,a,1")), {"notes": stored}, LAYOUTS)
     assert result.collect() == [("notes", "7", 1, 1, "d1", "equal", None)]
-    assert any("skew=true" in node.nodeName() for node in plan_nodes(result))
+    assert "ShuffledHashJoin(skew=true)" in [node.nodeName() for node in plan_nodes(result)]
 
 
 @pytest.mark.parametrize("id_type", ["bigint", "string"])

delivery_reconciliation: filter stored rows without sorting

Symptom: Filtering the stored rows took task memory that grew with the copies of one row.
Evidence: The semi-join sorted every stored row and was the largest task at 77 MB; identical rows compress too well for Spark to split them early.
Fix: Each task hashes its share of the distinct delivered ids and streams the stored rows past them, so the ids are never broadcast either.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 698 -> 493 s, shuffle 5.98 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.25 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 537 -> 285 MB; at 6 GB of input CPU 2920 -> 1828 s, shuffle 36.22 -> 17.48 GB, spill 6.73 -> 0.00 GB, read 6.22 -> 7.47 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 919 -> 772 MB; with hot keys, at 1 GB of input CPU 720 -> 509 s, shuffle 6.09 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.25 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 537 -> 285 MB.

@@ -88,8 +88,10 @@ def _rows_to_compare(rows: DataFrame, id_column: str, delivered: DataFrame) -> D
 
     Ids meet by their hash. That gives the join shuffles of its own, so adaptive execution can split a much repeated
     row over tasks. A row that passes only because two hashes collide matches no record afterwards.
+
+    A task holds only its share of the distinct ids. The stored rows stream past them, so their copies take no memory.
     """
-    ids = delivered.select(F.col("fields")[0].alias("record_id")).distinct()
+    ids = delivered.select(F.col("fields")[0].alias("record_id")).distinct().hint("shuffle_hash")
     return rows.join(ids, F.xxhash64(_as_text(rows[id_column])) == F.xxhash64(ids.record_id), "left_semi")
 
 
